@@ -1,0 +1,166 @@
+"""Fine-tuning every weight of a compact encoder and its head, with a checkpoint per epoch.
+
+Gradients are written out for one architecture: embeddings and a single attention block. For any
+other encoder, fit a head with ``train_encoder_head``, which works with every ONNX export.
+"""
+
+from __future__ import annotations
+
+import logging
+import math
+import zlib
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from typing import Any
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from newsift.errors import InputError
+from newsift.functions.labels import is_labelled
+from newsift.jobs.train import Trained, publish
+from newsift.kernels.attention_block import WEIGHT_NAMES, Weights, forward
+from newsift.kernels.inference import open_network
+from newsift.models import BERT, ModelStore, SequenceClassifier
+from newsift.operators.corpus import rows_of
+from newsift.operators.local_sgd import Averaged, train_and_average
+from newsift.operators.logistic import count_examples
+from newsift.operators.network import Encoder
+from newsift.operators.sampling import seeded_hash
+from newsift.operators.terms import carried_columns
+from newsift.settings import FinetuneSettings
+from newsift.sources import files
+from newsift.sources.onnx_weights import read_weights, with_weights
+from newsift.sources.parquet import write_table
+from newsift.sources.scratch import temporary_folder
+
+log = logging.getLogger(__name__)
+
+# The factor by which the network scales its stored, possibly 8-bit, token embeddings.
+_EMBEDDING_SCALE = "unit"
+# Fewer steps than this do not move a copy far enough to be worth a task.
+MIN_STEPS_PER_COPY = 100
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How an epoch is dealt out: ``parts`` in turn, each to ``copies`` tasks of ``steps`` steps."""
+
+    parts: int
+    copies: int
+    steps: int
+
+    @classmethod
+    def of(cls, examples: int, cores: int, settings: FinetuneSettings) -> Layout:
+        """Use all cores that have enough to do, and average at least as often as is set."""
+        batches = math.ceil(examples / settings.batch_size)
+        copies = min(cores, math.ceil(batches / MIN_STEPS_PER_COPY))
+        parts = math.ceil(batches / (copies * settings.steps_between_averages))
+        return cls(parts, copies, math.ceil(batches / (copies * parts)))
+
+
+def trainable_weights(network: bytes) -> Weights:
+    """A network's weights, after checking that the training code computes what the network does."""
+    stored = read_weights(network)
+    if set(stored) >= {*WEIGHT_NAMES, _EMBEDDING_SCALE}:
+        weights = {name: stored[name] for name in WEIGHT_NAMES}
+        weights["table"] *= stored[_EMBEDDING_SCALE]
+        ids = np.random.default_rng(0).integers(len(weights["table"]), size=(8, 8))
+        mask = np.tri(8, dtype=np.int64)
+        (logits,) = open_network(network).run(["logits"], {"input_ids": ids, "attention_mask": mask})
+        if np.allclose(forward(weights, ids, mask)[0], logits, rtol=1e-3, atol=1e-3):
+            return weights
+    raise InputError("only the single-block encoder can be fine-tuned: fit a head on this one")
+
+
+def learning_rates(steps: np.ndarray, total: int, settings: FinetuneSettings) -> np.ndarray:
+    """The rate at each step from 0: a linear warm-up, then a linear decay to zero."""
+    peak = max(settings.warmup_ratio * total, 0.5)
+    return np.interp(steps + 0.5, [0, peak, total], [0, settings.learning_rate, 0])
+
+
+def _log_entries(
+    result: Averaged, steps: np.ndarray, rates: np.ndarray, epoch: int, every: int
+) -> Iterator[dict[str, Any]]:
+    for start in range(0, len(steps), every):
+        window = slice(start, start + every)
+        if rows := result.step_rows[window].sum():
+            yield {
+                "epoch": epoch,
+                "step": int(steps[window][-1]) + 1,
+                "learning_rate": float(rates[window][-1]),
+                "rows": int(rows),
+                "loss": float(result.step_losses[window].sum() / rows),
+            }
+
+
+def _train_epoch(
+    model: SequenceClassifier, examples: DataFrame, layout: Layout, settings: FinetuneSettings
+) -> SequenceClassifier:
+    """The model after one more pass over the examples, in an order of that epoch's own."""
+    done, losses = model.training["epochs"], list(model.training["loss_log"])
+    weights = trainable_weights(model.encoder.network)
+    order = seeded_hash(["draw"], settings.seed, f"epoch-{done}")
+    for part in range(layout.parts):
+        steps = (done * layout.parts + part) * layout.steps + np.arange(layout.steps)
+        rates = learning_rates(steps, settings.epochs * layout.parts * layout.steps, settings)
+        dealt = examples.where(F.col("part") == part).repartition(layout.copies, order)
+        shuffled = dealt.sortWithinPartitions(order).select("input_ids", "label")
+        result = train_and_average(shuffled, weights, rates, settings)
+        weights = result.weights
+        losses.extend(_log_entries(result, steps, rates, done + 1, settings.logging_steps))
+    network = with_weights(model.encoder.network, {**weights, _EMBEDDING_SCALE: np.ones(())})
+    encoder = Encoder(examples.sparkSession, network, model.encoder.vocabulary)
+    training = {**model.training, "epochs": done + 1, "loss_log": losses}
+    return SequenceClassifier(encoder, settings.max_length, training=training)
+
+
+def _last_checkpoint(checkpoints: ModelStore, start: SequenceClassifier) -> SequenceClassifier:
+    """The latest complete checkpoint of the same training, or else the untrained start."""
+    for epoch in range(start.training["settings"]["epochs"], 0, -1):
+        if checkpoints.has(f"epoch-{epoch}"):
+            saved = checkpoints.load(f"epoch-{epoch}")
+            if all(saved.training[key] == start.training[key] for key in ("settings", "inputs")):
+                return saved
+    return start
+
+
+def finetune(
+    splits: DataFrame,
+    encoder: Encoder,
+    models_folder: str,
+    settings: FinetuneSettings = FinetuneSettings(),
+) -> Trained:
+    """Train on the labelled train rows, then publish the model with its ``loss_log.json``.
+
+    Each epoch is saved under ``checkpoints``. A run that is started again on the same rows,
+    encoder and settings continues from there.
+    """
+    spark = splits.sparkSession
+    trainable_weights(encoder.network)
+    store = ModelStore(spark, models_folder)
+    checkpoints = ModelStore(spark, f"{store.path(BERT)}/checkpoints")
+    train = rows_of(splits, "train").where(is_labelled())
+    layout = Layout.of(count_examples(train), spark.sparkContext.defaultParallelism, settings)
+    encoded = train.select(
+        seeded_hash(carried_columns(train), settings.seed, "finetune").alias("draw"),
+        encoder.vocabulary.input_ids("text", settings.max_length).alias("input_ids"),
+        "label",
+    ).withColumn("part", F.pmod("draw", F.lit(layout.parts)))
+
+    with temporary_folder(spark, "finetune") as folder:
+        examples = write_table(encoded.hint("rebalance", "part"), f"{folder}/examples", ["part"])
+        digest = examples.agg(F.bit_xor(F.xxhash64("draw", "input_ids"))).first()[0]
+        inputs = {"examples": digest, "network": zlib.crc32(encoder.network)}
+        training = {"settings": asdict(settings), "inputs": inputs, "epochs": 0, "loss_log": []}
+        start = SequenceClassifier(encoder, settings.max_length, training=training)
+        model = _last_checkpoint(checkpoints, start)
+        while model.training["epochs"] < settings.epochs:
+            model = _train_epoch(model, examples, layout, settings)
+            checkpoints.save(f"epoch-{model.training['epochs']}", model)
+            log.info("fine-tuning: %s", model.training["loss_log"][-1])
+
+    losses = {"steps": model.training["loss_log"]}
+    files.write_json(spark, f"{store.path(BERT)}/loss_log.json", losses)
+    return publish(model, BERT, splits, store)

@@ -1,0 +1,103 @@
+"""Training steps for a compact encoder: embeddings, one attention block and a two-class head."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+
+from newsift.kernels.inference import padded
+
+Weights = dict[str, np.ndarray]
+
+# The trainable tensors, by their names in the network file: token and position embeddings, the
+# gain of the layer norms, attention, feed-forward, and the head with its bias.
+WEIGHT_NAMES = ("table", "places", "ones", "wq", "wk", "wv", "w1", "w2", "wc", "bc")
+NOT_DECAYED = ("ones", "bc")
+MAX_GRADIENT_NORM = 1.0
+BETA_1, BETA_2 = 0.9, 0.999
+
+
+def forward(w: Weights, ids: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """The logits, and a function from their gradient to the gradients of all weights."""
+    grads = {name: np.zeros_like(w[name]) for name in ("table", "places", "ones")}
+
+    def layer_norm(values: np.ndarray) -> tuple[np.ndarray, Callable]:
+        scale = 1 / np.sqrt(values.var(-1, keepdims=True) + 1e-5)
+        unit = (values - values.mean(-1, keepdims=True)) * scale
+
+        def back(grad: np.ndarray) -> np.ndarray:
+            grads["ones"] += (grad * unit).reshape(-1, unit.shape[-1]).sum(0)
+            grad = grad * w["ones"]
+            along = (grad * unit).mean(-1, keepdims=True)
+            return scale * (grad - grad.mean(-1, keepdims=True) - unit * along)
+
+        return unit * w["ones"], back
+
+    tokens, back_tokens = layer_norm(w["table"][ids] + w["places"][: ids.shape[1]])
+    query = tokens[:, 0] @ w["wq"]
+    probe = query @ w["wk"].T
+    share = softmax(np.where(mask, np.einsum("bld,bd->bl", tokens, probe), -np.inf))
+    pooled = np.einsum("bl,bld->bd", share, tokens)
+    mixed, back_mixed = layer_norm(tokens[:, 0] + pooled @ w["wv"])
+    active = np.maximum(mixed @ w["w1"], 0)
+    state, back_state = layer_norm(mixed + active @ w["w2"])
+
+    def backward(d_logits: np.ndarray) -> Weights:
+        d_state = back_state(d_logits @ w["wc"].T)
+        d_active = (d_state @ w["w2"].T) * (active > 0)
+        d_mixed = back_mixed(d_state + d_active @ w["w1"].T)
+        d_pooled = d_mixed @ w["wv"].T
+        d_share = np.einsum("bld,bd->bl", tokens, d_pooled)
+        d_match = share * (d_share - (share * d_share).sum(1, keepdims=True))
+        d_probe = np.einsum("bl,bld->bd", d_match, tokens)
+        d_query = d_probe @ w["wk"]
+        d_tokens = share[..., None] * d_pooled[:, None] + d_match[..., None] * probe[:, None]
+        d_tokens[:, 0] += d_mixed + d_query @ w["wq"].T
+        d_input = back_tokens(d_tokens)
+        np.add.at(grads["table"], ids, d_input)
+        grads["places"][: ids.shape[1]] = d_input.sum(0)
+        return grads | {
+            "wq": tokens[:, 0].T @ d_query,
+            "wk": d_probe.T @ query,
+            "wv": pooled.T @ d_mixed,
+            "w1": mixed.T @ d_active,
+            "w2": active.T @ d_state,
+            "wc": state.T @ d_logits,
+            "bc": d_logits.sum(0),
+        }
+
+    return state @ w["wc"] + w["bc"], backward
+
+
+def softmax(values: np.ndarray) -> np.ndarray:
+    """Each row as probabilities."""
+    powers = np.exp(values - values.max(1, keepdims=True))
+    return powers / powers.sum(1, keepdims=True)
+
+
+def train_steps(
+    batches: Iterator[pa.RecordBatch],
+    w: Weights,
+    rates: np.ndarray,
+    batch_size: int,
+    weight_decay: float,
+) -> Iterator[tuple[int, float]]:
+    """Update ``w`` in place by AdamW, and yield the rows and the summed loss of each step."""
+    mean, square = ({name: np.zeros_like(w[name]) for name in w} for _ in range(2))
+    steps = (b.slice(at, batch_size) for b in batches for at in range(0, len(b), batch_size))
+    for step, examples in enumerate(steps, start=1):
+        logits, backward = forward(w, *padded(examples["input_ids"]))
+        truth, said = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()], softmax(logits)
+        grads = backward((said - truth) / len(examples))
+        norm = float(np.sqrt(sum(np.vdot(grad, grad) for grad in grads.values())))
+        rate = float(rates[min(step, len(rates)) - 1])
+        stride = rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
+        for name, grad in grads.items():
+            grad *= MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
+            mean[name] += (1 - BETA_1) * (grad - mean[name])
+            square[name] += (1 - BETA_2) * (grad * grad - square[name])
+            w[name] *= 1 if name in NOT_DECAYED else 1 - rate * weight_decay
+            w[name] -= stride * mean[name] / (np.sqrt(square[name]) + 1e-8)
+        yield len(examples), float(np.sum(np.logaddexp(*logits.T) - (logits * truth).sum(1)))

@@ -1,0 +1,71 @@
+"""Data-parallel training: every task trains a copy of the weights, and Spark averages the copies.
+
+This is local SGD with weighted model averaging (McMahan et al., 2017). One job takes hundreds of
+steps on each core, where a job per step would spend its time on scheduling.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from newsift.kernels.attention_block import Weights, train_steps
+from newsift.settings import FinetuneSettings
+
+# Copies are added up in blocks of this many numbers, so no task holds more than a block of each.
+BLOCK_SIZE = 4096
+_BLOCK_SCHEMA = "block int, numbers array<double>"
+
+
+class Averaged(NamedTuple):
+    """The mean of the trained copies, and per step the rows and summed loss of all of them."""
+
+    weights: Weights
+    step_rows: np.ndarray
+    step_losses: np.ndarray
+
+
+def _sum_blocks(blocks: DataFrame) -> np.ndarray:
+    def add(copies: pa.Table) -> pa.Table:
+        numbers = copies["numbers"].combine_chunks().flatten().to_numpy().reshape(len(copies), -1)
+        return pa.table({"block": copies["block"][:1], "numbers": [numbers.sum(0)]})
+
+    totals = blocks.groupBy("block").applyInArrow(add, _BLOCK_SCHEMA).toArrow().sort_by("block")
+    return totals["numbers"].combine_chunks().flatten().to_numpy()
+
+
+def train_and_average(
+    examples: DataFrame, weights: Weights, rates: np.ndarray, settings: FinetuneSettings
+) -> Averaged:
+    """Train one copy on each partition of ``input_ids, label``, with one learning rate per step.
+
+    Copies count by their rows. The optimiser's moments start afresh in each call, so the weights
+    are all the state there is, and a lost task is simply run again.
+    """
+    shared = examples.sparkSession.sparkContext.broadcast(weights)
+    batch_size, weight_decay = settings.batch_size, settings.weight_decay
+
+    def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy = {name: tensor.copy() for name, tensor in shared.value.items()}
+        log = np.zeros((2, len(rates)))
+        for step, seen in enumerate(train_steps(batches, copy, rates, batch_size, weight_decay)):
+            log[:, min(step, len(rates) - 1)] += seen
+        numbers = np.concatenate([log.ravel(), *(log[0].sum() * t.ravel() for t in copy.values())])
+        blocks = np.split(numbers, range(BLOCK_SIZE, len(numbers), BLOCK_SIZE))
+        yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "numbers": blocks})
+
+    totals = _sum_blocks(examples.mapInArrow(train_copy, _BLOCK_SCHEMA))
+    shared.unpersist()
+    sizes = [len(rates), len(rates), *(tensor.size for tensor in weights.values())]
+    step_rows, step_losses, *sums = np.split(totals, np.cumsum(sizes)[:-1])
+    if not step_rows.any():
+        return Averaged(weights, step_rows, step_losses)
+    means = {
+        name: (total / step_rows.sum()).astype(np.float32).reshape(weights[name].shape)
+        for name, total in zip(weights, sums)
+    }
+    return Averaged(means, step_rows, step_losses)

@@ -38,6 +38,8 @@ MAX_DENSE_FEATURES = 2048
 # Every iteration is a job, so a task must hold enough rows to be worth launching.
 MIN_ROWS_PER_TASK = 5_000
 ANCHOR_WEIGHT = 1e-20
+# About the mean of p * (1 - p) at the minimum. It affects the speed of a fit, not its result.
+TYPICAL_CURVATURE = 1 / 30
 
 
 @dataclass(frozen=True)
@@ -60,7 +62,8 @@ class LogisticFit:
         return {name: getattr(self, name) for name in ("iterations", "objective", "converged")}
 
 
-def _count_examples(examples: DataFrame) -> int:
+def count_examples(examples: DataFrame) -> int:
+    """The number of rows labelled 0 or 1. Fails unless both classes occur."""
     per_class = examples.agg(*(F.count_if(F.col("label") == c) for c in (FAKE, REAL))).first()
     if not all(per_class):
         raise TrainingDataError(f"training needs both classes, but has {tuple(per_class)} rows")
@@ -76,7 +79,7 @@ def _reported(fit: LogisticFit) -> LogisticFit:
     return fit
 
 
-def sum_slots(partials: DataFrame, size: int) -> np.ndarray:
+def _sum_slots(partials: DataFrame, size: int) -> np.ndarray:
     """Add up rows of ``slot, value`` by a shuffle, and fetch the ``size`` totals."""
     totals = partials.groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
     vector = np.zeros(size)
@@ -100,11 +103,11 @@ class SparseProblem:
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         self._examples = read_table(examples.sparkSession, path, schema)
         self._size = size
-        self._count = _count_examples(self._examples)
+        self._count = count_examples(self._examples)
 
     def fit(self, settings: FitSettings) -> LogisticFit:
         """Fit by L-BFGS."""
-        examples = self._examples.withColumn("weight", F.lit(1.0)).unionByName(self._anchor())
+        examples = self._examples.withColumn("weight", F.lit(1.0)).union(self._anchor(settings.c))
         cores = examples.sparkSession.sparkContext.defaultParallelism
         model = LogisticRegression(
             family="binomial",
@@ -125,14 +128,15 @@ class SparseProblem:
         )
         return _reported(fit)
 
-    def _anchor(self) -> DataFrame:
-        """One row that gives all features the same spread, and weighs nothing in the loss.
+    def _anchor(self, c: float) -> DataFrame:
+        """One row that widens the spread of every feature, and weighs nothing in the loss.
 
-        MLlib always optimises over features divided by their standard deviation. Rare terms have
-        tiny deviations, which distorts the penalty so much that hundreds of iterations do not
-        converge. This row's huge values and tiny weight put every deviation at about 1.
+        MLlib always optimises over features divided by their standard deviation. That suits the
+        curvature of the loss but ignores that of the penalty, which dominates for rare terms, and
+        hundreds of iterations then do not converge. This row's huge values and tiny weight add
+        the penalty's part to every variance. The minimum stays, and takes about twenty passes.
         """
-        value = math.sqrt(self._count / ANCHOR_WEIGHT)
+        value = math.sqrt(1 / (c * TYPICAL_CURVATURE * ANCHOR_WEIGHT))
         return self._examples.sparkSession.range(1, numPartitions=1).select(
             F.lit(REAL).alias("label"),
             array_to_vector(F.array_repeat(F.col("id") + value, self._size)).alias("features"),
@@ -147,7 +151,7 @@ def _derivatives(
     size = len(point)
     upper = np.triu_indices(size)
     partials = examples.mapInArrow(partial(partition_sums, point=point), "slot int, value double")
-    sums = c * sum_slots(partials, 1 + size + len(upper[0]))
+    sums = c * _sum_slots(partials, 1 + size + len(upper[0]))
     hessian = np.zeros((size, size))
     hessian[upper] = hessian.T[upper] = sums[1 + size :]
     penalised = np.append(np.ones(size - 1), 0.0)
@@ -170,7 +174,7 @@ def fit_dense(
     beginning with iteration 0 at zero weights.
     """
     with cached(examples.select("label", "vector")) as examples:
-        count = _count_examples(examples)
+        count = count_examples(examples)
         size = examples.select(F.size("vector")).first()[0]
         if size > MAX_DENSE_FEATURES:
             raise TrainingDataError(f"over {MAX_DENSE_FEATURES} features: use the sparse fit")

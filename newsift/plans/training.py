@@ -9,6 +9,7 @@ from newsift.functions.labels import is_labelled
 from newsift.jobs import train
 from newsift.jobs.baseline import BaselineRun, StageFailedError, StageReport
 from newsift.jobs.evaluate import read_test_margins
+from newsift.jobs.finetune import finetune
 from newsift.models import BERT, GLOVE, TFIDF, TfidfClassifier
 from newsift.operators.corpus import rows_of
 from newsift.operators.logistic import fit_dense
@@ -18,7 +19,7 @@ from newsift.operators.word_vectors import mean_word_vectors
 from newsift.plans import exports
 from newsift.plans.tables import Tables
 from newsift.session import small_table
-from newsift.settings import TfidfSettings
+from newsift.settings import FinetuneSettings, TfidfSettings
 from newsift.sources.fit_log import FitLog
 from newsift.sources.metrics_json import write_report
 from newsift.sources.parquet import write_table
@@ -27,6 +28,8 @@ from newsift.sources.split_store import read_splits
 
 HASH_BUCKETS = 2**18
 FIRST_ATTEMPT_ITERATIONS = 3
+# The default rate is meant for large encoders, and would hardly move one of 16 dimensions.
+COMPACT_ENCODER_TRAINING = FinetuneSettings(epochs=2, learning_rate=1e-2, batch_size=32)
 
 
 def _held_out_rows(trained: train.Trained) -> DataFrame:
@@ -59,6 +62,13 @@ def train_encoder_head_classifier(spark: SparkSession, folder: str) -> DataFrame
     return _held_out_rows(train.train_encoder_head(tables.splits(), encoder, models))
 
 
+def finetune_sequence_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Fine-tune all weights of the saved encoder and its head, then save and evaluate it."""
+    tables, models = Tables(spark, folder), fresh_folder(spark, "models")
+    encoder = tables.registry().encoder()
+    return _held_out_rows(finetune(tables.splits(), encoder, models, COMPACT_ENCODER_TRAINING))
+
+
 def train_on_joined_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Split, fit and evaluate a corpus whose texts and unbalanced labels lie in two tables."""
     tables, work = Tables(spark, folder), fresh_folder(spark, "joined-corpus")

@@ -1,0 +1,59 @@
+"""Reading and replacing the weight tensors of an ONNX file, leaving its graph as it is."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from functools import cache
+
+import numpy as np
+from google.protobuf import descriptor_pb2, message_factory, text_format
+
+# The parts of ONNX's message layout that hold weights. All other fields pass through unread.
+_LAYOUT = """
+name: "weights.proto"
+message_type {
+  name: "Tensor"
+  field { name: "dims" number: 1 label: LABEL_REPEATED type: TYPE_INT64 }
+  field { name: "data_type" number: 2 label: LABEL_OPTIONAL type: TYPE_INT32 }
+  field { name: "name" number: 8 label: LABEL_OPTIONAL type: TYPE_STRING }
+  field { name: "raw_data" number: 9 label: LABEL_OPTIONAL type: TYPE_BYTES }
+}
+message_type {
+  name: "Graph"
+  field { name: "weights" number: 5 label: LABEL_REPEATED type: TYPE_MESSAGE type_name: "Tensor" }
+}
+message_type {
+  name: "Model"
+  field { name: "graph" number: 7 label: LABEL_OPTIONAL type: TYPE_MESSAGE type_name: "Graph" }
+}
+"""
+# ONNX's numbers for the element types that weights come in.
+_FLOAT, _INT8 = 1, 3
+_ELEMENT_TYPES = {_FLOAT: "<f4", _INT8: "i1"}
+
+
+@cache
+def _model_class() -> type:
+    layout = text_format.Parse(_LAYOUT, descriptor_pb2.FileDescriptorProto())
+    return message_factory.GetMessages([layout])["Model"]
+
+
+def read_weights(network: bytes) -> dict[str, np.ndarray]:
+    """The float and 8-bit tensors of a network by name, as single-precision arrays."""
+    return {
+        tensor.name: np.frombuffer(tensor.raw_data, _ELEMENT_TYPES[tensor.data_type])
+        .reshape(tuple(tensor.dims))
+        .astype(np.float32)
+        for tensor in _model_class().FromString(network).graph.weights
+        if tensor.data_type in _ELEMENT_TYPES and tensor.raw_data
+    }
+
+
+def with_weights(network: bytes, weights: Mapping[str, np.ndarray]) -> bytes:
+    """The network with the named tensors replaced by single-precision ones of the same shape."""
+    model = _model_class().FromString(network)
+    for tensor in model.graph.weights:
+        if tensor.name in weights:
+            tensor.data_type = _FLOAT
+            tensor.raw_data = weights[tensor.name].astype(_ELEMENT_TYPES[_FLOAT]).tobytes()
+    return model.SerializeToString()
