@@ -6,12 +6,13 @@ other encoder, fit a head with ``train_encoder_head``, which works with every ON
 
 from __future__ import annotations
 
+import io
 import logging
 import math
 import zlib
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -20,7 +21,14 @@ from pyspark.sql import functions as F
 from newsift.errors import InputError
 from newsift.functions.labels import is_labelled
 from newsift.jobs.train import Trained, publish
-from newsift.kernels.attention_block import WEIGHT_NAMES, Weights, forward
+from newsift.kernels.attention_block import (
+    WEIGHT_NAMES,
+    State,
+    Weights,
+    forward,
+    initial_state,
+    weights_of,
+)
 from newsift.kernels.inference import open_network
 from newsift.models import BERT, ModelStore, SequenceClassifier
 from newsift.operators.corpus import rows_of
@@ -39,8 +47,18 @@ log = logging.getLogger(__name__)
 
 # The factor by which the network scales its stored, possibly 8-bit, token embeddings.
 _EMBEDDING_SCALE = "unit"
-# Fewer steps than this do not move a copy far enough to be worth a task.
-MIN_STEPS_PER_COPY = 100
+_STATE_FILE = "optimizer.npz"
+# Every further copy shortens the way that the weights travel, as the rows make fewer steps. So
+# rows are dealt to more copies only while each still takes this many steps over all epochs.
+MIN_STEPS_PER_COPY = 500
+
+
+class Progress(NamedTuple):
+    """Where training stands after a whole number of epochs."""
+
+    epochs: int
+    state: State
+    loss_log: list[dict[str, Any]]
 
 
 @dataclass(frozen=True)
@@ -55,7 +73,7 @@ class Layout:
     def of(cls, examples: int, cores: int, settings: FinetuneSettings) -> Layout:
         """Use all cores that have enough to do, and average at least as often as is set."""
         batches = math.ceil(examples / settings.batch_size)
-        copies = min(cores, math.ceil(batches / MIN_STEPS_PER_COPY))
+        copies = min(cores, max(1, batches * settings.epochs // MIN_STEPS_PER_COPY))
         parts = math.ceil(batches / (copies * settings.steps_between_averages))
         return cls(parts, copies, math.ceil(batches / (copies * parts)))
 
@@ -96,34 +114,53 @@ def _log_entries(
 
 
 def _train_epoch(
-    model: SequenceClassifier, examples: DataFrame, layout: Layout, settings: FinetuneSettings
-) -> SequenceClassifier:
-    """The model after one more pass over the examples, in an order of that epoch's own."""
-    done, losses = model.training["epochs"], list(model.training["loss_log"])
-    weights = trainable_weights(model.encoder.network)
+    progress: Progress, examples: DataFrame, layout: Layout, settings: FinetuneSettings
+) -> Progress:
+    """One more pass over the examples, in an order of that epoch's own."""
+    done, state, losses = progress.epochs, progress.state, list(progress.loss_log)
     order = seeded_hash(["draw"], settings.seed, f"epoch-{done}")
     for part in range(layout.parts):
-        steps = (done * layout.parts + part) * layout.steps + np.arange(layout.steps)
+        steps_done = (done * layout.parts + part) * layout.steps
+        steps = steps_done + np.arange(layout.steps)
         rates = learning_rates(steps, settings.epochs * layout.parts * layout.steps, settings)
         dealt = examples.where(F.col("part") == part).repartition(layout.copies, order)
         shuffled = dealt.sortWithinPartitions(order).select("input_ids", "label")
-        result = train_and_average(shuffled, weights, rates, settings)
-        weights = result.weights
+        result = train_and_average(shuffled, state, steps_done, rates, settings)
+        state = result.state
         losses.extend(_log_entries(result, steps, rates, done + 1, settings.logging_steps))
-    network = with_weights(model.encoder.network, {**weights, _EMBEDDING_SCALE: np.ones(())})
-    encoder = Encoder(examples.sparkSession, network, model.encoder.vocabulary)
-    training = {**model.training, "epochs": done + 1, "loss_log": losses}
-    return SequenceClassifier(encoder, settings.max_length, training=training)
+    return Progress(done + 1, state, losses)
 
 
-def _last_checkpoint(checkpoints: ModelStore, start: SequenceClassifier) -> SequenceClassifier:
-    """The latest complete checkpoint of the same training, or else the untrained start."""
-    for epoch in range(start.training["settings"]["epochs"], 0, -1):
-        if checkpoints.has(f"epoch-{epoch}"):
-            saved = checkpoints.load(f"epoch-{epoch}")
-            if all(saved.training[key] == start.training[key] for key in ("settings", "inputs")):
-                return saved
-    return start
+@dataclass(frozen=True)
+class _Checkpoints:
+    """One saved model per epoch, with the optimiser's state. ``identity`` says whose they are."""
+
+    store: ModelStore
+    encoder: Encoder
+    settings: FinetuneSettings
+    identity: dict[str, Any]
+
+    def model(self, progress: Progress) -> SequenceClassifier:
+        weights = {**weights_of(progress.state), _EMBEDDING_SCALE: np.ones(())}
+        network = with_weights(self.encoder.network, weights)
+        encoder = Encoder(self.store.spark, network, self.encoder.vocabulary)
+        training = {**self.identity, "epochs": progress.epochs, "loss_log": progress.loss_log}
+        return SequenceClassifier(encoder, self.settings.max_length, training=training)
+
+    def save(self, progress: Progress) -> None:
+        packed = io.BytesIO()
+        np.savez(packed, **progress.state)
+        extra_files = {_STATE_FILE: packed.getvalue()}
+        self.store.save(f"epoch-{progress.epochs}", self.model(progress), extra_files)
+
+    def latest(self) -> Progress | None:
+        for epoch in range(self.settings.epochs, 0, -1):
+            name = f"epoch-{epoch}"
+            training = self.store.load(name).training if self.store.has(name) else {}
+            if all(training.get(key) == value for key, value in self.identity.items()):
+                packed = files.read_bytes(self.store.spark, f"{self.store.path(name)}/{_STATE_FILE}")
+                return Progress(epoch, dict(np.load(io.BytesIO(packed))), training["loss_log"])
+        return None
 
 
 def finetune(
@@ -138,9 +175,8 @@ def finetune(
     encoder and settings continues from there.
     """
     spark = splits.sparkSession
-    trainable_weights(encoder.network)
+    untrained = Progress(0, initial_state(trainable_weights(encoder.network)), [])
     store = ModelStore(spark, models_folder)
-    checkpoints = ModelStore(spark, f"{store.path(BERT)}/checkpoints")
     train = rows_of(splits, "train").where(is_labelled())
     layout = Layout.of(count_examples(train), spark.sparkContext.defaultParallelism, settings)
     encoded = train.select(
@@ -150,17 +186,20 @@ def finetune(
     ).withColumn("part", F.pmod("draw", F.lit(layout.parts)))
 
     with temporary_folder(spark, "finetune") as folder:
-        examples = write_table(encoded.hint("rebalance", "part"), f"{folder}/examples", ["part"])
-        digest = examples.agg(F.bit_xor(F.xxhash64("draw", "input_ids"))).first()[0]
-        inputs = {"examples": digest, "network": zlib.crc32(encoder.network)}
-        training = {"settings": asdict(settings), "inputs": inputs, "epochs": 0, "loss_log": []}
-        start = SequenceClassifier(encoder, settings.max_length, training=training)
-        model = _last_checkpoint(checkpoints, start)
-        while model.training["epochs"] < settings.epochs:
-            model = _train_epoch(model, examples, layout, settings)
-            checkpoints.save(f"epoch-{model.training['epochs']}", model)
-            log.info("fine-tuning: %s", model.training["loss_log"][-1])
-
-    losses = {"steps": model.training["loss_log"]}
-    files.write_json(spark, f"{store.path(BERT)}/loss_log.json", losses)
-    return publish(model, BERT, splits, store)
+        by_task = encoded.repartition(F.pmod("draw", F.lit(layout.parts * layout.copies)))
+        examples = write_table(by_task, f"{folder}/examples", partition_by=["part"])
+        identity = {
+            "settings": asdict(settings),
+            "examples": examples.agg(F.bit_xor(F.xxhash64("draw", "input_ids"))).first()[0],
+            "pretrained": zlib.crc32(encoder.network),
+        }
+        epochs = ModelStore(spark, f"{store.path(BERT)}/checkpoints")
+        checkpoints = _Checkpoints(epochs, encoder, settings, identity)
+        progress = checkpoints.latest() or untrained
+        while progress.epochs < settings.epochs:
+            progress = _train_epoch(progress, examples, layout, settings)
+            checkpoints.save(progress)
+            log.info("fine-tuning: %s", progress.loss_log[-1])
+
+    files.write_json(spark, f"{store.path(BERT)}/loss_log.json", {"steps": progress.loss_log})
+    return publish(checkpoints.model(progress), BERT, splits, store)

@@ -10,6 +10,8 @@ import pyarrow as pa
 from newsift.kernels.inference import padded
 
 Weights = dict[str, np.ndarray]
+# Each tensor of the weights, stacked with the optimiser's first and second moment of it.
+State = dict[str, np.ndarray]
 
 # The trainable tensors, by their names in the network file: token and position embeddings, the
 # gain of the layer norms, attention, feed-forward, and the head with its bias.
@@ -77,27 +79,45 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return powers / powers.sum(1, keepdims=True)
 
 
+def initial_state(weights: Weights) -> State:
+    """The state before the first step, in which both moments are zero."""
+    return {name: np.stack([tensor, 0 * tensor, 0 * tensor]) for name, tensor in weights.items()}
+
+
+def weights_of(state: State) -> Weights:
+    """The weights without their moments."""
+    return {name: stack[0] for name, stack in state.items()}
+
+
 def train_steps(
     batches: Iterator[pa.RecordBatch],
-    w: Weights,
+    state: State,
+    steps_done: int,
     rates: np.ndarray,
     batch_size: int,
     weight_decay: float,
 ) -> Iterator[tuple[int, float]]:
-    """Update ``w`` in place by AdamW, and yield the rows and the summed loss of each step."""
-    mean, square = ({name: np.zeros_like(w[name]) for name in w} for _ in range(2))
+    """Update ``state`` in place by AdamW, and yield the rows and the summed loss of each step.
+
+    Of the token embeddings, a step touches only those that occur in its examples.
+    """
+    w = weights_of(state)
     steps = (b.slice(at, batch_size) for b in batches for at in range(0, len(b), batch_size))
-    for step, examples in enumerate(steps, start=1):
-        logits, backward = forward(w, *padded(examples["input_ids"]))
-        truth, said = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()], softmax(logits)
-        grads = backward((said - truth) / len(examples))
+    for step, examples in enumerate(steps):
+        ids, mask = padded(examples["input_ids"])
+        used, ids = np.unique(ids, return_inverse=True)
+        logits, backward = forward(w | {"table": w["table"][used]}, ids.reshape(mask.shape), mask)
+        truth = np.eye(2, dtype=np.float32)[examples["label"].to_numpy()]
+        grads = backward((softmax(logits) - truth) / len(examples))
         norm = float(np.sqrt(sum(np.vdot(grad, grad) for grad in grads.values())))
-        rate = float(rates[min(step, len(rates)) - 1])
-        stride = rate * (1 - BETA_2**step) ** 0.5 / (1 - BETA_1**step)
+        rate, age = float(rates[min(step, len(rates) - 1)]), steps_done + step + 1
+        stride = rate * (1 - BETA_2**age) ** 0.5 / (1 - BETA_1**age)
         for name, grad in grads.items():
+            part = used if name == "table" else slice(None)
             grad *= MAX_GRADIENT_NORM / max(norm, MAX_GRADIENT_NORM)
-            mean[name] += (1 - BETA_1) * (grad - mean[name])
-            square[name] += (1 - BETA_2) * (grad * grad - square[name])
-            w[name] *= 1 if name in NOT_DECAYED else 1 - rate * weight_decay
-            w[name] -= stride * mean[name] / (np.sqrt(square[name]) + 1e-8)
+            tensor, mean, square = state[name][:, part]
+            mean = BETA_1 * mean + (1 - BETA_1) * grad
+            square = BETA_2 * square + (1 - BETA_2) * grad * grad
+            decayed = tensor if name in NOT_DECAYED else tensor * (1 - rate * weight_decay)
+            state[name][:, part] = decayed - stride * mean / (np.sqrt(square) + 1e-8), mean, square
         yield len(examples), float(np.sum(np.logaddexp(*logits.T) - (logits * truth).sum(1)))

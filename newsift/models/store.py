@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -37,14 +37,18 @@ class ModelStore:
         """The folder of one model."""
         return f"{self.folder}/{name}"
 
-    def save(self, name: str, model: Classifier) -> None:
-        """Save a model in place of an earlier one.
+    def save(
+        self, name: str, model: Classifier, extra_files: Mapping[str, bytes] | None = None
+    ) -> None:
+        """Save a model, and any files that belong with it, in place of an earlier one.
 
         The metadata is emptied first and filled in last, so a save that stops midway leaves a
         folder that counts as absent, never a mixture of two models.
         """
         files.write_json(self.spark, self._metadata_file(name), {})
         values = model.write_parts(self.spark, self.path(name))
+        for file_name, content in (extra_files or {}).items():
+            files.write_bytes(self.spark, f"{self.path(name)}/{file_name}", content)
         metadata = {"kind": model.kind, "training": model.training, **values}
         files.write_json(self.spark, self._metadata_file(name), metadata)
 

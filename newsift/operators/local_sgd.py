@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from newsift.kernels.attention_block import Weights, train_steps
+from newsift.kernels.attention_block import State, train_steps
 from newsift.settings import FinetuneSettings
 
 # Copies are added up in blocks of this many numbers, so no task holds more than a block of each.
@@ -24,7 +24,7 @@ _BLOCK_SCHEMA = "block int, numbers array<double>"
 class Averaged(NamedTuple):
     """The mean of the trained copies, and per step the rows and summed loss of all of them."""
 
-    weights: Weights
+    state: State
     step_rows: np.ndarray
     step_losses: np.ndarray
 
@@ -39,33 +39,37 @@ def _sum_blocks(blocks: DataFrame) -> np.ndarray:
 
 
 def train_and_average(
-    examples: DataFrame, weights: Weights, rates: np.ndarray, settings: FinetuneSettings
+    examples: DataFrame,
+    state: State,
+    steps_done: int,
+    rates: np.ndarray,
+    settings: FinetuneSettings,
 ) -> Averaged:
     """Train one copy on each partition of ``input_ids, label``, with one learning rate per step.
 
-    Copies count by their rows. The optimiser's moments start afresh in each call, so the weights
-    are all the state there is, and a lost task is simply run again.
+    Copies count by their rows. The optimiser's moments are averaged with the weights, so nothing
+    stays behind on an executor, and a lost task is simply run again.
     """
-    shared = examples.sparkSession.sparkContext.broadcast(weights)
-    batch_size, weight_decay = settings.batch_size, settings.weight_decay
+    shared = examples.sparkSession.sparkContext.broadcast(state)
+    schedule = (steps_done, rates, settings.batch_size, settings.weight_decay)
 
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = {name: tensor.copy() for name, tensor in shared.value.items()}
+        copy = {name: stack.copy() for name, stack in shared.value.items()}
         log = np.zeros((2, len(rates)))
-        for step, seen in enumerate(train_steps(batches, copy, rates, batch_size, weight_decay)):
-            log[:, min(step, len(rates) - 1)] += seen
-        numbers = np.concatenate([log.ravel(), *(log[0].sum() * t.ravel() for t in copy.values())])
+        for step, rows_and_loss in enumerate(train_steps(batches, copy, *schedule)):
+            log[:, min(step, len(rates) - 1)] += rows_and_loss
+        numbers = np.concatenate([log.ravel(), *(log[0].sum() * s.ravel() for s in copy.values())])
         blocks = np.split(numbers, range(BLOCK_SIZE, len(numbers), BLOCK_SIZE))
         yield pa.record_batch({"block": np.arange(len(blocks), dtype=np.int32), "numbers": blocks})
 
     totals = _sum_blocks(examples.mapInArrow(train_copy, _BLOCK_SCHEMA))
-    shared.unpersist()
-    sizes = [len(rates), len(rates), *(tensor.size for tensor in weights.values())]
+    shared.destroy()
+    sizes = [len(rates), len(rates), *(stack.size for stack in state.values())]
     step_rows, step_losses, *sums = np.split(totals, np.cumsum(sizes)[:-1])
     if not step_rows.any():
-        return Averaged(weights, step_rows, step_losses)
+        return Averaged(state, step_rows, step_losses)
     means = {
-        name: (total / step_rows.sum()).astype(np.float32).reshape(weights[name].shape)
-        for name, total in zip(weights, sums)
+        name: (total / step_rows.sum()).astype(np.float32).reshape(state[name].shape)
+        for name, total in zip(state, sums)
     }
     return Averaged(means, step_rows, step_losses)

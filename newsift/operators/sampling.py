@@ -7,6 +7,7 @@ cut, and every row then compares itself with them, so the texts are never shuffl
 
 from __future__ import annotations
 
+import json
 import math
 from bisect import bisect_left
 from collections import defaultdict
@@ -14,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsift.errors import InputError
@@ -22,8 +23,8 @@ from newsift.settings import SplitSettings
 
 SPLITS = ("train", "val", "test")
 
-BUCKET_BITS = 12
-MAX_STRATA = 1000
+BUCKET_BITS = (12, 6, 1)
+MAX_HISTOGRAM_CELLS = 4_000_000
 
 
 class Quota(NamedTuple):
@@ -40,9 +41,10 @@ def seeded_hash(ids: Sequence[str], seed: int, purpose: str) -> Column:
 
 
 class ShuffledOrder:
-    """The rows of each stratum in seeded pseudo-random order.
+    """The rows of each stratum in the order of a seeded 128-bit hash.
 
-    Only a histogram of the leading hash bits is collected: at most 4,096 counts per stratum.
+    Only a histogram of the leading hash bits is collected: 4,096 counts per stratum at most, and
+    fewer if there are so many strata that the total would pass ``MAX_HISTOGRAM_CELLS``.
     """
 
     def __init__(
@@ -53,15 +55,23 @@ class ShuffledOrder:
         purpose: str,
         stratum: str | None = None,
     ) -> None:
-        digest = seeded_hash(ids, seed, purpose)
-        self._key = F.struct(digest.alias("_hash"), *ids)
-        self._stratum = F.col(stratum) if stratum else F.lit(0)
-        self._keys = rows.select(
-            self._stratum.alias("stratum"),
-            F.shiftright(digest, 64 - BUCKET_BITS).alias("bucket"),
-            self._key.alias("key"),
-        )
-        self._histograms = self._count_buckets()
+        value = F.col(stratum) if stratum else F.lit(0)
+        self._tag = F.concat_ws("=", F.lit("stratum"), value.cast("string"))
+        self._key = F.array(*(seeded_hash(ids, seed, half) for half in (purpose, f"{purpose} tie")))
+        keys = rows.select(value.alias("stratum"), self._tag.alias("tag"), self._key.alias("key"))
+        for bits in BUCKET_BITS:
+            self._keys = keys.withColumn("bucket", F.expr(f"shiftright(key[0], {64 - bits})"))
+            counts = self._keys.groupBy("stratum", "tag", "bucket").count()
+            cells = counts.limit(MAX_HISTOGRAM_CELLS + 1).toArrow()
+            if len(cells) <= MAX_HISTOGRAM_CELLS:
+                break
+        else:
+            raise InputError(f"{stratum!r} has millions of values: split such rows without strata")
+        self._tags: dict[Any, str] = {}
+        self._histograms: dict[Any, dict[int, int]] = defaultdict(dict)
+        for cell in cells.to_pylist():
+            self._tags[cell["stratum"]] = cell["tag"]
+            self._histograms[cell["stratum"]][cell["bucket"]] = cell["count"]
 
     @property
     def sizes(self) -> dict[Any, int]:
@@ -73,61 +83,37 @@ class ShuffledOrder:
 
         With cuts 70 and 85, the first 70 rows are part 0, the next 15 part 1 and the rest part 2.
         """
-        last_keys = self._keys_at(cuts)
-
-        def cuts_passed(stratum: Any) -> Column:
-            passed = [
-                self._key > self._literal(last_keys[stratum, cut]) if cut else F.lit(True)
-                for cut in cuts[stratum]
-            ]
-            return sum((flag.cast("int") for flag in passed), F.lit(0))
-
-        parts = [F.when(self._stratum.eqNullSafe(s), cuts_passed(s)) for s in cuts]
-        return F.coalesce(*parts, F.lit(0))
-
-    def _count_buckets(self) -> dict[Any, dict[int, int]]:
-        cells = self._keys.groupBy("stratum", "bucket").count()
-        histograms: dict[Any, dict[int, int]] = defaultdict(dict)
-        for cell in cells.limit((MAX_STRATA << BUCKET_BITS) + 1).toArrow().to_pylist():
-            histograms[cell["stratum"]][cell["bucket"]] = cell["count"]
-        if len(histograms) > MAX_STRATA:
-            raise InputError(f"over {MAX_STRATA} label values: split such rows without strata")
-        return histograms
-
-    def _address(self, stratum: Any, place: int) -> tuple[Any, int, int]:
-        """The stratum, the bucket and the rank within it of the row at a place counted from 1."""
+        addresses = {s: [self._address(s, cut) for cut in own] for s, own in cuts.items()}
+        keys = self._keys_at(addresses)
+        # No row stands before a cut at 0. An empty key sorts before all others.
+        last_keys = {s: [keys.get((s, *at), []) for at in own] for s, own in addresses.items()}
+        own_keys = self._per_stratum(last_keys, self._tag)
+        count = max(map(len, cuts.values()), default=0)
+        return sum(((self._key > own_keys[i]).cast("int") for i in range(count)), F.lit(0))
+
+    def _per_stratum(self, pairs: Mapping[Any, Sequence[Sequence[int]]], tag: Column) -> Column:
+        """The pairs of numbers that belong to a row's stratum, looked up in a constant."""
+        literal = json.dumps({self._tags[stratum]: own for stratum, own in pairs.items()})
+        return F.from_json(F.lit(literal), "map<string, array<array<bigint>>>")[tag]
+
+    def _address(self, stratum: Any, place: int) -> tuple[int, int]:
+        """The bucket, and the rank within it, of the row at a place counted from 1."""
         buckets, counts = zip(*sorted(self._histograms[stratum].items()))
         ends = list(accumulate(counts))
         index = bisect_left(ends, place)
-        return stratum, buckets[index], place - (ends[index] - counts[index])
-
-    def _keys_at(self, places: Mapping[Any, Sequence[int]]) -> dict[tuple[Any, int], Row]:
-        """The sort keys of the rows at the given places. Only their buckets are ranked."""
-        addresses = {
-            (stratum, place): self._address(stratum, place)
-            for stratum, wanted in places.items()
-            for place in wanted
-            if place
-        }
-        if not addresses:
-            return {}
-        rank = F.row_number().over(Window.partitionBy("stratum", "bucket").orderBy("key"))
-        matches = [
-            F.col("stratum").eqNullSafe(stratum) & (F.col("bucket") == bucket) & (F.col("rank") == n)
-            for stratum, bucket, n in addresses.values()
-        ]
+        return buckets[index], place - (ends[index] - counts[index])
+
+    def _keys_at(self, addresses: Mapping[Any, Sequence[tuple[int, int]]]) -> dict[tuple, list[int]]:
+        """The keys of the addressed rows by stratum, bucket and rank. No other bucket is sorted."""
+        buckets = {bucket for own in addresses.values() for bucket, _ in own}
+        rank = F.row_number().over(Window.partitionBy("tag", "bucket").orderBy("key"))
+        wanted = self._per_stratum(addresses, F.col("tag"))
         found = (
-            self._keys.where(F.col("bucket").isin({bucket for _, bucket, _ in addresses.values()}))
+            self._keys.where(F.col("bucket").isin(buckets))
             .withColumn("rank", rank)
-            .where(F.array_contains(F.array(*matches), True))
-            .collect()
+            .where(F.array_contains(wanted, F.array("bucket", "rank")))
         )
-        keys = {(row.stratum, row.bucket, row.rank): row.key for row in found}
-        return {place: keys[address] for place, address in addresses.items()}
-
-    def _literal(self, key: Row) -> Column:
-        fields = self._keys.schema["key"].dataType.fields
-        return F.struct(*(F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(key, fields)))
+        return {(row.stratum, row.bucket, row.rank): row.key for row in found.collect()}
 
 
 def share_out(sizes: Mapping[Any, int], places: int) -> dict[Any, int]:

@@ -29,7 +29,7 @@ from newsift.sources.split_store import read_splits
 HASH_BUCKETS = 2**18
 FIRST_ATTEMPT_ITERATIONS = 3
 # The default rate is meant for large encoders, and would hardly move one of 16 dimensions.
-COMPACT_ENCODER_TRAINING = FinetuneSettings(epochs=2, learning_rate=1e-2, batch_size=32)
+COMPACT_ENCODER_TRAINING = FinetuneSettings(epochs=2, learning_rate=3e-3, batch_size=8)
 
 
 def _held_out_rows(trained: train.Trained) -> DataFrame:

@@ -127,8 +127,12 @@ class Settings:
     @classmethod
     def from_toml(cls, text: str) -> Settings:
         """The defaults, changed by the tables of a TOML document."""
+        try:
+            sections = tomllib.loads(text)
+        except tomllib.TOMLDecodeError as error:
+            raise SettingsError(f"the settings are not valid TOML: {error}") from error
         settings = cls()
-        for section, values in tomllib.loads(text).items():
+        for section, values in sections.items():
             _require(isinstance(values, dict), f"setting {section!r} must be inside a section")
             settings = settings.changed(section, **values)
         return settings

@@ -51,8 +51,15 @@ class AppendTable:
 
     def apply(self, rows: DataFrame, load: int) -> None:
         """Store a load, unless it is already stored."""
-        if self._commit_of(load) is None:
-            self._store(rows, load, {})
+        if self._commit_of(load) is not None:
+            return
+        last = self._last_commit()
+        if last and last["load"] > load:
+            raise InputError(f"load {load} cannot follow load {last['load']} in {self._folder}")
+        stored, details = self._prepared(rows, load, last)
+        write_table(stored, self._data(load), self._partition_by)
+        commit = {"load": load, "schema": stored.schema.jsonValue(), **details}
+        files.write_json(self._spark, self._commit_file(load), commit)
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""
@@ -61,6 +68,10 @@ class AppendTable:
             raise InputError(f"nothing has been stored in {self._folder}")
         return self._read(self._live_loads(last), last)
 
+    def _prepared(self, rows: DataFrame, load: int, last: dict | None) -> tuple[DataFrame, dict]:
+        """What to write for a load, and what to note in its commit file."""
+        return rows, {}
+
     def _live_loads(self, last: dict) -> list[int]:
         return [load for load in self._begun_commits() if load <= last["load"]]
 
@@ -74,17 +85,12 @@ class AppendTable:
         return files.read_json(self._spark, self._commit_file(load))
 
     def _begun_commits(self) -> list[int]:
-        return [int(name) for name in files.children(self._spark, f"{self._folder}/_commits")]
+        return sorted(map(int, files.children(self._spark, f"{self._folder}/_commits")))
 
     def _last_commit(self) -> dict | None:
         commits = (self._commit_of(load) for load in reversed(self._begun_commits()))
         return next(filter(None, commits), None)
 
-    def _store(self, rows: DataFrame, load: int, details: dict) -> None:
-        write_table(rows, self._data(load), self._partition_by)
-        commit = {"load": load, "schema": rows.schema.jsonValue(), **details}
-        files.write_json(self._spark, self._commit_file(load), commit)
-
     def _read(self, loads: Sequence[int], commit: dict) -> DataFrame:
         schema = StructType.fromJson(commit["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._folder)
@@ -105,17 +111,11 @@ class KeyedTable(AppendTable):
         super().__init__(spark, folder)
         self._combine = combine
 
-    def apply(self, rows: DataFrame, load: int) -> None:
-        """Merge a load, unless it is already merged."""
-        if self._commit_of(load) is not None:
-            return
-        last = self._last_commit()
-        if last and last["load"] > load:
-            raise InputError(f"load {load} cannot follow load {last['load']} in {self._folder}")
+    def _prepared(self, rows: DataFrame, load: int, last: dict | None) -> tuple[DataFrame, dict]:
         live = self._live_loads(last) if last else []
         if live and self._is_worth_rewriting(live):
             rows, live = rows.unionByName(super()._read(live, last)), []
-        self._store(self._combine(rows), load, {"live": [*live, load]})
+        return self._combine(rows), {"live": [*live, load]}
 
     def _live_loads(self, last: dict) -> list[int]:
         return last["live"]

@@ -73,12 +73,10 @@ def read_run_reports(spark: SparkSession, folder: str) -> DataFrame:
         F.struct(F.lit(path).alias("path"), value.cast("double").alias("metric_value"))
         for path, value in _numbers(F.col("entry"))
     ]
-    return (
-        spark.read.schema("value string, run string")
-        .text(f"{folder}/metrics")
-        .select(
-            F.url_decode(F.regexp_replace("run", r"\.json\z", "")).alias("run_name"),
-            F.explode(F.from_json("value", DOCUMENT_SCHEMA)).alias("split", "entry"),
-        )
-        .select("run_name", "split", F.inline(F.array(*numbers)))
-    )
+    documents = spark.read.text(f"{folder}/metrics")
+    # Without any document there is no folder to take the name column from.
+    name = F.col("run") if "run" in documents.columns else F.lit("")
+    return documents.select(
+        F.url_decode(F.regexp_replace(name, r"\.json\z", "")).alias("run_name"),
+        F.explode(F.from_json("value", DOCUMENT_SCHEMA)).alias("split", "entry"),
+    ).select("run_name", "split", F.inline(F.array(*numbers)))

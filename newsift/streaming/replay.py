@@ -14,6 +14,12 @@ from newsift.streaming.job import StreamingJob, parquet_stream, upload_stream
 DELIVERIES = 3
 
 
+def _result_without_input(rows: DataFrame, job: StreamingJob) -> DataFrame:
+    """An empty stream has no batches, so the job's empty tables are stored ahead of batch 0."""
+    job.store(job.transform(rows), -1)
+    return job.result()
+
+
 def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all rows to a new job in several parts, in no particular order; return its result.
 
@@ -25,21 +31,20 @@ def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIE
         dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
         write_table(dealt, waiting, partition_by=["delivery"])
         parts = [name for name in files.children(spark, waiting) if name.startswith("delivery=")]
-        if not parts:
-            parts = ["empty"]
-            write_table(rows, f"{waiting}/empty")
         files.make_folder(spark, inbox)
         for number, part in enumerate(parts):
             files.move(spark, f"{waiting}/{part}", f"{inbox}/{number}")
             job.catch_up(parquet_stream(spark, inbox, rows.schema))
-    return job.result()
+    return job.result() if parts else _result_without_input(rows, job)
 
 
-def replay_uploads(contents: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_uploads(
+    contents: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES
+) -> DataFrame:
     """As ``replay_table``, delivering each row of ``file_name, content`` as a file."""
-    spark = contents.sparkSession
+    spark, delivered = contents.sparkSession, 0
     with temporary_folder(spark, "replay") as inbox:
         for part in contents.randomSplit([1.0] * deliveries, seed=0):
-            export_uploads(part, inbox)
+            delivered += export_uploads(part, inbox)
             job.catch_up(upload_stream(spark, inbox))
-    return job.result()
+    return job.result() if delivered else _result_without_input(contents, job)

@@ -1,0 +1,127 @@
+"""Fine-tuning: gradients against finite differences, and the job by held-out accuracy."""
+
+from copy import deepcopy
+from dataclasses import replace
+
+import numpy as np
+import pytest
+
+from newsift.errors import InputError
+from newsift.jobs.finetune import Layout, finetune, learning_rates, trainable_weights
+from newsift.kernels.attention_block import WEIGHT_NAMES, forward, initial_state, train_steps
+from newsift.operators.local_sgd import train_and_average
+from newsift.operators.network import Encoder
+from newsift.plans import training
+from newsift.plans.tables import Tables
+from newsift.settings import FinetuneSettings
+from newsift.sources.onnx_weights import read_weights, with_weights
+from tests import brute_force
+from tests.helpers import keyed, read_json
+
+
+@pytest.fixture
+def network(small):
+    return brute_force.saved_model(small, "bert").network
+
+
+@pytest.mark.parametrize("name", WEIGHT_NAMES)
+def test_gradients_match_finite_differences(network, name):
+    generator = np.random.default_rng(1)
+    weights = {key: value.astype(float) for key, value in trainable_weights(network).items()}
+    ids, mask = generator.integers(1000, 1010, size=(5, 5)), np.tri(5, dtype=int)
+    outward, direction = generator.normal(size=(5, 2)), generator.normal(size=weights[name].shape)
+
+    def value(step):
+        moved = {**weights, name: weights[name] + step * direction}
+        return np.sum(forward(moved, ids, mask)[0] * outward)
+
+    gradient = forward(weights, ids, mask)[1](outward)[name]
+    slope = (value(1e-7) - value(-1e-7)) / 2e-7
+    assert np.sum(gradient * direction) == pytest.approx(slope, rel=1e-5, abs=1e-7)
+
+
+def test_a_network_that_computes_something_else_is_refused(network):
+    without_masking = with_weights(network, {"far": np.zeros(())})
+    assert read_weights(without_masking)["far"] == 0
+    with pytest.raises(InputError, match="single-block"):
+        trainable_weights(without_masking)
+
+
+def test_layout_and_learning_rates():
+    settings = FinetuneSettings(batch_size=32, steps_between_averages=1000, learning_rate=1.0)
+    assert Layout.of(10, 8, settings) == Layout(parts=1, copies=1, steps=1)
+    huge = Layout.of(10**11, 8000, settings)
+    assert huge.copies == 8000 and huge.steps <= 1000
+    assert huge.parts * huge.copies * huge.steps * 32 >= 10**11
+    rates = learning_rates(np.arange(100), 100, settings)
+    assert rates.argmax() == 10 and 0 < rates[0] < 0.1 and 0 < rates[-1] < 0.01
+
+
+def toy_examples(spark, partitions):
+    rows = spark.range(40, numPartitions=partitions)
+    return rows.selectExpr("id", "array(101, int(2000 + id), 102) AS input_ids", "id % 2 AS label")
+
+
+def test_copies_are_averaged_by_their_rows(spark, network):
+    examples = toy_examples(spark, partitions=4).where("id >= 17")
+    state, rates = initial_state(trainable_weights(network)), np.full(3, 0.01)
+    rows, copies = examples.toArrow().combine_chunks(), []
+    for part in (rows[:3], rows[3:13], rows[13:]):
+        copies.append(deepcopy(state))
+        list(train_steps(part.to_batches(), copies[-1], 0, rates, 4, 0.01))
+    result = train_and_average(examples, state, 0, rates, FinetuneSettings())
+    assert result.step_rows.tolist() == [11, 8, 4]
+    for name in WEIGHT_NAMES:
+        expected = np.average([copy[name] for copy in copies], axis=0, weights=[3, 10, 10])
+        np.testing.assert_allclose(result.state[name], expected, atol=1e-6)
+
+
+def test_stopping_to_average_does_not_disturb_the_optimiser(spark, network):
+    examples, settings = toy_examples(spark, partitions=1), FinetuneSettings()
+    state, rates = initial_state(trainable_weights(network)), np.full(10, 0.01)
+    whole = train_and_average(examples, state, 0, rates, settings).state
+    half = train_and_average(examples.where("id < 20"), state, 0, rates[:5], settings).state
+    rest = train_and_average(examples.where("id >= 20"), half, 5, rates[5:], settings).state
+    np.testing.assert_equal(rest, whole)
+
+
+def test_fine_tuning_from_a_blank_head_moves_every_weight(spark, medium, network, tmp_path):
+    tables = Tables(spark, medium)
+    blank = with_weights(network, {"wc": np.zeros((16, 2)), "bc": np.zeros(2)})
+    encoder = Encoder(spark, blank, tables.subword_vocabulary())
+    settings = FinetuneSettings(epochs=2, learning_rate=1e-2, steps_between_averages=40)
+    trained = finetune(tables.splits(), encoder, str(tmp_path), settings)
+    assert trained.metrics["test"]["accuracy"] > 0.85
+
+    steps = read_json(tmp_path / "bert" / "loss_log.json")["steps"]
+    assert steps[-1]["loss"] < steps[0]["loss"]
+    examples = len(brute_force.corpus(medium, "train", labelled=True))
+    assert [sum(s["rows"] for s in steps if s["epoch"] == e) for e in (1, 2)] == [examples] * 2
+    before = trainable_weights(brute_force.saved_model(medium, "bert").network)
+    after = trainable_weights(trained.model.encoder.network)
+    assert [name for name in WEIGHT_NAMES if np.allclose(before[name], after[name])] == []
+
+
+def test_a_restart_continues_from_the_last_complete_epoch(spark, small, tmp_path):
+    tables, settings = Tables(spark, small), FinetuneSettings(epochs=2, learning_rate=1e-3)
+    inputs = (tables.splits(), tables.registry().encoder(), str(tmp_path))
+    uninterrupted = finetune(*inputs, settings).model
+    first, second = (tmp_path / "bert" / "checkpoints" / f"epoch-{e}" / "model.json" for e in (1, 2))
+    second.write_text("{")
+    written_at = first.stat().st_mtime_ns
+    assert finetune(*inputs, settings).model.encoder.network == uninterrupted.encoder.network
+    assert first.stat().st_mtime_ns == written_at
+    finetune(*inputs, replace(settings, seed=1))
+    assert first.stat().st_mtime_ns > written_at
+
+
+def test_the_query_scores_every_held_out_row_well(spark, medium):
+    rows = keyed(training.finetune_sequence_classifier(spark, medium), "doc_id")
+    assert rows.keys() == {row.doc_id for row in brute_force.corpus(medium, "val", "test")}
+    assert np.mean([row.prediction == row.label for row in rows.values()]) > 0.85
+
+
+def test_odd_rows_can_be_trained_on(spark, awkward):
+    rows = training.finetune_sequence_classifier(spark, awkward).collect()
+    assert len(rows) == len(brute_force.corpus(awkward, "val", "test"))
+    assert all(0 < row.p_real < 1 for row in rows)
