@@ -29,6 +29,7 @@ MISSING_MARKERS = (
     "nan",
     "null",
 )
+_MARKER_ARRAY = f"array({', '.join(map(repr, MISSING_MARKERS))})"
 
 
 def field(name: str) -> Column:
@@ -38,7 +39,7 @@ def field(name: str) -> Column:
 
 def null_if_missing(value: Column) -> Column:
     """Null for a missing marker, otherwise the value. White space alone is not missing."""
-    return F.when(~value.isin(*MISSING_MARKERS), value)
+    return F.when(~F.array_contains(F.expr(_MARKER_ARRAY), value), value)
 
 
 def join_fields(values: Sequence[Column], missing_as: str | None = None) -> Column:

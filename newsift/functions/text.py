@@ -72,17 +72,15 @@ def word_ngrams(tokens: str, shortest: int = 1, longest: int = 2) -> Column:
     ``tokens`` names a column: an expression in its place would be evaluated once per token.
     """
 
-    def runs_of(length: int) -> Column:
+    def runs_of(length: int) -> str:
         if length == 1:
-            return F.col(tokens)
-        return F.transform(
-            F.slice(tokens, length, F.size(tokens)),
-            lambda last, start: F.concat_ws(
-                " ", *(F.get(tokens, start + step) for step in range(length - 1)), last
-            ),
-        )
-
-    return F.concat(*(runs_of(length) for length in range(shortest, longest + 1)))
+            return f"`{tokens}`"
+        count = f"greatest(size(`{tokens}`) - {length - 1}, 0)"
+        heads = f"slice({runs_of(length - 1)}, 1, {count})"
+        lasts = f"slice(`{tokens}`, {length}, {count})"
+        return f"zip_with({heads}, {lasts}, (head, last) -> concat(head, ' ', last))"
+
+    return F.expr(f"concat({', '.join(map(runs_of, range(shortest, longest + 1)))})")
 
 
 def words_in_term(term: Column | str) -> Column:

@@ -36,7 +36,7 @@ class Candidate(NamedTuple):
 
 
 class CurvePoint(NamedTuple):
-    """One sample size. The accuracy is None if no model could be fitted or judged."""
+    """One sample size. The accuracy is None if no model could be fitted or tested."""
 
     train_pct: int
     train_rows: int

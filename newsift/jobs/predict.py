@@ -53,13 +53,13 @@ class RequestRouter:
         )
         return requests.select("request_id", model.alias("model"), status.alias("status"), "text")
 
-    def refused(self, requests: DataFrame) -> DataFrame:
-        """The requests that cannot be scored, with their status."""
-        return self.checked(requests).where(F.col("status") != SCORED)
+    def refused(self, checked: DataFrame) -> DataFrame:
+        """The checked requests that cannot be scored."""
+        return checked.where(F.col("status") != SCORED)
 
-    def answers(self, requests: DataFrame) -> DataFrame:
-        """The other requests, with their answers. Fails if one asks for a model that is not saved."""
-        accepted = self.checked(requests).where(F.col("status") == SCORED)
+    def answers(self, checked: DataFrame) -> DataFrame:
+        """The others, with their answers. Fails if one asks for a model that is not saved."""
+        accepted = checked.where(F.col("status") == SCORED)
         absent = [alias for alias in self._offered if alias not in self._models]
         if absent and not accepted.where(F.col("model").isin(absent)).isEmpty():
             raise ModelNotFoundError(f"requests ask for {absent}, but no such model is saved")
@@ -86,7 +86,7 @@ def answer_requests(
     Repeated deliveries of a request count once.
     """
     router = RequestRouter(store, settings)
-    distinct = requests.select("request_id", "model", "text").distinct()
+    distinct = router.checked(requests).distinct()
     answers = router.answers(distinct)
     writes = [
         lambda: write_table(answers, f"{folder}/predictions"),

@@ -27,3 +27,13 @@ def encode_batches(batches: Iterator[pa.Array], vocabulary: dict[str, int]) -> I
         by_run = pa.ListArray.from_arrays(run_starts, pa.array(encoding.ids, pa.int32()))
         in_order = by_run.take(distinct.indices)
         yield pa.ListArray.from_arrays(in_order.offsets.take(runs.offsets), in_order.values)
+
+
+def framed(pieces: pa.Array, first: int, last: int, max_length: int) -> pa.Array:
+    """Each list as ``first``, as many of its ids as ``max_length`` leaves room for, and ``last``."""
+    kept = pc.list_slice(pieces, 0, max_length - 2)
+    offsets = kept.offsets.to_numpy() + 2 * np.arange(len(kept) + 1)
+    ids = np.full(offsets[-1], -1, np.int32)
+    ids[offsets[:-1]], ids[offsets[1:] - 1] = first, last
+    ids[ids < 0] = kept.flatten().to_numpy()
+    return pa.ListArray.from_arrays(offsets, ids)

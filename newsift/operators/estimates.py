@@ -63,7 +63,7 @@ def length_quantiles(
     rows: DataFrame, vocabulary: SubwordVocabulary, by: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """Per group, quantiles of the number of ids that the uncut texts encode to."""
-    length = F.size(vocabulary.piece_ids("text")) + 2
+    length = vocabulary.piece_count("text") + 2
     quantiles = F.percentile_approx("length", [p / 100 for p in percents], QUANTILE_ACCURACY)
     return (
         rows.select(*by, length.alias("length"))

@@ -30,7 +30,9 @@ from newsift.sources.parquet import read_table, write_table
 
 log = logging.getLogger(__name__)
 
-LBFGS_TOLERANCE = 1e-6
+# A fit ends when its gradient (L-BFGS) or its remaining gain (Newton) is this small a part of
+# the objective.
+LBFGS_TOLERANCE = 1e-4
 NEWTON_TOLERANCE = 1e-9
 SHORTEST_NEWTON_STEP = 2**-30
 # A Hessian of this width takes 32 MB in each task.

@@ -15,12 +15,6 @@ ENTRY_OVERHEAD_BYTES = 64
 SALTS = 32
 
 
-def may_broadcast(table: DataFrame, size_bytes: int) -> bool:
-    """Whether a table of the given size is within the session's broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT))
-    return size_bytes <= int(limit)
-
-
 @dataclass(frozen=True)
 class Dictionary:
     """A table with one row per key, with its number of rows and its size in memory."""
@@ -32,12 +26,21 @@ class Dictionary:
 
     @classmethod
     def measured(cls, entries: DataFrame, key: str) -> Dictionary:
-        """Measure a table whose other columns are numbers. This runs one small job."""
+        """Measure a table of a key, numbers and strings. This runs one small job."""
+        texts = {key} | {name for name, kind in entries.dtypes if kind == "string"}
+        text_bytes = " + ".join(f"coalesce(octet_length(string(`{name}`)), 0)" for name in texts)
         fixed_bytes = ENTRY_OVERHEAD_BYTES + 8 * len(entries.columns)
-        entry_bytes = 2 * F.octet_length(F.col(key).cast("string")) + fixed_bytes
-        count, size_bytes = entries.agg(F.count("*"), F.sum(entry_bytes)).first()
+        totals = entries.selectExpr("count(*)", f"sum(2L * ({text_bytes}) + {fixed_bytes})")
+        count, size_bytes = totals.first()
         return cls(entries, key, count, size_bytes or 0)
 
+    @property
+    def may_broadcast(self) -> bool:
+        """Whether the entries are within the session's broadcast limit."""
+        options = self.entries.sparkSession.conf
+        limit = options.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the entries to rows that have the key column.
 
@@ -45,7 +48,7 @@ class Dictionary:
         therefore dealt over several copies of its entry, and adaptive execution splits any
         partition that is still too large.
         """
-        if may_broadcast(self.entries, self.size_bytes):
+        if self.may_broadcast:
             return rows.join(F.broadcast(self.entries), self.key, how)
         salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
         copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))

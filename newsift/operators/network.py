@@ -14,6 +14,7 @@ from newsift.errors import InputError
 from newsift.functions.scores import logit_margin, predicted_class
 from newsift.kernels.inference import run_batches
 from newsift.operators.subwords import SubwordVocabulary
+from newsift.operators.terms import carried_columns
 
 # An ONNX file is one protocol-buffer message, and cannot be larger than this.
 MAX_NETWORK_BYTES = 2**31 - 1
@@ -73,27 +74,30 @@ def compare_lengths(
     length before cut something off.
     """
     lengths = sorted({*max_lengths, usual})
-    vocabulary = encoder.vocabulary
-    fresh = {}
-    for shorter, length in zip([0, *lengths], lengths):
-        ids = F.when(F.size("pieces") > shorter - 2, vocabulary.framed("pieces", length))
-        fresh[f"at_{length}"] = predicted_class(logit_margin(encoder.logits(ids)))
+    distinct_cuts = F.array_distinct(F.array(*(F.least("_size", F.lit(n)) for n in lengths)))
+    cut_ids = F.expr("concat(slice(_ids, 1, _cut - 1), slice(_ids, -1, 1))")
 
-    def answer(length: int) -> Column:
-        return F.coalesce(*(f"at_{other}" for other in reversed(lengths) if other <= length))
+    def answer_at(length: int) -> Column:
+        is_its_cut = F.col("_cut") == F.least("_size", F.lit(length))
+        return F.max(F.when(is_its_cut, F.col("_said"))).alias(f"at_{length}")
 
     per_length = [
         F.struct(
             F.lit(length).alias("max_length"),
-            F.count("*").alias("row_count"),
-            F.avg((answer(length) == F.col("label")).cast("int")).alias("accuracy"),
-            F.count_if(answer(length) != answer(usual)).alias("changed_count"),
+            F.expr("count(*) AS row_count"),
+            F.expr(f"avg(int(at_{length} = label)) AS accuracy"),
+            F.expr(f"count_if(at_{length} != at_{usual}) AS changed_count"),
         )
         for length in lengths
     ]
     return (
-        rows.select("label", vocabulary.piece_ids("text").alias("pieces"))
-        .withColumns(fresh)
+        rows.withColumn("_ids", encoder.vocabulary.input_ids("text", lengths[-1]))
+        .withColumn("_size", F.size("_ids"))
+        .withColumn("_cut", F.explode_outer(distinct_cuts))
+        .withColumn("_logits", encoder.logits(cut_ids))
+        .withColumn("_said", predicted_class(logit_margin("_logits")))
+        .groupBy(*carried_columns(rows))
+        .agg(*map(answer_at, lengths))
         .agg(F.array(*per_length).alias("lengths"))
         .select(F.inline("lengths"))
         .where(F.col("row_count") > 0)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsift.errors import InputError
-from newsift.kernels.wordpiece import encode_batches
+from newsift.kernels.wordpiece import encode_batches, framed
 from newsift.operators.ordering import with_position
 
 REQUIRED_PIECES = ("[PAD]", "[UNK]", "[CLS]", "[SEP]")
@@ -41,25 +41,26 @@ class SubwordVocabulary:
     def _shared(self) -> Broadcast:
         return self._spark.sparkContext.broadcast(self.ids)
 
-    def piece_ids(self, text: Column | str) -> Column:
-        """The ids of all pieces of an uncleaned text, without [CLS] and [SEP]."""
+    def piece_count(self, text: Column | str) -> Column:
+        """The number of pieces of a whole uncleaned text, without [CLS] and [SEP]."""
         shared = self._shared
 
+        @F.arrow_udf("int")
+        def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (pieces.value_lengths() for pieces in encode_batches(batches, shared.value))
+
+        return count_pieces(text)
+
+    def input_ids(self, text: Column | str, max_length: int) -> Column:
+        """An uncleaned text as [CLS], as many pieces as ``max_length`` has room for, and [SEP]."""
+        shared, frame = self._shared, (self.ids["[CLS]"], self.ids["[SEP]"], max_length)
+
         @F.arrow_udf("array<int>")
         def wordpiece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return encode_batches(batches, shared.value)
+            return (framed(pieces, *frame) for pieces in encode_batches(batches, shared.value))
 
         return wordpiece(text)
 
-    def framed(self, piece_ids: Column | str, max_length: int) -> Column:
-        """[CLS], as many pieces as ``max_length`` leaves room for, and [SEP]."""
-        first, last = (F.array(F.lit(self.ids[piece])) for piece in ("[CLS]", "[SEP]"))
-        return F.concat(first, F.slice(piece_ids, 1, max_length - 2), last)
-
-    def input_ids(self, text: Column | str, max_length: int) -> Column:
-        """A text as a network takes it."""
-        return self.framed(self.piece_ids(text), max_length)
-
 
 def encode(rows: DataFrame, vocabulary: SubwordVocabulary, max_length: int) -> DataFrame:
     """Replace ``text`` with ``input_ids`` and an ``attention_mask`` of as many ones."""
@@ -109,7 +110,7 @@ def truncation_counts(
         for max_length in max_lengths
     ]
     return (
-        rows.select(*by, F.size(vocabulary.piece_ids("text")).alias("pieces"))
+        rows.select(*by, vocabulary.piece_count("text").alias("pieces"))
         .groupBy(*by)
         .agg(F.array(*per_length).alias("lengths"))
         .select(*by, F.inline("lengths"))

@@ -44,22 +44,15 @@ def count_elements(rows: DataFrame, array: str, element: str) -> DataFrame:
     The array is sorted and cut where its value changes, so the counting needs no shuffle. A row
     whose array is empty stays, with a null element and no occurrences.
     """
-    kept = [name for name in rows.columns if name != array]
-    starts = F.filter(
-        F.sequence(F.lit(0), F.size("_sorted")),
-        lambda i: (i == 0) | (F.get("_sorted", i) != F.get("_sorted", i - 1)),
-    )
-    end = F.coalesce(F.get("_starts", F.col("_run") + 1), F.size("_sorted"))
+    starts = "filter(sequence(0, size(_all)), i -> i = 0 OR get(_all, i) != get(_all, i - 1))"
+    length = "bigint(coalesce(get(_starts, _run + 1), size(_all)) - _start)"
     # An inner explode would make Spark add a size filter, which computes the array a second time.
     return (
-        rows.select(*kept, F.sort_array(array).alias("_sorted"))
-        .withColumn("_starts", starts)
-        .select("*", F.posexplode_outer("_starts").alias("_run", "_start"))
-        .select(
-            *kept,
-            F.get("_sorted", F.col("_start")).alias(element),
-            (end - F.col("_start")).cast("long").alias("occurrences"),
-        )
+        rows.withColumn("_all", F.sort_array(array))
+        .withColumn("_starts", F.expr(starts))
+        .selectExpr("*", "posexplode_outer(_starts) AS (_run, _start)")
+        .withColumns({element: F.expr("get(_all, _start)"), "occurrences": F.expr(length)})
+        .drop(array, "_all", "_starts", "_run", "_start")
     )
 
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +21,7 @@ from newsift.operators.terms import (
     min_documents,
     term_counts,
     term_frequencies,
+    with_terms,
 )
 from newsift.session import shuffle_partitions
 from newsift.settings import TfidfSettings
@@ -90,7 +94,39 @@ def tfidf_values(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) ->
 
 
 def tfidf_vectors(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
-    """Sparse form: ascending ``term_ids`` and their ``weights``, both empty if no term is known."""
+    """Sparse form: ascending ``term_ids`` and their ``weights``, both empty if no term is known.
+
+    A vocabulary that may be broadcast is applied by MLlib's stages, with no shuffle at all.
+    """
+    build = _vectors_by_mllib if vocabulary.may_broadcast else _vectors_by_join
+    return build(rows, vocabulary, analyzer)
+
+
+def _vectors_by_mllib(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
+    entries = vocabulary.entries.selectExpr("term_id", "string(term) AS term", "idf")
+    entries = entries.toArrow().sort_by("term_id")
+    # ``from_vocabulary`` makes one call into the JVM per term. This sends all terms as one string.
+    jvm = rows.sparkSession._jvm
+    terms = jvm.java.util.regex.Pattern.compile(",").split(",".join(entries["term"].to_pylist()))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+    idf = Vectors.dense(entries["idf"].to_numpy())
+    stages = [
+        counter.setInputCol("terms").setOutputCol("_counts"),
+        ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
+        Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit"),
+    ]
+    texts = with_terms(rows, analyzer).withColumn("terms", F.col("terms").cast("array<string>"))
+    carried = carried_columns(rows)
+    return (
+        PipelineModel(stages)
+        .transform(texts)
+        .select(*carried, F.unwrap_udt("_unit").alias("_unit"))
+        .withColumns({"term_ids": F.col("_unit.indices"), "weights": F.col("_unit.values")})
+        .drop("_unit")
+    )
+
+
+def _vectors_by_join(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
     carried = carried_columns(rows)
     entry = F.when(F.col("idf").isNotNull(), F.struct("term_id", _weighted_count().alias("value")))
     length = F.sqrt(F.aggregate("_entries.value", F.lit(0.0), lambda total, x: total + x * x))

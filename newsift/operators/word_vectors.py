@@ -15,6 +15,9 @@ from newsift.operators.lookup import Dictionary
 from newsift.operators.terms import carried_columns, count_elements
 from newsift.sources.scratch import materialize
 
+# Spark generates code only for aggregates of under 100 fields, so vectors are summed in parts.
+DIMENSIONS_PER_AGGREGATE = 25
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -57,20 +60,23 @@ def mean_word_vectors(rows: DataFrame, vectors: WordVectors) -> DataFrame:
     """Replace ``text`` with ``word_count``, ``known_count`` and the mean ``vector``.
 
     The mean is over the occurrences of known words; with none, it is all zeros. Each dimension
-    is a plain sum, so one row per document is shuffled and no vector is exploded.
+    is a plain sum that is taken before the shuffle, so only finished sums are shuffled.
     """
-    known = F.when(F.col("vector").isNotNull(), F.col("occurrences")).otherwise(0)
-    sums = ", ".join(f"sum(double(get(vector, {i})) * occurrences)" for i in range(vectors.dim))
-    mean = F.transform("vector", lambda total: F.coalesce(total / F.col("known_count"), F.lit(0.0)))
+    carried, width = carried_columns(rows), min(vectors.dim, DIMENSIONS_PER_AGGREGATE)
+    sums = ", ".join(f"sum(double(get(vector, _from + {i})) * occurrences)" for i in range(width))
+    joined = f"slice(flatten(sort_array(collect_list((_from, _sums)))._sums), 1, {vectors.dim})"
     return (
         with_word_vectors(rows, vectors)
-        .groupBy(*carried_columns(rows))
+        .withColumn("_from", F.expr(f"explode(sequence(0, {vectors.dim - 1}, {width}))"))
+        .groupBy(*carried, "_from")
         .agg(
-            F.sum("occurrences").alias("word_count"),
-            F.sum(known).alias("known_count"),
-            F.expr(f"array({sums})").alias("vector"),
+            F.expr("sum(occurrences) AS word_count"),
+            F.expr("sum(if(vector IS NULL, 0, occurrences)) AS known_count"),
+            F.expr(f"array({sums}) AS _sums"),
         )
-        .withColumn("vector", mean)
+        .groupBy(*carried, "word_count", "known_count")
+        .agg(F.expr(joined).alias("vector"))
+        .withColumn("vector", F.expr("transform(vector, total -> coalesce(total / known_count, 0))"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Queries that judge the saved models on the labelled corpus."""
+"""Queries that measure the saved models on the labelled corpus."""
 
 from __future__ import annotations
 

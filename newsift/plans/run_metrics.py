@@ -1,4 +1,4 @@
-"""Queries that judge model runs from their logged logits."""
+"""Queries that compare model runs from their logged logits."""
 
 from __future__ import annotations
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from newsift.errors import InputError
 from newsift.functions.fields import field, null_if_missing
-from newsift.sources import files
+from newsift.sources import files, large_csv
 from newsift.sources.positions import ORIGIN, origin
 
 TOO_MANY_FIELDS = "too_many_fields"
+# Up to this size, one task reads a file sooner than many tasks could share it out.
+ONE_TASK_BYTES = 2 * 1024**3
 
 # Quotes are escaped by doubling. Without the second option the reader drops NUL characters that
 # stand beside a quote or a line break.
@@ -35,36 +38,58 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
+def _finished(parsed: DataFrame, schema: StructType) -> DataFrame:
+    """Null the missing markers, and flag the records in ``_malformed`` that are too long."""
+    strings = [f.name for f in schema if f.dataType == StringType()]
+    # Short records count as malformed too. Parsing one again with a spare column tells them apart.
+    with_spare = ", ".join(f"c{i} string" for i in range(len(schema) + 1))
+    too_long = F.from_csv("_malformed", with_spare, _QUOTING)[f"c{len(schema)}"].isNotNull()
+    findings = {
+        "problem": F.when(too_long, TOO_MANY_FIELDS),
+        "raw_record": F.when(too_long, F.col("_malformed")),
+    }
+    present = {name: null_if_missing(field(name)) for name in strings}
+    return parsed.withColumns(present | findings).drop("_malformed")
+
+
+def _parse_large_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    records = large_csv.read_records(spark, [path], ONE_TASK_BYTES)
+    headers = records.where("record_no = 0").select("header").distinct().take(2)
+    # Spark lengthens the names that are empty or repeated, and leaves the others as they are.
+    names = next(csv.reader([headers[0].header]))
+    if len(headers) > 1 or not all(map(str.startswith, schema.names, [*names, "_malformed"])):
+        raise InputError(f"the CSV files at {path} do not share one header")
+    options = {**_QUOTING, "columnNameOfCorruptRecord": "_malformed"}
+    place = F.expr("struct((file_path, 0L AS file_block_start) AS block, record_no AS counter)")
+    return (
+        records.where("record_no > 0")
+        .select(F.from_csv("record", schema.toDDL(), options).alias("fields"), place.alias(ORIGIN))
+        .select("fields.*", ORIGIN)
+    )
+
+
 def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a file, or a folder of files that share a header, by column name.
 
     Columns are strings unless ``types`` declares otherwise, and missing markers become null.
     Three columns are added: the record's origin, and for a record with more fields than the
-    header, a ``problem`` and the ``raw_record``.
+    header, a ``problem`` and the ``raw_record``. Files too large for one task are read in blocks.
     """
     if files.stored_bytes(spark, path) == 0:
         raise InputError(f"no CSV data at {path}")
     names = spark.read.options(**READ_OPTIONS).csv(path).columns
     declared = {name: DataType.fromDDL(ddl) for name, ddl in (types or {}).items()}
     schema = StructType([StructField(name, declared.get(name, StringType())) for name in names])
-    values = [
-        null_if_missing(field(f.name)).alias(f.name) if f.dataType == StringType() else field(f.name)
-        for f in schema
-    ]
-    # Spark reports short records too. Parsing one again with a spare column tells them apart.
-    with_spare = ", ".join(f"c{i} string" for i in range(len(names) + 1))
-    spare = F.from_csv("_malformed", with_spare, _QUOTING)[f"c{len(names)}"]
-    return (
-        spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_malformed")
-        .schema(StructType([*schema, StructField("_malformed", StringType())]))
-        .csv(path)
-        .select(
-            *values,
-            origin().alias(ORIGIN),
-            F.when(spare.isNotNull(), TOO_MANY_FIELDS).alias("problem"),
-            F.when(spare.isNotNull(), F.col("_malformed")).alias("raw_record"),
-        )
+    with_malformed = StructType([*schema, StructField("_malformed", StringType())])
+    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_malformed")
+    parsed = (
+        reader.csv(path, with_malformed)
+        .where(F.col("_metadata.file_size") <= ONE_TASK_BYTES)
+        .withColumn(ORIGIN, origin())
     )
+    if large_csv.has_larger_file(spark, path, ONE_TASK_BYTES):
+        parsed = parsed.union(_parse_large_files(spark, path, with_malformed))
+    return _finished(parsed, schema)
 
 
 def columns_without_words(rows: DataFrame, candidates: Sequence[str]) -> list[str]:

@@ -7,6 +7,7 @@ order their columns differently, and a broken file affects no other.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,12 @@ from pyspark.sql import functions as F
 
 from newsift.functions.fields import null_if_missing
 from newsift.kernels.file_writer import write_named_files
-from newsift.sources import files
+from newsift.sources import files, large_csv
 from newsift.sources.csv_files import TOO_MANY_FIELDS
 
 UNUSABLE_FILE = "unusable_file"
+# A larger file is read in blocks, by as many tasks.
+ONE_ROW_BYTES = 32 * 1024**2
 
 # A field is any number of quoted stretches (a doubled quote ends one and starts the next), and
 # then bare characters. The possessive quantifiers keep long fields off the regex stack.
@@ -34,57 +37,83 @@ def _fields(record: Column) -> Column:
     return F.transform(raw_fields, unquoted)
 
 
-def named_contents(whole_files: DataFrame) -> DataFrame:
-    """``file_name`` and ``content`` of a batch or streaming scan of whole text files."""
-    return whole_files.select(F.col("_metadata.file_name"), F.col("value").alias("content"))
+def _with_layout(rows: DataFrame) -> DataFrame:
+    """Add what the ``header`` says: its ``width``, and where text and label are, if ``usable``."""
+    return (
+        rows.withColumn("names", _fields(F.col("header")))
+        .selectExpr(
+            "*",
+            "size(names) AS width",
+            "int(array_position(names, 'text') - 1) AS text_at",
+            "int(array_position(names, 'label') - 1) AS label_at",
+        )
+        .withColumn("usable", F.expr("text_at >= 0 AND label_at >= 0"))
+    )
+
+
+def _parse_records(records: DataFrame) -> DataFrame:
+    too_long = F.size("fields") > F.col("width")
+    problem = F.when(~F.col("usable"), UNUSABLE_FILE).when(too_long, TOO_MANY_FIELDS)
+    return records.withColumn("fields", _fields(F.col("record"))).select(
+        "file_name",
+        "record_no",
+        null_if_missing(F.expr("get(fields, text_at)")).alias("text"),
+        null_if_missing(F.expr("get(fields, label_at)")).alias("label"),
+        problem.alias("problem"),
+        F.when(problem.isNotNull(), F.coalesce("record", "header")).alias("raw_record"),
+    )
 
 
 def parse_uploads(contents: DataFrame) -> DataFrame:
     """Cut ``file_name, content`` into ``file_name, record_no, text, label, problem, raw_record``.
 
     Missing markers and absent trailing fields are null. A record with too many fields has that
-    ``problem``. A file that gives no records gives one row with a null ``record_no`` instead,
-    which has a ``problem`` if the file is empty or its header lacks ``text`` or ``label``.
+    ``problem``. A row with a null ``record_no`` stands for a file, so that every file has a row;
+    it has a ``problem`` if the file is empty or its header lacks ``text`` or ``label``.
     """
     content = F.regexp_replace("content", r"\A\x{feff}", "")
-    usable = (F.col("text_at") >= 0) & (F.col("label_at") >= 0)
-    body = F.when(usable, F.slice("records", 2, F.size("records")))
-    problem = F.when(~usable, UNUSABLE_FILE).when(F.size("fields") > F.col("width"), TOO_MANY_FIELDS)
-
-    def place_of(name: str) -> Column:
-        return (F.array_position("names", name) - 1).cast("int").alias(f"{name}_at")
+    cut = contents.withColumn("records", F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    body = "if(usable, slice(records, 2, size(records)), NULL)"
+    return _parse_records(
+        _with_layout(cut.withColumn("header", F.expr("coalesce(get(records, 0), '')")))
+        .selectExpr("*", f"posexplode_outer({body}) AS (position, record)")
+        .withColumn("record_no", F.expr("position + 1L"))
+    )
 
-    def value_of(name: str) -> Column:
-        return null_if_missing(F.get("fields", F.col(f"{name}_at"))).alias(name)
 
-    return (
-        contents.select("file_name", F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"))
-        .withColumn("header", F.coalesce(F.get("records", 0), F.lit("")))
-        .withColumn("names", _fields(F.col("header")))
-        .select("*", F.size("names").alias("width"), place_of("text"), place_of("label"))
-        .select("*", F.posexplode_outer(body).alias("index", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-        .select(
-            "file_name",
-            (F.col("index") + 1).alias("record_no"),
-            value_of("text"),
-            value_of("label"),
-            problem.alias("problem"),
-            F.when(problem.isNotNull(), F.coalesce("record", "header")).alias("raw_record"),
-        )
+def parse_large_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """As ``parse_uploads``, for the files at ``paths`` that are too large to be held as one row."""
+    records = _with_layout(large_csv.read_records(spark, paths, ONE_ROW_BYTES))
+    return _parse_records(
+        records.where("usable OR record_no = 0")
+        .withColumn("record", F.when(F.col("record_no") > 0, F.col("record")))
+        .withColumn("record_no", F.nullifzero("record_no"))
     )
 
 
+def small_contents(listing: DataFrame) -> DataFrame:
+    """``file_name`` and ``content`` of those files of a binary scan that can be held as one row."""
+    small = listing.where(F.col("_metadata.file_size") <= ONE_ROW_BYTES)
+    return small.select("_metadata.file_name", F.col("content").cast("string"))
+
+
+def large_paths(listing: DataFrame) -> DataFrame:
+    """The ``path`` of each other file of the scan, whose content is not read."""
+    return listing.where(F.col("_metadata.file_size") > ONE_ROW_BYTES).select("path")
+
+
 def without_placeholders(parsed: DataFrame) -> DataFrame:
-    """Leave out the rows that only stand for a sound file without records."""
+    """Leave out the rows that only stand for a sound file."""
     return parsed.where(F.col("record_no").isNotNull() | F.col("problem").isNotNull())
 
 
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The records and the unusable files of a folder, as in ``parse_uploads``."""
     files.require(spark, folder, "upload folder")
-    contents = named_contents(spark.read.text(folder, wholetext=True))
-    return without_placeholders(parse_uploads(contents))
+    parsed = parse_uploads(small_contents(spark.read.format("binaryFile").load(folder)))
+    if large_csv.has_larger_file(spark, folder, ONE_ROW_BYTES):
+        parsed = parsed.union(parse_large_uploads(spark, [folder]))
+    return without_placeholders(parsed)
 
 
 def export_uploads(contents: DataFrame, folder: str) -> int:

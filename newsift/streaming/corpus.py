@@ -15,7 +15,7 @@ from newsift.operators.tfidf import smoothed_idf
 from newsift.session import cached
 from newsift.settings import SplitSettings, TfidfSettings
 from newsift.sources.incremental import AppendTable, KeyedTable, latest_by, summed_by
-from newsift.sources.uploads import UNUSABLE_FILE, parse_uploads
+from newsift.sources.uploads import UNUSABLE_FILE, parse_large_uploads, parse_uploads
 from newsift.streaming.job import StreamingJob
 
 MISSING_VALUE = "missing_value"
@@ -31,24 +31,35 @@ class IngestUploads(StreamingJob):
         self.ledger = AppendTable(spark, f"{folder}/ledger")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        keep = ["file_name", "record_no", "problem", "raw_record"]
-        return from_labelled_table(parse_uploads(stream), keep)
+        """The records of the small files, and a row with only a ``path`` for each large one."""
+        records = parse_uploads(stream.where(F.col("path").isNull()))
+        return records.unionByName(stream.select("path").na.drop(), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        is_record = F.col("record_no").isNotNull()
-        usable = ~is_quarantined() & is_complete()
         with cached(batch):
-            ledger = batch.groupBy("file_name").agg(
-                (F.count_if(F.col("problem") == UNUSABLE_FILE) == 0).alias("accepted"),
-                F.count_if(is_record & is_quarantined()).alias("rejected_count"),
-                F.count_if(is_record & ~is_quarantined() & ~is_complete()).alias("dropped_count"),
-                F.count_if(usable & (F.col("label") == FAKE)).alias("fake_count"),
-                F.count_if(usable & (F.col("label") == REAL)).alias("real_count"),
-            )
-            records = batch.where(usable).select("file_name", "record_no", "text", "label")
-            self.corpus.apply(records, batch_id)
-            self.quarantine.apply(batch.where(is_quarantined()), batch_id)
-            self.ledger.apply(ledger, batch_id)
+            parsed = batch.where(F.col("path").isNull()).drop("path")
+            # A batch is bounded in bytes, so it has few large files.
+            if large := [row.path for row in batch.select("path").na.drop().collect()]:
+                parsed = parsed.union(parse_large_uploads(self.spark, large))
+            keep = ["file_name", "record_no", "problem", "raw_record"]
+            self._store_records(from_labelled_table(parsed, keep), batch_id)
+
+    def _store_records(self, records: DataFrame, batch_id: int) -> None:
+        refused, complete = is_quarantined(), is_complete()
+        is_record, usable = F.col("record_no").isNotNull(), ~refused & complete
+        ledger = records.groupBy("file_name").agg(
+            (F.count_if(F.col("problem") == UNUSABLE_FILE) == 0).alias("accepted"),
+            F.count_if(is_record & refused).alias("rejected_count"),
+            F.count_if(is_record & ~refused & ~complete).alias("dropped_count"),
+            F.count_if(usable & (F.col("label") == FAKE)).alias("fake_count"),
+            F.count_if(usable & (F.col("label") == REAL)).alias("real_count"),
+        )
+        loads = {
+            self.corpus: records.where(usable).select("file_name", "record_no", "text", "label"),
+            self.quarantine: records.where(refused),
+            self.ledger: ledger,
+        }
+        self.apply_all(loads, batch_id)
 
     def result(self) -> DataFrame:
         """The ledger: whether each file was accepted, and what became of its records."""
@@ -76,8 +87,11 @@ class LatestLabels(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(~is_quarantined())
-        self._claims.apply(usable.select("claim_id", "row_id", "text", "label", "rated_at"), batch_id)
-        self.quarantine.apply(batch.where(is_quarantined()), batch_id)
+        loads = {
+            self._claims: usable.select("claim_id", "row_id", "text", "label", "rated_at"),
+            self.quarantine: batch.where(is_quarantined()),
+        }
+        self.apply_all(loads, batch_id)
 
     def result(self) -> DataFrame:
         """``claim_id`` and the winning rating's ``row_id, text, label, rated_at``."""
@@ -108,8 +122,11 @@ class AssignSplits(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(~is_quarantined() & is_complete()).select(*self._ids, "text", "label")
-        self._splits.apply(kept.withColumn("split", stable_split(self._ids, self._settings)), batch_id)
-        self.quarantine.apply(batch.where(is_quarantined()), batch_id)
+        loads = {
+            self._splits: kept.withColumn("split", stable_split(self._ids, self._settings)),
+            self.quarantine: batch.where(is_quarantined()),
+        }
+        self.apply_all(loads, batch_id)
 
     def result(self) -> DataFrame:
         """The ids, ``text``, ``label`` and ``split`` of every kept row."""

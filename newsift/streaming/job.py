@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from newsift.session import session_options
-from newsift.sources.uploads import named_contents
+from newsift.session import concurrently, session_options
+from newsift.sources.incremental import AppendTable
+from newsift.sources.uploads import large_paths, small_contents
 
 # A batch is bounded, so that a backlog is worked off in steps that each commit.
 BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 # State lives on the executors' disks, with its changes logged to the checkpoint folder.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,8 +40,9 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def upload_stream(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name`` and ``content`` of the files that appear in a folder."""
-    return named_contents(_reader(spark).text(path, wholetext=True))
+    """The files that appear in a folder: ``file_name`` and ``content``, or a large one's ``path``."""
+    listing = _reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
+    return small_contents(listing).unionByName(large_paths(listing), allowMissingColumns=True)
 
 
 class StreamingJob(ABC):
@@ -64,6 +70,11 @@ class StreamingJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored result, as of the last finished batch."""
 
+    def apply_all(self, loads: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
+        """Give each table its load of a batch, side by side."""
+        writes = [partial(table.apply, rows, batch_id) for table, rows in loads.items()]
+        concurrently(self.spark, writes)
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or continue the job: every ``interval``, or else until the backlog is done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
@@ -74,12 +85,13 @@ class StreamingJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        # A batch names its files one by one, and by default Spark looks each up in a task.
-        cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-        with session_options(self.spark, {**_STATE_OPTIONS, **listing}):
+        with session_options(self.spark, _STATE_OPTIONS):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Continue from the checkpoint, work off all that has arrived, and stop."""
-        self.start(stream).awaitTermination()
+        # A backlog names many files, and by default Spark looks each up in a task of its own.
+        cores = self.spark.sparkContext.defaultParallelism
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+        with session_options(self.spark, listing):
+            self.start(stream).awaitTermination()

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsift.sources import files
-from newsift.sources.parquet import write_table
+from newsift.sources.parquet import read_table, write_table
 from newsift.sources.scratch import temporary_folder
 from newsift.sources.uploads import export_uploads
 from newsift.streaming.job import StreamingJob, parquet_stream, upload_stream
@@ -20,6 +20,14 @@ def _result_without_input(rows: DataFrame, job: StreamingJob) -> DataFrame:
     return job.result()
 
 
+def _dealt(rows: DataFrame, deliveries: int, folder: str) -> list[str]:
+    """Deal all rows at random into parts, and return the folders of the parts that have any."""
+    dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
+    write_table(dealt, folder, partition_by=["delivery"])
+    names = files.children(rows.sparkSession, folder)
+    return [f"{folder}/{name}" for name in names if name.startswith("delivery=")]
+
+
 def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all rows to a new job in several parts, in no particular order; return its result.
 
@@ -27,13 +35,10 @@ def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIE
     """
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
-        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-        dealt = rows.withColumn("delivery", F.floor(F.rand(seed=0) * deliveries))
-        write_table(dealt, waiting, partition_by=["delivery"])
-        parts = [name for name in files.children(spark, waiting) if name.startswith("delivery=")]
+        parts, inbox = _dealt(rows, deliveries, f"{folder}/waiting"), f"{folder}/inbox"
         files.make_folder(spark, inbox)
         for number, part in enumerate(parts):
-            files.move(spark, f"{waiting}/{part}", f"{inbox}/{number}")
+            files.move(spark, part, f"{inbox}/{number}")
             job.catch_up(parquet_stream(spark, inbox, rows.schema))
     return job.result() if parts else _result_without_input(rows, job)
 
@@ -42,9 +47,11 @@ def replay_uploads(
     contents: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """As ``replay_table``, delivering each row of ``file_name, content`` as a file."""
-    spark, delivered = contents.sparkSession, 0
-    with temporary_folder(spark, "replay") as inbox:
-        for part in contents.randomSplit([1.0] * deliveries, seed=0):
-            delivered += export_uploads(part, inbox)
+    spark = contents.sparkSession
+    with temporary_folder(spark, "replay") as folder:
+        parts, inbox = _dealt(contents, deliveries, f"{folder}/waiting"), f"{folder}/inbox"
+        for part in parts:
+            export_uploads(read_table(spark, part, contents.schema), inbox)
             job.catch_up(upload_stream(spark, inbox))
-    return job.result() if delivered else _result_without_input(contents, job)
+    no_files = contents.withColumn("path", F.lit(None).cast("string"))
+    return job.result() if parts else _result_without_input(no_files, job)

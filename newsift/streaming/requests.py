@@ -42,7 +42,7 @@ class AnswerRequests(StreamingJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_deliveries(stream.select("request_id", "model", "text"))
+        return first_deliveries(self._router.checked(stream))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

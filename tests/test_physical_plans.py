@@ -51,11 +51,19 @@ def test_per_document_work_needs_no_shuffle(plan_of, query):
     assert not re.search(r"\bExchange", plan_of(query))
 
 
-@pytest.mark.parametrize("query", [features.tfidf_vectors, features.mean_word_vectors])
-def test_features_tokenise_once_and_shuffle_one_row_per_document(plan_of, query):
+@pytest.mark.parametrize(
+    ("query", "shuffle_keys"),
+    [
+        (features.tfidf_vectors, []),
+        (features.mean_word_vectors, ["doc_id", "doc_id"]),
+        (evaluation.metrics_by_outlet, ["outlet_id", "doc_id"]),
+    ],
+)
+def test_texts_are_tokenised_once_and_only_sums_are_shuffled(plan_of, query, shuffle_keys):
     plan = plan_of(query)
-    assert plan.count("regexp_extract_all") == 1 and "BroadcastHashJoin" in plan
-    assert re.findall(r"\bExchange hashpartitioning\((\w+)", plan) == ["doc_id"]
+    assert plan.count("regexp_extract_all") == 1
+    assert re.findall(r"\bExchange hashpartitioning\((\w+)", plan) == shuffle_keys
+    assert len(re.findall(r"\bExchange .*\n.*partial_", plan)) == len(shuffle_keys)
 
 
 def test_a_dictionary_beyond_the_limit_is_salted_and_not_broadcast(plan_of, no_broadcasts):
