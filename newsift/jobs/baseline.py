@@ -176,5 +176,6 @@ class BaselineRun:
         uses_vectors = GLOVE in self.model_names
         vectors = read_word_vectors(self.spark, self.word_vectors_path) if uses_vectors else None
         store = ModelStore(self.spark, self.models_folder, vectors)
-        evaluate(self._splits(), store, self.reports_folder, self.settings.scoring, self.model_names)
+        scoring = self.settings.scoring
+        evaluate(self._splits(), store, self.reports_folder, scoring, self.model_names)
         return self._split_size("test"), None

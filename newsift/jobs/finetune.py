@@ -86,7 +86,8 @@ def trainable_weights(network: bytes) -> Weights:
         weights["table"] *= stored[_EMBEDDING_SCALE]
         ids = np.random.default_rng(0).integers(len(weights["table"]), size=(8, 8))
         mask = np.tri(8, dtype=np.int64)
-        (logits,) = open_network(network).run(["logits"], {"input_ids": ids, "attention_mask": mask})
+        inputs = {"input_ids": ids, "attention_mask": mask}
+        (logits,) = open_network(network).run(["logits"], inputs)
         if np.allclose(forward(weights, ids, mask)[0], logits, rtol=1e-3, atol=1e-3):
             return weights
     raise InputError("only the single-block encoder can be fine-tuned: fit a head on this one")
@@ -158,7 +159,8 @@ class _Checkpoints:
             name = f"epoch-{epoch}"
             training = self.store.load(name).training if self.store.has(name) else {}
             if all(training.get(key) == value for key, value in self.identity.items()):
-                packed = files.read_bytes(self.store.spark, f"{self.store.path(name)}/{_STATE_FILE}")
+                path = f"{self.store.path(name)}/{_STATE_FILE}"
+                packed = files.read_bytes(self.store.spark, path)
                 return Progress(epoch, dict(np.load(io.BytesIO(packed))), training["loss_log"])
         return None
 

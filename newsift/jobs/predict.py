@@ -40,7 +40,9 @@ class RequestRouter:
             raise ModelNotFoundError(f"none of {list(offered.values())} is saved in {store.folder}")
         self._offered = list(offered)
         self._models = {
-            alias: saved[name].for_scoring(settings) for alias, name in offered.items() if name in saved
+            alias: saved[name].for_scoring(settings)
+            for alias, name in offered.items()
+            if name in saved
         }
 
     def checked(self, requests: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def answer_requests(
     Repeated deliveries of a request count once.
     """
     router = RequestRouter(store, settings)
-    distinct = router.checked(requests).distinct()
+    distinct = router.checked(requests).dropDuplicates(["request_id"])
     answers = router.answers(distinct)
     writes = [
         lambda: write_table(answers, f"{folder}/predictions"),
@@ -96,7 +98,7 @@ def answer_requests(
 
 
 def compare_cleaning(rows: DataFrame, model: TfidfClassifier) -> DataFrame:
-    """Each row's answer from its text as sent and from its cleaned text, and whether they differ."""
+    """Each row's answers from its text as sent and as cleaned, and whether they differ."""
     carried = carried_columns(rows)
 
     def answers(prefix: str, clean: bool) -> DataFrame:
@@ -138,6 +140,9 @@ class PredictionTable:
         answer = F.struct("model_name", "prediction", "score", "last_load")
         return (
             rows.groupBy("request_id")
-            .agg(F.max_by(answer, "last_load").alias("latest"), F.min("first_load").alias("first_load"))
+            .agg(
+                F.max_by(answer, "last_load").alias("latest"),
+                F.min("first_load").alias("first_load"),
+            )
             .select("request_id", "latest.*", "first_load")
         )

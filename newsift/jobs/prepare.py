@@ -48,7 +48,10 @@ def _count_rows(rows: DataFrame, ids: Sequence[str]) -> tuple[int, int]:
 
 
 def prepare(
-    spark: SparkSession, source: CorpusSource, folder: str, settings: SplitSettings = SplitSettings()
+    spark: SparkSession,
+    source: CorpusSource,
+    folder: str,
+    settings: SplitSettings = SplitSettings(),
 ) -> Prepared:
     """Write ``splits``, ``dropped``, ``quarantine`` and ``report.json``, replacing earlier ones.
 
@@ -58,7 +61,8 @@ def prepare(
     The CSV is parsed once, into a working table; the later passes read only the columns they need.
     """
     with temporary_folder(spark, "prepare") as staging:
-        rows = write_table(source.load(spark).withColumn("complete", is_complete()), f"{staging}/rows")
+        parsed = source.load(spark).withColumn("complete", is_complete())
+        rows = write_table(parsed, f"{staging}/rows")
         if ORIGIN in rows.columns:
             rows = number_records(rows, RECORD_NUMBER)
         drawn = rows.where(~is_quarantined())
@@ -71,10 +75,11 @@ def prepare(
         (sound, quarantined_count), split = concurrently(spark, planning)
 
         incomplete = drawn.where(~F.col("complete")).drop("complete", "problem", "raw_record")
+        unsound = rows.where(is_quarantined()).drop("complete")
         writes = [
             lambda: write_splits(split.rows, source.ids, folder),
             lambda: write_table(incomplete, f"{folder}/dropped"),
-            lambda: write_table(rows.where(is_quarantined()).drop("complete"), f"{folder}/quarantine"),
+            lambda: write_table(unsound, f"{folder}/quarantine"),
         ]
         _, dropped, quarantined = concurrently(spark, writes)
 

@@ -10,7 +10,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 
 
-def write_named_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
+def write_named_files(
+    batches: Iterator[pa.RecordBatch], folder_uri: str
+) -> Iterator[pa.RecordBatch]:
     """Write ``content`` to ``file_name`` and pass the names on. A retry writes the same bytes."""
     system, folder = FileSystem.from_uri(re.sub("^s3a:", "s3:", quote(folder_uri, safe=":/@")))
     for batch in batches:

@@ -8,7 +8,9 @@ import numpy as np
 import pyarrow as pa
 
 
-def partition_sums(batches: Iterator[pa.RecordBatch], point: np.ndarray) -> Iterator[pa.RecordBatch]:
+def partition_sums(
+    batches: Iterator[pa.RecordBatch], point: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """Rows of ``slot, value``: the loss, then the gradient, then the Hessian's upper triangle.
 
     ``point`` holds the weights and then the intercept.

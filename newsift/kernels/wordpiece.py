@@ -30,7 +30,7 @@ def encode_batches(batches: Iterator[pa.Array], vocabulary: dict[str, int]) -> I
 
 
 def framed(pieces: pa.Array, first: int, last: int, max_length: int) -> pa.Array:
-    """Each list as ``first``, as many of its ids as ``max_length`` leaves room for, and ``last``."""
+    """Each list between ``first`` and ``last``, cut so that the whole fits ``max_length``."""
     kept = pc.list_slice(pieces, 0, max_length - 2)
     offsets = kept.offsets.to_numpy() + 2 * np.arange(len(kept) + 1)
     ids = np.full(offsets[-1], -1, np.int32)

@@ -39,7 +39,7 @@ class Classifier(ABC):
     def read_parts(
         cls, spark: SparkSession, folder: str, values: dict[str, Any], vectors: WordVectors | None
     ) -> Classifier:
-        """The inverse of ``write_parts``. Word vectors are shared, so they are not in the folder."""
+        """The inverse of ``write_parts``. Word vectors are shared, so they lie elsewhere."""
 
     def for_scoring(self, settings: ScoringSettings = ScoringSettings()) -> Classifier:
         """The same model, reading text as the evaluation and prediction jobs are set to."""

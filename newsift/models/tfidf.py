@@ -63,8 +63,8 @@ class TfidfClassifier(Classifier):
             problem = SparseProblem(examples, vocabulary.count, folder)
             fits = concurrently(spark, [partial(problem.fit, variant) for variant in variants])
         return [
-            cls(_with_weights(vocabulary, fit), fit.intercept, analyzer, training_record(variant, fit))
-            for variant, fit in zip(variants, fits)
+            cls(_with_weights(vocabulary, fit), fit.intercept, analyzer, training_record(used, fit))
+            for used, fit in zip(variants, fits)
         ]
 
     def margins(self, rows: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ class TfidfClassifier(Classifier):
         return replace(self, analyzer=replace(self.analyzer, clean=settings.clean_text))
 
     def weight_table(self) -> DataFrame:
-        """``term, idf, weight``, and the intercept in a row of its own. Positive speaks for REAL."""
+        """``term, idf, weight``, and a row for the intercept. Positive weights speak for REAL."""
         entries = self.terms.entries.select(F.col("term").cast("string"), "idf", "weight")
         intercept = entries.sparkSession.range(1, numPartitions=1).select(
             F.lit("(intercept)"), F.lit(None).cast("double"), F.lit(self.intercept)
@@ -97,7 +97,8 @@ class TfidfClassifier(Classifier):
     ) -> TfidfClassifier:
         analyzer = Analyzer(**values["analyzer"])
         key, key_type = _stored_key(analyzer)
-        stored = read_table(spark, f"{folder}/weights", f"{key} {key_type}, idf double, weight double")
+        schema = f"{key} {key_type}, idf double, weight double"
+        stored = read_table(spark, f"{folder}/weights", schema)
         entries = stored.withColumnRenamed(key, "term")
         terms = Dictionary(entries, "term", values["features"], values["size_bytes"])
         return cls(terms, values["intercept"], analyzer, values["training"])

@@ -114,7 +114,8 @@ def preview(rows: DataFrame, ids: Sequence[str], count: int = 5) -> DataFrame:
 
 def overview(rows: DataFrame, ids: Sequence[str]) -> DataFrame:
     """``label_counts`` and ``preview`` in one table, told apart by ``section``."""
-    counts = label_counts(rows).select(F.lit("counts").alias("section"), "place", "label", "row_count")
+    section = F.lit("counts").alias("section")
+    counts = label_counts(rows).select(section, "place", "label", "row_count")
     first_rows = preview(rows, ids).withColumn("section", F.lit("preview"))
     return counts.unionByName(first_rows, allowMissingColumns=True)
 

@@ -21,7 +21,9 @@ QUANTILE_ACCURACY = 10_000
 Z_95_PERCENT = 1.96
 
 
-def vocabulary_size(rows: DataFrame, by: Sequence[str], analyzer: Analyzer = Analyzer()) -> DataFrame:
+def vocabulary_size(
+    rows: DataFrame, by: Sequence[str], analyzer: Analyzer = Analyzer()
+) -> DataFrame:
     """Per group and ``word_count``, exact ``occurrences`` and estimated ``distinct_terms``."""
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg("term", HLL_PRECISION))
     return (

@@ -103,7 +103,7 @@ class ShuffledOrder:
         index = bisect_left(ends, place)
         return buckets[index], place - (ends[index] - counts[index])
 
-    def _keys_at(self, addresses: Mapping[Any, Sequence[tuple[int, int]]]) -> dict[tuple, list[int]]:
+    def _keys_at(self, addresses: Mapping[Any, list[tuple[int, int]]]) -> dict[tuple, list[int]]:
         """The keys of the addressed rows by stratum, bucket and rank. No other bucket is sorted."""
         buckets = {bucket for own in addresses.values() for bucket, _ in own}
         rank = F.row_number().over(Window.partitionBy("tag", "bucket").orderBy("key"))
@@ -125,7 +125,8 @@ def share_out(sizes: Mapping[Any, int], places: int) -> dict[Any, int]:
     if total == 0:
         return dict.fromkeys(sizes, 0)
     shares = {stratum: size * places // total for stratum, size in sizes.items()}
-    claims = sorted(sizes, key=lambda s: (sizes[s] * places % total, s is not None, s), reverse=True)
+    remainders = {stratum: size * places % total for stratum, size in sizes.items()}
+    claims = sorted(sizes, key=lambda s: (remainders[s], s is not None, s), reverse=True)
     for stratum in claims[: places - sum(shares.values())]:
         shares[stratum] += 1
     return shares
@@ -166,7 +167,7 @@ def split_exact(
 
 
 def stable_split(ids: Sequence[str], settings: SplitSettings = SplitSettings()) -> Column:
-    """A split that depends on the row's ids alone. Shares are approximate, but no row ever moves."""
+    """A split that the row's ids alone decide. Shares are approximate, but no row ever moves."""
     draw = F.shiftrightunsigned(seeded_hash(ids, settings.seed, "split"), 11) / float(1 << 53)
     return (
         F.when(draw < 1 - settings.val_size - settings.test_size, "train")

@@ -5,13 +5,16 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from newsift.functions.labels import CLASS_NAMES, FAKE, REAL
 from newsift.functions.text import clean_words, word_ngrams, word_tokens
+from newsift.operators.lookup import Dictionary
 from newsift.operators.ordering import top_per_group
+from newsift.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -76,13 +79,34 @@ def term_occurrences(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFr
     )
 
 
+def _frequencies(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("occurrences").alias("cf"))
+
+
 def term_frequencies(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Per ``term``, the number of documents that hold it (``df``) and of its uses (``cf``)."""
-    return (
-        term_counts(rows.select("text"), analyzer)
-        .groupBy("term")
-        .agg(F.count("*").alias("df"), F.sum("occurrences").alias("cf"))
-    )
+    return _frequencies(term_counts(rows.select("text"), analyzer))
+
+
+def common_terms(rows: DataFrame, min_df: int, longest: int, clean: bool = True) -> DataFrame:
+    """``term, word_count, df, cf`` of the terms of up to ``longest`` words in ``min_df`` documents.
+
+    Nearly all long terms are rare, and counting them would shuffle several times the corpus. But
+    a term is in no more documents than its beginning or its end. So terms are counted length by
+    length, and one whose two parts are not both common is left out before the shuffle.
+    """
+    levels: list[DataFrame] = []
+    for length in range(1, longest + 1):
+        counts = term_counts(rows.select("text"), Analyzer(clean, length, length))
+        if levels:
+            parts = Dictionary.measured(levels[-1].select(F.col("term").alias("part")), "part")
+            for words in (length - 1, 1 - length) if parts.may_broadcast else ():
+                with_part = counts.withColumn("part", F.substring_index("term", " ", words))
+                counts = parts.attach(with_part, "left_semi")
+        common = _frequencies(counts).where(F.col("df") >= min_df)
+        level = common.select("term", F.lit(length).alias("word_count"), "df", "cf")
+        levels.append(materialize(level, "common-terms") if length < longest else level)
+    return reduce(DataFrame.union, levels)
 
 
 def min_documents(min_df: int | float, documents: int) -> int:

@@ -76,7 +76,7 @@ def mean_word_vectors(rows: DataFrame, vectors: WordVectors) -> DataFrame:
         )
         .groupBy(*carried, "word_count", "known_count")
         .agg(F.expr(joined).alias("vector"))
-        .withColumn("vector", F.expr("transform(vector, total -> coalesce(total / known_count, 0))"))
+        .withColumn("vector", F.expr("transform(vector, sum -> coalesce(sum / known_count, 0))"))
     )
 
 

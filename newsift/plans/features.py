@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from newsift.functions.fields import utc_day
-from newsift.functions.text import words_in_term
 from newsift.operators import tfidf, word_vectors
 from newsift.operators.lookup import Dictionary
-from newsift.operators.terms import Analyzer, min_documents, term_frequencies
+from newsift.operators.terms import Analyzer, common_terms, min_documents
 from newsift.plans import sql_parts as sql
 from newsift.plans.tables import WORD_VECTOR_DIM, Tables
 from newsift.sources.scratch import fresh_folder
@@ -26,11 +24,7 @@ def vocabulary_min_df(spark: SparkSession, folder: str) -> DataFrame:
     """All terms of up to three words that are in two training documents, and in 0.1% of them."""
     train = Tables(spark, folder).train_texts()
     needed = max(2, min_documents(MIN_DOCUMENT_SHARE, train.count()))
-    return (
-        term_frequencies(train, Analyzer(ngram_max=3))
-        .where(F.col("df") >= needed)
-        .select("term", words_in_term("term").alias("word_count"), "df", "cf")
-    )
+    return common_terms(train, needed, longest=3)
 
 
 COMMON_TERMS_SQL = f"""
@@ -87,7 +81,8 @@ def vocabulary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     requests = tables.requests("received_at").select(
         "request_id", utc_day("received_at").alias("received_day"), "text"
     )
-    days = tfidf.coverage(requests, _saved_vocabulary(tables), Analyzer(clean=False), ["received_day"])
+    vocabulary = _saved_vocabulary(tables)
+    days = tfidf.coverage(requests, vocabulary, Analyzer(clean=False), ["received_day"])
     return days.withColumnRenamed("text_count", "request_count")
 
 

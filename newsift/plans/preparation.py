@@ -48,7 +48,8 @@ def prepare_capped_corpus(spark: SparkSession, folder: str) -> DataFrame:
     work = fresh_folder(spark, "capped-corpus")
     source = exports.claim_file(Tables(spark, folder), work)
     prepared = prepare(spark, source, f"{work}/data", SplitSettings(max_samples=QUICK_RUN_ROWS))
-    drawn = read_splits(spark, f"{work}/data").unionByName(prepared.dropped, allowMissingColumns=True)
+    kept = read_splits(spark, f"{work}/data")
+    drawn = kept.unionByName(prepared.dropped, allowMissingColumns=True)
     return drawn.select("row_id", "label", F.col("split").isNotNull().alias("kept"), "split")
 
 

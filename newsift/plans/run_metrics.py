@@ -20,7 +20,8 @@ def _counts(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.outcome_counts(Tables(spark, folder).run_outputs(), RUN)
 
 
-_RUN_COUNTS = f"(SELECT run_name, split, {sql.outcome_counts()} FROM {sql.USABLE_OUTPUTS} GROUP BY ALL)"
+_RUN_COUNTS = f"""(
+    SELECT run_name, split, {sql.outcome_counts()} FROM {sql.USABLE_OUTPUTS} GROUP BY ALL)"""
 
 
 def logits_to_prediction(spark: SparkSession, folder: str) -> DataFrame:

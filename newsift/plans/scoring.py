@@ -110,7 +110,8 @@ def merge_new_predictions(spark: SparkSession, folder: str) -> DataFrame:
     The second load is applied twice, as a retry would; that changes nothing.
     """
     tables = Tables(spark, folder)
-    registry, requests, day = tables.registry(), tables.requests("received_at"), utc_day("received_at")
+    registry = tables.registry()
+    requests, day = tables.requests("received_at"), utc_day("received_at")
     table = PredictionTable(spark, fresh_folder(spark, "predictions"))
     table.merge(requests.where(day < FIRST_PERIOD_END), GLOVE, registry.word_vector_model(), load=1)
     rescored, model = requests.where(day >= SECOND_PERIOD_START), registry.tfidf().for_scoring()

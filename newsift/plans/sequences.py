@@ -28,8 +28,10 @@ def pad_batches(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     vocabulary = tables.subword_vocabulary()
     encoded = subwords.encode(tables.splits(), vocabulary, TRAINING_LENGTH)
-    batches = subwords.pad_batches(encoded, ["split"], "doc_id", BATCH_SIZE, vocabulary.ids["[PAD]"])
-    return batches.select("doc_id", "split", "batch_no", "slot", "input_ids", "attention_mask", "label")
+    pad_id = vocabulary.ids["[PAD]"]
+    return subwords.pad_batches(encoded, ["split"], "doc_id", BATCH_SIZE, pad_id).select(
+        "doc_id", "split", "batch_no", "slot", "input_ids", "attention_mask", "label"
+    )
 
 
 def encoder_vectors(spark: SparkSession, folder: str) -> DataFrame:

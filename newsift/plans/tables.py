@@ -20,7 +20,9 @@ WORD_VECTOR_DIM = 100
 # The first column of each table is its id.
 SCHEMAS = {
     "corpus_splits": "doc_id bigint, split string, text string, label int, outlet_id bigint",
-    "fake_articles": "article_id bigint, title string, text string, subject string, published string",
+    "fake_articles": (
+        "article_id bigint, title string, text string, subject string, published string"
+    ),
     "real_articles": (
         "article_id bigint, published string, subject string, title string, text string,"
         " outlet_id bigint"
@@ -34,7 +36,9 @@ SCHEMAS = {
         "request_id bigint, outlet_id bigint, model string, text string, sent_at timestamp,"
         " received_at timestamp"
     ),
-    "eval_logits": "output_id bigint, run_name string, split string, label int, logits array<float>",
+    "eval_logits": (
+        "output_id bigint, run_name string, split string, label int, logits array<float>"
+    ),
     "vector_lines": "line_no bigint, line_text string",
     "word_vectors": "word string, vector array<float>",
     "subword_vocab": "piece string, piece_index bigint",
@@ -93,11 +97,15 @@ class Tables:
     def uploads(self) -> DataFrame:
         """The ``content`` of each uploaded file, under a ``file_name`` made of its id."""
         name = F.concat(F.col("file_id").cast("string"), F.lit(".csv"))
-        return self.scan("upload_files").select(name.alias("file_name"), "content")
+        return self.spread("upload_files").select(name.alias("file_name"), "content")
 
     def requests(self, *columns: str) -> DataFrame:
-        """``request_id``, the given columns and ``text``, once per request."""
-        return self.spread("score_requests").select("request_id", *columns, "text").distinct()
+        """``request_id``, the given columns and ``text``, once per request.
+
+        This leaves the rows partitioned by request, so later steps per request need no shuffle.
+        """
+        deliveries = self.spread("score_requests").select("request_id", *columns, "text")
+        return deliveries.dropDuplicates(["request_id"])
 
     def run_outputs(self) -> DataFrame:
         """The logged outputs of model runs, each with its ``margin``."""

@@ -21,7 +21,8 @@ def clean_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 CLEAN_TEXT_SQL = f"""
-    SELECT doc_id, {sql.cleaned("text")} AS clean, {sql.words("text")} AS words FROM corpus_splits"""
+    SELECT doc_id, {sql.cleaned("text")} AS clean, {sql.words("text")} AS words
+    FROM corpus_splits"""
 
 
 def clean_web_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -27,7 +27,7 @@ from newsift.sources.scratch import fresh_folder, materialize
 from newsift.sources.split_store import read_splits
 
 HASH_BUCKETS = 2**18
-FIRST_ATTEMPT_ITERATIONS = 3
+EARLY_STOP_ITERATION = 3
 # The default rate is meant for large encoders, and would hardly move one of 16 dimensions.
 COMPACT_ENCODER_TRAINING = FinetuneSettings(epochs=2, learning_rate=3e-3, batch_size=8)
 
@@ -103,7 +103,7 @@ def resume_fit_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:
     tables, work = Tables(spark, folder), fresh_folder(spark, "resumed-fit")
     splits, encoder = tables.splits(), tables.registry().encoder()
     checkpoints = FitLog(spark, f"{work}/checkpoints")
-    train.fit_head_with_checkpoints(splits, encoder, checkpoints, stop_after=FIRST_ATTEMPT_ITERATIONS)
+    train.fit_head_with_checkpoints(splits, encoder, checkpoints, stop_after=EARLY_STOP_ITERATION)
     train.train_encoder_head(splits, encoder, f"{work}/models", checkpoints=checkpoints)
     return checkpoints.read()
 

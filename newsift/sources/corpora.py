@@ -42,7 +42,8 @@ class ClassFiles:
 
     def load(self, spark: SparkSession) -> DataFrame:
         keep = [self.id_column or ORIGIN, *_FINDINGS]
-        tables = {FAKE: self._table(spark, self.fake_path), REAL: self._table(spark, self.real_path)}
+        paths = {FAKE: self.fake_path, REAL: self.real_path}
+        tables = {label: self._table(spark, path) for label, path in paths.items()}
         return corpus.from_class_tables(tables, keep, self.fields, self.missing_as)
 
     def _table(self, spark: SparkSession, path: str) -> DataFrame:

@@ -34,13 +34,15 @@ def _document(key: str, with_matrix: bool) -> Column:
     ]
     parts = [accuracy, F.struct(accuracy, *lines).alias("report")]
     if with_matrix:
-        rows = [F.array(*(metrics.CELLS[true, said] for said in CLASS_NAMES)) for true in CLASS_NAMES]
-        parts.append(F.array(*rows).alias("confusion_matrix"))
+        rows = [[metrics.CELLS[true, said] for said in CLASS_NAMES] for true in CLASS_NAMES]
+        parts.append(F.array(*map(F.array, rows)).alias("confusion_matrix"))
     entries = F.sort_array(F.collect_list(F.struct(key, F.struct(*parts))))
     return F.to_json(F.map_from_entries(entries))
 
 
-def write_report(counts: DataFrame, key: str, path: str, with_matrix: bool = True) -> dict[str, Any]:
+def write_report(
+    counts: DataFrame, key: str, path: str, with_matrix: bool = True
+) -> dict[str, Any]:
     """Write the outcome counts of a job's few splits or models as one file, and return it."""
     report = json.loads(counts.agg(_document(key, with_matrix)).first()[0])
     files.write_json(counts.sparkSession, path, report)

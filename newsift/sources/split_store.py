@@ -47,7 +47,8 @@ def read_splits(spark: SparkSession, folder: str, spread: bool = False) -> DataF
         rows, path, ids = _read_plain_files(spark, folder), folder, ["record_no"]
     else:
         reader = spark.read.options(**READ_OPTIONS).schema(StructType.fromJson(layout["schema"]))
-        rows, ids = reader.csv(path).withColumn("text", null_if_missing(F.col("text"))), layout["ids"]
+        rows = reader.csv(path).withColumn("text", null_if_missing(F.col("text")))
+        ids = layout["ids"]
     return spread_if_small(rows, path, ids) if spread else rows
 
 

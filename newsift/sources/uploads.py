@@ -110,7 +110,10 @@ def without_placeholders(parsed: DataFrame) -> DataFrame:
 def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """The records and the unusable files of a folder, as in ``parse_uploads``."""
     files.require(spark, folder, "upload folder")
-    parsed = parse_uploads(small_contents(spark.read.format("binaryFile").load(folder)))
+    contents = small_contents(spark.read.format("binaryFile").load(folder))
+    # Spark gives a task only a few dozen files, however small they are.
+    by_size = files.stored_bytes(spark, folder) // ONE_ROW_BYTES
+    parsed = parse_uploads(contents.coalesce(max(by_size, spark.sparkContext.defaultParallelism)))
     if large_csv.has_larger_file(spark, folder, ONE_ROW_BYTES):
         parsed = parsed.union(parse_large_uploads(spark, [folder]))
     return without_placeholders(parsed)

@@ -36,7 +36,7 @@ class IngestUploads(StreamingJob):
         return records.unionByName(stream.select("path").na.drop(), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch.coalesce(self.spark.sparkContext.defaultParallelism)) as batch:
             parsed = batch.where(F.col("path").isNull()).drop("path")
             # A batch is bounded in bytes, so it has few large files.
             if large := [row.path for row in batch.select("path").na.drop().collect()]:
@@ -73,7 +73,9 @@ class LatestLabels(StreamingJob):
     are compared by their own time, so an old one that arrives late replaces nothing.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, text_column: str, label_column: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, text_column: str, label_column: str
+    ) -> None:
         super().__init__(spark, folder)
         self._columns = (text_column, label_column)
         latest = latest_by(["claim_id"], ["rated_at", "row_id"])

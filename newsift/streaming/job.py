@@ -40,7 +40,7 @@ def parquet_stream(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def upload_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The files that appear in a folder: ``file_name`` and ``content``, or a large one's ``path``."""
+    """The files that appear in a folder: ``file_name, content``, or a large one's ``path``."""
     listing = _reader(spark).format("binaryFile").schema(_BINARY_FILE_SCHEMA).load(path)
     return small_contents(listing).unionByName(large_paths(listing), allowMissingColumns=True)
 

@@ -1,4 +1,4 @@
-"""Small tables full of odd rows. All texts, links and broken files here are made up for the tests."""
+"""Small tables full of odd rows. All texts, links and broken files are made up for the tests."""
 
 import math
 import shutil
@@ -114,7 +114,15 @@ ROWS = {
     "fake_articles": _numbered(_spin(TEXTS[3:], TEXTS, ["rumour", None], ["junk"], count=40)),
     "real_articles": _numbered(_spin([None], ["world", "N/A"], TEXTS, TEXTS[::-1], [7], count=33)),
     "labelled_claims": _numbered(
-        _spin([1, 1, 2, None, 1, 3, 4], TEXTS[1:], [5, None], TEXTS, VERDICTS, [*_TIMES, None], count=190)
+        _spin(
+            [1, 1, 2, None, 1, 3, 4],
+            TEXTS[1:],
+            [5, None],
+            TEXTS,
+            VERDICTS,
+            [*_TIMES, None, None],
+            count=190,
+        )
     ),
     "upload_files": _numbered([(_MIDNIGHT, content) for content in [*UPLOADS, UPLOADS[0]]]),
     "score_requests": _REQUESTS + _REQUESTS[::3] + [_REQUESTS[8]] * 60,
@@ -134,7 +142,7 @@ MODEL_TABLES = ("word_vectors", "subword_vocab", "saved_terms", "saved_models")
 
 
 def write(folder: Path, like: str, **other_rows) -> str:
-    """Write the tables with the schemas of those in ``like``, whose models are taken as they are."""
+    """Write the tables with the schemas, and the saved models, of those in ``like``."""
     for name in MODEL_TABLES:
         shutil.copyfile(f"{like}/{name}.parquet", folder / f"{name}.parquet")
     for name, rows in {**ROWS, **other_rows}.items():

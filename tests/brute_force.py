@@ -71,7 +71,7 @@ def article_texts(folder, fields=("title", "text", "subject")):
 
 
 def upload_records(content):
-    """The sound (text, label) records and the number of overlong ones; None for an unusable file."""
+    """The sound (text, label) records and the number of overlong ones; None if unusable."""
     lines = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
     header, *records = [fields for fields in lines if fields] or [[]]
     if not {"text", "label"} <= set(header):

@@ -1,6 +1,7 @@
 """Small conveniences that several test modules use."""
 
 import json
+from operator import itemgetter
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -11,13 +12,14 @@ from newsift.session import small_table
 def evaluated(spark, expression, values, value_type="string"):
     """A column function applied to each value."""
     rows = small_table(spark, enumerate(values), f"place int, value {value_type}")
-    return [result for _, result in sorted(rows.select("place", expression(F.col("value"))).collect())]
+    results = rows.select("place", expression(F.col("value"))).collect()
+    return [result for _, result in sorted(results)]
 
 
 def keyed(rows, *keys):
     """Collected rows by key, after checking that no key comes twice."""
     collected = rows.collect()
-    by_key = {row[keys[0]] if len(keys) == 1 else tuple(row[k] for k in keys): row for row in collected}
+    by_key = {itemgetter(*keys)(row): row for row in collected}
     assert len(by_key) == len(collected)
     return by_key
 

@@ -21,7 +21,8 @@ def statuses(reports):
 
 
 def test_all_three_models_are_exact_on_the_returned_split(spark, medium):
-    rows, claims = keyed(training.baseline_run(spark, medium), "row_id"), brute_force.usable_claims(medium)
+    rows = keyed(training.baseline_run(spark, medium), "row_id")
+    claims = brute_force.usable_claims(medium)
     assert {key: row.label for key, row in rows.items()} == {k: c[1] for k, c in claims.items()}
     counts = Counter((row.label, row.split) for row in rows.values())
     assert counts == brute_force.split_counts(row.label for row in rows.values())

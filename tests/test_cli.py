@@ -30,7 +30,8 @@ def inputs(tmp_path, small):
     (tmp_path / "encoder").mkdir()
     pieces = sorted(brute_force.table(small, "subword_vocab"), key=lambda row: row.piece_index)
     (tmp_path / "encoder" / "vocab.txt").write_bytes("\n".join(p.piece for p in pieces).encode())
-    (tmp_path / "encoder" / "model.onnx").write_bytes(brute_force.saved_model(small, "bert").network)
+    network = brute_force.saved_model(small, "bert").network
+    (tmp_path / "encoder" / "model.onnx").write_bytes(network)
     return tmp_path
 
 
@@ -52,7 +53,8 @@ def test_step_by_step(spark, run, inputs):
     summary = run("evaluate", *data, *models, *vectors, "--reports", inputs / "reports")
     assert [entry["accuracy"] for entry in summary.values()] == [1, 1, 1]
     for model in ("tfidf", "glove", "bert"):
-        answer = run("predict", *models, *vectors, "--model", model, "--text", "Moon made of cheese")
+        request = ("--model", model, "--text", "Moon made of cheese")
+        answer = run("predict", *models, *vectors, *request)
         assert answer["label_name"] == "FAKE" and answer["score"] > 0.5
 
     requests = small_table(spark, [(1, "bert", "rain"), (2, "other", "rain")], REQUEST_SCHEMA)

@@ -42,7 +42,8 @@ def test_top_terms(spark, folder):
 
 def test_top_terms_that_arrive_after_the_sketches_have_overflowed(spark):
     long_tailed = F.floor(F.pow(F.rand(seed=1), -4)).cast("string")
-    rows = spark.range(200_000, numPartitions=20).select(F.concat(F.lit("w"), long_tailed).alias("text"))
+    word = F.concat(F.lit("w"), long_tailed)
+    rows = spark.range(200_000, numPartitions=20).select(word.alias("text"))
     rows = rows.sortWithinPartitions(F.length("text").desc())
     exact = Counter(rows.toArrow()["text"].to_pylist())
     found = keyed(frequent_terms(rows, 100, Analyzer(clean=False)), "term")

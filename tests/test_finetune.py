@@ -106,7 +106,7 @@ def test_a_restart_continues_from_the_last_complete_epoch(spark, small, tmp_path
     tables, settings = Tables(spark, small), FinetuneSettings(epochs=2, learning_rate=1e-3)
     inputs = (tables.splits(), tables.registry().encoder(), str(tmp_path))
     uninterrupted = finetune(*inputs, settings).model
-    first, second = (tmp_path / "bert" / "checkpoints" / f"epoch-{e}" / "model.json" for e in (1, 2))
+    first, second = sorted((tmp_path / "bert" / "checkpoints").glob("epoch-*/model.json"))
     second.write_text("{")
     written_at = first.stat().st_mtime_ns
     assert finetune(*inputs, settings).model.encoder.network == uninterrupted.encoder.network

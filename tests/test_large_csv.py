@@ -1,4 +1,4 @@
-"""Files read in blocks give the records of files read whole. All files are made up for the tests."""
+"""Files read in blocks give the records of files read whole. All are made up for the tests."""
 
 import csv
 import io

@@ -66,6 +66,11 @@ def test_texts_are_tokenised_once_and_only_sums_are_shuffled(plan_of, query, shu
     assert len(re.findall(r"\bExchange .*\n.*partial_", plan)) == len(shuffle_keys)
 
 
+@pytest.mark.parametrize("query", [features.vocabulary_lookup, scoring.explain_predictions])
+def test_requests_are_shuffled_once_and_their_terms_never(plan_of, query):
+    assert re.findall(r"\bExchange hashpartitioning\((\w+)", plan_of(query)) == ["request_id"]
+
+
 def test_a_dictionary_beyond_the_limit_is_salted_and_not_broadcast(plan_of, no_broadcasts):
     plan = plan_of(features.mean_word_vectors)
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(word#\d+, _salt", plan)

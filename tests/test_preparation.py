@@ -56,7 +56,7 @@ def test_uploads_are_read_as_a_csv_library_reads_them(spark, folder):
 
 def test_uploads_become_the_same_stratified_splits_on_every_run(spark, folder):
     rows = preparation.prepare_uploaded_files(spark, folder).collect()
-    labelled = ((i, text, brute_force.label_of(label)) for i, text, label in uploaded_records(folder))
+    labelled = ((i, text, brute_force.label_of(raw)) for i, text, raw in uploaded_records(folder))
     usable = [record for record in labelled if record[1] is not None and record[2] in (0, 1)]
     assert Counter(row[:3] for row in rows) == Counter(usable)
     assert_stratified(rows)
@@ -70,7 +70,8 @@ def test_cap_is_drawn_before_missing_values_are_dropped(spark, folder):
     usable = brute_force.usable_claims(folder)
     assert len(rows) == min(500, sum(label != "invalid" for label in labels.values()))
     for key, row in rows.items():
-        assert (row.label, row.kept, row.split is None) == (labels[key], key in usable, not row.kept)
+        assert row.label == labels[key]
+        assert row.kept == (key in usable) == (row.split is not None)
     assert_stratified([row for row in rows.values() if row.kept])
 
 
@@ -104,7 +105,8 @@ def test_storing_again_replaces_all_splits_and_one_split_is_read_alone(spark, tm
     write_splits(small_table(spark, rows, schema), ["id"], str(tmp_path))
     assert sorted(read_splits(spark, str(tmp_path)).collect()) == rows
     written(tmp_path / "splits" / "split=train" / "junk.csv", "not,the,header\n")
-    assert rows_of(read_splits(spark, str(tmp_path), spread=True), "test").collect() == [(3, "new", 1)]
+    test = rows_of(read_splits(spark, str(tmp_path), spread=True), "test")
+    assert test.collect() == [(3, "new", 1)]
 
 
 def test_plain_split_files_are_read_with_numbered_records(spark, tmp_path):

@@ -105,7 +105,8 @@ def test_samples_are_exact_nested_and_repeatable(spark):
     samples = [set(sampler.draw(size).collect()) for size in (0, 1, 777, 19_999, 50_000)]
     assert [len(sample) for sample in samples] == [0, 1, 777, 19_999, 20_000]
     assert all(smaller < larger for smaller, larger in zip(samples, samples[1:]))
-    assert set(Sampler(spark.range(20_000).repartition(3), ["id"]).draw(777).collect()) == samples[2]
+    repartitioned = Sampler(spark.range(20_000).repartition(3), ["id"])
+    assert set(repartitioned.draw(777).collect()) == samples[2]
 
 
 def test_quarter_of_the_corpus(spark, folder):

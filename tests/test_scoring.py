@@ -21,7 +21,8 @@ from tests.helpers import keyed, read_json
 def assert_answers(rows, folder, model_name, texts):
     margins = brute_force.saved_margins(folder, model_name, texts)
     assert [row.prediction for row in rows] == list(margins > 0)
-    np.testing.assert_allclose([row.score for row in rows], brute_force.sigmoid(abs(margins)), atol=1e-5)
+    confidence = brute_force.sigmoid(abs(margins))
+    np.testing.assert_allclose([row.score for row in rows], confidence, atol=1e-5)
 
 
 def is_right_on_test(folder, model_name):
@@ -37,11 +38,13 @@ def with_models(folder, small, *names):
 
 
 def toy_vectors(spark, vector):
-    return WordVectors.checked(small_table(spark, [("a", vector)], "word string, vector array<float>"), "toy")
+    table = small_table(spark, [("a", vector)], "word string, vector array<float>")
+    return WordVectors.checked(table, "toy")
 
 
 def test_sequence_predictions(spark, folder):
-    rows, requests = keyed(scoring.predict_sequence(spark, folder), "request_id"), brute_force.requests(folder)
+    rows = keyed(scoring.predict_sequence(spark, folder), "request_id")
+    requests = brute_force.requests(folder)
     assert rows.keys() == requests.keys()
     assert_answers(rows.values(), folder, BERT, [requests[key].text for key in rows])
     assert all(row.label_name == ["FAKE", "REAL"][row.prediction] for row in rows.values())
@@ -96,8 +99,8 @@ def test_model_agreement(spark, folder):
 @pytest.mark.parametrize("names", [(), (GLOVE,)])
 def test_absent_models_are_skipped_in_comparisons(spark, small, tmp_path, names):
     folder = with_models(tmp_path, small, *names)
-    assert {r.model_name for r in evaluation.evaluate_saved_models(spark, folder).collect()} == {*names}
-    assert {row.model_name for row in scoring.model_store_reload(spark, folder).collect()} == {*names}
+    for query in (evaluation.evaluate_saved_models, scoring.model_store_reload):
+        assert {row.model_name for row in query(spark, folder).collect()} == set(names)
     assert evaluation.model_agreement(spark, folder).collect() == []
 
 
@@ -108,14 +111,19 @@ def test_no_test_rows_give_no_comparison(spark, empty, query):
 
 @pytest.mark.parametrize(
     "query",
-    [scoring.predict_tfidf, scoring.predict_word_vectors, scoring.predict_sequence, sequences.encoder_vectors],
+    [
+        scoring.predict_tfidf,
+        scoring.predict_word_vectors,
+        scoring.predict_sequence,
+        sequences.encoder_vectors,
+    ],
 )
 def test_a_needed_model_must_be_present(spark, small, tmp_path, query):
     with pytest.raises(ModelNotFoundError):
         query(spark, with_models(tmp_path, small))
 
 
-def test_the_summary_is_keyed_by_model_and_skipped_models_are_reported(spark, small, tmp_path, caplog):
+def test_the_summary_is_keyed_by_model_and_skips_are_reported(spark, small, tmp_path, caplog):
     tables = Tables(spark, small)
     store = tables.registry().export(str(tmp_path / "models"), (TFIDF,))
     (tmp_path / "models" / BERT).mkdir()
@@ -128,9 +136,10 @@ def test_the_summary_is_keyed_by_model_and_skipped_models_are_reported(spark, sm
 
 def test_only_a_request_for_an_absent_model_fails(spark, small, tmp_path):
     store = Tables(spark, small).registry().export(str(tmp_path / "models"), (TFIDF,))
-    requests = small_table(spark, [(1, None, "a"), (2, "bert", None), (3, "bert", "a")], REQUEST_SCHEMA)
+    rows = [(1, None, "a"), (2, "bert", None), (3, "bert", "a")]
+    requests = small_table(spark, rows, REQUEST_SCHEMA)
     outcomes = answer_requests(requests.where("request_id < 3"), store, str(tmp_path / "out"))
-    assert sorted(outcomes.select("request_id", "status").collect()) == [(1, "scored"), (2, "no_text")]
+    assert dict(outcomes.select("request_id", "status").collect()) == {1: "scored", 2: "no_text"}
     with pytest.raises(ModelNotFoundError, match="bert"):
         answer_requests(requests, store, str(tmp_path / "out"))
 
@@ -149,7 +158,8 @@ def test_saving_replaces_and_loading_checks_the_dimension(spark, tmp_path):
 
 def test_a_save_that_stops_midway_leaves_no_model(spark, tmp_path, monkeypatch):
     vectors = toy_vectors(spark, [1.0])
-    store, model = ModelStore(spark, str(tmp_path), vectors), WordVectorClassifier(vectors, [1.0], 0.0)
+    store = ModelStore(spark, str(tmp_path), vectors)
+    model = WordVectorClassifier(vectors, [1.0], 0.0)
     store.save(GLOVE, model)
 
     def fail(*arguments):

@@ -15,6 +15,7 @@ from newsift.session import session_options
 from tests import brute_force
 from tests.helpers import evaluated, keyed
 
+LENGTHS = (64, 256, 512)
 TOY_PIECES = {"[PAD]": 0, "[UNK]": 100, "[CLS]": 101, "[SEP]": 102, "[MASK]": 103}
 TOY_PIECES |= {"play": 200, "##ing": 201, "cafe": 202, "!": 203}
 
@@ -80,7 +81,7 @@ def test_encoder_vectors_do_not_depend_on_batching(spark, folder):
 def test_truncation_report(spark, folder):
     rows = keyed(sequences.truncation_report(spark, folder), "split", "max_length")
     splits = {source.split for source in brute_force.corpus(folder)}
-    assert rows.keys() == {(split, length) for split in splits for length in (64, 256, 512)}
+    assert rows.keys() == {(split, length) for split in splits for length in LENGTHS}
     for (split, length), row in rows.items():
         sizes = [len(brute_force.pieces(folder, s.text)) for s in brute_force.corpus(folder, split)]
         kept = np.minimum(sizes, length - 2)
@@ -89,14 +90,11 @@ def test_truncation_report(spark, folder):
 
 def test_truncation_effect(spark, folder):
     test = brute_force.corpus(folder, "test", labelled=True)
-    says_real = {
-        length: brute_force.network_output(folder, [r.text for r in test], "logits", length).argmax(1)
-        for length in (64, 256, 512)
-    }
-    assert sorted(sequences.truncation_effect(spark, folder).collect()) == [
-        (length, len(test), pytest.approx(brute_force.accuracy(said, test)), sum(said != says_real[256]))
-        for length, said in says_real.items()
-    ]
+    texts = [row.text for row in test]
+    said = {n: brute_force.network_output(folder, texts, "logits", n).argmax(1) for n in LENGTHS}
+    accuracy = {n: pytest.approx(brute_force.accuracy(said[n], test)) for n in LENGTHS}
+    expected = [(n, len(test), accuracy[n], sum(said[n] != said[256])) for n in LENGTHS]
+    assert sorted(sequences.truncation_effect(spark, folder).collect()) == expected
 
 
 @pytest.mark.parametrize(

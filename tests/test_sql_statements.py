@@ -93,6 +93,7 @@ def test_empty_tables_give_no_rows(spark, query, empty):
 @pytest.mark.parametrize(
     "query",
     [
+        features.vocabulary_min_df,
         features.tfidf_vectors,
         features.mean_word_vectors,
         features.unknown_words,
@@ -100,5 +101,5 @@ def test_empty_tables_give_no_rows(spark, query, empty):
         scoring.predict_word_vectors,
     ],
 )
-def test_dictionaries_too_large_to_broadcast_give_the_same_rows(spark, query, awkward, no_broadcasts):
+def test_dictionaries_too_large_to_broadcast_change_nothing(spark, query, awkward, no_broadcasts):
     assert_matches_sql(spark, query, awkward)

@@ -42,7 +42,8 @@ def test_the_ledger_agrees_with_the_stored_corpus_and_quarantine(spark, awkward,
     stored = Counter((row.file_name, row.label) for row in job.corpus.read().collect())
     set_aside = Counter(row.file_name for row in job.quarantine.read().collect())
     for row in ledger:
-        assert (stored[row.file_name, 0], stored[row.file_name, 1]) == (row.fake_count, row.real_count)
+        assert stored[row.file_name, 0] == row.fake_count
+        assert stored[row.file_name, 1] == row.real_count
         assert set_aside[row.file_name] == (row.rejected_count if row.accepted else 1)
 
 
@@ -58,7 +59,7 @@ def test_assigned_splits_have_about_the_usual_shares(spark, folder):
 
 def test_a_split_does_not_depend_on_other_rows_or_batches(spark, awkward, tmp_path):
     def assigned(rows, deliveries):
-        job = AssignSplits(spark, str(tmp_path / str(deliveries)), ["row_id"], "claim_text", "verdict")
+        job = AssignSplits(spark, f"{tmp_path}/{deliveries}", ["row_id"], "claim_text", "verdict")
         return set(replay_table(rows, job, deliveries).collect())
 
     claims = Tables(spark, awkward).scan("labelled_claims")

@@ -38,7 +38,8 @@ CLEANED = {
     "\N{KELVIN SIGN}elvin": "kelvin",
 }
 FRAGMENTS = ["http://", "HTTPS://", "www.", "ab", "Cd", *"x<>é_7. \n\r\t\x1c\x85\xa0 ​"]
-random_texts = st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), min_size=150, max_size=150)
+random_text = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
+random_texts = st.lists(random_text, min_size=150, max_size=150)
 
 
 def test_cleaning_examples(spark):
@@ -111,7 +112,8 @@ def test_labels_from_numbers_booleans_and_own_words(spark):
 )
 def test_assembled_text(spark, schema, row, missing_as, expected):
     source = small_table(spark, [row], schema)
-    assert source.select(corpus.assembled_text(source, missing_as=missing_as)).first()[0] == expected
+    assembled = corpus.assembled_text(source, missing_as=missing_as)
+    assert source.select(assembled).first()[0] == expected
 
 
 def test_a_source_without_strings_has_no_text(spark):

@@ -36,7 +36,8 @@ def lowest_objective(features, labels):
 
 def assert_held_out_probabilities(result, folder, exact):
     rows, sources = keyed(result, "doc_id"), brute_force.corpus(folder, "val", "test")
-    assert {key: row[1:3] for key, row in rows.items()} == {s.doc_id: (s.split, s.label) for s in sources}
+    copied = {source.doc_id: (source.split, source.label) for source in sources}
+    assert {key: row[1:3] for key, row in rows.items()} == copied
     expected = exact([source.text for source in sources])
     np.testing.assert_allclose([rows[s.doc_id].p_real for s in sources], expected, atol=0.005)
     assert all(row.prediction == (row.p_real > 0.5) for row in rows.values())
@@ -67,7 +68,8 @@ def test_a_fit_that_hits_its_limit_says_so(spark):
 
 
 def test_training_needs_both_classes(spark):
-    rows = small_table(spark, [(1, 1, "red fox"), (2, 2, "red fox")], "id int, label int, text string")
+    one_class = [(1, 1, "red fox"), (2, 2, "red fox")]
+    rows = small_table(spark, one_class, "id int, label int, text string")
     with pytest.raises(TrainingDataError, match="both classes"):
         TfidfClassifier.train(rows)
     with pytest.raises(TrainingDataError, match="both classes"):
@@ -88,7 +90,8 @@ def test_tfidf_classifier(spark, folder):
 )
 def test_dense_classifiers(spark, folder, query, features_of):
     featurise = partial(features_of, folder)
-    exact = brute_force.exact_model(brute_force.pairs(brute_force.corpus(folder, "train")), featurise)
+    examples = brute_force.pairs(brute_force.corpus(folder, "train"))
+    exact = brute_force.exact_model(examples, featurise)
     assert_held_out_probabilities(query(spark, folder), folder, lambda t: exact(featurise(t)))
 
 
@@ -134,7 +137,8 @@ def test_joined_tables(spark, folder):
     assert {key: row.label for key, row in rows.items()} == labels
     counts = Counter((row.label, row.split) for row in rows.values())
     assert counts == brute_force.split_counts(labels.values())
-    exact = brute_force.exact_tfidf([(texts[k], r.label) for k, r in rows.items() if r.split == "train"])
+    examples = [(texts[key], row.label) for key, row in rows.items() if row.split == "train"]
+    exact = brute_force.exact_tfidf(examples)
     expected = exact([texts[key] for key in rows])
     np.testing.assert_allclose([row.p_real for row in rows.values()], expected, atol=0.005)
 
@@ -143,7 +147,8 @@ def test_dense_coefficients(spark, folder):
     coefficients = dict(training.logistic_fit(spark, folder).collect())
     assert sorted(coefficients) == list(range(-1, 100))
     examples = training_set(folder, partial(brute_force.mean_vectors, folder))
-    reached = brute_force.objective(*examples, [coefficients[i] for i in range(100)], coefficients[-1])
+    intercept, *weights = (coefficients[number] for number in range(-1, 100))
+    reached = brute_force.objective(*examples, weights, intercept)
     assert reached == pytest.approx(lowest_objective(*examples), rel=1e-6)
 
 
@@ -166,7 +171,7 @@ def test_the_sparse_fit_needs_few_passes(spark, medium):
 
 @pytest.mark.parametrize(("tables", "last_attempt"), [("small", 2), ("medium", 2), ("awkward", 1)])
 def test_resumed_fit_logs_every_iteration(spark, request, tables, last_attempt):
-    """The awkward rows are fitted by iteration 3, which leaves the second attempt nothing to add."""
+    """The awkward rows are fitted by iteration 3, so the second attempt has nothing to add."""
     folder = request.getfixturevalue(tables)
     log = sorted(training.resume_fit_from_checkpoint(spark, folder).collect())
     assert len(log) >= 4 and log[-1].attempt == last_attempt
