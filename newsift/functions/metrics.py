@@ -1,67 +1,64 @@
-"""Quality measures over the count columns ``tp``, ``fp``, ``fn`` and ``tn`` (REAL is positive)."""
+"""Quality measures as Spark SQL over the counts ``tp``, ``fp``, ``fn`` and ``tn``.
+
+REAL is the positive class.
+"""
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from newsift.functions.labels import CLASS_NAMES, FAKE, REAL
 
 # The count column of each pair of true class and predicted class.
 CELLS = {(REAL, REAL): "tp", (FAKE, REAL): "fp", (REAL, FAKE): "fn", (FAKE, FAKE): "tn"}
 
+ROW_COUNT = "(tp + fp + fn + tn)"
+ACCURACY = f"try_divide(tp + tn, {ROW_COUNT})"
 
-class ReportLine(NamedTuple):
-    """One line of a class report."""
-
-    precision: Column
-    recall: Column
-    f1: Column
-    support: Column
-
-
-def ratio(numerator: Column, denominator: Column) -> Column:
-    """A quotient that is 0 where the denominator is 0."""
-    return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))
 
+class ReportLine(NamedTuple):
+    """The expressions for one line of a class report."""
 
-def row_count() -> Column:
-    """The number of rows behind the four counts."""
-    return F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    precision: str
+    recall: str
+    f1: str
+    support: str
 
 
-def accuracy() -> Column:
-    """The share of rows predicted as labelled; null if there are none."""
-    return F.try_divide(F.col("tp") + F.col("tn"), row_count())
+def _ratio(numerator: str, denominator: str) -> str:
+    return f"coalesce(try_divide({numerator}, {denominator}), 0)"
 
 
-def class_line(label: int) -> ReportLine:
-    """Precision, recall, F1 and support of one class."""
-    hits = F.col(CELLS[label, label])
-    predicted = hits + F.col(CELLS[1 - label, label])
-    support = hits + F.col(CELLS[label, 1 - label])
+def _class_line(label: int) -> ReportLine:
+    hits = CELLS[label, label]
+    predicted = f"({hits} + {CELLS[1 - label, label]})"
+    support = f"({hits} + {CELLS[label, 1 - label]})"
     return ReportLine(
-        precision=ratio(hits, predicted),
-        recall=ratio(hits, support),
-        f1=ratio(2 * hits, predicted + support),
+        precision=_ratio(hits, predicted),
+        recall=_ratio(hits, support),
+        f1=_ratio(f"2 * {hits}", f"{predicted} + {support}"),
         support=support,
     )
 
 
-def report_lines() -> dict[str, ReportLine]:
-    """Both classes, their plain mean and their mean weighted by support."""
-    fake, real, total = class_line(FAKE), class_line(REAL), row_count()
-    measures = list(zip(fake[:3], real[:3]))
-    macro = [(of_fake + of_real) / 2 for of_fake, of_real in measures]
-    weighted = [
-        ratio(of_fake * fake.support + of_real * real.support, total)
-        for of_fake, of_real in measures
+FAKE_LINE, REAL_LINE = _class_line(FAKE), _class_line(REAL)
+
+
+def _mean_line(fake_weight: str, real_weight: str) -> ReportLine:
+    means = [
+        _ratio(f"{fake} * {fake_weight} + {real} * {real_weight}", f"{fake_weight} + {real_weight}")
+        for fake, real in zip(FAKE_LINE[:3], REAL_LINE[:3])
     ]
-    return {
-        CLASS_NAMES[FAKE]: fake,
-        CLASS_NAMES[REAL]: real,
-        "macro avg": ReportLine(*macro, total),
-        "weighted avg": ReportLine(*weighted, total),
-    }
+    return ReportLine(*means, support=ROW_COUNT)
+
+
+MACRO_LINE = _mean_line("1", "1")
+WEIGHTED_LINE = _mean_line(FAKE_LINE.support, REAL_LINE.support)
+
+# A class report. Every quotient in it is 0 where its denominator is 0.
+REPORT = {
+    CLASS_NAMES[FAKE]: FAKE_LINE,
+    CLASS_NAMES[REAL]: REAL_LINE,
+    "macro avg": MACRO_LINE,
+    "weighted avg": WEIGHTED_LINE,
+}

@@ -10,12 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsift.errors import TrainingDataError
-from newsift.functions import metrics
 from newsift.functions.labels import is_labelled
 from newsift.jobs.train import publish
 from newsift.models import TFIDF, Classifier, ModelStore, TfidfClassifier
 from newsift.operators.corpus import rows_of
-from newsift.operators.metrics import cell_counts, outcome_counts
+from newsift.operators.metrics import cell_counts, outcome_counts, with_accuracy
 from newsift.operators.sampling import Sampler
 from newsift.operators.tfidf import learn_vocabulary
 from newsift.session import concurrently
@@ -50,7 +49,7 @@ def _labelled(splits: DataFrame, split: str) -> DataFrame:
 
 
 def _accuracy(model: Classifier, rows: DataFrame) -> float | None:
-    return model.margins(rows).agg(*cell_counts()).select(metrics.accuracy()).first()[0]
+    return with_accuracy(model.margins(rows).agg(*cell_counts())).first().accuracy
 
 
 def tune_regularization(
@@ -134,10 +133,11 @@ def transfer_report(model: Classifier, collections: Mapping[str, DataFrame]) ->
         model.margins(rows).select(F.lit(name).alias("collection"), "label", "margin")
         for name, rows in collections.items()
     )
-    return outcome_counts(reduce(DataFrame.union, scored), ["collection"]).select(
+    counts = outcome_counts(reduce(DataFrame.union, scored), ["collection"])
+    return with_accuracy(counts).selectExpr(
         "collection",
-        metrics.row_count().alias("row_count"),
-        (F.col("tp") + F.col("fn")).alias("real_count"),
-        metrics.accuracy().alias("accuracy"),
-        metrics.ratio(F.col("tp") + F.col("fp"), metrics.row_count()).alias("predicted_real_share"),
+        "row_count",
+        "tp + fn AS real_count",
+        "accuracy",
+        "(tp + fp) / row_count AS predicted_real_share",
     )

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from newsift.functions.scores import predicted_class, probability_real
+from newsift.functions.scores import probability_real
 from newsift.models import (
     BERT,
     GLOVE,
@@ -43,10 +43,8 @@ class Trained:
 
 def with_probability(scored: DataFrame) -> DataFrame:
     """Add ``p_real`` and ``prediction`` to rows that have a margin."""
-    margin = F.col("margin")
-    return scored.withColumns(
-        {"p_real": probability_real(margin), "prediction": predicted_class(margin)}
-    )
+    with_p = scored.withColumn("p_real", probability_real(F.col("margin")))
+    return with_p.withColumn("prediction", F.expr("int(p_real > 0.5)"))
 
 
 def publish(model: Classifier, name: str, splits: DataFrame, store: ModelStore) -> Trained:

@@ -41,15 +41,11 @@ class ModelRegistry:
     def _models(self) -> DataFrame:
         return self.table("saved_models")
 
-    @cached_property
-    def _rows(self) -> dict[str, Row]:
-        standard = self._models.where(F.col("model_name").isin(*MODEL_NAMES))
-        return {row.model_name: row for row in standard.take(len(MODEL_NAMES))}
-
     def _row(self, name: str) -> Row:
-        if name not in self._rows:
+        row = self._models.where(F.col("model_name") == name).first()
+        if row is None:
             raise ModelNotFoundError(f"the model table has no model {name!r}")
-        return self._rows[name]
+        return row
 
     def tfidf(self) -> TfidfClassifier:
         """The TF-IDF model, reading cleaned text as in training."""
@@ -75,8 +71,15 @@ class ModelRegistry:
     def present(self, names: tuple[str, ...] = MODEL_NAMES) -> dict[str, Classifier]:
         """Those of the named models that the table has."""
         loaders = {TFIDF: self.tfidf, GLOVE: self.word_vector_model, BERT: self.sequence_model}
-        found = [name for name in names if name in self._rows]
-        return dict(zip(found, concurrently(self._models.sparkSession, map(loaders.get, found))))
+
+        def load(name: str) -> Classifier | None:
+            try:
+                return loaders[name]()
+            except ModelNotFoundError:
+                return None
+
+        loaded = concurrently(self._models.sparkSession, [partial(load, name) for name in names])
+        return {name: model for name, model in zip(names, loaded) if model}
 
     def export(self, folder: str, names: tuple[str, ...] = MODEL_NAMES) -> ModelStore:
         """Save each model that is present to its own folder."""

@@ -13,78 +13,60 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsift.functions import metrics
-from newsift.functions.labels import REAL, is_labelled
+from newsift.functions.labels import is_labelled
 from newsift.functions.scores import answer_columns, predicted_class, probability_real
 from newsift.operators.ordering import top_per_group
 
 
 def cell_counts() -> list[Column]:
     """The aggregates ``tp, fp, fn, tn``. A row without a class or a margin counts in none."""
-    prediction = predicted_class(F.col("margin"))
     return [
-        F.count_if((F.col("label") == label) & (prediction == predicted)).alias(name)
+        F.expr(f"count_if(label = {label} AND int(margin > 0) = {predicted}) AS {name}")
         for (label, predicted), name in metrics.CELLS.items()
     ]
 
 
 def outcome_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tp, fp, fn, tn`` for each group that has a row with a class and a margin."""
-    return scored.groupBy(*by).agg(*cell_counts()).where(metrics.row_count() > 0)
+    return scored.groupBy(*by).agg(*cell_counts()).where(f"{metrics.ROW_COUNT} > 0")
 
 
-def _groups(counts: DataFrame) -> list[str]:
-    return [name for name in counts.columns if name not in metrics.CELLS.values()]
+def _unfolded(counts: DataFrame, rows: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Replace the four counts of each group with the given rows of expressions."""
+    lines = f"stack({len(rows)}, {', '.join(rows)}) AS ({', '.join(columns)})"
+    return counts.selectExpr("*", lines).drop(*metrics.CELLS.values())
 
 
 def confusion_matrix(counts: DataFrame) -> DataFrame:
     """Four rows per group, empty cells included: ``label, prediction, row_count``."""
-    cells = [
-        F.struct(
-            F.lit(label).alias("label"),
-            F.lit(predicted).alias("prediction"),
-            F.col(name).alias("row_count"),
-        )
-        for (label, predicted), name in metrics.CELLS.items()
-    ]
-    return counts.select(*_groups(counts), F.inline(F.array(*cells)))
+    cells = [f"{label}, {predicted}, {name}" for (label, predicted), name in metrics.CELLS.items()]
+    return _unfolded(counts, cells, ["label", "prediction", "row_count"])
 
 
 def class_report(counts: DataFrame) -> DataFrame:
     """Four rows per group: precision, recall, F1 and support of both classes and both averages."""
-    lines = [
-        F.struct(
-            F.lit(class_name).alias("class_name"),
-            *(value.alias(measure) for measure, value in line._asdict().items()),
-        )
-        for class_name, line in metrics.report_lines().items()
-    ]
-    return counts.select(*_groups(counts), F.inline(F.array(*lines)))
+    lines = [f"'{name}', {', '.join(line)}" for name, line in metrics.REPORT.items()]
+    return _unfolded(counts, lines, ["class_name", *metrics.ReportLine._fields])
+
+
+def with_accuracy(counts: DataFrame) -> DataFrame:
+    """Add ``row_count`` and ``accuracy``, which is null where there are no rows."""
+    totals = [f"{metrics.ROW_COUNT} AS row_count", f"{metrics.ACCURACY} AS accuracy"]
+    return counts.selectExpr("*", *totals)
 
 
 def binary_metrics(counts: DataFrame) -> DataFrame:
     """Add ``row_count``, ``accuracy``, and the ``precision``, ``recall`` and ``f1`` of REAL."""
-    real = metrics.class_line(REAL)
-    return counts.withColumns(
-        {
-            "row_count": metrics.row_count(),
-            "accuracy": metrics.accuracy(),
-            "precision": real.precision,
-            "recall": real.recall,
-            "f1": real.f1,
-        }
+    real = metrics.REAL_LINE
+    return with_accuracy(counts).selectExpr(
+        "*", f"{real.precision} AS precision", f"{real.recall} AS recall", f"{real.f1} AS f1"
     )
 
 
 def averaged_metrics(counts: DataFrame) -> DataFrame:
     """Add ``row_count``, ``accuracy``, ``macro_f1`` and ``weighted_f1``."""
-    lines = metrics.report_lines()
-    return counts.withColumns(
-        {
-            "row_count": metrics.row_count(),
-            "accuracy": metrics.accuracy(),
-            "macro_f1": lines["macro avg"].f1,
-            "weighted_f1": lines["weighted avg"].f1,
-        }
+    return with_accuracy(counts).selectExpr(
+        "*", f"{metrics.MACRO_LINE.f1} AS macro_f1", f"{metrics.WEIGHTED_LINE.f1} AS weighted_f1"
     )
 
 

@@ -109,19 +109,18 @@ def _vectors_by_mllib(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyze
     jvm = rows.sparkSession._jvm
     terms = jvm.java.util.regex.Pattern.compile(",").split(",".join(entries["term"].to_pylist()))
     counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
+    texts = with_terms(rows, analyzer).withColumn("terms", F.col("terms").cast("array<string>"))
     idf = Vectors.dense(entries["idf"].to_numpy())
     stages = [
         counter.setInputCol("terms").setOutputCol("_counts"),
         ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
         Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit"),
     ]
-    texts = with_terms(rows, analyzer).withColumn("terms", F.col("terms").cast("array<string>"))
-    carried = carried_columns(rows)
     return (
         PipelineModel(stages)
         .transform(texts)
-        .select(*carried, F.unwrap_udt("_unit").alias("_unit"))
-        .withColumns({"term_ids": F.col("_unit.indices"), "weights": F.col("_unit.values")})
+        .select(*carried_columns(rows), F.unwrap_udt("_unit").alias("_unit"))
+        .selectExpr("*", "_unit.indices AS term_ids", "_unit.values AS weights")
         .drop("_unit")
     )
 

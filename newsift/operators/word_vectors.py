@@ -51,9 +51,11 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return count_elements(rows.withColumn("text", clean_words("text")), "text", "word")
 
 
-def with_word_vectors(rows: DataFrame, vectors: WordVectors) -> DataFrame:
-    """One row per document and distinct word, with its ``vector``, or null if it has none."""
-    return vectors.dictionary(F.col("vector"), 4 * vectors.dim).attach(word_counts(rows))
+def known_words(rows: DataFrame, vectors: WordVectors) -> DataFrame:
+    """One row per document and known ``word``, with its ``occurrences`` and ``vector_length``."""
+    length = F.expr("sqrt(aggregate(vector, 0D, (sum, x) -> sum + double(x) * x)) AS vector_length")
+    known = vectors.dictionary(length).attach(word_counts(rows), "inner")
+    return known.select(*carried_columns(rows), "word", "occurrences", "vector_length")
 
 
 def mean_word_vectors(rows: DataFrame, vectors: WordVectors) -> DataFrame:
@@ -66,7 +68,8 @@ def mean_word_vectors(rows: DataFrame, vectors: WordVectors) -> DataFrame:
     sums = ", ".join(f"sum(double(get(vector, _from + {i})) * occurrences)" for i in range(width))
     joined = f"slice(flatten(sort_array(collect_list((_from, _sums)))._sums), 1, {vectors.dim})"
     return (
-        with_word_vectors(rows, vectors)
+        vectors.dictionary(F.col("vector"), 4 * vectors.dim)
+        .attach(word_counts(rows))
         .withColumn("_from", F.expr(f"explode(sequence(0, {vectors.dim - 1}, {width}))"))
         .groupBy(*carried, "_from")
         .agg(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.functions.labels import is_labelled
-from newsift.functions.metrics import accuracy
 from newsift.jobs.evaluate import evaluate, score_with_each
 from newsift.operators import metrics
 from newsift.plans import sql_parts as sql
@@ -26,7 +25,7 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     tables, work = Tables(spark, folder), fresh_folder(spark, "evaluation")
     store = tables.registry().export(f"{work}/models")
     scored = evaluate(tables.splits(), store, f"{work}/reports").scored
-    counts = metrics.outcome_counts(scored, ["model_name"]).withColumn("accuracy", accuracy())
+    counts = metrics.with_accuracy(metrics.outcome_counts(scored, ["model_name"]))
     return metrics.class_report(counts).select(
         "model_name", "class_name", "precision", "recall", "f1", "support", "accuracy"
     )

@@ -12,7 +12,7 @@ from newsift.sources.csv_files import write_csv
 from newsift.sources.uploads import export_uploads
 
 
-def _as_csv(tables: Tables, name: str, folder: str) -> dict[str, str]:
+def as_csv(tables: Tables, name: str, folder: str) -> dict[str, str]:
     """Write a table to ``folder/name``, and return the types of its columns."""
     rows = tables.scan(name)
     write_csv(rows, f"{folder}/{name}")
@@ -22,13 +22,13 @@ def _as_csv(tables: Tables, name: str, folder: str) -> dict[str, str]:
 def article_files(tables: Tables, folder: str) -> ClassFiles:
     """Both article tables as CSV."""
     names = ("fake_articles", "real_articles")
-    fake, real = concurrently(tables.spark, [partial(_as_csv, tables, n, folder) for n in names])
+    fake, real = concurrently(tables.spark, [partial(as_csv, tables, n, folder) for n in names])
     return ClassFiles(*(f"{folder}/{name}" for name in names), "article_id", {**fake, **real})
 
 
 def claim_file(tables: Tables, folder: str) -> LabelledFile:
     """The rated claims as CSV."""
-    types = _as_csv(tables, "labelled_claims", folder)
+    types = as_csv(tables, "labelled_claims", folder)
     return LabelledFile(f"{folder}/labelled_claims", "claim_text", "verdict", "row_id", types)
 
 

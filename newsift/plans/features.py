@@ -120,6 +120,23 @@ PARSED_VECTORS_SQL = r"""
     QUALIFY row_number() OVER (PARTITION BY word ORDER BY line_no) = 1"""
 
 
+def word_vector_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The known words of every document, with their uses and the length of their vector.
+
+    A word pulls the document's mean in proportion to both.
+    """
+    tables = Tables(spark, folder)
+    return word_vectors.known_words(tables.corpus(), tables.word_vectors())
+
+
+KNOWN_WORDS_SQL = f"""
+    SELECT doc_id, word, occurrences,
+           sqrt(list_dot_product(vector::DOUBLE[], vector::DOUBLE[])) AS vector_length
+    FROM (SELECT doc_id, word, count(*) AS occurrences
+          FROM (SELECT doc_id, unnest({sql.words("text")}) AS word FROM corpus_splits) GROUP BY ALL)
+    JOIN word_vectors USING (word)"""
+
+
 def unknown_words(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus words that have no pretrained vector, and how often the model loses them."""
     tables = Tables(spark, folder)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from newsift.plans import exports
 from newsift.plans import sql_parts as sql
 from newsift.plans.tables import Tables, with_file_id
 from newsift.settings import SplitSettings
+from newsift.sources.csv_files import read_csv
 from newsift.sources.parquet import write_table
 from newsift.sources.scratch import fresh_folder
 from newsift.sources.split_store import read_splits, write_splits
@@ -29,6 +32,14 @@ def prepare_class_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_splits(spark, f"{work}/data")
 
 
+def prepare_files_without_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The same when no column is known to be an id: the articles are numbered in file order."""
+    work = fresh_folder(spark, "class-files")
+    source = replace(exports.article_files(Tables(spark, folder), work), id_column=None)
+    prepare(spark, source, f"{work}/data")
+    return read_splits(spark, f"{work}/data")
+
+
 def prepare_labelled_file(spark: SparkSession, folder: str) -> DataFrame:
     """Turn a labelled file with its own column names into stored, stratified splits."""
     work = fresh_folder(spark, "labelled-file")
@@ -62,6 +73,16 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     return with_file_id(stored.where(~F.col("quarantined"))).select("file_id", "text", "label")
 
 
+def csv_scan_in_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the corpus from CSV the way very large files are read: in blocks, by many tasks."""
+    work = fresh_folder(spark, "csv-blocks")
+    types = exports.as_csv(Tables(spark, folder), "corpus_splits", work)
+    return read_csv(spark, f"{work}/corpus_splits", types, one_task_bytes=0).select(*types)
+
+
+CORPUS_AFTER_CSV_SQL = f"SELECT * REPLACE ({sql.present('text')} AS text) FROM corpus_splits"
+
+
 def assemble_text(spark: SparkSession, folder: str) -> DataFrame:
     """A corpus of title and body only, without the subject, which gives the class away."""
     tables = Tables(spark, folder).class_tables(spread=False)

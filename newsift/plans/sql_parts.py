@@ -88,6 +88,11 @@ def words(text: str) -> str:
     return f"regexp_extract_all({cleaned(text)}, '[a-z]+')"
 
 
+def word_count(text: str) -> str:
+    """The number of runs between white space."""
+    return f"len(regexp_extract_all({text}, '[^{SPACE_CLASS}]+'))::INT"
+
+
 def tokens(text: str) -> str:
     """The list of the tokens of a text."""
     return rf"regexp_extract_all(lower(coalesce({text}, '')), '[\pL\pN_]{{2,}}')"

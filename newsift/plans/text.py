@@ -25,6 +25,34 @@ CLEAN_TEXT_SQL = f"""
     FROM corpus_splits"""
 
 
+def cleaning_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each text has before cleaning and after each step, to see what is lost."""
+    steps = (
+        Tables(spark, folder)
+        .corpus()
+        .withColumn("without_links", text.strip_links(F.lower(text.or_empty("text"))))
+        .withColumn("without_tags", text.strip_tags("without_links"))
+        .withColumn("clean", text.squeeze_spaces(text.letters_only("without_tags")))
+        .withColumnRenamed("text", "raw")
+    )
+    counts = [F.size(text.split_words(step)).alias(f"words_{step}") for step in steps.columns[1:]]
+    return steps.select("doc_id", *counts, "clean")
+
+
+CLEANING_STEPS_SQL = f"""
+    WITH steps AS (
+        SELECT doc_id, coalesce(text, '') AS raw,
+               regexp_replace(lower(raw), '{sql.LINK_PATTERN}', ' ', 'g') AS without_links,
+               regexp_replace(without_links, '{sql.TAG_PATTERN}', ' ', 'g') AS without_tags,
+               {sql.cleaned("text")} AS clean
+        FROM corpus_splits)
+    SELECT doc_id, {sql.word_count("raw")} AS words_raw,
+           {sql.word_count("without_links")} AS words_without_links,
+           {sql.word_count("without_tags")} AS words_without_tags,
+           {sql.word_count("clean")} AS words_clean, clean
+    FROM steps"""
+
+
 def clean_web_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw web pages without their links, without their tags, and fully cleaned."""
     html = text.or_empty("html")

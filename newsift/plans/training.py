@@ -20,10 +20,11 @@ from newsift.plans import exports
 from newsift.plans.tables import Tables
 from newsift.session import small_table
 from newsift.settings import FinetuneSettings, TfidfSettings
+from newsift.sources import files
 from newsift.sources.fit_log import FitLog
 from newsift.sources.metrics_json import write_report
 from newsift.sources.parquet import write_table
-from newsift.sources.scratch import fresh_folder, materialize
+from newsift.sources.scratch import fresh_folder
 from newsift.sources.split_store import read_splits
 
 HASH_BUCKETS = 2**18
@@ -88,6 +89,7 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     rows = rows_of(tables.splits(), "train").where(is_labelled())
     fit = fit_dense(mean_word_vectors(rows, tables.word_vectors()))
+    files.write_json(spark, f"{fresh_folder(spark, 'logistic-fit')}/fit.json", fit.summary())
     coefficients = enumerate([fit.intercept, *fit.weights.tolist()], start=-1)
     return small_table(spark, coefficients, "feature_no int, coefficient double")
 
@@ -95,7 +97,9 @@ def logistic_fit(spark: SparkSession, folder: str) -> DataFrame:
 def tfidf_term_weights(spark: SparkSession, folder: str) -> DataFrame:
     """Fit the TF-IDF classifier and store it as a table that shows what each term speaks for."""
     model = TfidfClassifier.train(rows_of(Tables(spark, folder).splits(), "train"))
-    return materialize(model.weight_table(), "term-weights")
+    work = fresh_folder(spark, "term-weights")
+    files.write_json(spark, f"{work}/fit.json", model.training)
+    return write_table(model.weight_table(), f"{work}/weights")
 
 
 def resume_fit_from_checkpoint(spark: SparkSession, folder: str) -> DataFrame:

@@ -29,13 +29,13 @@ WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "maxRecordsPerFile": "200000",
-    "partitionOverwriteMode": "static",
 }
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV files in place of an earlier one."""
-    rows.write.mode("overwrite").options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    files.set_aside(rows.sparkSession, path)
+    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
 def _finished(parsed: DataFrame, schema: StructType) -> DataFrame:
@@ -52,8 +52,7 @@ def _finished(parsed: DataFrame, schema: StructType) -> DataFrame:
     return parsed.withColumns(present | findings).drop("_malformed")
 
 
-def _parse_large_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    records = large_csv.read_records(spark, [path], ONE_TASK_BYTES)
+def _parse_records(records: DataFrame, path: str, schema: StructType) -> DataFrame:
     headers = records.where("record_no = 0").select("header").distinct().take(2)
     # Spark lengthens the names that are empty or repeated, and leaves the others as they are.
     names = next(csv.reader([headers[0].header]))
@@ -68,13 +67,20 @@ def _parse_large_files(spark: SparkSession, path: str, schema: StructType) -> Da
     )
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str] | None = None,
+    one_task_bytes: int | None = None,
+) -> DataFrame:
     """Read a file, or a folder of files that share a header, by column name.
 
     Columns are strings unless ``types`` declares otherwise, and missing markers become null.
     Three columns are added: the record's origin, and for a record with more fields than the
-    header, a ``problem`` and the ``raw_record``. Files too large for one task are read in blocks.
+    header, a ``problem`` and the ``raw_record``. A file above ``one_task_bytes``, by default
+    ``ONE_TASK_BYTES``, is read in blocks by many tasks.
     """
+    limit = ONE_TASK_BYTES if one_task_bytes is None else one_task_bytes
     if files.stored_bytes(spark, path) == 0:
         raise InputError(f"no CSV data at {path}")
     names = spark.read.options(**READ_OPTIONS).csv(path).columns
@@ -84,11 +90,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_malformed")
     parsed = (
         reader.csv(path, with_malformed)
-        .where(F.col("_metadata.file_size") <= ONE_TASK_BYTES)
+        .where(F.col("_metadata.file_size") <= limit)
         .withColumn(ORIGIN, origin())
     )
-    if large_csv.has_larger_file(spark, path, ONE_TASK_BYTES):
-        parsed = parsed.union(_parse_large_files(spark, path, with_malformed))
+    if large_csv.has_larger_file(spark, path, limit):
+        records = large_csv.read_records(spark, [path], limit)
+        parsed = parsed.union(_parse_records(records, path, with_malformed))
     return _finished(parsed, schema)
 
 

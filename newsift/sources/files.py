@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -72,6 +73,14 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path for new output. Whatever was there is kept under ``_replaced`` beside it."""
+    if exists(spark, path):
+        parent, _, name = qualified(spark, path).rpartition("/")
+        make_folder(spark, f"{parent}/_replaced")
+        move(spark, path, f"{parent}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+
+
 def read_bytes(spark: SparkSession, path: str) -> bytes:
     """The content of one file."""
     system, location = hadoop_location(spark, path)

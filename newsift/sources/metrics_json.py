@@ -3,40 +3,37 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsift.functions import metrics
-from newsift.functions.labels import CLASS_NAMES
+from newsift.functions.metrics import ACCURACY, CELLS, REPORT
 from newsift.sources import files
 
-# The keys of a report, and of each of its lines.
-REPORT_LINES = ("FAKE", "REAL", "macro avg", "weighted avg")
+# The keys of each line of a report.
 MEASURES = ("precision", "recall", "f1-score", "support")
 
 _LINE_TYPE = f"struct<{', '.join(f'`{measure}` double' for measure in MEASURES)}>"
-_REPORT_FIELDS = ", ".join(f"`{line}` {_LINE_TYPE}" for line in REPORT_LINES)
+_REPORT_FIELDS = ", ".join(f"`{line}` {_LINE_TYPE}" for line in REPORT)
 DOCUMENT_SCHEMA = (
     f"map<string, struct<accuracy double, report struct<accuracy double, {_REPORT_FIELDS}>,"
     " confusion_matrix array<array<bigint>>>>"
 )
 
 
+def _object(members: Mapping[str, str]) -> str:
+    return f"struct({', '.join(f'{value} AS `{key}`' for key, value in members.items())})"
+
+
 def _document(key: str, with_matrix: bool) -> Column:
     """The aggregate that turns rows of outcome counts into one JSON object keyed by ``key``."""
-    accuracy = metrics.accuracy().alias("accuracy")
-    lines = [
-        F.struct(*(value.alias(measure) for measure, value in zip(MEASURES, line))).alias(name)
-        for name, line in metrics.report_lines().items()
-    ]
-    parts = [accuracy, F.struct(accuracy, *lines).alias("report")]
+    lines = {name: _object(dict(zip(MEASURES, line))) for name, line in REPORT.items()}
+    entry = {"accuracy": ACCURACY, "report": _object({"accuracy": ACCURACY, **lines})}
     if with_matrix:
-        rows = [[metrics.CELLS[true, said] for said in CLASS_NAMES] for true in CLASS_NAMES]
-        parts.append(F.array(*map(F.array, rows)).alias("confusion_matrix"))
-    entries = F.sort_array(F.collect_list(F.struct(key, F.struct(*parts))))
+        entry["confusion_matrix"] = "array(array(tn, fp), array(fn, tp))"
+    entries = F.sort_array(F.collect_list(F.struct(key, F.expr(_object(entry)))))
     return F.to_json(F.map_from_entries(entries))
 
 
@@ -54,31 +51,28 @@ def write_run_reports(counts: DataFrame, folder: str) -> None:
     # Any run name, even an empty one, must give a usable folder name.
     name = F.concat(F.url_encode("run_name"), F.lit(".json"))
     documents = counts.groupBy(name.alias("run")).agg(_document("split", with_matrix=True))
-    writer = documents.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.partitionBy("run").text(f"{folder}/metrics")
+    files.set_aside(counts.sparkSession, f"{folder}/metrics")
+    documents.write.partitionBy("run").text(f"{folder}/metrics")
 
 
-def _numbers(entry: Column) -> Iterator[tuple[str, Column]]:
-    yield "accuracy", entry["accuracy"]
-    yield "report/accuracy", entry["report"]["accuracy"]
-    for line in REPORT_LINES:
+def _numbers() -> Iterator[tuple[str, str]]:
+    """The path of each number of an entry, and the expression that reaches it."""
+    yield "accuracy", "entry.accuracy"
+    yield "report/accuracy", "entry.report.accuracy"
+    for line in REPORT:
         for measure in MEASURES:
-            yield f"report/{line}/{measure}", entry["report"][line][measure]
-    for true in CLASS_NAMES:
-        for said in CLASS_NAMES:
-            yield f"confusion_matrix/{true}/{said}", entry["confusion_matrix"][true][said]
+            yield f"report/{line}/{measure}", f"entry.report.`{line}`.`{measure}`"
+    for true, said in sorted(CELLS):
+        yield f"confusion_matrix/{true}/{said}", f"entry.confusion_matrix[{true}][{said}]"
 
 
 def read_run_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every number of the stored documents: ``run_name, split, path, metric_value``."""
-    numbers = [
-        F.struct(F.lit(path).alias("path"), value.cast("double").alias("metric_value"))
-        for path, value in _numbers(F.col("entry"))
-    ]
+    numbers = ", ".join(f"'{path}', {value}" for path, value in _numbers())
     documents = spark.read.text(f"{folder}/metrics")
     # Without any document there is no folder to take the name column from.
     name = F.col("run") if "run" in documents.columns else F.lit("")
     return documents.select(
         F.url_decode(F.regexp_replace(name, r"\.json\z", "")).alias("run_name"),
         F.explode(F.from_json("value", DOCUMENT_SCHEMA)).alias("split", "entry"),
-    ).select("run_name", "split", F.inline(F.array(*numbers)))
+    ).selectExpr("run_name", "split", f"explode(map({numbers})) AS (path, metric_value)")

@@ -88,10 +88,15 @@ class StreamingJob(ABC):
         with session_options(self.spark, _STATE_OPTIONS):
             return writer.start()
 
-    def catch_up(self, stream: DataFrame) -> None:
-        """Continue from the checkpoint, work off all that has arrived, and stop."""
+    def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
+        """Continue from the checkpoint, work off all that has arrived, and stop.
+
+        ``partitions`` sets the width of the job's shuffles and state, which its first start fixes.
+        """
         # A backlog names many files, and by default Spark looks each up in a task of its own.
         cores = self.spark.sparkContext.defaultParallelism
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
-        with session_options(self.spark, listing):
+        options = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores)}
+        if partitions:
+            options["spark.sql.shuffle.partitions"] = str(partitions)
+        with session_options(self.spark, options):
             self.start(stream).awaitTermination()

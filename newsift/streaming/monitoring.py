@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.functions import metrics
-from newsift.functions.labels import REAL
 from newsift.functions.scores import logit_margin
 from newsift.operators.metrics import cell_counts
 from newsift.sources.incremental import KeyedTable, latest_by
@@ -29,9 +28,9 @@ class RunningMetrics(StreamingJob):
             stream.withColumn("margin", logit_margin("logits"))
             .groupBy(*_RUN)
             .agg(*cell_counts(), F.count("*").alias("seen"))
-            .withColumn("skipped", F.col("seen") - metrics.row_count())
-            .withColumn("accuracy", metrics.accuracy())
-            .withColumn("f1", metrics.class_line(REAL).f1)
+            .withColumn("skipped", F.expr(f"seen - {metrics.ROW_COUNT}"))
+            .withColumn("accuracy", F.expr(metrics.ACCURACY))
+            .withColumn("f1", F.expr(metrics.REAL_LINE.f1))
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

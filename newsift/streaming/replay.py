@@ -1,10 +1,11 @@
-"""Feeding a stored table through a streaming job, to backfill it or to try it on past data."""
+"""Feeding a stored table through a streaming job, to run the job over past data."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsift.session import shuffle_partitions
 from newsift.sources import files
 from newsift.sources.parquet import read_table, write_table
 from newsift.sources.scratch import temporary_folder
@@ -12,6 +13,7 @@ from newsift.sources.uploads import export_uploads
 from newsift.streaming.job import StreamingJob, parquet_stream, upload_stream
 
 DELIVERIES = 3
+PARTITION_BYTES = 32 * 1024**2
 
 
 def _result_without_input(rows: DataFrame, job: StreamingJob) -> DataFrame:
@@ -28,6 +30,12 @@ def _dealt(rows: DataFrame, deliveries: int, folder: str) -> list[str]:
     return [f"{folder}/{name}" for name in names if name.startswith("delivery=")]
 
 
+def _partitions_for(spark: SparkSession, folder: str) -> int:
+    """Enough for the data and the cores, and no more: each one commits a state store per batch."""
+    by_size = files.stored_bytes(spark, folder) // PARTITION_BYTES
+    return min(shuffle_partitions(spark), max(by_size, spark.sparkContext.defaultParallelism))
+
+
 def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Deliver all rows to a new job in several parts, in no particular order; return its result.
 
@@ -36,10 +44,11 @@ def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIE
     spark = rows.sparkSession
     with temporary_folder(spark, "replay") as folder:
         parts, inbox = _dealt(rows, deliveries, f"{folder}/waiting"), f"{folder}/inbox"
+        partitions = _partitions_for(spark, folder)
         files.make_folder(spark, inbox)
         for number, part in enumerate(parts):
             files.move(spark, part, f"{inbox}/{number}")
-            job.catch_up(parquet_stream(spark, inbox, rows.schema))
+            job.catch_up(parquet_stream(spark, inbox, rows.schema), partitions)
     return job.result() if parts else _result_without_input(rows, job)
 
 

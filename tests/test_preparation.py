@@ -43,6 +43,28 @@ def test_class_files_become_stratified_splits(spark, folder):
     assert_stratified(rows.values())
 
 
+def test_articles_without_ids_are_numbered_in_file_order(spark, folder):
+    rows = keyed(preparation.prepare_files_without_ids(spark, folder), "record_no")
+    articles = [(label, text) for (label, _), text in brute_force.article_texts(folder).items()]
+    assert {key: (r.label, r.text) for key, r in rows.items()} == dict(enumerate(articles, start=1))
+    assert_stratified(rows.values())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        preparation.prepare_class_files,
+        preparation.prepare_files_without_ids,
+        preparation.prepare_uploaded_files,
+        preparation.prepare_capped_corpus,
+        preparation.csv_scan,
+        preparation.sample_exact,
+    ],
+)
+def test_empty_sources_give_no_rows(spark, empty, query):
+    assert query(spark, empty).collect() == []
+
+
 def test_labelled_file_becomes_stratified_splits(spark, folder):
     rows = keyed(preparation.prepare_labelled_file(spark, folder), "row_id")
     assert {key: (r.text, r.label) for key, r in rows.items()} == brute_force.usable_claims(folder)
@@ -104,6 +126,7 @@ def test_storing_again_replaces_all_splits_and_one_split_is_read_alone(spark, tm
     rows = [(2, "new", 0, "train"), (3, "new", 1, "test")]
     write_splits(small_table(spark, rows, schema), ["id"], str(tmp_path))
     assert sorted(read_splits(spark, str(tmp_path)).collect()) == rows
+    assert len(list(tmp_path.glob("_replaced/splits-*/split=val/*.csv"))) == 1
     written(tmp_path / "splits" / "split=train" / "junk.csv", "not,the,header\n")
     test = rows_of(read_splits(spark, str(tmp_path), spread=True), "test")
     assert test.collect() == [(3, "new", 1)]

@@ -10,6 +10,7 @@ from newsift.plans import evaluation, features, preparation, run_metrics, scorin
 from newsift.plans.tables import SCHEMAS
 
 STATEMENTS = {
+    preparation.csv_scan_in_blocks: preparation.CORPUS_AFTER_CSV_SQL,
     preparation.assemble_text: preparation.ASSEMBLED_TEXT_SQL,
     preparation.assemble_text_fallback: preparation.FALLBACK_TEXT_SQL,
     preparation.normalize_labels: preparation.NORMALIZED_LABELS_SQL,
@@ -17,6 +18,7 @@ STATEMENTS = {
     preparation.split_store_scan: preparation.STORED_TEST_SPLIT_SQL,
     preparation.check_train_split: preparation.TRAIN_OVERVIEW_SQL,
     text.clean_text: text.CLEAN_TEXT_SQL,
+    text.cleaning_steps: text.CLEANING_STEPS_SQL,
     text.clean_web_pages: text.CLEAN_PAGES_SQL,
     text.word_ngrams: text.WORD_NGRAMS_SQL,
     text.term_counts: text.TERM_COUNTS_SQL,
@@ -27,6 +29,7 @@ STATEMENTS = {
     features.vocabulary_lookup: features.REQUEST_FEATURES_SQL,
     features.vocabulary_coverage: features.DAILY_COVERAGE_SQL,
     features.word_vector_source: features.PARSED_VECTORS_SQL,
+    features.word_vector_lookup: features.KNOWN_WORDS_SQL,
     features.unknown_words: features.UNKNOWN_WORDS_SQL,
     features.mean_word_vectors: features.MEAN_VECTORS_SQL,
     scoring.predict_tfidf: scoring.TFIDF_ANSWERS_SQL,
