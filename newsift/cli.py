@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from newsift.errors import NewsiftError, SettingsError
 from newsift.jobs import train
 from newsift.jobs.baseline import BaselineRun
 from newsift.jobs.evaluate import evaluate
 from newsift.jobs.finetune import finetune
-from newsift.jobs.predict import OFFERED_MODELS, REQUEST_SCHEMA, answer_requests
+from newsift.jobs.predict import OFFERED_MODELS, REQUEST_SCHEMA, RequestRouter, answer_requests
 from newsift.jobs.prepare import prepare
 from newsift.models import GLOVE, MODEL_NAMES, ModelStore
 from newsift.models.sequence import read_encoder
@@ -28,6 +29,9 @@ from newsift.sources.corpora import ClassFiles, CorpusSource, LabelledFile, Uplo
 from newsift.sources.parquet import read_table
 from newsift.sources.split_store import read_splits
 from newsift.sources.vector_file import import_word_vectors, read_lines, read_word_vectors
+from newsift.streaming.corpus import IngestUploads
+from newsift.streaming.job import StreamingJob, parquet_stream, upload_stream
+from newsift.streaming.requests import AnswerRequests
 
 log = logging.getLogger(__name__)
 
@@ -123,6 +127,32 @@ def _answer(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     return dict(outcomes.groupBy("status").count().collect())
 
 
+def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFrame:
+    if every:
+        job.start(stream, every).awaitTermination()
+    else:
+        job.catch_up(stream)
+    return job.result()
+
+
+def _watch_requests(spark: SparkSession, args: Namespace, settings: Settings) -> object:
+    """Answer the requests in the Parquet files that arrive in a folder, each request once."""
+    files.require(spark, args.input, "folder")
+    router = RequestRouter(ModelStore(spark, args.models), settings.scoring)
+    stream = parquet_stream(spark, args.input, REQUEST_SCHEMA)
+    outcomes = _follow(AnswerRequests(spark, args.output, router), stream, args.every)
+    return dict(outcomes.groupBy("status").count().collect())
+
+
+def _watch_uploads(spark: SparkSession, args: Namespace, settings: Settings) -> object:
+    """Add the records of the labelled CSV files that arrive in a folder to a corpus."""
+    files.require(spark, args.input, "folder")
+    stream = upload_stream(spark, args.input)
+    ledger = _follow(IngestUploads(spark, args.output), stream, args.every)
+    totals = [F.sum(name).alias(name) for name in ledger.columns if name.endswith("_count")]
+    return ledger.agg(F.count("*").alias("files"), *totals).first().asDict()
+
+
 def _run(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Prepare, train and compare, reusing the stages that an earlier run finished."""
     chosen = settings.changed("split", max_samples=args.max_samples)
@@ -141,6 +171,7 @@ _OPTIONS = {
     "--output": {"required": True, "help": "the folder to write to"},
     "--C": {"dest": "c", "type": float, "help": "inverse strength of the penalty"},
     "--epochs": {"type": int, "help": "passes over the train split"},
+    "--every": {"help": "keep watching, with a batch at this interval, such as '1 minute'"},
 }
 
 
@@ -184,6 +215,8 @@ def build_parser() -> argparse.ArgumentParser:
     predict.add_argument("--model", choices=MODEL_CHOICES, default="tfidf")
     predict.add_argument("--text", required=True)
     add("answer", _answer, "--input", "--models", "--output")
+    add("watch-requests", _watch_requests, "--input", "--models", "--output", "--every")
+    add("watch-uploads", _watch_uploads, "--input", "--output", "--every")
     run = add("run", _run, "--output", "--vectors", "--encoder")
     run.add_argument("--skip", nargs="+", choices=MODEL_NAMES, default=[], help="models to omit")
     _add_source_options(run)

@@ -6,9 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Unicode white space plus U+001C to U+001F. Java's \s knows only six of these characters.
-WHITE_SPACE = (
-    r"\t-\r\x1c-\x20\x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
-)
+WHITE_SPACE = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 # A link runs to the next white space; a tag runs to the next ">" on its line.
 LINK = rf"(?:https?://|www\.)[^{WHITE_SPACE}]+"
 TAG = r"<[^>\n]*>"

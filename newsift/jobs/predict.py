@@ -88,11 +88,12 @@ def answer_requests(
     Repeated deliveries of a request count once.
     """
     router = RequestRouter(store, settings)
-    distinct = router.checked(requests).dropDuplicates(["request_id"])
-    answers = router.answers(distinct)
+    checked = router.checked(requests)
+    answers = router.answers(checked.dropDuplicates(["request_id"]))
+    refused = router.refused(checked).dropDuplicates(["request_id"])
     writes = [
         lambda: write_table(answers, f"{folder}/predictions"),
-        lambda: write_table(router.refused(distinct), f"{folder}/quarantine"),
+        lambda: write_table(refused, f"{folder}/quarantine"),
     ]
     return all_outcomes(*concurrently(store.spark, writes))
 

@@ -28,6 +28,15 @@ def padded(id_lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, mask.astype(np.int64)
 
 
+def _run(session: onnxruntime.InferenceSession, id_lists: pa.Array, output: str) -> np.ndarray:
+    ids, mask = padded(id_lists)
+    offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
+    inputs = {wanted.name: offered[wanted.name] for wanted in session.get_inputs()}
+    if output == "first_token" and all(given.name != output for given in session.get_outputs()):
+        return session.run(["last_hidden_state"], inputs)[0][:, 0].copy()
+    return session.run([output], inputs)[0]
+
+
 def run_batches(batches: Iterator[pa.Array], network: bytes, output: str) -> Iterator[pa.Array]:
     """One named output of the network for each id list; null for a null or empty list.
 
@@ -40,8 +49,7 @@ def run_batches(batches: Iterator[pa.Array], network: bytes, output: str) -> Ite
         waiting, results = order[: np.count_nonzero(lengths)], []
         while len(waiting):
             call, waiting = np.split(waiting, [max(1, POSITIONS_PER_CALL // lengths[waiting[0]])])
-            ids, mask = padded(id_lists.take(call))
-            results.extend(session.run([output], {"input_ids": ids, "attention_mask": mask}))
+            results.append(_run(session, id_lists.take(call), output))
         values = np.concatenate(results) if results else np.empty((0, 1))
         vectors = pa.FixedSizeListArray.from_arrays(values.ravel(), values.shape[1])
         places = pa.array(np.argsort(order), mask=lengths == 0)

@@ -3,12 +3,27 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import BertWordPieceTokenizer
 
+# The tokenizer needs about a hundred bytes of memory for each byte of text that it holds.
+BYTES_PER_CALL = 32 * 1024
+
+
+def _encode_runs(tokenizer: BertWordPieceTokenizer, runs: pa.Array) -> pa.Array:
+    calls = np.cumsum(pc.binary_length(runs).to_numpy()) // BYTES_PER_CALL
+    encoded = []
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(calls)) + 1), len(runs)]):
+        words = runs[start:end].to_pylist()
+        encoding = tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        offsets = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        encoded.append(pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.int32())))
+    return pa.concat_arrays(encoded)
+
 
 def encode_batches(batches: Iterator[pa.Array], vocabulary: dict[str, int]) -> Iterator[pa.Array]:
     """The piece ids of each whole text, without [CLS] and [SEP]. Null text has none.
@@ -20,12 +35,7 @@ def encode_batches(batches: Iterator[pa.Array], vocabulary: dict[str, int]) -> I
     for texts in batches:
         runs = pc.split_pattern(texts.fill_null(""), " ")
         distinct = runs.flatten().dictionary_encode()
-        encoding = tokenizer.encode(
-            distinct.dictionary.to_pylist(), is_pretokenized=True, add_special_tokens=False
-        )
-        run_starts = np.searchsorted(encoding.word_ids, np.arange(len(distinct.dictionary) + 1))
-        by_run = pa.ListArray.from_arrays(run_starts, pa.array(encoding.ids, pa.int32()))
-        in_order = by_run.take(distinct.indices)
+        in_order = _encode_runs(tokenizer, distinct.dictionary).take(distinct.indices)
         yield pa.ListArray.from_arrays(in_order.offsets.take(runs.offsets), in_order.values)
 
 

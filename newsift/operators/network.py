@@ -24,7 +24,7 @@ class Encoder:
     """An ONNX network and its vocabulary.
 
     The network takes ``input_ids`` and ``attention_mask``. It gives ``logits`` if it is to
-    classify by itself, and ``first_token`` if a head is to be fitted on it.
+    classify by itself, and ``first_token`` or ``last_hidden_state`` if a head is to be fitted.
     """
 
     def __init__(self, spark: SparkSession, network: bytes, vocabulary: SubwordVocabulary) -> None:

@@ -102,7 +102,7 @@ DAILY_COVERAGE_SQL = f"""
 
 def word_vector_source(spark: SparkSession, folder: str) -> DataFrame:
     """Load the lines of a word-vector text file into a table, setting bad lines aside."""
-    lines = Tables(spark, folder).scan("vector_lines")
+    lines = Tables(spark, folder).spread("vector_lines")
     work = fresh_folder(spark, "word-vectors")
     return import_word_vectors(lines, "vector_lines", WORD_VECTOR_DIM, work)
 

@@ -38,6 +38,12 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
 
 
+def _has_invented_names(names: Sequence[str]) -> bool:
+    """Whether Spark has numbered empty or repeated names. It cannot check such a header again."""
+    stems = [name.lower().removesuffix(str(place)) for place, name in enumerate(names)]
+    return "_c" in stems or len(set(stems)) < len(stems)
+
+
 def _finished(parsed: DataFrame, schema: StructType) -> DataFrame:
     """Null the missing markers, and flag the records in ``_malformed`` that are too long."""
     strings = [f.name for f in schema if f.dataType == StringType()]
@@ -88,6 +94,8 @@ def read_csv(
     schema = StructType([StructField(name, declared.get(name, StringType())) for name in names])
     with_malformed = StructType([*schema, StructField("_malformed", StringType())])
     reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_malformed")
+    if _has_invented_names(names):
+        reader = reader.option("enforceSchema", True)
     parsed = (
         reader.csv(path, with_malformed)
         .where(F.col("_metadata.file_size") <= limit)

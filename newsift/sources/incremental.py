@@ -48,18 +48,21 @@ class AppendTable:
         self._spark = spark
         self._folder = folder
         self._partition_by = partition_by
+        self._next_load: int | None = None
 
     def apply(self, rows: DataFrame, load: int) -> None:
         """Store a load, unless it is already stored."""
         if self._commit_of(load) is not None:
             return
-        last = self._last_commit()
+        # A stream's loads follow each other, so its ever longer list of commits is read only once.
+        last = self._commit_of(load - 1) if load == self._next_load else self._last_commit()
         if last and last["load"] > load:
             raise InputError(f"load {load} cannot follow load {last['load']} in {self._folder}")
         stored, details = self._prepared(rows, load, last)
         write_table(stored, self._data(load), self._partition_by)
         commit = {"load": load, "schema": stored.schema.jsonValue(), **details}
         files.write_json(self._spark, self._commit_file(load), commit)
+        self._next_load = load + 1
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""

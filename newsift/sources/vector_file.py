@@ -12,7 +12,7 @@ from newsift.session import concurrently
 from newsift.sources import files
 from newsift.sources.parquet import read_table, write_table
 from newsift.sources.positions import ORIGIN, number_records, origin
-from newsift.sources.scratch import materialize
+from newsift.sources.scratch import materialize, temporary_folder
 
 VECTOR_SCHEMA = "word string, vector array<float>"
 
@@ -51,20 +51,22 @@ def import_word_vectors(lines: DataFrame, name: str, dim: int, folder: str) -> D
 
     Of several lines for one word, the first wins. Returns ``word, line_no, vector`` as stored.
     """
-    parsed = parse_vector_lines(lines, dim)
-    bad = parsed.where(F.col("vector").isNull()).select("line_no", "line_text")
-    good_line = F.when(F.col("vector").isNotNull(), F.col("line_no"))
-    first = (
-        parsed.groupBy("word")
-        .agg(F.min(good_line).alias("line_no"), F.min_by("vector", good_line).alias("vector"))
-        .where(F.col("line_no").isNotNull())
-    )
-    spark = lines.sparkSession
-    writes = [
-        lambda: write_table(first, f"{folder}/vectors"),
-        lambda: write_table(bad, f"{folder}/quarantine"),
-    ]
-    vectors, _ = concurrently(spark, writes)
+    spark, is_good = lines.sparkSession, F.col("vector").isNotNull()
+    with temporary_folder(spark, "vector-lines") as staging:
+        text_if_bad = F.when(~is_good, F.col("line_text"))
+        parsed = parse_vector_lines(lines, dim).withColumn("line_text", text_if_bad)
+        parsed = write_table(parsed, f"{staging}/lines")
+        bad = parsed.where(~is_good).select("line_no", "line_text")
+        first = (
+            parsed.where(is_good)
+            .groupBy("word")
+            .agg(F.min("line_no").alias("line_no"), F.min_by("vector", "line_no").alias("vector"))
+        )
+        writes = [
+            lambda: write_table(first, f"{folder}/vectors"),
+            lambda: write_table(bad, f"{folder}/quarantine"),
+        ]
+        vectors, _ = concurrently(spark, writes)
     files.write_json(spark, f"{folder}/vector_info.json", {"vector_name": name, "dim": dim})
     return vectors
 

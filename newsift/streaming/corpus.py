@@ -15,6 +15,7 @@ from newsift.operators.tfidf import smoothed_idf
 from newsift.session import cached
 from newsift.settings import SplitSettings, TfidfSettings
 from newsift.sources.incremental import AppendTable, KeyedTable, latest_by, summed_by
+from newsift.sources.scratch import materialize
 from newsift.sources.uploads import UNUSABLE_FILE, parse_large_uploads, parse_uploads
 from newsift.streaming.job import StreamingJob
 
@@ -40,7 +41,8 @@ class IngestUploads(StreamingJob):
             parsed = batch.where(F.col("path").isNull()).drop("path")
             # A batch is bounded in bytes, so it has few large files.
             if large := [row.path for row in batch.select("path").na.drop().collect()]:
-                parsed = parsed.union(parse_large_uploads(self.spark, large))
+                in_blocks = parse_large_uploads(self.spark, large)
+                parsed = parsed.union(materialize(in_blocks, "large-uploads"))
             keep = ["file_name", "record_no", "problem", "raw_record"]
             self._store_records(from_labelled_table(parsed, keep), batch_id)
 

@@ -27,9 +27,9 @@ TEXTS = [
     "see HTTPS://news.example/a?b=1 now awww.nice\xa0day http:// x",
     '<a href="http://x.example">plo</a> tre <b\nc> da <i\rj> brum 1 < 2 > 0',
     "www.x.example\x1fplo &amp; tre",
-    "Café über café straße \N{KELVIN SIGN}elvin x² under_score",
-    "Привет мир 人一 😀 plo​tre bru\xadm　da mo",
-    "plo [SEP] tre[MASK]da [sep] [PAD] �\x00\x0b\x85",
+    "Café über cafe\u0301 straße \N{KELVIN SIGN}elvin x² under_score",
+    "Привет мир 人一 😀 plo\u200btre bru\xadm\u3000da\u2028mo",
+    "plo [SEP] tre[MASK]da [sep] [PAD] \ufffd\x00\x0b\x85",
     "b" * 101 + " " + "a" * 100,
     "brum plo tre da mo " * 400,
     "zzqqx qqzzx",
@@ -43,7 +43,7 @@ VERDICTS = [
 ]
 UPLOADS = [
     'text,label\n"a ""q"", b\nline2",1\n"back\\",0\nNA,1\n"",0\n  pad  ,1\n',
-    '﻿label,text\r\nfake,"kept\r\nas is"\r\n\r\ntrue,no final line end',
+    '\ufefflabel,text\r\nfake,"kept\r\nas is"\r\n\r\ntrue,no final line end',
     "id,text,label,subject\n1,short,0\n2,long,1,s,extra\n3,empty extra,1,s,\n4\n",
     'text,label,text\nfirst,1,second\n"NULL",real,x\n   \n""\n',
     '"text","label"\nmixed,0\r\nends,1\nsame,1\nsame,1\nsame,1\nodd,maybe\ntext,label\n',
@@ -52,7 +52,7 @@ UPLOADS = [
     "text,label",
     "\n\ntext,label\nafter empty lines,0\n",
     "",
-    "﻿",
+    "\ufeff",
     'text,label\n"' + 'long ""field"", ' * 20_000 + '",1\n',
 ]
 NUMBERS = " ".join(["0.5", "-1e-3", "+2.", ".25", "7"] * 20)

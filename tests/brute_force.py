@@ -72,7 +72,7 @@ def article_texts(folder, fields=("title", "text", "subject")):
 
 def upload_records(content):
     """The sound (text, label) records and the number of overlong ones; None if unusable."""
-    lines = csv.reader(io.StringIO(content.removeprefix("﻿"), newline=""))
+    lines = csv.reader(io.StringIO(content.removeprefix("\ufeff"), newline=""))
     header, *records = [fields for fields in lines if fields] or [[]]
     if not {"text", "label"} <= set(header):
         return None
@@ -158,11 +158,12 @@ def _subword_words(stretch):
     spaced = []
     for character in unicodedata.normalize("NFD", stretch):
         category = unicodedata.category(character)
+        is_ideograph = unicodedata.name(character, "").startswith("CJK UNIFIED")
         if character in "\t\n\r":
             spaced.append(" ")
-        elif category[0] == "P" or character in string.punctuation or "一" <= character <= "鿿":
+        elif category[0] == "P" or character in string.punctuation or is_ideograph:
             spaced.append(f" {character} ")
-        elif category not in ("Cc", "Cf", "Co", "Mn") and character != "�":
+        elif category not in ("Cc", "Cf", "Co", "Mn") and character != "\ufffd":
             spaced.append(character.lower())
     return "".join(spaced).split()
 

@@ -61,6 +61,16 @@ def test_step_by_step(spark, run, inputs):
     requests.write.parquet(str(inputs / "requests"))
     outcomes = run("answer", "--input", inputs / "requests", *models, "--output", inputs / "out")
     assert outcomes == {"scored": 1, "unknown_model": 1}
+    watched = ("--input", inputs / "requests", "--output", inputs / "live")
+    assert run("watch-requests", *watched, *models) == outcomes
+
+
+def test_watching_uploads_takes_no_file_twice(run, tmp_path):
+    (tmp_path / "in").mkdir()
+    for count in (1, 2):
+        (tmp_path / "in" / f"{count}.csv").write_text("text,label\nrain,true\n")
+        totals = run("watch-uploads", "--input", tmp_path / "in", "--output", tmp_path / "out")
+        assert (totals["files"], totals["real_count"]) == (count, count)
 
 
 def test_failures_give_an_exit_status_and_a_message(run, inputs, caplog):

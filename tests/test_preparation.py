@@ -103,6 +103,13 @@ def test_csv_quotes_line_breaks_and_missing_markers(spark, tmp_path):
     assert [tuple(row) for row in rows.select("text", "label").collect()] == expected
 
 
+@pytest.mark.parametrize("one_task_bytes", [0, None])
+def test_unnamed_and_repeated_columns_do_not_hide_the_others(spark, tmp_path, one_task_bytes):
+    path = written(tmp_path / "a.csv", ",text,note,note,label\n0,a,b,c,1\n")
+    rows = read_csv(spark, path, one_task_bytes=one_task_bytes)
+    assert rows.select("text", "label", "problem").collect() == [("a", "1", None)]
+
+
 def test_a_file_with_broken_quoting_affects_no_other(spark, tmp_path):
     written(tmp_path / "broken.csv", 'text,label\n"never closed,1\nx\ry,0\n')
     written(tmp_path / "sound.csv", 'text,label\n5" disk,1\n"b",0\n')
@@ -112,7 +119,7 @@ def test_a_file_with_broken_quoting_affects_no_other(spark, tmp_path):
 
 def test_stored_text_comes_back_character_for_character(spark, tmp_path):
     pick = random.Random(0)
-    characters = [*'",\n\r\\ \ta#\x00﻿ é\x1f', "\r\n", '""']
+    characters = [*'",\n\r\\ \ta#\x00\ufeff\u2028é\x1f', "\r\n", '""']
     texts = ["".join(pick.choices(characters, k=pick.randint(1, 7))) for _ in range(5000)]
     rows = [(i, text, i % 2, "test") for i, text in enumerate(texts)]
     corpus = small_table(spark, rows, "id int, text string, label int, split string")

@@ -33,6 +33,43 @@ def test_encoding_with_a_toy_vocabulary(spark):
     ]
 
 
+def message(**fields):
+    """A protocol-buffer message. A keyword ends in its field's number; a list repeats the field."""
+
+    def varint(value):
+        return bytes([value]) if value < 128 else bytes([value & 127 | 128]) + varint(value >> 7)
+
+    encoded = b""
+    for name, values in fields.items():
+        tag = int(name.rpartition("_")[2]) << 3
+        for value in values if isinstance(values, list) else [values]:
+            if isinstance(value, int):
+                encoded += varint(tag) + varint(value)
+            else:
+                encoded += varint(tag | 2) + varint(len(value)) + value
+    return encoded
+
+
+def test_an_encoder_with_token_types_and_a_state_per_token():
+    def value_info(name, element_type):
+        return message(name_1=name, type_2=message(tensor_1=message(element_1=element_type)))
+
+    table = np.arange(6, dtype="<f4").tobytes()
+    graph = message(
+        node_1=[
+            message(input_1=[b"input_ids", b"token_type_ids"], output_2=b"ids", op_4=b"Add"),
+            message(input_1=[b"table", b"ids"], output_2=b"last_hidden_state", op_4=b"Gather"),
+        ],
+        name_2=b"toy",
+        weights_5=message(dims_1=[3, 2], type_2=1, name_8=b"table", data_9=table),
+        input_11=[value_info(b"input_ids", 7), value_info(b"token_type_ids", 7)],
+        output_12=value_info(b"last_hidden_state", 1),
+    )
+    network = message(version_1=8, graph_7=graph, opset_8=message(version_2=13))
+    (vectors,) = run_batches(iter([pa.array([[1], None, [2, 0]])]), network, "first_token")
+    assert vectors.to_pylist() == [[2, 3], None, [4, 5]]
+
+
 def test_a_vocabulary_needs_its_special_pieces(spark):
     with pytest.raises(InputError, match="lacks the pieces"):
         SubwordVocabulary(spark, {"play": 0})

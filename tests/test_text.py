@@ -37,7 +37,7 @@ CLEANED = {
     "İstanbul": "i stanbul",
     "\N{KELVIN SIGN}elvin": "kelvin",
 }
-FRAGMENTS = ["http://", "HTTPS://", "www.", "ab", "Cd", *"x<>é_7. \n\r\t\x1c\x85\xa0 ​"]
+FRAGMENTS = ["http://", "HTTPS://", "www.", "ab", "Cd", *"x<>é_7. \n\r\t\x1c\x85\xa0\u2028\u200b"]
 random_text = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 random_texts = st.lists(random_text, min_size=150, max_size=150)
 
