@@ -1,4 +1,4 @@
-"""Fields of source files: which values count as missing, and how fields form a text."""
+"""Fields of source files: where they end, which count as missing, and how they form a text."""
 
 from __future__ import annotations
 
@@ -31,6 +31,27 @@ MISSING_MARKERS = (
 )
 _MARKER_ARRAY = f"array({', '.join(map(repr, MISSING_MARKERS))})"
 
+# A CSV field is any number of quoted stretches (a doubled quote ends one and starts the next), and
+# then bare characters. The possessive quantifiers keep long fields off the regex stack.
+_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+
+
+def csv_records(content: Column | str) -> Column:
+    """The records of a CSV file's content, without a byte-order mark or empty lines."""
+    return F.regexp_extract_all(F.regexp_replace(content, r"\A\x{feff}", ""), F.lit(_RECORD), 0)
+
+
+def csv_fields(record: Column | str) -> Column:
+    """The fields of a CSV record, however many it has, without their quoting."""
+
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.like('"%"'), inner).otherwise(raw)
+
+    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.transform(raw_fields, unquoted)
+
 
 def field(name: str) -> Column:
     """The column with exactly this name, which may hold dots or backticks."""

@@ -26,7 +26,7 @@ from newsift.functions.labels import FAKE, REAL
 from newsift.kernels.log_loss import partition_sums
 from newsift.session import cached
 from newsift.settings import FitSettings
-from newsift.sources.parquet import read_table, write_table
+from newsift.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +90,7 @@ def _sum_slots(partials: DataFrame, size: int) -> np.ndarray:
 
 
 class SparseProblem:
-    """Rows of ``label, term_ids, weights``, stored once in ``folder`` for any number of fits."""
+    """Rows of ``label, term_ids, weights``, stored once in a fresh folder for several fits."""
 
     def __init__(self, examples: DataFrame, size: int, folder: str) -> None:
         # This is how MLlib stores a sparse vector, so the table reads back as vectors.
@@ -101,7 +101,8 @@ class SparseProblem:
             F.col("weights").alias("values"),
         )
         path = f"{folder}/examples"
-        write_table(examples.select(F.col("label").cast("int"), vector.alias("features")), path)
+        stored = examples.select(F.col("label").cast("int"), vector.alias("features"))
+        stored.write.option("parquet.enable.dictionary", False).parquet(path)
         schema = StructType().add("label", "integer").add("features", VectorUDT())
         self._examples = read_table(examples.sparkSession, path, schema)
         self._size = size

@@ -88,6 +88,16 @@ def term_frequencies(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFr
     return _frequencies(term_counts(rows.select("text"), analyzer))
 
 
+def _with_common_parts(counts: DataFrame, common: DataFrame, words: int) -> DataFrame:
+    """Keep the terms whose first and last ``words`` words are common, if that needs no shuffle."""
+    parts = Dictionary.measured(common.select(F.col("term").alias("part")), "part")
+    if parts.may_broadcast:
+        for end in (words, -words):
+            with_part = counts.withColumn("part", F.substring_index("term", " ", end))
+            counts = parts.attach(with_part, "left_semi").drop("part")
+    return counts
+
+
 def common_terms(rows: DataFrame, min_df: int, longest: int, clean: bool = True) -> DataFrame:
     """``term, word_count, df, cf`` of the terms of up to ``longest`` words in ``min_df`` documents.
 
@@ -99,10 +109,7 @@ def common_terms(rows: DataFrame, min_df: int, longest: int, clean: bool = True)
     for length in range(1, longest + 1):
         counts = term_counts(rows.select("text"), Analyzer(clean, length, length))
         if levels:
-            parts = Dictionary.measured(levels[-1].select(F.col("term").alias("part")), "part")
-            for words in (length - 1, 1 - length) if parts.may_broadcast else ():
-                with_part = counts.withColumn("part", F.substring_index("term", " ", words))
-                counts = parts.attach(with_part, "left_semi")
+            counts = _with_common_parts(counts, levels[-1], length - 1)
         common = _frequencies(counts).where(F.col("df") >= min_df)
         level = common.select("term", F.lit(length).alias("word_count"), "df", "cf")
         levels.append(materialize(level, "common-terms") if length < longest else level)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from newsift.errors import InputError
-from newsift.functions.fields import field, null_if_missing
+from newsift.functions.fields import csv_fields, csv_records, field, null_if_missing
 from newsift.sources import files, large_csv
 from newsift.sources.positions import ORIGIN, origin
 
@@ -45,11 +45,9 @@ def _has_invented_names(names: Sequence[str]) -> bool:
 
 
 def _finished(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """Null the missing markers, and flag the records in ``_malformed`` that are too long."""
+    """Null the missing markers, and flag the ``_malformed`` records that are long, not short."""
     strings = [f.name for f in schema if f.dataType == StringType()]
-    # Short records count as malformed too. Parsing one again with a spare column tells them apart.
-    with_spare = ", ".join(f"c{i} string" for i in range(len(schema) + 1))
-    too_long = F.from_csv("_malformed", with_spare, _QUOTING)[f"c{len(schema)}"].isNotNull()
+    too_long = F.size(csv_fields(F.get(csv_records("_malformed"), 0))) > len(schema)
     findings = {
         "problem": F.when(too_long, TOO_MANY_FIELDS),
         "raw_record": F.when(too_long, F.col("_malformed")),

@@ -6,16 +6,19 @@ import json
 from datetime import UTC, datetime
 from typing import Any
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 from newsift.errors import InputError
 
+_CHECKSUMMED = "org.apache.hadoop.fs.ChecksumFileSystem"
+
 
 def hadoop_location(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system and path objects of a path. Local files get no checksum twins."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
-    if system.getUri().getScheme() == "file":
+    if is_instance_of(spark.sparkContext._gateway, system, _CHECKSUMMED):
         system = system.getRawFileSystem()
     return system, location
 

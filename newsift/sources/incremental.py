@@ -6,6 +6,7 @@ stopped midway is invisible, and running a finished load again changes nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ from newsift.sources.parquet import write_table
 Combine = Callable[[DataFrame], DataFrame]
 
 MAX_PENDING_LOADS = 128
+SMALL_TABLE_BYTES = 1024**2
 
 
 def latest_by(keys: Sequence[str], order: Sequence[str]) -> Combine:
@@ -104,16 +106,21 @@ class KeyedTable(AppendTable):
     """A table with one row per key, into which each load is merged by ``combine``.
 
     ``combine`` reduces rows to one per key, and must give the same result however the rows are
-    grouped into loads. A load is stored beside the table and merged when the table is read. Once
-    such pending loads are as large as the table, the next load rewrites it, so the bytes written
-    stay in proportion to the bytes loaded. Folders that are no longer needed are left in place
-    for readers that still use them.
+    grouped into loads. A small table is rewritten by every load. Beside a large one, loads are
+    stored as they are and merged on reading, until together they are as large as the table; so the
+    bytes written stay in proportion to the bytes loaded. Earlier versions stay for their readers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, combine: Combine) -> None:
         super().__init__(spark, folder)
         self._combine = combine
 
+    def superseded(self) -> list[str]:
+        """The folders that the table no longer needs, for a retention job to remove."""
+        last = self._last_commit()
+        first_live = last["live"][0] if last else -math.inf
+        return [self._data(load) for load in self._begun_commits() if load < first_live]
+
     def _prepared(self, rows: DataFrame, load: int, last: dict | None) -> tuple[DataFrame, dict]:
         live = self._live_loads(last) if last else []
         if live and self._is_worth_rewriting(live):
@@ -125,7 +132,7 @@ class KeyedTable(AppendTable):
 
     def _is_worth_rewriting(self, live: Sequence[int]) -> bool:
         table, *pending = (files.stored_bytes(self._spark, self._data(load)) for load in live)
-        return sum(pending) >= table or len(pending) >= MAX_PENDING_LOADS
+        return table <= max(sum(pending), SMALL_TABLE_BYTES) or len(pending) >= MAX_PENDING_LOADS
 
     def _read(self, loads: Sequence[int], commit: dict) -> DataFrame:
         rows = super()._read(loads, commit)

@@ -10,10 +10,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsift.functions.fields import null_if_missing
+from newsift.functions.fields import csv_fields, csv_records, null_if_missing
 from newsift.kernels.file_writer import write_named_files
 from newsift.sources import files, large_csv
 from newsift.sources.csv_files import TOO_MANY_FIELDS
@@ -22,25 +22,11 @@ UNUSABLE_FILE = "unusable_file"
 # A larger file is read in blocks, by as many tasks.
 ONE_ROW_BYTES = 32 * 1024**2
 
-# A field is any number of quoted stretches (a doubled quote ends one and starts the next), and
-# then bare characters. The possessive quantifiers keep long fields off the regex stack.
-_FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
-
-
-def _fields(record: Column) -> Column:
-    def unquoted(raw: Column) -> Column:
-        inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return F.when(raw.startswith('"') & raw.endswith('"'), inner).otherwise(raw)
-
-    raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.transform(raw_fields, unquoted)
-
 
 def _with_layout(rows: DataFrame) -> DataFrame:
     """Add what the ``header`` says: its ``width``, and where text and label are, if ``usable``."""
     return (
-        rows.withColumn("names", _fields(F.col("header")))
+        rows.withColumn("names", csv_fields("header"))
         .selectExpr(
             "*",
             "size(names) AS width",
@@ -54,7 +40,7 @@ def _with_layout(rows: DataFrame) -> DataFrame:
 def _parse_records(records: DataFrame) -> DataFrame:
     too_long = F.size("fields") > F.col("width")
     problem = F.when(~F.col("usable"), UNUSABLE_FILE).when(too_long, TOO_MANY_FIELDS)
-    return records.withColumn("fields", _fields(F.col("record"))).select(
+    return records.withColumn("fields", csv_fields("record")).select(
         "file_name",
         "record_no",
         null_if_missing(F.expr("get(fields, text_at)")).alias("text"),
@@ -71,8 +57,7 @@ def parse_uploads(contents: DataFrame) -> DataFrame:
     ``problem``. A row with a null ``record_no`` stands for a file, so that every file has a row;
     it has a ``problem`` if the file is empty or its header lacks ``text`` or ``label``.
     """
-    content = F.regexp_replace("content", r"\A\x{feff}", "")
-    cut = contents.withColumn("records", F.regexp_extract_all(content, F.lit(_RECORD), 0))
+    cut = contents.withColumn("records", csv_records("content"))
     body = "if(usable, slice(records, 2, size(records)), NULL)"
     return _parse_records(
         _with_layout(cut.withColumn("header", F.expr("coalesce(get(records, 0), '')")))

@@ -1,10 +1,12 @@
 """Vocabularies, TF-IDF vectors and mean word vectors on examples small enough to work by hand."""
 
+from itertools import product
+
 import pytest
 
 from newsift.errors import InputError, TrainingDataError
 from newsift.operators import tfidf
-from newsift.operators.terms import Analyzer, min_documents
+from newsift.operators.terms import Analyzer, min_documents, term_counts
 from newsift.operators.word_vectors import WordVectors, mean_word_vectors
 from newsift.session import session_options, small_table
 from newsift.settings import TfidfSettings
@@ -73,6 +75,14 @@ def test_the_mean_is_over_known_occurrences(spark):
     ]
 
 
+def test_a_very_long_text_is_counted_to_its_last_word(spark):
+    words = ["".join(letters) for letters in product("abcdefghijk", repeat=5)]
+    texts = documents(spark, [" ".join([*words, "fox"])])
+    assert term_counts(texts).count() == 2 * len(words) + 1
+    vectors = WordVectors.checked(small_table(spark, [("fox", [6.0])], VECTOR_SCHEMA), "toy")
+    assert mean_word_vectors(texts, vectors).collect() == [(0, len(words) + 1, 1, [6.0])]
+
+
 def test_vectors_of_unequal_length_are_refused(spark):
     table = small_table(spark, [("a", [1.0]), ("b", [1.0, 2.0])], VECTOR_SCHEMA)
     with pytest.raises(InputError, match="one dimension"):

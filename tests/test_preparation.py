@@ -110,6 +110,15 @@ def test_unnamed_and_repeated_columns_do_not_hide_the_others(spark, tmp_path, on
     assert rows.select("text", "label", "problem").collect() == [("a", "1", None)]
 
 
+def test_long_records_are_told_from_short_ones_throughout_a_file(spark, tmp_path):
+    ends = {"": False, ",1": False, ",1,": True, ",1,,x": True}
+    text = "a,\n" * 70
+    lines = [f'{i},"{text}"{end}' for i, end in enumerate(list(ends) * 5000)]
+    rows = read_csv(spark, written(tmp_path / "a.csv", "\r\n\r\n".join(["id,text,label", *lines])))
+    flags = rows.selectExpr("int(id)", "problem IS NOT NULL").collect()
+    assert sorted(flags) == list(enumerate(list(ends.values()) * 5000))
+
+
 def test_a_file_with_broken_quoting_affects_no_other(spark, tmp_path):
     written(tmp_path / "broken.csv", 'text,label\n"never closed,1\nx\ry,0\n')
     written(tmp_path / "sound.csv", 'text,label\n5" disk,1\n"b",0\n')

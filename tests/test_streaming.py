@@ -10,6 +10,7 @@ from newsift.errors import InputError
 from newsift.plans import streams
 from newsift.plans.tables import Tables
 from newsift.session import small_table
+from newsift.sources import incremental
 from newsift.sources.incremental import AppendTable, KeyedTable, summed_by
 from newsift.streaming.corpus import AssignSplits, IngestUploads, LatestLabels, TermFrequencies
 from newsift.streaming.job import parquet_stream
@@ -98,7 +99,9 @@ def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, tmp_path):
     assert job.result().collect() == [("red", 2, 3, 1.0)]
 
 
-def test_merged_loads_take_effect_once_and_are_folded_together(spark, tmp_path):
+@pytest.mark.parametrize("small_bytes", [0, incremental.SMALL_TABLE_BYTES])
+def test_loads_take_effect_once_and_are_folded_together(spark, tmp_path, monkeypatch, small_bytes):
+    monkeypatch.setattr(incremental, "SMALL_TABLE_BYTES", small_bytes)
     table, expected = KeyedTable(spark, str(tmp_path), summed_by(["key"])), Counter()
     for load in range(6):
         rows = [(None, 1), ("hot", 1), ("hot", 1), (f"key{load}", load + 1)]
@@ -107,7 +110,9 @@ def test_merged_loads_take_effect_once_and_are_folded_together(spark, tmp_path):
         for key, total in rows:
             expected[key] += total
         assert Counter(table.read().collect()) == Counter(expected.items())
-    assert not any("load=0" in path for path in table.read().inputFiles())
+    assert f"{tmp_path}/load=0" in table.superseded()
+    in_use = table.read().inputFiles()
+    assert not any(f"{old}/" in path for old in table.superseded() for path in in_use)
 
 
 @pytest.mark.parametrize("merging", [False, True])

@@ -67,6 +67,13 @@ def test_a_fit_that_hits_its_limit_says_so(spark):
     assert (fit.iterations, fit.converged) == (1, False)
 
 
+def test_a_fit_survives_the_loss_of_its_cached_rows(spark):
+    columns = ["int(id % 3 = 0) AS label", "array(sin(id), id % 6) AS vector"]
+    rows = spark.range(200).selectExpr(*columns)
+    disturbed = fit_dense(rows, on_iteration=lambda fit: spark.catalog.clearCache())
+    np.testing.assert_allclose(disturbed.coefficients, fit_dense(rows).coefficients)
+
+
 def test_training_needs_both_classes(spark):
     one_class = [(1, 1, "red fox"), (2, 2, "red fox")]
     rows = small_table(spark, one_class, "id int, label int, text string")
