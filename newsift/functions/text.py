@@ -13,6 +13,10 @@ TAG = r"<[^>\n]*>"
 # A token of uncleaned text: two or more letters, numbers or underscores, in any script.
 TOKEN = r"[\p{L}\p{N}_]{2,}"
 
+# All text up to the next tag, and that tag. A plain search for tags would read the rest of a line
+# again for every unclosed "<" in it, and one long line of them could stall a task for hours.
+_THROUGH_NEXT_TAG = rf"\G((?:[^<]++|<[^>\n]*+(?!>))*+){TAG}"
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as the empty string."""
@@ -26,7 +30,7 @@ def strip_links(text: Column | str) -> Column:
 
 def strip_tags(text: Column | str) -> Column:
     """Replace every tag with a space. Entities and the bodies of scripts stay."""
-    return F.regexp_replace(text, TAG, " ")
+    return F.regexp_replace(text, _THROUGH_NEXT_TAG, "$1 ")
 
 
 def letters_only(text: Column | str) -> Column:

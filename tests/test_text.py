@@ -62,6 +62,10 @@ def test_single_steps_add_up_to_the_full_cleaning(spark):
     assert evaluated(spark, step_by_step, TEXTS) == evaluated(spark, text.clean_words, TEXTS)
 
 
+def test_a_long_line_of_unclosed_tags_is_read_once(spark):
+    assert evaluated(spark, text.clean_text, ["<" * 2_000_000 + "a\n<b>c"]) == ["a c"]
+
+
 def test_every_white_space_character_separates_words(spark):
     spaces = [chr(code) for code in range(0x3100) if chr(code).isspace()]
     assert evaluated(spark, text.split_words, [f"a{s}b" for s in spaces]) == [["a", "b"]] * 29
