@@ -16,7 +16,13 @@ from newsift.models.base import Classifier, training_record
 from newsift.operators.logistic import LogisticFit, SparseProblem
 from newsift.operators.lookup import Dictionary
 from newsift.operators.terms import Analyzer
-from newsift.operators.tfidf import analyzer_for, learn_vocabulary, tfidf_margins, tfidf_vectors
+from newsift.operators.tfidf import (
+    analyzer_for,
+    feature_count,
+    learn_vocabulary,
+    tfidf_margins,
+    tfidf_vectors,
+)
 from newsift.operators.word_vectors import WordVectors
 from newsift.session import concurrently
 from newsift.settings import ScoringSettings, TfidfSettings
@@ -27,7 +33,7 @@ from newsift.sources.scratch import temporary_folder
 def _with_weights(vocabulary: Dictionary, fit: LogisticFit) -> Dictionary:
     packed = vocabulary.entries.sparkSession.createDataFrame(pa.table({"weights": [fit.weights]}))
     by_id = packed.select(F.posexplode("weights").alias("term_id", "weight"))
-    entries = replace(vocabulary, entries=by_id, key="term_id").attach(vocabulary.entries, "inner")
+    entries = Dictionary.measured(by_id, "term_id").attach(vocabulary.entries, "inner")
     return replace(vocabulary, entries=entries.select("term", "idf", "weight"))
 
 
@@ -60,7 +66,7 @@ class TfidfClassifier(Classifier):
         variants = [replace(settings, c=c) for c in cs]
         examples = tfidf_vectors(rows.where(is_labelled()), vocabulary, analyzer)
         with temporary_folder(spark, "tfidf-features") as folder:
-            problem = SparseProblem(examples, vocabulary.count, folder)
+            problem = SparseProblem(examples, feature_count(vocabulary, analyzer), folder)
             fits = concurrently(spark, [partial(problem.fit, variant) for variant in variants])
         return [
             cls(_with_weights(vocabulary, fit), fit.intercept, analyzer, training_record(used, fit))

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from newsift.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Analyzer:
-    """How a text becomes terms. With ``hash_buckets`` above 0, a term is a bucket number."""
+    """How a text becomes terms. With ``hash_buckets`` above 0, they are counted by bucket."""
 
     clean: bool = True
     ngram_min: int = 1
@@ -36,8 +37,6 @@ def with_terms(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace ``text`` with the arrays ``tokens`` and ``terms``."""
     tokens = clean_words("text", min_letters=2) if analyzer.clean else word_tokens("text")
     terms = word_ngrams("tokens", analyzer.ngram_min, analyzer.ngram_max)
-    if analyzer.hash_buckets:
-        terms = F.transform(terms, lambda term: F.pmod(F.hash(term), F.lit(analyzer.hash_buckets)))
     return rows.withColumn("tokens", tokens).drop("text").withColumn("terms", terms)
 
 
@@ -59,6 +58,23 @@ def count_elements(rows: DataFrame, array: str, element: str) -> DataFrame:
     )
 
 
+def bucket_counter(analyzer: Analyzer) -> HashingTF:
+    """The stage that counts ``terms`` by hash bucket, into the sparse vector ``_counts``."""
+    return HashingTF(numFeatures=analyzer.hash_buckets, inputCol="terms", outputCol="_counts")
+
+
+def _count_buckets(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
+    cells = "inline_outer(arrays_zip(_cells.indices, _cells.values)) AS (term, occurrences)"
+    return (
+        bucket_counter(analyzer)
+        .transform(texts)
+        .withColumn("_cells", F.unwrap_udt("_counts"))
+        .selectExpr("*", cells)
+        .withColumn("occurrences", F.expr("coalesce(bigint(occurrences), 0)"))
+        .drop("terms", "_counts", "_cells")
+    )
+
+
 def term_counts(
     rows: DataFrame, analyzer: Analyzer = Analyzer(), keep_empty: bool = False
 ) -> DataFrame:
@@ -66,7 +82,11 @@ def term_counts(
 
     With ``keep_empty``, a document without terms gives one row whose term is null.
     """
-    counts = count_elements(with_terms(rows, analyzer).drop("tokens"), "terms", "term")
+    texts = with_terms(rows, analyzer).drop("tokens")
+    if analyzer.hash_buckets:
+        counts = _count_buckets(texts, analyzer)
+    else:
+        counts = count_elements(texts, "terms", "term")
     return counts if keep_empty else counts.where(F.col("term").isNotNull())
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsift.errors import TrainingDataError
@@ -17,6 +17,7 @@ from newsift.operators.lookup import Dictionary
 from newsift.operators.ordering import top_per_group
 from newsift.operators.terms import (
     Analyzer,
+    bucket_counter,
     carried_columns,
     min_documents,
     term_counts,
@@ -59,28 +60,31 @@ def most_frequent(frequencies: DataFrame, count: int) -> DataFrame:
 def learn_vocabulary(train: DataFrame, settings: TfidfSettings = TfidfSettings()) -> Dictionary:
     """The stored vocabulary of the given texts: ``term, term_id, df, cf, idf``.
 
-    Terms are numbered from 0 in sort order. That runs in one task, over no more rows than the
-    settings allow features.
+    Terms are numbered from 0 in sort order. That runs in one task, over at most ``max_features``
+    rows. A hash bucket is its own number.
     """
     documents = train.count()
     kept = term_frequencies(train, analyzer_for(settings)).where(
         F.col("df") >= min_documents(settings.min_df, documents)
     )
-    if not settings.hash_buckets:
+    if settings.hash_buckets:
+        term_id = F.col("term")
+    else:
         kept = most_frequent(kept, settings.max_features)
-    numbered = kept.select(
-        "term",
-        (F.row_number().over(Window.orderBy("term")) - 1).alias("term_id"),
-        "df",
-        "cf",
-        smoothed_idf(F.col("df"), documents).alias("idf"),
-    )
+        term_id = F.row_number().over(Window.orderBy("term")) - 1
+    idf = smoothed_idf(F.col("df"), documents)
+    numbered = kept.select("term", term_id.alias("term_id"), "df", "cf", idf.alias("idf"))
     vocabulary = Dictionary.measured(materialize(numbered, "vocabulary"), "term")
     if vocabulary.count == 0:
         raise TrainingDataError("the vocabulary is empty: no term is in enough training documents")
     return vocabulary
 
 
+def feature_count(vocabulary: Dictionary, analyzer: Analyzer) -> int:
+    """The length of the feature vectors. Hash buckets that are not in use count too."""
+    return analyzer.hash_buckets or vocabulary.count
+
+
 def _weighted_count() -> Column:
     return F.col("occurrences") * F.col("idf")
 
@@ -102,23 +106,30 @@ def tfidf_vectors(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -
     return build(rows, vocabulary, analyzer)
 
 
-def _vectors_by_mllib(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
-    entries = vocabulary.entries.selectExpr("term_id", "string(term) AS term", "idf")
-    entries = entries.toArrow().sort_by("term_id")
+def _term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
     # ``from_vocabulary`` makes one call into the JVM per term. This sends all terms as one string.
-    jvm = rows.sparkSession._jvm
-    terms = jvm.java.util.regex.Pattern.compile(",").split(",".join(entries["term"].to_pylist()))
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(terms))
-    texts = with_terms(rows, analyzer).withColumn("terms", F.col("terms").cast("array<string>"))
-    idf = Vectors.dense(entries["idf"].to_numpy())
+    jvm = spark._jvm
+    array = jvm.java.util.regex.Pattern.compile(",").split(",".join(terms))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
+    return counter.setInputCol("terms").setOutputCol("_counts")
+
+
+def _vectors_by_mllib(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
+    entries = vocabulary.entries.select("term_id", "term", "idf").toArrow().sort_by("term_id")
+    if analyzer.hash_buckets:
+        counter = bucket_counter(analyzer)
+    else:
+        counter = _term_counter(rows.sparkSession, entries["term"].to_pylist())
+    idf = np.zeros(feature_count(vocabulary, analyzer))
+    idf[entries["term_id"].to_numpy()] = entries["idf"].to_numpy()
     stages = [
-        counter.setInputCol("terms").setOutputCol("_counts"),
+        counter,
         ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
         Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit"),
     ]
     return (
         PipelineModel(stages)
-        .transform(texts)
+        .transform(with_terms(rows, analyzer))
         .select(*carried_columns(rows), F.unwrap_udt("_unit").alias("_unit"))
         .selectExpr("*", "_unit.indices AS term_ids", "_unit.values AS weights")
         .drop("_unit")

@@ -6,6 +6,7 @@ import pytest
 
 from newsift.errors import InputError, TrainingDataError
 from newsift.operators import tfidf
+from newsift.operators.lookup import BROADCAST_LIMIT_OPTION
 from newsift.operators.terms import Analyzer, min_documents, term_counts
 from newsift.operators.word_vectors import WordVectors, mean_word_vectors
 from newsift.session import session_options, small_table
@@ -51,6 +52,18 @@ def test_the_cap_keeps_frequent_terms_and_breaks_ties_by_term(
     assert sorted(row.term for row in vocabulary.entries.collect()) == kept
 
 
+@pytest.mark.parametrize("broadcast_limit", ["-1", "1000000"])
+def test_hashing_without_collisions_gives_the_same_features(spark, broadcast_limit):
+    def features(settings):
+        texts, analyzer = documents(spark, FOXES), tfidf.analyzer_for(settings)
+        rows = tfidf.tfidf_vectors(texts, tfidf.learn_vocabulary(texts, settings), analyzer)
+        return [sorted(filter(None, row.weights)) for row in sorted(rows.collect())]
+
+    with session_options(spark, {BROADCAST_LIMIT_OPTION: broadcast_limit}):
+        hashed = features(TfidfSettings(hash_buckets=4096))
+    assert hashed == [pytest.approx(weights) for weights in features(TfidfSettings())]
+
+
 def test_a_share_of_documents_is_taken_exactly(spark):
     assert [min_documents(m, 100) for m in (2, 0.07, 0.071, 1.0)] == [2, 7, 8, 100]
     vocabulary = tfidf.learn_vocabulary(documents(spark, FOXES), TfidfSettings(min_df=0.75))
