@@ -138,7 +138,10 @@ def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFram
 def _watch_requests(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Answer the requests in the Parquet files that arrive in a folder, each request once."""
     files.require(spark, args.input, "folder")
-    router = RequestRouter(ModelStore(spark, args.models), settings.scoring)
+    store = ModelStore(spark, args.models)
+    # Only saved models are offered, so that a request for another is refused and stops nothing.
+    offered = {alias: name for alias, name in OFFERED_MODELS.items() if store.has(name)}
+    router = RequestRouter(store, settings.scoring, offered or OFFERED_MODELS)
     stream = parquet_stream(spark, args.input, REQUEST_SCHEMA)
     outcomes = _follow(AnswerRequests(spark, args.output, router), stream, args.every)
     return dict(outcomes.groupBy("status").count().collect())

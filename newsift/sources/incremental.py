@@ -52,10 +52,10 @@ class AppendTable:
         self._partition_by = partition_by
         self._next_load: int | None = None
 
-    def apply(self, rows: DataFrame, load: int) -> None:
-        """Store a load, unless it is already stored."""
+    def apply(self, rows: DataFrame, load: int) -> bool:
+        """Store a load, unless it is already stored; return whether it was new."""
         if self._commit_of(load) is not None:
-            return
+            return False
         # A stream's loads follow each other, so its ever longer list of commits is read only once.
         last = self._commit_of(load - 1) if load == self._next_load else self._last_commit()
         if last and last["load"] > load:
@@ -65,6 +65,7 @@ class AppendTable:
         commit = {"load": load, "schema": stored.schema.jsonValue(), **details}
         files.write_json(self._spark, self._commit_file(load), commit)
         self._next_load = load + 1
+        return True
 
     def read(self) -> DataFrame:
         """The rows of all finished loads."""

@@ -81,7 +81,7 @@ class LatestLabels(StreamingJob):
         super().__init__(spark, folder)
         self._columns = (text_column, label_column)
         latest = latest_by(["claim_id"], ["rated_at", "row_id"])
-        self._claims = KeyedTable(spark, f"{folder}/claims", latest)
+        self.claims = KeyedTable(spark, f"{folder}/claims", latest)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -92,14 +92,14 @@ class LatestLabels(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         usable = batch.where(~is_quarantined())
         loads = {
-            self._claims: usable.select("claim_id", "row_id", "text", "label", "rated_at"),
+            self.claims: usable.select("claim_id", "row_id", "text", "label", "rated_at"),
             self.quarantine: batch.where(is_quarantined()),
         }
         self.apply_all(loads, batch_id)
 
     def result(self) -> DataFrame:
         """``claim_id`` and the winning rating's ``row_id, text, label, rated_at``."""
-        return self._claims.read()
+        return self.claims.read()
 
 
 class AssignSplits(StreamingJob):
@@ -118,7 +118,7 @@ class AssignSplits(StreamingJob):
         self._ids = ids
         self._columns = (text_column, label_column)
         self._settings = settings
-        self._splits = AppendTable(spark, f"{folder}/splits", partition_by=["split"])
+        self.splits = AppendTable(spark, f"{folder}/splits", partition_by=["split"])
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -127,14 +127,14 @@ class AssignSplits(StreamingJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         kept = batch.where(~is_quarantined() & is_complete()).select(*self._ids, "text", "label")
         loads = {
-            self._splits: kept.withColumn("split", stable_split(self._ids, self._settings)),
+            self.splits: kept.withColumn("split", stable_split(self._ids, self._settings)),
             self.quarantine: batch.where(is_quarantined()),
         }
         self.apply_all(loads, batch_id)
 
     def result(self) -> DataFrame:
         """The ids, ``text``, ``label`` and ``split`` of every kept row."""
-        return self._splits.read()
+        return self.splits.read()
 
 
 class TermFrequencies(StreamingJob):
@@ -150,7 +150,7 @@ class TermFrequencies(StreamingJob):
         super().__init__(spark, folder)
         self._analyzer = Analyzer(ngram_min=settings.ngram_min, ngram_max=settings.ngram_max)
         self._min_df = settings.min_df
-        self._counts = KeyedTable(spark, f"{folder}/terms", summed_by(["term"]))
+        self.counts = KeyedTable(spark, f"{folder}/terms", summed_by(["term"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("split") == "train").select("text")
@@ -160,11 +160,11 @@ class TermFrequencies(StreamingJob):
         counts = count_elements(terms, "terms", "term").select(
             "term", F.lit(1).alias("df"), F.col("occurrences").alias("cf")
         )
-        self._counts.apply(counts, batch_id)
+        self.apply_all({self.counts: counts}, batch_id)
 
     def result(self) -> DataFrame:
         """``term, df, cf, idf`` of the terms that are in enough documents so far."""
-        counts = self._counts.read()
+        counts = self.counts.read()
         documents = counts.where(F.col("term") == "").agg(F.sum("df")).first()[0] or 0
         common = F.col("df") >= min_documents(self._min_df, documents)
         idf = smoothed_idf(F.col("df"), documents)

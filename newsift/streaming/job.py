@@ -64,7 +64,7 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one batch to the job's tables."""
+        """Write one batch to the job's tables, through ``apply_all``."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -73,7 +73,9 @@ class StreamingJob(ABC):
     def apply_all(self, loads: Mapping[AppendTable, DataFrame], batch_id: int) -> None:
         """Give each table its load of a batch, side by side."""
         writes = [partial(table.apply, rows, batch_id) for table, rows in loads.items()]
-        concurrently(self.spark, writes)
+        if not any(concurrently(self.spark, writes)):
+            # A repeated batch must still be computed, as that is what commits the stream's state.
+            next(iter(loads.values())).write.format("noop").mode("append").save()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or continue the job: every ``interval``, or else until the backlog is done."""

@@ -21,7 +21,7 @@ class RunningMetrics(StreamingJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._metrics = KeyedTable(spark, f"{folder}/metrics", latest_by(_RUN, ["seen"]))
+        self.metrics = KeyedTable(spark, f"{folder}/metrics", latest_by(_RUN, ["seen"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
@@ -34,8 +34,8 @@ class RunningMetrics(StreamingJob):
         )
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self._metrics.apply(batch, batch_id)
+        self.apply_all({self.metrics: batch}, batch_id)
 
     def result(self) -> DataFrame:
         """``run_name, split, tp, fp, fn, tn, skipped, accuracy, f1``."""
-        return self._metrics.read().drop("seen")
+        return self.metrics.read().drop("seen")

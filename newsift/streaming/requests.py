@@ -46,8 +46,9 @@ class AnswerRequests(StreamingJob):
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            self.quarantine.apply(self._router.refused(batch), batch_id)
-            self.predictions.apply(self._router.answers(batch), batch_id)
+            # One after the other, so that only the first write runs the stateful step.
+            self.apply_all({self.quarantine: self._router.refused(batch)}, batch_id)
+            self.apply_all({self.predictions: self._router.answers(batch)}, batch_id)
 
     def result(self) -> DataFrame:
         """One row per request, with its status and, if it was scored, its answer."""
@@ -60,7 +61,7 @@ class DailyFakeShare(StreamingJob):
     def __init__(self, spark: SparkSession, folder: str, model: Classifier) -> None:
         super().__init__(spark, folder)
         self._model = model
-        self._days = KeyedTable(spark, f"{folder}/days", summed_by(["sent_day", "outlet_id"]))
+        self.days = KeyedTable(spark, f"{folder}/days", summed_by(["sent_day", "outlet_id"]))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         sent_day = utc_day(F.coalesce("sent_at", "received_at")).alias("sent_day")
@@ -74,9 +75,9 @@ class DailyFakeShare(StreamingJob):
             F.lit(1).alias("request_count"),
             (F.col("prediction") == FAKE).cast("int").alias("fake_count"),
         )
-        self._days.apply(counts, batch_id)
+        self.apply_all({self.days: counts}, batch_id)
 
     def result(self) -> DataFrame:
         """``sent_day, outlet_id, request_count, fake_count, fake_share``."""
         share = F.col("fake_count") / F.col("request_count")
-        return self._days.read().withColumn("fake_share", share)
+        return self.days.read().withColumn("fake_share", share)

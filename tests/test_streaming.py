@@ -7,6 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from newsift.errors import InputError
+from newsift.jobs.predict import RequestRouter
+from newsift.models import TFIDF
 from newsift.plans import streams
 from newsift.plans.tables import Tables
 from newsift.session import small_table
@@ -14,7 +16,9 @@ from newsift.sources import incremental
 from newsift.sources.incremental import AppendTable, KeyedTable, summed_by
 from newsift.streaming.corpus import AssignSplits, IngestUploads, LatestLabels, TermFrequencies
 from newsift.streaming.job import parquet_stream
+from newsift.streaming.monitoring import RunningMetrics
 from newsift.streaming.replay import replay_table, replay_uploads
+from newsift.streaming.requests import AnswerRequests, DailyFakeShare
 from tests import brute_force
 from tests.helpers import keyed
 
@@ -99,6 +103,34 @@ def test_a_batch_that_fails_after_storing_is_not_counted_twice(spark, tmp_path):
     assert job.result().collect() == [("red", 2, 3, 1.0)]
 
 
+@pytest.mark.parametrize("job_class", [RunningMetrics, DailyFakeShare, AnswerRequests])
+def test_state_survives_a_failure_after_storing(spark, awkward, tmp_path, job_class):
+    class FailsAfterStoring(job_class):
+        def store(self, batch, batch_id):
+            super().store(batch, batch_id)
+            raise OSError("lost before the checkpoint was written")
+
+    tables = Tables(spark, awkward)
+    store = tables.registry().export(str(tmp_path / "models"))
+    table, arguments = {
+        RunningMetrics: ("eval_logits", []),
+        DailyFakeShare: ("score_requests", [store.load(TFIDF)]),
+        AnswerRequests: ("score_requests", [RequestRouter(store, offered={"tfidf": TFIDF})]),
+    }[job_class]
+    rows, inbox = tables.scan(table), str(tmp_path / "inbox")
+
+    def result_of(kind, name):
+        job = kind(spark, str(tmp_path / name), *arguments)
+        job.catch_up(parquet_stream(spark, inbox, rows.schema), partitions=2)
+        return Counter(job.result().collect())
+
+    rows.write.parquet(f"{inbox}/first")
+    with pytest.raises(StreamingQueryException, match="lost before"):
+        result_of(FailsAfterStoring, "disturbed")
+    rows.write.parquet(f"{inbox}/second")
+    assert result_of(job_class, "disturbed") == result_of(job_class, "undisturbed")
+
+
 @pytest.mark.parametrize("small_bytes", [0, incremental.SMALL_TABLE_BYTES])
 def test_loads_take_effect_once_and_are_folded_together(spark, tmp_path, monkeypatch, small_bytes):
     monkeypatch.setattr(incremental, "SMALL_TABLE_BYTES", small_bytes)
