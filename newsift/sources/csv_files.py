@@ -34,8 +34,8 @@ WRITE_OPTIONS = {
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV files in place of an earlier one."""
-    files.set_aside(rows.sparkSession, path)
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(path)
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(target)
 
 
 def _has_invented_names(names: Sequence[str]) -> bool:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import Any
 
@@ -76,12 +78,21 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
-def set_aside(spark: SparkSession, path: str) -> None:
-    """Free a path for new output. Whatever was there is kept under ``_replaced`` beside it."""
-    if exists(spark, path):
-        parent, _, name = qualified(spark, path).rpartition("/")
-        make_folder(spark, f"{parent}/_replaced")
-        move(spark, path, f"{parent}/_replaced/{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """An unused path to write to, whose content is at ``path`` once the block has succeeded.
+
+    Earlier output stays in place until then, and is afterwards kept under ``_replaced`` beside it.
+    """
+    if not exists(spark, path):
+        yield path
+        return
+    parent, _, name = qualified(spark, path).rpartition("/")
+    stamped = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    yield f"{parent}/_incoming/{stamped}"
+    make_folder(spark, f"{parent}/_replaced")
+    move(spark, path, f"{parent}/_replaced/{stamped}")
+    move(spark, f"{parent}/_incoming/{stamped}", path)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

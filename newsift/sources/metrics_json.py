@@ -51,8 +51,8 @@ def write_run_reports(counts: DataFrame, folder: str) -> None:
     # Any run name, even an empty one, must give a usable folder name.
     name = F.concat(F.url_encode("run_name"), F.lit(".json"))
     documents = counts.groupBy(name.alias("run")).agg(_document("split", with_matrix=True))
-    files.set_aside(counts.sparkSession, f"{folder}/metrics")
-    documents.write.partitionBy("run").text(f"{folder}/metrics")
+    with files.replacing(counts.sparkSession, f"{folder}/metrics") as target:
+        documents.write.partitionBy("run").text(target)
 
 
 def _numbers() -> Iterator[tuple[str, str]]:

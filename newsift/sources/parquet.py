@@ -33,6 +33,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows in place of an earlier table, and return them as read from there."""
-    files.set_aside(rows.sparkSession, path)
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with files.replacing(rows.sparkSession, path) as target:
+        rows.write.partitionBy(*partition_by).parquet(target)
     return read_table(rows.sparkSession, path, rows.schema)

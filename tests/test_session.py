@@ -3,11 +3,13 @@
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 
 from newsift.errors import SettingsError
 from newsift.session import concurrently, session_options
 from newsift.settings import Settings
 from newsift.sources import files
+from newsift.sources.parquet import write_table
 from newsift.sources.scratch import shared_root, temporary_folder
 
 
@@ -45,6 +47,17 @@ def test_a_temporary_folder_is_shared_and_removed_even_after_a_failure(spark):
     assert not files.exists(spark, folder) and files.exists(spark, shared_root(spark))
 
 
+def test_a_table_is_replaced_only_by_a_write_that_succeeds(spark, tmp_path):
+    path = str(tmp_path / "part=1")
+    first = write_table(spark.range(2), path)
+    with pytest.raises(PySparkException, match="stopped"):
+        write_table(spark.range(1).selectExpr("bigint(raise_error('stopped')) AS id"), path)
+    write_table(first.selectExpr("id + 10 AS id"), path)
+    assert sorted(spark.read.parquet(str(tmp_path)).collect()) == [(10, 1), (11, 1)]
+    (kept,) = (tmp_path / "_replaced").iterdir()
+    assert sorted(spark.read.parquet(str(kept)).collect()) == [(0,), (1,)]
+
+
 def test_session_options_are_put_back(spark):
     before = spark.conf.getAll
     with session_options(spark, {"spark.sql.shuffle.partitions": "3", "spark.newsift.other": "1"}):
