@@ -45,11 +45,11 @@ def with_text_columns(
     rows: DataFrame,
     columns: str,
     compute: Callable[[pa.Array], Sequence[object]],
-    source: str = "text",
+    source: Column | None = None,
 ) -> DataFrame:
     """Add the ``columns`` that ``compute`` gives for each small batch of texts, without a shuffle.
 
-    Only the text is sent to Python; the other columns stay in the JVM.
+    Only ``text``, or else the ``source``, is sent to Python; the other columns stay in the JVM.
     """
     schema = arrow_schema(columns)
 
@@ -57,7 +57,8 @@ def with_text_columns(
         parts = [pa.record_batch(list(compute(texts[part])), schema) for part in batches(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
-    added = F.arrow_udf(compute_batches, StructType.fromDDL(columns))(utf8(source))
+    texts = utf8() if source is None else source.cast("binary")
+    added = F.arrow_udf(compute_batches, StructType.fromDDL(columns))(texts)
     kept = [F.col(f"`{name.replace('`', '``')}`") for name in rows.drop(*schema.names).columns]
     # A generator keeps later filters from being pushed below the function and calling it twice.
     return rows.select(*kept, F.inline(F.array(added)))
