@@ -11,14 +11,29 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.llm.contamination import find_contamination
-from newsift.llm.frames import utf8
+from newsift.llm.frames import utf8, workspace
 from newsift.llm.language import LanguageModel, fit_language_model, identify_languages
+from newsift.llm.main_text import extract_main_text
 from newsift.llm.near_duplicates import Similarity, near_duplicate_groups
 from newsift.llm.packing import pack_documents
+from newsift.llm.quality import fit_quality_model, score_quality
 from newsift.llm.repeated_spans import find_repeated_spans
+from newsift.llm.samples import labelled_sample
+from newsift.llm.top_k import quantized, top_inner_products
+from newsift.llm.toxicity import fit_toxicity_model, score_toxicity, spans_from_labels
+from newsift.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+URL_RULES = (
+    Rule(ALLOW, "org/"),
+    Rule(BLOCK, "example.org/es/"),
+    Rule(BLOCK, "example.org/en/1"),
+    Rule(ALLOW, "com/fr/"),
+    Rule(BLOCK, "com/de/"),
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -89,3 +104,82 @@ def contamination_report(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.array_max("matches.containment"), F.lit(0.0)).alias("containment"),
         "matches",
     )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, and where, as learned from two thirds of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out(3, 1))
+    with workspace(spark, "toxicity") as store:
+        sample = store(labelled_sample(docs, labels, "toxic"))
+        model = fit_toxicity_model(store(spans_from_labels(sample)))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out(3, 1), "score", _predicted(TOXIC_FROM), "spans")
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, as learned from four fifths of the labels."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    labels = table(spark, folder, "labels").where(~held_out(5, 0))
+    with workspace(spark, "quality") as store:
+        model = fit_quality_model(store(labelled_sample(docs, labels, "quality")))
+    scored = score_quality(docs, model)
+    return scored.select("doc_id", held_out(5, 0), "score", _predicted(GOOD_FROM))
+
+
+def _predicted(threshold: float) -> Column:
+    return (F.col("score") >= threshold).cast("int").alias("predicted")
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    articles = extract_main_text(table(spark, folder, "pages").select("page_id", "url", "html"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def best_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest quantized inner product."""
+    embeddings = table(spark, folder, "embeddings")
+    vectors = embeddings.select("vec_id", quantized("embedding", 256).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+
+
+BEST_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [floor(256 * x::DOUBLE) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+), scores AS (
+    SELECT q.vec_id AS query_id, v.vec_id, list_inner_product(q.vector, v.vector)::BIGINT AS score
+    FROM vectors q JOIN vectors v ON q.vec_id <> v.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scores
+QUALIFY rank <= 5
+"""
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page may be used, and by which rule. A page that no rule fits is allowed."""
+    return judge_urls(table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+URL_VERDICTS_SQL = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'org', '/'), ('block', 'example.org', '/es/'),
+           ('block', 'example.org', '/en/1'), ('allow', 'com', '/fr/'), ('block', 'com', '/de/')
+), parts AS (
+    SELECT row_number() OVER () AS place, page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, p.host, p.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM parts p LEFT JOIN rules r
+    ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY place ORDER BY length(r.host || r.path) DESC) = 1
+"""
