@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from newsift.errors import SettingsError
+from newsift.llm.kernels.memory import reuse_freed_memory
 from newsift.llm.kernels.texts import batches
 from newsift.session import session_options
 from newsift.sources.parquet import read_table
@@ -54,6 +55,7 @@ def with_text_columns(
     schema = arrow_schema(columns)
 
     def compute_batches(texts: pa.Array) -> pa.Array:
+        reuse_freed_memory()
         parts = [pa.record_batch(list(compute(texts[part])), schema) for part in batches(texts)]
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 

@@ -20,6 +20,7 @@ from newsift.errors import TrainingDataError
 from newsift.llm.frames import require, utf8, with_text_columns
 from newsift.llm.kernels import mixture
 from newsift.llm.kernels.arrays import offsets_of
+from newsift.llm.kernels.memory import reuse_freed_memory
 from newsift.llm.kernels.texts import Texts, as_lists, as_strings, batches
 
 UNDETERMINED = "und"
@@ -50,6 +51,7 @@ def fit_language_model(labelled: DataFrame, smoothing: float = SMOOTHING) -> Lan
     languages = [name for (name,) in names]
 
     def count(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reuse_freed_memory()
         counts = np.zeros(mixture.BUCKETS * len(languages), np.int64)
         for batch in partition:
             numbers = pc.index_in(batch["lang"], pa.array(languages)).to_numpy()
