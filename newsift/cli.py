@@ -16,7 +16,6 @@ from newsift.errors import NewsiftError, SettingsError
 from newsift.jobs import train
 from newsift.jobs.baseline import BaselineRun
 from newsift.jobs.evaluate import evaluate
-from newsift.jobs.finetune import finetune
 from newsift.jobs.predict import OFFERED_MODELS, REQUEST_SCHEMA, RequestRouter, answer_requests
 from newsift.jobs.prepare import prepare
 from newsift.models import GLOVE, MODEL_NAMES, ModelStore
@@ -99,13 +98,6 @@ def _train_encoder_head(spark: SparkSession, args: Namespace, settings: Settings
     return train.train_encoder_head(_splits(spark, args), encoder, args.models, chosen).metrics
 
 
-def _finetune(spark: SparkSession, args: Namespace, settings: Settings) -> object:
-    """Fine-tune all weights of a compact encoder."""
-    chosen = settings.changed("finetune", epochs=args.epochs).finetune
-    encoder = read_encoder(spark, args.encoder)
-    return finetune(_splits(spark, args), encoder, args.models, chosen).metrics
-
-
 def _evaluate(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Compare the saved models on the test split."""
     store = _store(spark, args)
@@ -173,7 +165,6 @@ _OPTIONS = {
     "--input": {"required": True, "help": "the file or folder to read"},
     "--output": {"required": True, "help": "the folder to write to"},
     "--C": {"dest": "c", "type": float, "help": "inverse strength of the penalty"},
-    "--epochs": {"type": int, "help": "passes over the train split"},
     "--every": {"help": "keep watching, with a batch at this interval, such as '1 minute'"},
 }
 
@@ -212,7 +203,6 @@ def build_parser() -> argparse.ArgumentParser:
     add("train-tfidf", _train_tfidf, "--data", "--models", "--C")
     add("train-word-vectors", _train_word_vectors, "--data", "--models", "--vectors", "--C")
     add("train-encoder-head", _train_encoder_head, "--data", "--models", "--encoder", "--C")
-    add("finetune", _finetune, "--data", "--models", "--encoder", "--epochs")
     add("evaluate", _evaluate, "--data", "--models", "--reports", "--vectors")
     predict = add("predict", _predict, "--models", "--vectors")
     predict.add_argument("--model", choices=MODEL_CHOICES, default="tfidf")

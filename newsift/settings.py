@@ -76,28 +76,6 @@ class EncoderSettings(FitSettings):
         _require(self.max_length >= 2, "max_length must leave room for [CLS] and [SEP]")
 
 
-@dataclass(frozen=True)
-class FinetuneSettings:
-    """Training all weights of an encoder by AdamW. ``batch_size`` is per task."""
-
-    epochs: int = 1
-    learning_rate: float = 2e-5
-    weight_decay: float = 0.01
-    batch_size: int = 4
-    warmup_ratio: float = 0.1
-    max_length: int = 64
-    logging_steps: int = 50
-    steps_between_averages: int = 2000
-    seed: int = 42
-
-    def __post_init__(self) -> None:
-        counts = (self.epochs, self.batch_size, self.logging_steps, self.steps_between_averages)
-        _require(min(counts) > 0, "epochs, batch size and step counts must be positive")
-        _require(self.learning_rate > 0, "learning_rate must be positive")
-        _require(0 <= self.warmup_ratio < 1, "warmup_ratio must be in [0, 1)")
-        _require(self.max_length >= 2, "max_length must leave room for [CLS] and [SEP]")
-
-
 @dataclass(frozen=True)
 class ScoringSettings:
     """How saved models read text in the evaluation and prediction jobs.
@@ -121,7 +99,6 @@ class Settings:
     tfidf: TfidfSettings = TfidfSettings()
     word_vectors: FitSettings = FitSettings()
     encoder: EncoderSettings = EncoderSettings()
-    finetune: FinetuneSettings = FinetuneSettings()
     scoring: ScoringSettings = ScoringSettings()
 
     @classmethod

@@ -47,7 +47,6 @@ def test_step_by_step(spark, run, inputs):
     used = read_json(inputs / "models" / "tfidf_logreg" / "model.json")["training"]["settings"]
     assert (used["c"], used["ngram_max"]) == (8, 1)
     run("train-word-vectors", *data, *models, *vectors)
-    assert set(run("finetune", *data, *models, *encoder, "--epochs", 2)) == {"val", "test"}
     run("train-encoder-head", *data, *models, *encoder)
 
     summary = run("evaluate", *data, *models, *vectors, "--reports", inputs / "reports")
