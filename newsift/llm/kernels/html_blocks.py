@@ -132,7 +132,7 @@ class _Reader:
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
-        if tag in _BLOCKS:
+        if tag in _BLOCKS and (self._open[tag] or tag == "p"):
             self.end_block()
         # An inline end tag closes nothing beyond its own block.
         while self._open[tag] and (tag in _BLOCKS or self._stack[-1].tag not in _BLOCKS):
