@@ -71,16 +71,15 @@ def _read_pages(batch: pa.Array) -> list:
     return [[pa.compress(own, "zstd", asbytes=True) for own in contents], list(map(len, contents))]
 
 
+def _blocks_of(content: bytes, size: int) -> list[Block]:
+    entries = json.loads(pa.decompress(content, size, "zstd", asbytes=True))
+    return [Block(text, tag, tuple(ancestors), *rest) for text, tag, ancestors, *rest in entries]
+
+
 def _articles(shard: pa.Table, rule: TemplateRule) -> pa.Table:
     contents = shard["blocks"].to_pylist()
     distinct = dict(zip(contents, shard["size"].to_pylist(), strict=True))
-    pages = [
-        [
-            Block(text, tag, tuple(ancestors), *rest)
-            for text, tag, ancestors, *rest in json.loads(pa.decompress(content, size, "zstd", True))
-        ]
-        for content, size in distinct.items()
-    ]
+    pages = [_blocks_of(content, size) for content, size in distinct.items()]
     unique = rule.unique_blocks(pages) if shard["host"][0].as_py() else pages
     articles = ("\n".join(block.text for block in own) for own in map(article_of, pages, unique))
     texts = dict(zip(distinct, articles, strict=True))

@@ -139,12 +139,13 @@ def _form_counts(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             rows = owners_of(np.diff(tokens.words.offsets))[words]
             labels = batch["label"][part].to_numpy().astype(np.int64)[rows]
             is_new_text, groups = changes(forms, rows), run_offsets(changes(forms))
+            contexts = context_bits(tokens)[words] * labels
             yield pa.record_batch(
                 {
                     "form": forms[groups[:-1]].view(np.int64),
                     "toxic": reduced(np.add, is_new_text * labels, groups),
                     "clean": reduced(np.add, is_new_text * (1 - labels), groups),
-                    "contexts": reduced(np.bitwise_or, context_bits(tokens)[words] * labels, groups),
+                    "contexts": reduced(np.bitwise_or, contexts, groups),
                 }
             )
 

@@ -51,7 +51,7 @@ def url_path(url: Column | str) -> Column:
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW) -> DataFrame:
-    """Add each ``url``'s ``host`` and ``path``, the longest ``rule`` that fits, and the ``verdict``.
+    """Add each ``url``'s ``host`` and ``path``, the longest fitting ``rule`` and the ``verdict``.
 
     Among equally long rules a blocking one wins, and then the one given first. If none fits, the
     rule is null and the verdict is ``default``. A URL that is null or lacks ``://`` has an empty
