@@ -31,6 +31,7 @@ from pyspark.sql.types import StructType
 from newsift.llm.frames import arrow_schema, require, shard_count, stored, utf8
 from newsift.llm.kernels.anchors import Anchoring
 from newsift.llm.kernels.arrays import offsets_of, reduced, true_runs
+from newsift.llm.kernels.memory import reuse_freed_memory
 from newsift.llm.kernels.parcels import PARCEL_COLUMNS, Grid, Parcel, as_table
 from newsift.llm.kernels.suffix_sort import SuffixSort, removed_bytes
 from newsift.llm.kernels.texts import ROW_BYTES, Texts, as_binaries, as_lists
@@ -79,11 +80,11 @@ def find_repeated_spans(
         return parcels
 
     def announce(key: tuple[pa.Scalar], shard: pa.Table) -> pa.Table:
-        sort = SuffixSort(anchoring, grid, key[0].as_py())
+        sort = _sort_at(key, anchoring, grid)
         return as_table(sort.announce(Texts.of(shard["text"])))
 
     def sort_stretches(key: tuple[pa.Scalar], shard: pa.Table, answers: pa.Table) -> pa.Table:
-        sort, shard = SuffixSort(anchoring, grid, key[0].as_py()), _in_order(shard)
+        sort, shard = _sort_at(key, anchoring, grid), _in_order(shard)
         ids = shard["id"].to_numpy()
         return as_table(sort.sort_stretches(Texts.of(shard["text"]), ids, answers))
 
@@ -140,10 +141,13 @@ def _sharded(docs: DataFrame, grid: Grid) -> DataFrame:
     )
 
 
+def _sort_at(key: tuple[pa.Scalar], anchoring: Anchoring, grid: Grid) -> SuffixSort:
+    reuse_freed_memory()
+    return SuffixSort(anchoring, grid, key[0].as_py())
+
+
 def _task(step: _Step, anchoring: Anchoring, grid: Grid, hop: int) -> Callable:
-    return lambda key, arrived: as_table(
-        step(SuffixSort(anchoring, grid, key[0].as_py()), arrived, hop)
-    )
+    return lambda key, arrived: as_table(step(_sort_at(key, anchoring, grid), arrived, hop))
 
 
 def _in_order(shard: pa.Table) -> pa.Table:
