@@ -1,69 +1,98 @@
-"""Token ids of whole texts from a ``tokenizers`` definition, each distinct word encoded once."""
+"""Token ids of whole texts from a ``tokenizers`` definition, with a cache of words."""
 
 from __future__ import annotations
 
 import itertools
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from newsift.llm.kernels.arrays import offsets_of
+from newsift.llm.kernels.arrays import offsets_of, ranges
 from newsift.llm.kernels.texts import Texts, as_binaries, as_strings
 
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 600_000
+CACHE_BITS = 22
+_SLOT = np.dtype([("hash", "<u8"), ("start", "<i4"), ("count", "<i4")])
+_IDS_PER_SLOT = 3
 _WORDS_PER_CALL = 256
 _SEPARATOR = "\n"
-_PROBE = " It's  two words,\tthen\nmore\r\n(12 34) café ́x\x0by\x0cz. "
+_PROBE = " It's  two words,\tthen\nmore\r\n(12 34) café ́x\x0by\x0cz. "
 
 
 class Encoder:
     """Encodes as ``Tokenizer.encode(text, add_special_tokens=False)`` does, untruncated.
 
-    If the tokenizer drops white space, so that a text's ids are its words' ids in a row, the ids of
-    recent words are remembered. That is several times as fast. Other tokenizers get whole texts.
+    If the tokenizer drops white space, so that a text's ids are its words' ids in a row, only words
+    that are not in a cache of fixed size go through it. The cache knows a word by a 64-bit hash.
+    Other tokenizers get whole texts. Tokenizer and cache are made on first use, so an encoder can
+    be broadcast, and then serves all tasks of a worker.
     """
 
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
+    def __init__(self, definition: str, cache_bits: int = CACHE_BITS) -> None:
+        self._definition, self._cache_bits = definition, cache_bits
+        self._slots, self._pool, self._used = np.zeros(0, _SLOT), np.zeros(0, ID_TYPE), 0
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def is_by_word(self) -> bool:
+        """Whether words can be encoded apart. If so, a token is added to keep them apart."""
         one_by_one = itertools.chain.from_iterable(map(self._ids, _PROBE.split()))
-        self.is_by_word = self._ids(_PROBE) == list(one_by_one)
-        if self.is_by_word:
-            self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        if self._ids(_PROBE) != list(one_by_one):
+            return False
+        self._tokenizer.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        return True
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, batch: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and their offsets by text. A null text has none."""
-        texts = as_strings(texts)
         if not self.is_by_word:
-            ids = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
+            ids = [np.array(self._ids(text), ID_TYPE) for text in as_strings(batch).to_pylist()]
             return np.concatenate(ids), offsets_of([len(own) for own in ids])
-        words = pc.ascii_split_whitespace(texts)
-        coded = words.values.dictionary_encode()
-        by_word = Texts.of(self._word_ids(coded.dictionary.to_numpy(False)).take(coded.indices))
-        return by_word.data.view(ID_TYPE), by_word.offsets[words.offsets] // ID_TYPE.itemsize
+        if self._used >= len(self._pool):
+            self._slots = np.zeros(1 << self._cache_bits, _SLOT)
+            self._pool, self._used = np.empty(_IDS_PER_SLOT * len(self._slots), ID_TYPE), 0
+
+        texts = Texts.of(batch)
+        words = texts.words()
+        places = (words.hashes >> 64 - self._cache_bits).astype(np.int64)
+        entries = self._slots.take(places)
+        misses = np.flatnonzero(entries["hash"] != words.hashes)
+        _, firsts, numbers = np.unique(words.hashes[misses], return_index=True, return_inverse=True)
+        new = misses[firsts]
+        learned = self._learn(texts, words.starts[new], words.ends[new])
+        learned["hash"] = words.hashes[new]
+        self._slots.put(places[new], learned)
+        entries.put(misses, learned.take(numbers))
+
+        counts = entries["count"].astype(np.int64)
+        return self._pool.take(ranges(entries["start"], counts)), offsets_of(counts)[words.offsets]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
-    def _word_ids(self, words: np.ndarray) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words were met early, so the older half is the better one to keep.
-            self._known = dict(itertools.islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        known = pa.array(list(map(self._known.get, words)), pa.binary())
-        new = words[known.is_null().to_numpy(False)].tolist()
-        if not new:
-            return known
-        parts = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        lines = (self._ids(_SEPARATOR.join(part) + _SEPARATOR) for part in parts)
-        ids = np.fromiter(itertools.chain.from_iterable(lines), ID_TYPE)
-        is_separator = ids == self._tokenizer.token_to_id(_SEPARATOR)
-        offsets = np.append(0, np.flatnonzero(is_separator) - np.arange(len(new)))
-        learned = as_binaries(ids[~is_separator], offsets * ID_TYPE.itemsize)
-        self._known.update(zip(new, learned.to_numpy(False), strict=True))
-        return pc.replace_with_mask(known, known.is_null(), learned)
+    def _learn(self, texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Encode words, many to a call, into the pool; say where each one's ids lie."""
+        offsets = offsets_of(ends - starts + 1)
+        joined = texts.data.take(ranges(starts, np.diff(offsets)), mode="clip")
+        joined[offsets[1:] - 1] = ord(_SEPARATOR)
+        lines = as_binaries(joined, np.append(offsets[:-1:_WORDS_PER_CALL], len(joined)))
+        encoded = map(self._ids, as_strings(lines).to_pylist())
+        ids = np.fromiter(itertools.chain.from_iterable(encoded), ID_TYPE)
+        separators = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+
+        entries = np.zeros(len(starts), _SLOT)
+        entries["count"] = np.diff(separators, prepend=-1) - 1
+        entries["start"] = self._used + separators - entries["count"]
+        self._used += len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.resize(self._pool, self._used)
+        self._pool[self._used - len(ids) : self._used] = ids
+        return entries

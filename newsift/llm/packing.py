@@ -18,10 +18,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsift.llm.frames import arrow_schema, require, stored, utf8
+from newsift.llm.frames import arrow_schema, require, shipped, stored, utf8
 from newsift.llm.kernels.arrays import offsets_of, owners_of, ranges
 from newsift.llm.kernels.cutting_stock import cutting_plan
-from newsift.llm.kernels.texts import BATCH_BYTES, as_binaries, batches
+from newsift.llm.kernels.memory import reuse_freed_memory
+from newsift.llm.kernels.texts import as_binaries, batches
 from newsift.llm.kernels.token_ids import ID_TYPE, Encoder
 from newsift.operators.lookup import Dictionary
 from newsift.session import small_table
@@ -105,13 +106,14 @@ def assemble_sequences(
 
 def _pieces(docs: DataFrame, definition: str, end_id: int, limit: int, classes: int) -> DataFrame:
     """The pieces, each numbered within its length class and the block that its task wrote."""
-    schema, shared = arrow_schema(_PIECES), docs.sparkSession.sparkContext.broadcast(definition)
+    schema, shared = arrow_schema(_PIECES), shipped(docs.sparkSession, Encoder(definition))
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, seen = Encoder(shared.value), np.zeros(classes, np.int64)
+        reuse_freed_memory()
+        encoder, seen = shared.value, np.zeros(classes, np.int64)
         for batch in rows:
-            for part in batches(batch["text"], 4 * BATCH_BYTES):
+            for part in batches(batch["text"]):
                 ids, offsets = encoder.encode(batch["text"][part])
                 ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
                 counts = -(-totals // limit)
