@@ -35,11 +35,30 @@ _MARKER_ARRAY = f"array({', '.join(map(repr, MISSING_MARKERS))})"
 # then bare characters. The possessive quantifiers keep long fields off the regex stack.
 _FIELD = r'(?:"[^"]*+")*+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# Whole fields with their commas, and then a field whose last quote is not closed.
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?:[^",][^,]*+)?,)*+(?:"[^"]*+")*+"'
+
+
+def _without_mark(content: Column | str) -> Column:
+    return F.regexp_replace(content, r"\A\x{feff}", "")
 
 
 def csv_records(content: Column | str) -> Column:
-    """The records of a CSV file's content, without a byte-order mark or empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(content, r"\A\x{feff}", ""), F.lit(_RECORD), 0)
+    """The records of a CSV file's content, without a byte-order mark or empty lines.
+
+    Outside quotes, LF, CRLF and CR each end a record. An unclosed quote protects nothing.
+    """
+    return F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0)
+
+
+def csv_header(content: Column | str) -> Column:
+    """The first of those records, or the empty string."""
+    return F.regexp_extract(_without_mark(content), _RECORD, 0)
+
+
+def ends_inside_quotes(record: Column | str) -> Column:
+    """Whether a record, or the beginning of one, opens a quote that it does not close."""
+    return F.rlike(record, F.lit(_ENDS_INSIDE_QUOTES))
 
 
 def csv_fields(record: Column | str) -> Column:

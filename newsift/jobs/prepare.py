@@ -61,7 +61,7 @@ def prepare(
     The CSV is parsed once, into a working table; the later passes read only the columns they need.
     """
     with temporary_folder(spark, "prepare") as staging:
-        parsed = source.load(spark).withColumn("complete", is_complete())
+        parsed = source.load(spark, staging).withColumn("complete", is_complete())
         rows = write_table(parsed, f"{staging}/rows")
         if ORIGIN in rows.columns:
             rows = number_records(rows, RECORD_NUMBER)

@@ -77,7 +77,7 @@ def csv_scan_in_blocks(spark: SparkSession, folder: str) -> DataFrame:
     """Read the corpus from CSV the way very large files are read: in blocks, by many tasks."""
     work = fresh_folder(spark, "csv-blocks")
     types = exports.as_csv(Tables(spark, folder), "corpus_splits", work)
-    return read_csv(spark, f"{work}/corpus_splits", types, one_task_bytes=0).select(*types)
+    return read_csv(spark, f"{work}/corpus_splits", types, one_row_bytes=0).select(*types)
 
 
 CORPUS_AFTER_CSV_SQL = f"SELECT * REPLACE ({sql.present('text')} AS text) FROM corpus_splits"

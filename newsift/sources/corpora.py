@@ -2,6 +2,7 @@
 
 Each source loads as its id columns plus ``text``, ``label`` and ``problem``. A source without an
 id column carries each record's origin instead, which ``number_records`` turns into ``record_no``.
+The records of large files are stored on the way, below the ``scratch`` folder if one is given.
 """
 
 from __future__ import annotations
@@ -40,15 +41,15 @@ class ClassFiles:
     def ids(self) -> list[str]:
         return ["label", self.id_column or RECORD_NUMBER]
 
-    def load(self, spark: SparkSession) -> DataFrame:
+    def load(self, spark: SparkSession, scratch: str | None = None) -> DataFrame:
         keep = [self.id_column or ORIGIN, *_FINDINGS]
         paths = {FAKE: self.fake_path, REAL: self.real_path}
-        tables = {label: self._table(spark, path) for label, path in paths.items()}
+        tables = {label: self._table(spark, path, scratch) for label, path in paths.items()}
         return corpus.from_class_tables(tables, keep, self.fields, self.missing_as)
 
-    def _table(self, spark: SparkSession, path: str) -> DataFrame:
+    def _table(self, spark: SparkSession, path: str, scratch: str | None) -> DataFrame:
         """A class file. If all its string columns will form the text, numbers are left out."""
-        table = read_csv(spark, path, self.types)
+        table = read_csv(spark, path, self.types, scratch=scratch)
         if set(self.fields) & set(table.columns):
             return table
         known = {self.id_column, ORIGIN, *_FINDINGS, *self.types}
@@ -75,8 +76,8 @@ class LabelledFile:
     def ids(self) -> list[str]:
         return [self.id_column or RECORD_NUMBER]
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        table = read_csv(spark, self.path, self.types)
+    def load(self, spark: SparkSession, scratch: str | None = None) -> DataFrame:
+        table = read_csv(spark, self.path, self.types, scratch=scratch)
         keep = [self.id_column or ORIGIN, *_FINDINGS]
         return corpus.from_labelled_table(
             table, keep, self.text_column, self.label_column, self.label_words
@@ -97,8 +98,9 @@ class UploadFolder:
     def ids(self) -> list[str]:
         return ["file_name", RECORD_NUMBER]
 
-    def load(self, spark: SparkSession) -> DataFrame:
-        return corpus.from_labelled_table(read_uploads(spark, self.path), [*self.ids, *_FINDINGS])
+    def load(self, spark: SparkSession, scratch: str | None = None) -> DataFrame:
+        records = read_uploads(spark, self.path, scratch)
+        return corpus.from_labelled_table(records, [*self.ids, *_FINDINGS])
 
 
 CorpusSource = ClassFiles | LabelledFile | UploadFolder

@@ -2,26 +2,36 @@
 
 from __future__ import annotations
 
-import csv
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from newsift.errors import InputError
-from newsift.functions.fields import csv_fields, csv_records, field, null_if_missing
+from newsift.functions.fields import (
+    csv_fields,
+    csv_header,
+    csv_records,
+    ends_inside_quotes,
+    field,
+    null_if_missing,
+)
 from newsift.sources import files, large_csv
-from newsift.sources.positions import ORIGIN, origin
+from newsift.sources.positions import ORIGIN
 
-TOO_MANY_FIELDS = "too_many_fields"
-# Up to this size, one task reads a file sooner than many tasks could share it out.
-ONE_TASK_BYTES = 2 * 1024**3
+TOO_MANY_FIELDS, UNCLOSED_QUOTE = "too_many_fields", "unclosed_quote"
+# A file up to this size is held as one row. A larger one is read in blocks, by as many tasks.
+ONE_ROW_BYTES = 32 * 1024**2
 
-# Quotes are escaped by doubling. Without the second option the reader drops NUL characters that
-# stand beside a quote or a line break.
-_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-READ_OPTIONS = {**_QUOTING, "header": "true", "multiLine": "true", "enforceSchema": "false"}
+# For reading back what ``write_csv`` wrote. Without the second option the reader drops NUL
+# characters that stand beside a quote or a line break.
+READ_OPTIONS = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "header": "true",
+    "multiLine": "true",
+    "enforceSchema": "false",
+}
 # A file with quoted line breaks is read by one task, so files are kept to a moderate size.
 WRITE_OPTIONS = {
     "escape": '"',
@@ -38,71 +48,65 @@ def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
         rows.write.options(**WRITE_OPTIONS).partitionBy(*partition_by).csv(target)
 
 
-def _has_invented_names(names: Sequence[str]) -> bool:
-    """Whether Spark has numbered empty or repeated names. It cannot check such a header again."""
-    stems = [name.lower().removesuffix(str(place)) for place, name in enumerate(names)]
-    return "_c" in stems or len(set(stems)) < len(stems)
-
+def record_problem(width: Column | int) -> Column:
+    """Why a ``record`` with its ``fields`` is unusable under a header of that width, or null."""
+    too_long = F.size("fields") > width
+    return F.when(ends_inside_quotes("record"), UNCLOSED_QUOTE).when(too_long, TOO_MANY_FIELDS)
 
-def _finished(parsed: DataFrame, schema: StructType) -> DataFrame:
-    """Null the missing markers, and flag the ``_malformed`` records that are long, not short."""
-    strings = [f.name for f in schema if f.dataType == StringType()]
-    too_long = F.size(csv_fields(F.get(csv_records("_malformed"), 0))) > len(schema)
-    findings = {
-        "problem": F.when(too_long, TOO_MANY_FIELDS),
-        "raw_record": F.when(too_long, F.col("_malformed")),
-    }
-    present = {name: null_if_missing(field(name)) for name in strings}
-    return parsed.withColumns(present | findings).drop("_malformed")
 
-
-def _parse_records(records: DataFrame, path: str, schema: StructType) -> DataFrame:
-    headers = records.where("record_no = 0").select("header").distinct().take(2)
-    # Spark lengthens the names that are empty or repeated, and leaves the others as they are.
-    names = next(csv.reader([headers[0].header]))
-    if len(headers) > 1 or not all(map(str.startswith, schema.names, [*names, "_malformed"])):
-        raise InputError(f"the CSV files at {path} do not share one header")
-    options = {**_QUOTING, "columnNameOfCorruptRecord": "_malformed"}
-    place = F.expr("struct((file_path, 0L AS file_block_start) AS block, record_no AS counter)")
-    return (
-        records.where("record_no > 0")
-        .select(F.from_csv("record", schema.toDDL(), options).alias("fields"), place.alias(ORIGIN))
-        .select("fields.*", ORIGIN)
-    )
+def _column_names(header: Sequence[str]) -> list[str]:
+    """The header's names. One that is empty, or taken already, becomes ``_c`` and its place."""
+    names: dict[str, str] = {}
+    for place, name in enumerate(header):
+        is_free = name.lower() not in ("", "problem", "raw_record", ORIGIN, *names)
+        name = name if is_free else f"_c{place}"
+        names[name.lower()] = name
+    return list(names.values())
 
 
 def read_csv(
     spark: SparkSession,
     path: str,
     types: Mapping[str, str] | None = None,
-    one_task_bytes: int | None = None,
+    one_row_bytes: int | None = None,
+    scratch: str | None = None,
 ) -> DataFrame:
     """Read a file, or a folder of files that share a header, by column name.
 
     Columns are strings unless ``types`` declares otherwise, and missing markers become null.
-    Three columns are added: the record's origin, and for a record with more fields than the
-    header, a ``problem`` and the ``raw_record``. A file above ``one_task_bytes``, by default
-    ``ONE_TASK_BYTES``, is read in blocks by many tasks.
+    Three columns are added: the record's origin, and for a record with too many fields or an
+    unclosed quote, a ``problem`` and the ``raw_record``. A file above ``one_row_bytes``, by default
+    ``ONE_ROW_BYTES``, is cut into the same records by many tasks, and stored below ``scratch``.
     """
-    limit = ONE_TASK_BYTES if one_task_bytes is None else one_task_bytes
+    limit = ONE_ROW_BYTES if one_row_bytes is None else one_row_bytes
     if files.stored_bytes(spark, path) == 0:
         raise InputError(f"no CSV data at {path}")
-    names = spark.read.options(**READ_OPTIONS).csv(path).columns
-    declared = {name: DataType.fromDDL(ddl) for name, ddl in (types or {}).items()}
-    schema = StructType([StructField(name, declared.get(name, StringType())) for name in names])
-    with_malformed = StructType([*schema, StructField("_malformed", StringType())])
-    reader = spark.read.options(**READ_OPTIONS, columnNameOfCorruptRecord="_malformed")
-    if _has_invented_names(names):
-        reader = reader.option("enforceSchema", True)
-    parsed = (
-        reader.csv(path, with_malformed)
-        .where(F.col("_metadata.file_size") <= limit)
-        .withColumn(ORIGIN, origin())
-    )
+    small = spark.read.format("binaryFile").load(path).where(F.col("_metadata.file_size") <= limit)
+    content = F.col("content").cast("string")
+    headers = small.select(csv_header(content).alias("header"))
+    cut = F.posexplode_outer(csv_records(content)).alias("record_no", "record")
+    records = small.select("_metadata.file_path", cut)
     if large_csv.has_larger_file(spark, path, limit):
-        records = large_csv.read_records(spark, [path], limit)
-        parsed = parsed.union(_parse_records(records, path, with_malformed))
-    return _finished(parsed, schema)
+        large = large_csv.read_records(spark, [path], limit, scratch)
+        headers = headers.union(large.where("record_no = 0").select("header"))
+        records = records.union(large.select(*records.columns))
+
+    layouts = headers.where("header != ''").select(csv_fields("header")).distinct().take(2)
+    if len(layouts) != 1:
+        raise InputError(f"the CSV files at {path} do not share one header")
+    names = _column_names(layouts[0][0])
+    values = [
+        null_if_missing(F.get("fields", at)).try_cast((types or {}).get(name, "string")).alias(name)
+        for at, name in enumerate(names)
+    ]
+    place = "struct((file_path, 0L AS file_block_start) AS block, bigint(record_no) AS counter)"
+    return (
+        records.where("record_no > 0")
+        .withColumn("fields", csv_fields("record"))
+        .withColumn("problem", record_problem(len(names)))
+        .withColumn("raw_record", F.when(F.col("problem").isNotNull(), F.col("record")))
+        .select(*values, F.expr(place).alias(ORIGIN), "problem", "raw_record")
+    )
 
 
 def columns_without_words(rows: DataFrame, candidates: Sequence[str]) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -50,11 +51,33 @@ def stored_bytes(spark: SparkSession, path: str) -> int:
     return sum(system.getContentSummary(match.getPath()).getLength() for match in matches)
 
 
-def signature(spark: SparkSession, path: str) -> dict[str, int]:
-    """The size and the time of last change of an input, by which a later run recognises it."""
+def _listed(system: Any, folder: Any) -> Iterator[Any]:
+    """The status of each entry of a folder, fetched as it is needed."""
+    entries = system.listStatusIterator(folder)
+    while entries.hasNext():
+        yield entries.next()
+
+
+def signature(spark: SparkSession, path: str) -> str:
+    """A hash of every file's path, size and time of change, by which a later run knows an input."""
     system, location = hadoop_location(spark, path)
-    times = [match.getModificationTime() for match in system.globStatus(location) or []]
-    return {"bytes": stored_bytes(spark, path), "modified": max(times, default=0)}
+
+    def digest(status: Any) -> int:
+        if status.isDirectory():
+            return sum(map(digest, _listed(system, status.getPath())))
+        facts = (status.getPath().toString(), status.getLen(), status.getModificationTime())
+        return int.from_bytes(hashlib.sha256(repr(facts).encode()).digest())
+
+    return f"{sum(map(digest, system.globStatus(location) or [])):x}"
+
+
+def empty_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names, as in a URI, of a folder's visible files of zero bytes, which no scan shows."""
+    for status in _listed(*hadoop_location(spark, folder)):
+        if status.getLen() == 0 and status.isFile():
+            name = status.getPath().toUri().getRawPath().rpartition("/")[2]
+            if not name.startswith(("_", ".")):
+                yield name
 
 
 def children(spark: SparkSession, folder: str) -> list[str]:
@@ -95,12 +118,12 @@ def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     move(spark, f"{parent}/_incoming/{stamped}", path)
 
 
-def read_bytes(spark: SparkSession, path: str) -> bytes:
-    """The content of one file."""
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of one file, or its first ``limit`` bytes."""
     system, location = hadoop_location(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
     finally:
         stream.close()
 

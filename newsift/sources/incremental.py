@@ -6,7 +6,6 @@ stopped midway is invisible, and running a finished load again changes nothing.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,6 @@ from newsift.sources.parquet import write_table
 
 Combine = Callable[[DataFrame], DataFrame]
 
-MAX_PENDING_LOADS = 128
 SMALL_TABLE_BYTES = 1024**2
 
 
@@ -74,6 +72,14 @@ class AppendTable:
             raise InputError(f"nothing has been stored in {self._folder}")
         return self._read(self._live_loads(last), last)
 
+    def has_loads(self) -> bool:
+        """Whether any load has finished."""
+        return self._last_commit() is not None
+
+    def read_load(self, load: int) -> DataFrame:
+        """The rows that one finished load wrote."""
+        return self._read([load], self._commit_of(load))
+
     def _prepared(self, rows: DataFrame, load: int, last: dict | None) -> tuple[DataFrame, dict]:
         """What to write for a load, and what to note in its commit file."""
         return rows, {}
@@ -107,9 +113,10 @@ class KeyedTable(AppendTable):
     """A table with one row per key, into which each load is merged by ``combine``.
 
     ``combine`` reduces rows to one per key, and must give the same result however the rows are
-    grouped into loads. A small table is rewritten by every load. Beside a large one, loads are
-    stored as they are and merged on reading, until together they are as large as the table; so the
-    bytes written stay in proportion to the bytes loaded. Earlier versions stay for their readers.
+    grouped into loads. The table lies in parts that are merged on reading. A load rewrites a part
+    only once the parts after it are together as large, so small loads merge with each other first.
+    That keeps the number of parts, and of rewrites of a row, logarithmic in the table's size.
+    Earlier versions stay for their readers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, combine: Combine) -> None:
@@ -119,21 +126,25 @@ class KeyedTable(AppendTable):
     def superseded(self) -> list[str]:
         """The folders that the table no longer needs, for a retention job to remove."""
         last = self._last_commit()
-        first_live = last["live"][0] if last else -math.inf
-        return [self._data(load) for load in self._begun_commits() if load < first_live]
+        finished = super()._live_loads(last) if last else []
+        return [self._data(load) for load in finished if load not in last["live"]]
 
     def _prepared(self, rows: DataFrame, load: int, last: dict | None) -> tuple[DataFrame, dict]:
         live = self._live_loads(last) if last else []
-        if live and self._is_worth_rewriting(live):
-            rows, live = rows.unionByName(super()._read(live, last)), []
-        return self._combine(rows), {"live": [*live, load]}
+        kept = self._parts_to_keep(live)
+        if live[kept:]:
+            rows = rows.unionByName(super()._read(live[kept:], last))
+        return self._combine(rows), {"live": [*live[:kept], load]}
 
     def _live_loads(self, last: dict) -> list[int]:
         return last["live"]
 
-    def _is_worth_rewriting(self, live: Sequence[int]) -> bool:
-        table, *pending = (files.stored_bytes(self._spark, self._data(load)) for load in live)
-        return table <= max(sum(pending), SMALL_TABLE_BYTES) or len(pending) >= MAX_PENDING_LOADS
+    def _parts_to_keep(self, live: Sequence[int]) -> int:
+        sizes = [files.stored_bytes(self._spark, self._data(load)) for load in live]
+        for place, size in enumerate(sizes):
+            if size <= max(sum(sizes[place + 1 :]), SMALL_TABLE_BYTES):
+                return place
+        return len(live)
 
     def _read(self, loads: Sequence[int], commit: dict) -> DataFrame:
         rows = super()._read(loads, commit)

@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from newsift.functions.fields import ends_inside_quotes
 from newsift.operators.lookup import Dictionary
 from newsift.sources import files
 from newsift.sources.positions import origin
-from newsift.sources.scratch import materialize
+from newsift.sources.scratch import materialize, temporary_folder
 
-# Whole fields with their commas, and then a field whose last quote is not closed.
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"[^"]*+")*+(?:[^",][^,]*+)?,)*+(?:"[^"]*+")*+"'
+_CASES = {"from_outside": "", "from_inside": '"'}
+_LINE = r"[^\r\n]*+(?:\r\n|[\r\n])"
+_SAMPLE_BYTES = 1024**2
 
 
 def has_larger_file(spark: SparkSession, path: str, size_bytes: int) -> bool:
@@ -52,10 +54,9 @@ def _ends_record(inside_after: Column) -> Column:
 
 def _block_starts(lines: DataFrame) -> Dictionary:
     """For each ``block``, whether it ``begins_inside`` quotes, and the ``records_before`` it."""
-    cases = ("from_outside", "from_inside")
     summaries = lines.groupBy("block").agg(
-        *(F.max_by(case, "counter").alias(case) for case in cases),
-        *(F.count_if(_ends_record(F.col(case))).alias(f"records_{case}") for case in cases),
+        *(F.max_by(case, "counter").alias(case) for case in _CASES),
+        *(F.count_if(_ends_record(F.col(case))).alias(f"records_{case}") for case in _CASES),
     )
     in_file = Window.partitionBy("block.file_path").orderBy("block.file_block_start")
     records = F.expr("if(begins_inside, records_from_inside, records_from_outside)")
@@ -67,40 +68,64 @@ def _block_starts(lines: DataFrame) -> Dictionary:
     return Dictionary.measured(starts.select("block", "begins_inside", "records_before"), "block")
 
 
-def read_records(spark: SparkSession, paths: Sequence[str], larger_than: int) -> DataFrame:
-    """``file_path, file_name, header, record_no, record`` for the files above a size in bytes.
+def _scanned_lines(spark: SparkSession, paths: Sequence[str], larger_than: int) -> DataFrame:
+    """Each ``line`` with its own line end, its ``block`` and its ``counter``.
 
-    Records are numbered from 1 within their file, and empty lines between them are skipped. The
-    header is also returned as record 0.
+    The scan can cut at one character only, so it takes the one that a sample suggests. Lines are
+    then cut at the other too, and come out the same whichever was taken.
     """
-    scanned = (
-        spark.read.text(list(paths), lineSep="\n")
-        .where(F.col("_metadata.file_size") > larger_than)
-        .select(
-            origin().alias("origin"),
-            "_metadata.file_name",
-            F.col("value").alias("line"),
-            F.col("value").isin("", "\r").alias("blank"),
-            *(
-                F.concat(F.lit(opening), "value").rlike(_ENDS_INSIDE_QUOTES).cast("int").alias(case)
-                for case, opening in (("from_outside", ""), ("from_inside", '"'))
-            ),
-        )
+    is_large = F.col("_metadata.file_size") > larger_than
+    example = spark.read.format("binaryFile").load(list(paths)).where(is_large).select("path")
+    sample = files.read_bytes(spark, example.first().path, _SAMPLE_BYTES)
+    end = "\r" if sample.count(b"\r") > 2 * sample.count(b"\n") else "\n"
+    lines = F.regexp_extract_all(F.concat("value", F.lit(end)), F.lit(_LINE), 0)
+    return (
+        spark.read.text(list(paths), lineSep=end)
+        .where(is_large)
+        .select("_metadata", F.explode_outer(lines).alias("line"))
+        .select(origin().alias("origin"), "_metadata.file_name", "line")
+        .select("origin.*", "origin.block.file_path", "file_name", "line")
     )
-    in_block = Window.partitionBy("block").orderBy("counter")
-    lines = _chained(materialize(scanned, "csv-lines").select("*", "origin.*"), in_block)
 
+
+def _with_states(lines: DataFrame) -> DataFrame:
+    """Add whether each line ends inside quotes. From a file's last quote on, none does."""
+    place = F.struct("block.file_block_start", "counter")
+    quoted = lines.where(F.col("line").contains('"'))
+    last_quotes = quoted.groupBy("file_path").agg(F.max(place).alias("last_quote"))
+    can_close = F.coalesce(place < F.col("last_quote"), F.lit(False))
+    states = {
+        case: (can_close & ends_inside_quotes(F.concat(F.lit(opening), "line"))).cast("int")
+        for case, opening in _CASES.items()
+    }
+    marked = Dictionary.measured(last_quotes, "file_path").attach(lines)
+    return marked.withColumns(states).drop("last_quote")
+
+
+def read_records(
+    spark: SparkSession, paths: Sequence[str], larger_than: int, scratch: str | None = None
+) -> DataFrame:
+    """``file_path, file_name, header, record_no, record`` for the files above a size in bytes.
+
+    The records are those of ``csv_records``, numbered within their file from the header's 0. They
+    are stored below ``scratch``, which the caller may remove when it has done with them.
+    """
+    in_block = Window.partitionBy("block").orderBy("counter")
     inside_after = F.expr("if(begins_inside, from_inside, from_outside)")
     ends = _ends_record(inside_after).cast("int")
-    joined = F.array_join(F.expr("sort_array(collect_list((block, counter, line))).line"), "\n")
-    records = materialize(
-        _block_starts(lines)
-        .attach(lines, "inner")
-        .withColumn("record_no", F.col("records_before") + F.sum(ends).over(in_block) - ends)
-        .where((inside_after == 1) | ~F.col("blank"))
-        .groupBy(F.col("block.file_path"), "file_name", "record_no")
-        .agg(F.regexp_replace(joined, r"\r\z", "").alias("record")),
-        "csv-records",
-    )
+    joined = F.array_join(F.expr("sort_array(collect_list((block, counter, line))).line"), "")
+    with temporary_folder(spark, "csv-lines") as folder:
+        scanned = materialize(_scanned_lines(spark, paths, larger_than), "lines", folder)
+        blank = F.col("line").isin("\n", "\r", "\r\n")
+        lines = _chained(_with_states(scanned).withColumn("blank", blank), in_block)
+        numbered = (
+            _block_starts(lines)
+            .attach(lines, "inner")
+            .withColumn("record_no", F.col("records_before") + F.sum(ends).over(in_block) - ends)
+            .where((inside_after == 1) | ~F.col("blank"))
+            .groupBy("file_path", "file_name", "record_no")
+            .agg(F.rtrim(joined, F.lit("\r\n")).alias("record"))
+        )
+        records = materialize(numbered, "csv-records", scratch)
     headers = records.where("record_no = 0").select("file_path", F.col("record").alias("header"))
     return Dictionary.measured(headers, "file_path").attach(records, "inner")

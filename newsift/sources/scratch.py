@@ -49,6 +49,7 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         system.delete(location, True)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute rows once into a fresh folder, and return them as read from there."""
-    return write_table(rows, f"{fresh_folder(rows.sparkSession, purpose)}/rows")
+def materialize(rows: DataFrame, purpose: str, within: str | None = None) -> DataFrame:
+    """Compute rows once into a fresh folder, ``within`` another if given, and read them back."""
+    parent = within or fresh_folder(rows.sparkSession, purpose)
+    return write_table(rows, f"{parent}/{purpose}-{uuid.uuid4().hex}")

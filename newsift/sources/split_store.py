@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,12 +12,15 @@ from pyspark.sql.types import StructType
 
 from newsift.errors import InputError
 from newsift.functions.fields import null_if_missing
+from newsift.operators.corpus import from_labelled_table, is_quarantined
 from newsift.operators.sampling import SPLITS
 from newsift.sources import files
 from newsift.sources.csv_files import READ_OPTIONS, read_csv, write_csv
-from newsift.sources.parquet import spread_if_small
+from newsift.sources.parquet import spread_if_small, write_table
 from newsift.sources.positions import ORIGIN, number_records
-from newsift.sources.scratch import materialize
+from newsift.sources.scratch import fresh_folder, materialize
+
+log = logging.getLogger(__name__)
 
 
 def write_splits(rows: DataFrame, ids: Sequence[str], folder: str) -> None:
@@ -39,7 +43,8 @@ def read_splits(spark: SparkSession, folder: str, spread: bool = False) -> DataF
     """The stored corpus, with its declared schema. A filter on ``split`` opens only that folder.
 
     Ask for ``spread`` when heavy text work follows. A folder that holds plain ``train.csv``,
-    ``val.csv`` and ``test.csv`` files of ``text`` and ``label`` is read too.
+    ``val.csv`` and ``test.csv`` files of ``text`` and ``label`` is read too. Their unreadable
+    records and invalid labels go to a quarantine table, which a warning names.
     """
     path = f"{folder}/splits"
     layout = files.read_json(spark, f"{path}/_layout.json")
@@ -54,12 +59,17 @@ def read_splits(spark: SparkSession, folder: str, spread: bool = False) -> DataF
 
 def _read_plain_files(spark: SparkSession, folder: str) -> DataFrame:
     parts = [
-        read_csv(spark, f"{folder}/{split}.csv", {"label": "int"}).select(
-            ORIGIN, "text", "label", F.lit(split).alias("split")
+        from_labelled_table(read_csv(spark, path), [ORIGIN, "problem", "raw_record"]).withColumn(
+            "split", F.lit(split)
         )
         for split in SPLITS
-        if files.exists(spark, f"{folder}/{split}.csv")
+        if files.exists(spark, path := f"{folder}/{split}.csv")
     ]
     if not parts:
         raise InputError(f"no prepared splits in {folder}")
-    return number_records(materialize(reduce(DataFrame.union, parts), "splits"), "record_no")
+    rows = number_records(materialize(reduce(DataFrame.union, parts), "splits"), "record_no")
+    if count := rows.where(is_quarantined()).count():
+        quarantine = f"{fresh_folder(spark, 'splits')}/quarantine"
+        write_table(rows.where(is_quarantined()), quarantine)
+        log.warning("%d records in %s are unusable: see %s", count, folder, quarantine)
+    return rows.where(~is_quarantined()).select("record_no", "text", "label", "split")

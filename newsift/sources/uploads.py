@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from newsift.functions.fields import csv_fields, csv_records, null_if_missing
 from newsift.kernels.file_writer import write_named_files
+from newsift.session import small_table
 from newsift.sources import files, large_csv
-from newsift.sources.csv_files import TOO_MANY_FIELDS
+from newsift.sources.csv_files import ONE_ROW_BYTES, record_problem
 
 UNUSABLE_FILE = "unusable_file"
-# A larger file is read in blocks, by as many tasks.
-ONE_ROW_BYTES = 32 * 1024**2
 
 
 def _with_layout(rows: DataFrame) -> DataFrame:
@@ -38,8 +37,7 @@ def _with_layout(rows: DataFrame) -> DataFrame:
 
 
 def _parse_records(records: DataFrame) -> DataFrame:
-    too_long = F.size("fields") > F.col("width")
-    problem = F.when(~F.col("usable"), UNUSABLE_FILE).when(too_long, TOO_MANY_FIELDS)
+    problem = F.when(~F.col("usable"), UNUSABLE_FILE).otherwise(record_problem(F.col("width")))
     return records.withColumn("fields", csv_fields("record")).select(
         "file_name",
         "record_no",
@@ -53,7 +51,7 @@ def _parse_records(records: DataFrame) -> DataFrame:
 def parse_uploads(contents: DataFrame) -> DataFrame:
     """Cut ``file_name, content`` into ``file_name, record_no, text, label, problem, raw_record``.
 
-    Missing markers and absent trailing fields are null. A record with too many fields has that
+    Missing markers and absent trailing fields are null. Too many fields or an unclosed quote are a
     ``problem``. A row with a null ``record_no`` stands for a file, so that every file has a row;
     it has a ``problem`` if the file is empty or its header lacks ``text`` or ``label``.
     """
@@ -66,9 +64,11 @@ def parse_uploads(contents: DataFrame) -> DataFrame:
     )
 
 
-def parse_large_uploads(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def parse_large_uploads(
+    spark: SparkSession, paths: Sequence[str], scratch: str | None
+) -> DataFrame:
     """As ``parse_uploads``, for the files at ``paths`` that are too large to be held as one row."""
-    records = _with_layout(large_csv.read_records(spark, paths, ONE_ROW_BYTES))
+    records = _with_layout(large_csv.read_records(spark, paths, ONE_ROW_BYTES, scratch))
     return _parse_records(
         records.where("usable OR record_no = 0")
         .withColumn("record", F.when(F.col("record_no") > 0, F.col("record")))
@@ -82,6 +82,12 @@ def small_contents(listing: DataFrame) -> DataFrame:
     return small.select("_metadata.file_name", F.col("content").cast("string"))
 
 
+def empty_contents(spark: SparkSession, folder: str) -> DataFrame | None:
+    """``file_name`` and ``content`` of the folder's files of zero bytes, if it has any."""
+    rows = [(name, "") for name in files.empty_files(spark, folder)]
+    return small_table(spark, rows, "file_name string, content string") if rows else None
+
+
 def large_paths(listing: DataFrame) -> DataFrame:
     """The ``path`` of each other file of the scan, whose content is not read."""
     return listing.where(F.col("_metadata.file_size") > ONE_ROW_BYTES).select("path")
@@ -92,26 +98,24 @@ def without_placeholders(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("record_no").isNotNull() | F.col("problem").isNotNull())
 
 
-def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
+def read_uploads(spark: SparkSession, folder: str, scratch: str | None = None) -> DataFrame:
     """The records and the unusable files of a folder, as in ``parse_uploads``."""
     files.require(spark, folder, "upload folder")
     contents = small_contents(spark.read.format("binaryFile").load(folder))
+    if empty := empty_contents(spark, folder):
+        contents = contents.union(empty)
     # Spark gives a task only a few dozen files, however small they are.
     by_size = files.stored_bytes(spark, folder) // ONE_ROW_BYTES
     parsed = parse_uploads(contents.coalesce(max(by_size, spark.sparkContext.defaultParallelism)))
     if large_csv.has_larger_file(spark, folder, ONE_ROW_BYTES):
-        parsed = parsed.union(parse_large_uploads(spark, [folder]))
+        parsed = parsed.union(parse_large_uploads(spark, [folder], scratch))
     return without_placeholders(parsed)
 
 
 def export_uploads(contents: DataFrame, folder: str) -> int:
-    """Write each row's ``content`` as the file ``file_name``; return the number of files.
-
-    Spark never lists a file of zero bytes, so empty content is written as one empty line.
-    """
+    """Write each row's ``content`` as the file ``file_name``; return the number of files."""
     spark = contents.sparkSession
     files.make_folder(spark, folder)
-    content = F.when(F.col("content") == "", "\n").otherwise(F.col("content"))
     write = partial(write_named_files, folder_uri=files.qualified(spark, folder))
-    named = contents.select("file_name", content.cast("binary").alias("content"))
+    named = contents.select("file_name", F.col("content").cast("binary"))
     return named.mapInArrow(write, "file_name string").count()

@@ -15,9 +15,14 @@ from newsift.operators.tfidf import smoothed_idf
 from newsift.session import cached
 from newsift.settings import SplitSettings, TfidfSettings
 from newsift.sources.incremental import AppendTable, KeyedTable, latest_by, summed_by
-from newsift.sources.scratch import materialize
-from newsift.sources.uploads import UNUSABLE_FILE, parse_large_uploads, parse_uploads
-from newsift.streaming.job import StreamingJob
+from newsift.sources.scratch import materialize, temporary_folder
+from newsift.sources.uploads import (
+    UNUSABLE_FILE,
+    empty_contents,
+    parse_large_uploads,
+    parse_uploads,
+)
+from newsift.streaming.job import StreamingJob, upload_stream
 
 MISSING_VALUE = "missing_value"
 
@@ -30,6 +35,13 @@ class IngestUploads(StreamingJob):
         self.corpus = AppendTable(spark, f"{folder}/corpus")
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
         self.ledger = AppendTable(spark, f"{folder}/ledger")
+        self._empty_files = AppendTable(spark, f"{folder}/empty_files")
+        self._inbox: str | None = None
+
+    def watch(self, inbox: str) -> DataFrame:
+        """The stream of a folder, in which the job will also look for files of zero bytes."""
+        self._inbox = inbox
+        return upload_stream(self.spark, inbox)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The records of the small files, and a row with only a ``path`` for each large one."""
@@ -37,15 +49,27 @@ class IngestUploads(StreamingJob):
         return records.unionByName(stream.select("path").na.drop(), allowMissingColumns=True)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.coalesce(self.spark.sparkContext.defaultParallelism)) as batch:
+        with (
+            cached(batch.coalesce(self.spark.sparkContext.defaultParallelism)) as batch,
+            temporary_folder(self.spark, "large-uploads") as scratch,
+        ):
             parsed = batch.where(F.col("path").isNull()).drop("path")
             # A batch is bounded in bytes, so it has few large files.
             if large := [row.path for row in batch.select("path").na.drop().collect()]:
-                in_blocks = parse_large_uploads(self.spark, large)
-                parsed = parsed.union(materialize(in_blocks, "large-uploads"))
+                in_blocks = parse_large_uploads(self.spark, large, scratch)
+                parsed = parsed.union(materialize(in_blocks, "parsed", scratch))
+            if self._inbox and (empty := empty_contents(self.spark, self._inbox)):
+                parsed = parsed.union(parse_uploads(self._first_seen(empty, batch_id)))
             keep = ["file_name", "record_no", "problem", "raw_record"]
             self._store_records(from_labelled_table(parsed, keep), batch_id)
 
+    def _first_seen(self, empty: DataFrame, batch_id: int) -> DataFrame:
+        """The empty files that no earlier batch took. They are stored, so a retry gets the same."""
+        if self._empty_files.has_loads():
+            empty = empty.join(self._empty_files.read(), "file_name", "left_anti")
+        self._empty_files.apply(empty, batch_id)
+        return self._empty_files.read_load(batch_id)
+
     def _store_records(self, records: DataFrame, batch_id: int) -> None:
         refused, complete = is_quarantined(), is_complete()
         is_record, usable = F.col("record_no").isNotNull(), ~refused & complete

@@ -6,10 +6,12 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from newsift.errors import NewsiftError
 from newsift.session import concurrently, session_options
 from newsift.sources.incremental import AppendTable
 from newsift.sources.uploads import large_paths, small_contents
@@ -57,6 +59,7 @@ class StreamingJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        self._failure: NewsiftError | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The steps that run on the stream itself, and may keep state between batches."""
@@ -83,13 +86,30 @@ class StreamingJob(ABC):
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.store)
+            .foreachBatch(self._store_noting_failure)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
         with session_options(self.spark, _STATE_OPTIONS):
             return writer.start()
 
+    def _store_noting_failure(self, batch: DataFrame, batch_id: int) -> None:
+        self._failure = None
+        try:
+            self.store(batch, batch_id)
+        except NewsiftError as error:
+            self._failure = error
+            raise
+
+    def wait_for(self, query: StreamingQuery) -> None:
+        """Wait until the job stops. A batch that failed is taken up again by the next start."""
+        try:
+            query.awaitTermination()
+        except StreamingQueryException as error:
+            if self._failure:
+                raise self._failure from error
+            raise
+
     def catch_up(self, stream: DataFrame, partitions: int | None = None) -> None:
         """Continue from the checkpoint, work off all that has arrived, and stop.
 
@@ -101,4 +121,4 @@ class StreamingJob(ABC):
         if partitions:
             options["spark.sql.shuffle.partitions"] = str(partitions)
         with session_options(self.spark, options):
-            self.start(stream).awaitTermination()
+            self.wait_for(self.start(stream))

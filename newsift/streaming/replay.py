@@ -10,7 +10,8 @@ from newsift.sources import files
 from newsift.sources.parquet import read_table, write_table
 from newsift.sources.scratch import temporary_folder
 from newsift.sources.uploads import export_uploads
-from newsift.streaming.job import StreamingJob, parquet_stream, upload_stream
+from newsift.streaming.corpus import IngestUploads
+from newsift.streaming.job import StreamingJob, parquet_stream
 
 DELIVERIES = 3
 PARTITION_BYTES = 32 * 1024**2
@@ -53,7 +54,7 @@ def replay_table(rows: DataFrame, job: StreamingJob, deliveries: int = DELIVERIE
 
 
 def replay_uploads(
-    contents: DataFrame, job: StreamingJob, deliveries: int = DELIVERIES
+    contents: DataFrame, job: IngestUploads, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """As ``replay_table``, delivering each row of ``file_name, content`` as a file."""
     spark = contents.sparkSession
@@ -61,6 +62,6 @@ def replay_uploads(
         parts, inbox = _dealt(contents, deliveries, f"{folder}/waiting"), f"{folder}/inbox"
         for part in parts:
             export_uploads(read_table(spark, part, contents.schema), inbox)
-            job.catch_up(upload_stream(spark, inbox))
+            job.catch_up(job.watch(inbox))
     no_files = contents.withColumn("path", F.lit(None).cast("string"))
     return job.result() if parts else _result_without_input(no_files, job)

@@ -11,7 +11,7 @@ from newsift.errors import InputError
 from newsift.jobs.prepare import prepare
 from newsift.plans import streams
 from newsift.session import session_options
-from newsift.sources import csv_files, uploads
+from newsift.sources import csv_files, scratch, uploads
 from newsift.sources.corpora import LabelledFile
 from newsift.sources.split_store import read_splits
 from tests import brute_force
@@ -35,6 +35,35 @@ def tangled_csv(line_end, seed):
     return content.getvalue()
 
 
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r"], ["\n", "\r\n", "\r"]])
+def test_every_line_end_gives_the_same_records_at_every_size(
+    spark, tmp_path, tiny_blocks, line_ends
+):
+    pick = random.Random(0)
+    texts = ['"a\r\nb"', '"c\rd"', '"e ""f"",\r\r"', "plain", '5" disk', "\uffff"]
+    lines = ["id,text", *(f"{number},{pick.choice(texts)}" for number in range(100))]
+    content = "".join(line + pick.choice(line_ends) * pick.randint(1, 2) for line in lines)
+    (tmp_path / "a.csv").write_bytes(content.encode("utf-8-sig"))
+    _, *expected = map(tuple, filter(None, csv.reader(io.StringIO(content, newline=""))))
+    for limit in (0, None):
+        rows = csv_files.read_csv(spark, str(tmp_path), one_row_bytes=limit)
+        assert sorted(rows.select("id", "text").collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("limit", [0, csv_files.ONE_ROW_BYTES])
+def test_an_unclosed_quote_costs_one_record_and_no_copies_stay(
+    spark, tmp_path, monkeypatch, tiny_blocks, limit
+):
+    (tmp_path / "a.csv").write_text('text,label\n"a\nb",1\n"open,1\n' + "sound,0\n" * 200)
+    monkeypatch.setattr(csv_files, "ONE_ROW_BYTES", limit)
+    monkeypatch.setattr(scratch, "shared_root", lambda spark: str(tmp_path / "shared"))
+    prepared = prepare(spark, LabelledFile(str(tmp_path / "a.csv")), str(tmp_path / "out"))
+    set_aside = prepared.quarantined.select("record_no", "problem", "raw_record").collect()
+    assert set_aside == [(2, "unclosed_quote", '"open,1')]
+    assert sum(prepared.counts.values()) == 202
+    assert not list((tmp_path / "shared").rglob("*.parquet"))
+
+
 def test_uploads_read_in_blocks(spark, tmp_path, monkeypatch, tiny_blocks):
     contents = [tangled_csv("\n", 0), tangled_csv("\r\n", 1), "text,label\nsmall,1\n"]
     for number, content in enumerate([*contents, "text,rating\n" + "unusable,3\n" * 50]):
@@ -57,7 +86,7 @@ def test_a_labelled_file_read_in_blocks_gets_the_same_splits(spark, tmp_path, mo
         return counts, sorted(read_splits(spark, str(tmp_path / name)).collect())
 
     whole = prepared("whole")
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 100)
+    monkeypatch.setattr(csv_files, "ONE_ROW_BYTES", 100)
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         assert prepared("blocks") == whole
 
@@ -65,7 +94,7 @@ def test_a_labelled_file_read_in_blocks_gets_the_same_splits(spark, tmp_path, mo
 def test_large_files_must_share_their_header(spark, tmp_path, monkeypatch):
     (tmp_path / "a.csv").write_text("text,label\nx,1\n")
     (tmp_path / "b.csv").write_text("label,text\n1,x\n")
-    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", 1)
+    monkeypatch.setattr(csv_files, "ONE_ROW_BYTES", 1)
     with pytest.raises(InputError, match="one header"):
         csv_files.read_csv(spark, str(tmp_path))
 

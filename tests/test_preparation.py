@@ -103,10 +103,10 @@ def test_csv_quotes_line_breaks_and_missing_markers(spark, tmp_path):
     assert [tuple(row) for row in rows.select("text", "label").collect()] == expected
 
 
-@pytest.mark.parametrize("one_task_bytes", [0, None])
-def test_unnamed_and_repeated_columns_do_not_hide_the_others(spark, tmp_path, one_task_bytes):
+@pytest.mark.parametrize("one_row_bytes", [0, None])
+def test_unnamed_and_repeated_columns_do_not_hide_the_others(spark, tmp_path, one_row_bytes):
     path = written(tmp_path / "a.csv", ",text,note,note,label\n0,a,b,c,1\n")
-    rows = read_csv(spark, path, one_task_bytes=one_task_bytes)
+    rows = read_csv(spark, path, one_row_bytes=one_row_bytes)
     assert rows.select("text", "label", "problem").collect() == [("a", "1", None)]
 
 
@@ -155,6 +155,14 @@ def test_plain_split_files_are_read_with_numbered_records(spark, tmp_path):
     assert sorted(read_splits(spark, str(tmp_path)).collect()) == expected
 
 
+def test_bad_records_of_plain_split_files_are_reported(spark, tmp_path, caplog):
+    written(tmp_path / "train.csv", "text,label\nfine,1.0\nlong,0,extra\nodd,maybe\n")
+    assert read_splits(spark, str(tmp_path)).collect() == [(1, "fine", 1, "train")]
+    count, _, quarantine = caplog.records[-1].args
+    problems = {row.problem for row in spark.read.parquet(quarantine).collect()}
+    assert (count, problems) == (2, {"too_many_fields", "invalid_label"})
+
+
 def test_every_input_row_is_accounted_for(spark, tmp_path):
     sound = [f"copy,{i % 2}" for i in range(20)]
     lines = ["body,rating", *sound, "NA,1", "no label,", "odd,maybe", "long,1,extra"]
@@ -178,11 +186,14 @@ def test_every_input_row_is_accounted_for(spark, tmp_path):
 def test_unusable_uploads_are_quarantined_with_the_reason(spark, tmp_path):
     written(tmp_path / "in" / "a.csv", "text,rating\nx,1\n")
     written(tmp_path / "in" / "b.csv", "text,label\nx,1\ny,1,extra\nz,7\n")
+    written(tmp_path / "in" / "c.csv", "")
+    written(tmp_path / "in" / "_SUCCESS", "")
     prepared = prepare(spark, UploadFolder(str(tmp_path / "in")), str(tmp_path / "out"))
     assert set(prepared.quarantined.select("file_name", "record_no", "problem").collect()) == {
         ("a.csv", None, "unusable_file"),
         ("b.csv", 2, "too_many_fields"),
         ("b.csv", 3, "invalid_label"),
+        ("c.csv", None, "unusable_file"),
     }
 
 
