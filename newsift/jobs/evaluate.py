@@ -1,11 +1,10 @@
-"""Comparing the saved models on the test split."""
+"""Comparing the saved models on the test split, or on a folder of labelled files."""
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +12,14 @@ from pyspark.sql import functions as F
 
 from newsift.functions.labels import is_labelled
 from newsift.models import MODEL_NAMES, Classifier, ModelStore
-from newsift.operators.corpus import rows_of
+from newsift.models.base import margins_side_by_side
+from newsift.operators.corpus import is_quarantined, rows_of
 from newsift.operators.metrics import outcome_counts
 from newsift.settings import ScoringSettings
+from newsift.sources.corpora import UploadFolder
 from newsift.sources.metrics_json import write_report
 from newsift.sources.parquet import write_table
+from newsift.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +28,7 @@ SUMMARY_FILE = "evaluation_summary.json"
 
 @dataclass(frozen=True)
 class Evaluation:
-    """The stored margins per ``model_name``, the written summary and the models not found."""
+    """The stored margins, the written summary and the models not found."""
 
     scored: DataFrame
     summary: dict[str, Any]
@@ -38,15 +40,24 @@ def score_with_each(
     models: Mapping[str, Classifier],
     settings: ScoringSettings = ScoringSettings(),
 ) -> DataFrame:
-    """Every row once per model: ``model_name`` and ``margin`` in place of ``text``."""
-    if not models:
-        nulls = {"margin": F.lit(None).cast("double"), "model_name": F.lit(None).cast("string")}
-        return rows.drop("text").withColumns(nulls).where(F.lit(False))
-    scored = (
-        model.for_scoring(settings).margins(rows).withColumn("model_name", F.lit(name))
-        for name, model in models.items()
-    )
-    return reduce(DataFrame.unionByName, scored)
+    """Every row once, with a margin column per model in place of ``text``."""
+    ready = {name: model.for_scoring(settings) for name, model in models.items()}
+    return margins_side_by_side(rows, ready)
+
+
+def by_model(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Every row once per model: ``margin`` and ``model_name`` in place of the models' columns."""
+    pairs = F.array(*(F.struct(F.col(name).alias("margin"), F.lit(name)) for name in names))
+    typed = pairs.cast("array<struct<margin: double, model_name: string>>")
+    return scored.select("*", F.inline(typed)).drop(*names)
+
+
+def _summarised(margins: DataFrame, reports_folder: str) -> dict[str, Any]:
+    counts = outcome_counts(margins, ["model_name"])
+    path = f"{reports_folder}/{SUMMARY_FILE}"
+    summary = write_report(counts, "model_name", path, with_matrix=False)
+    log.info("accuracy: %s", {name: entry["accuracy"] for name, entry in summary.items()})
+    return summary
 
 
 def evaluate(
@@ -59,12 +70,35 @@ def evaluate(
     """Score the labelled test rows with each saved model, and write a summary keyed by model."""
     models = store.load_present(names)
     test = rows_of(splits, "test").where(is_labelled())
-    scored = write_table(score_with_each(test, models, settings), f"{reports_folder}/test_margins")
-    counts = outcome_counts(scored, ["model_name"])
-    path = f"{reports_folder}/{SUMMARY_FILE}"
-    summary = write_report(counts, "model_name", path, with_matrix=False)
-    log.info("test accuracy: %s", {name: entry["accuracy"] for name, entry in summary.items()})
-    return Evaluation(scored, summary, [name for name in names if name not in models])
+    margins = by_model(score_with_each(test, models, settings), list(models))
+    scored = write_table(margins, f"{reports_folder}/test_margins")
+    skipped = [name for name in names if name not in models]
+    return Evaluation(scored, _summarised(scored, reports_folder), skipped)
+
+
+def evaluate_files(
+    data_folder: str,
+    store: ModelStore,
+    reports_folder: str,
+    settings: ScoringSettings = ScoringSettings(),
+) -> Evaluation:
+    """Score every record of a folder of CSV files, which need no id, with each saved model.
+
+    Writes ``margins`` with a column per model, a ``quarantine`` of unusable files, records and
+    labels, and the summary of the records that have a label.
+    """
+    models = store.load_present()
+    with temporary_folder(store.spark, "labelled-files") as scratch:
+        loaded = UploadFolder(data_folder).load(store.spark, scratch)
+        records = materialize(loaded, "records", scratch)
+        write_table(records.where(is_quarantined()), f"{reports_folder}/quarantine")
+        sound = records.where(~is_quarantined()).selectExpr(
+            "file_name", "record_no", "label", "text", "text AS as_read"
+        )
+        margins = score_with_each(sound, models, settings).withColumnRenamed("as_read", "text")
+        scored = write_table(margins, f"{reports_folder}/margins")
+    summary = _summarised(by_model(scored.where(is_labelled()), list(models)), reports_folder)
+    return Evaluation(scored, summary, [name for name in MODEL_NAMES if name not in models])
 
 
 def read_test_margins(spark: SparkSession, reports_folder: str) -> DataFrame:

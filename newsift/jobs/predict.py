@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from newsift.errors import ModelNotFoundError
 from newsift.functions.scores import confidence, predicted_class
 from newsift.models import BERT, TFIDF, Classifier, ModelStore, TfidfClassifier
-from newsift.operators.terms import carried_columns
+from newsift.models.base import margins_side_by_side
 from newsift.session import concurrently
 from newsift.settings import ScoringSettings
 from newsift.sources.incremental import KeyedTable
@@ -23,7 +23,7 @@ REQUEST_SCHEMA = "request_id bigint, model string, text string"
 OFFERED_MODELS = {"tfidf": TFIDF, "bert": BERT}
 DEFAULT_MODEL = "tfidf"
 
-SCORED, UNKNOWN_MODEL, NO_TEXT = "scored", "unknown_model", "no_text"
+SCORED, NO_ID, UNKNOWN_MODEL, NO_TEXT = "scored", "no_id", "unknown_model", "no_text"
 
 
 class RequestRouter:
@@ -49,7 +49,8 @@ class RequestRouter:
         """``request_id, model, text`` and the ``status`` that says whether it can be scored."""
         model = F.coalesce("model", F.lit(DEFAULT_MODEL))
         status = (
-            F.when(~model.isin(self._offered), UNKNOWN_MODEL)
+            F.when(F.col("request_id").isNull(), NO_ID)
+            .when(~model.isin(self._offered), UNKNOWN_MODEL)
             .when(F.col("text").isNull(), NO_TEXT)
             .otherwise(SCORED)
         )
@@ -85,12 +86,13 @@ def answer_requests(
 ) -> DataFrame:
     """Write ``predictions`` and a ``quarantine`` of refused requests; return both as stored.
 
-    Repeated deliveries of a request count once.
+    Repeated deliveries of a request count once. Each request without an id is refused.
     """
     router = RequestRouter(store, settings)
     checked = router.checked(requests)
-    answers = router.answers(checked.dropDuplicates(["request_id"]))
-    refused = router.refused(checked).dropDuplicates(["request_id"])
+    distinct = checked.where(F.col("status") != NO_ID).dropDuplicates(["request_id"])
+    answers = router.answers(distinct)
+    refused = router.refused(distinct).union(checked.where(F.col("status") == NO_ID))
     writes = [
         lambda: write_table(answers, f"{folder}/predictions"),
         lambda: write_table(refused, f"{folder}/quarantine"),
@@ -100,17 +102,14 @@ def answer_requests(
 
 def compare_cleaning(rows: DataFrame, model: TfidfClassifier) -> DataFrame:
     """Each row's answers from its text as sent and as cleaned, and whether they differ."""
-    carried = carried_columns(rows)
-
-    def answers(prefix: str, clean: bool) -> DataFrame:
-        scored = model.for_scoring(ScoringSettings(clean_text=clean)).margins(rows)
-        return scored.select(
-            *carried,
-            predicted_class(F.col("margin")).alias(f"{prefix}_prediction"),
-            confidence(F.col("margin")).alias(f"{prefix}_score"),
-        )
-
-    both = answers("raw", clean=False).join(answers("clean", clean=True), carried)
+    variants = {
+        name: model.for_scoring(ScoringSettings(clean_text=name == "clean"))
+        for name in ("raw", "clean")
+    }
+    both = margins_side_by_side(rows, variants)
+    for name in variants:
+        both = both.withColumn(f"{name}_prediction", predicted_class(F.col(name)))
+        both = both.withColumn(f"{name}_score", confidence(F.col(name))).drop(name)
     return both.withColumn("changed", F.col("raw_prediction") != F.col("clean_prediction"))
 
 

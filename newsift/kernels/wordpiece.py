@@ -1,4 +1,4 @@
-"""Uncased WordPiece encoding of an Arrow column of texts."""
+"""WordPiece encoding of an Arrow column of texts."""
 
 from __future__ import annotations
 
@@ -25,13 +25,20 @@ def _encode_runs(tokenizer: BertWordPieceTokenizer, runs: pa.Array) -> pa.Array:
     return pa.concat_arrays(encoded)
 
 
-def encode_batches(batches: Iterator[pa.Array], vocabulary: dict[str, int]) -> Iterator[pa.Array]:
+def encode_batches(
+    batches: Iterator[pa.Array],
+    vocabulary: dict[str, int],
+    lower_case: bool = True,
+    strip_accents: bool | None = None,
+) -> Iterator[pa.Array]:
     """The piece ids of each whole text, without [CLS] and [SEP]. Null text has none.
 
     No piece reaches across a space, and most words of a batch are repeats. So each distinct run
     between spaces is encoded once, and the texts are put together again from the results.
     """
-    tokenizer = BertWordPieceTokenizer(vocabulary, lowercase=True)
+    tokenizer = BertWordPieceTokenizer(
+        vocabulary, lowercase=lower_case, strip_accents=strip_accents
+    )
     for texts in batches:
         runs = pc.split_pattern(texts.fill_null(""), " ")
         distinct = runs.flatten().dictionary_encode()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 from dataclasses import asdict
 from typing import Any, ClassVar
 
@@ -21,7 +22,7 @@ def training_record(settings: FitSettings, fit: LogisticFit) -> dict[str, Any]:
 
 
 class Classifier(ABC):
-    """Scores the ``text`` column of a table and keeps the other columns, which include an id."""
+    """Scores the ``text`` column of a table, row for row, and keeps the other columns."""
 
     kind: ClassVar[str]
     training: dict[str, Any] | None
@@ -48,3 +49,12 @@ class Classifier(ABC):
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` with ``prediction``, ``label_name`` and the confidence ``score``."""
         return self.margins(rows).withColumns(answer_columns(F.col("margin"))).drop("margin")
+
+
+def margins_side_by_side(rows: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
+    """Replace ``text`` with each model's margin under the model's name, in one pass."""
+    rows = rows.withColumnRenamed("text", "_text")
+    for name, model in models.items():
+        scored = model.margins(rows.withColumn("text", F.col("_text")))
+        rows = scored.withColumnRenamed("margin", name)
+    return rows.drop("_text")

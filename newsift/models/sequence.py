@@ -22,13 +22,21 @@ from newsift.sources import files
 
 
 def write_encoder(spark: SparkSession, encoder: Encoder, folder: str) -> None:
-    """Write ``model.onnx`` and ``vocab.json``."""
+    """Write ``model.onnx``, ``vocab.json`` and ``tokenizer_config.json``."""
     files.write_bytes(spark, f"{folder}/model.onnx", encoder.network)
     files.write_json(spark, f"{folder}/vocab.json", encoder.vocabulary.ids)
+    casing = {
+        "do_lower_case": encoder.vocabulary.lower_case,
+        "strip_accents": encoder.vocabulary.strip_accents,
+    }
+    files.write_json(spark, f"{folder}/tokenizer_config.json", casing)
 
 
 def read_encoder(spark: SparkSession, folder: str | None) -> Encoder:
-    """Read ``model.onnx`` with ``vocab.json``, or with a ``vocab.txt`` of one piece per line."""
+    """Read ``model.onnx`` with ``vocab.json``, or with a ``vocab.txt`` of one piece per line.
+
+    Texts are lower-cased unless the folder's ``tokenizer_config.json`` says otherwise.
+    """
     names = files.children(spark, folder) if folder else []
     if "model.onnx" not in names or not {"vocab.json", "vocab.txt"} & set(names):
         raise ModelNotFoundError(f"no encoder (model.onnx and its vocabulary) in {folder}")
@@ -37,7 +45,9 @@ def read_encoder(spark: SparkSession, folder: str | None) -> Encoder:
         lines = files.read_bytes(spark, f"{folder}/vocab.txt").splitlines()
         ids = {line.decode(): index for index, line in enumerate(lines)}
     network = files.read_bytes(spark, f"{folder}/model.onnx")
-    return Encoder(spark, network, SubwordVocabulary(spark, ids))
+    config = files.read_json(spark, f"{folder}/tokenizer_config.json") or {}
+    casing = config.get("do_lower_case", True), config.get("strip_accents")
+    return Encoder(spark, network, SubwordVocabulary(spark, ids, *casing))
 
 
 @dataclass(frozen=True)
@@ -66,16 +76,18 @@ class SequenceClassifier(Classifier):
         record = training_record(settings, fit)
         return cls(encoder, settings.max_length, fit.coefficients.tolist(), record)
 
-    def logits(self, text: Column | str) -> Column:
+    def _logits(self, input_ids: Column | str) -> Column:
         """The values for FAKE and REAL. A fitted head gives 0 and its margin."""
-        input_ids = self.encoder.vocabulary.input_ids(text, self.max_length)
         if self.head is None:
             return self.encoder.logits(input_ids)
         margin = dot(self.encoder.first_token(input_ids), self.head[:-1]) + self.head[-1]
         return F.array(F.lit(0.0), margin)
 
+    def _input_ids(self) -> Column:
+        return self.encoder.vocabulary.input_ids("text", self.max_length)
+
     def _with_logits(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("logits", self.logits("text")).drop("text")
+        return rows.withColumn("logits", self._logits(self._input_ids())).drop("text")
 
     def margins(self, rows: DataFrame) -> DataFrame:
         return self._with_logits(rows).withColumn("margin", logit_margin("logits")).drop("logits")
@@ -84,6 +96,12 @@ class SequenceClassifier(Classifier):
         """As ``predict``, and both ``logits`` too."""
         return self._with_logits(rows).withColumns(answer_columns(logit_margin("logits")))
 
+    def predict_with_ids(self, rows: DataFrame) -> DataFrame:
+        """As ``predict``, and the ``input_ids`` that the network was given too."""
+        encoded = rows.withColumn("input_ids", self._input_ids()).drop("text")
+        scored = encoded.withColumn("logits", self._logits("input_ids"))
+        return scored.withColumns(answer_columns(logit_margin("logits"))).drop("logits")
+
     def for_scoring(self, settings: ScoringSettings = ScoringSettings()) -> SequenceClassifier:
         return replace(self, max_length=settings.max_length)
 

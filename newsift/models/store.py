@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 # The folder names of the three standard models.
 TFIDF, GLOVE, BERT = MODEL_NAMES = ("tfidf_logreg", "glove_logreg", "bert")
 
+_METADATA_FILE = "model.json"
 _KINDS = {cls.kind: cls for cls in (TfidfClassifier, WordVectorClassifier, SequenceClassifier)}
 
 
@@ -37,20 +38,15 @@ class ModelStore:
         """The folder of one model."""
         return f"{self.folder}/{name}"
 
-    def save(
-        self, name: str, model: Classifier, extra_files: Mapping[str, bytes] | None = None
-    ) -> None:
-        """Save a model, and any files that belong with it, in place of an earlier one.
+    def save(self, name: str, model: Classifier) -> None:
+        """Save a model in place of an earlier one and of everything that lay beside it.
 
-        The metadata is emptied first and filled in last, so a save that stops midway leaves a
-        folder that counts as absent, never a mixture of two models.
+        The whole folder is written first, so a save that fails leaves the earlier model as it was.
         """
-        files.write_json(self.spark, self._metadata_file(name), {})
-        values = model.write_parts(self.spark, self.path(name))
-        for file_name, content in (extra_files or {}).items():
-            files.write_bytes(self.spark, f"{self.path(name)}/{file_name}", content)
-        metadata = {"kind": model.kind, "training": model.training, **values}
-        files.write_json(self.spark, self._metadata_file(name), metadata)
+        with files.replacing(self.spark, self.path(name)) as folder:
+            values = model.write_parts(self.spark, folder)
+            metadata = {"kind": model.kind, "training": model.training, **values}
+            files.write_json(self.spark, f"{folder}/{_METADATA_FILE}", metadata)
 
     def has(self, name: str) -> bool:
         """Whether a model is completely saved."""
@@ -74,8 +70,5 @@ class ModelStore:
                 log.warning("no saved model %r in %s: skipped", name, self.folder)
         return models
 
-    def _metadata_file(self, name: str) -> str:
-        return f"{self.path(name)}/model.json"
-
     def _metadata(self, name: str) -> dict[str, Any] | None:
-        return files.read_json(self.spark, self._metadata_file(name))
+        return files.read_json(self.spark, f"{self.path(name)}/{_METADATA_FILE}")

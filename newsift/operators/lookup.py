@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,11 @@ class Dictionary:
         limit = options.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT))
         return self.size_bytes <= int(limit)
 
+    @cached_property
+    def collected(self) -> pa.Table:
+        """The entries in order of their keys. Ask for them only if they ``may_broadcast``."""
+        return self.entries.toArrow().sort_by(self.key)
+
     def attach(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join the entries to rows that have the key column.
 

@@ -79,17 +79,11 @@ def mark_best(report: DataFrame, within: Sequence[str], measure: str, name: str)
 def model_agreement(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     """For each pair of models, how many rows both, only one or neither gets right.
 
-    ``scored`` holds every row once per ``model_name``. It is pivoted by row, and all pairs are
-    counted in one aggregate, so no model's rows are joined with another's.
+    ``scored`` has each model's margin under its name, and all pairs are counted in one aggregate.
     """
-    row = [name for name in scored.columns if name not in ("model_name", "margin")]
-    is_right = predicted_class(F.col("margin")) == F.col("label")
-    right_models = F.array(
-        *(F.max(F.when(F.col("model_name") == name, is_right)) for name in model_names)
-    ).cast("array<boolean>")
 
     def pair(name_a: str, name_b: str) -> Column:
-        a, b = (F.get("right", model_names.index(name)) for name in (name_a, name_b))
+        a, b = (predicted_class(F.col(name)) == F.col("label") for name in (name_a, name_b))
         return F.struct(
             F.lit(name_a),
             F.lit(name_b),
@@ -103,8 +97,6 @@ def model_agreement(scored: DataFrame, model_names: Sequence[str]) -> DataFrame:
     )
     return (
         scored.where(is_labelled())
-        .groupBy(*row)
-        .agg(right_models.alias("right"))
         .agg(pairs.alias("pairs"))
         .select(F.inline("pairs"))
         .where(F.col("agreement").isNotNull())

@@ -20,9 +20,18 @@ MAX_PIECES = 2_000_000
 
 
 class SubwordVocabulary:
-    """An uncased WordPiece vocabulary: each piece and the id that the network knows it by."""
+    """A WordPiece vocabulary: each piece and the id that the network knows it by.
 
-    def __init__(self, spark: SparkSession, ids: dict[str, int]) -> None:
+    Unless ``strip_accents`` says otherwise, accents are stripped when texts are lower-cased.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        ids: dict[str, int],
+        lower_case: bool = True,
+        strip_accents: bool | None = None,
+    ) -> None:
         absent = [piece for piece in REQUIRED_PIECES if piece not in ids]
         if absent:
             raise InputError(f"the subword vocabulary is absent or lacks the pieces {absent}")
@@ -30,6 +39,8 @@ class SubwordVocabulary:
             raise InputError(f"a subword vocabulary can have at most {MAX_PIECES} pieces")
         self._spark = spark
         self.ids = ids
+        self.lower_case = lower_case
+        self.strip_accents = strip_accents
 
     @classmethod
     def from_table(cls, pieces: DataFrame) -> SubwordVocabulary:
@@ -39,7 +50,7 @@ class SubwordVocabulary:
 
     @cached_property
     def _shared(self) -> Broadcast:
-        return self._spark.sparkContext.broadcast(self.ids)
+        return self._spark.sparkContext.broadcast((self.ids, self.lower_case, self.strip_accents))
 
     def piece_count(self, text: Column | str) -> Column:
         """The number of pieces of a whole uncleaned text, without [CLS] and [SEP]."""
@@ -47,7 +58,7 @@ class SubwordVocabulary:
 
         @F.arrow_udf("int")
         def count_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (pieces.value_lengths() for pieces in encode_batches(batches, shared.value))
+            return (pieces.value_lengths() for pieces in encode_batches(batches, *shared.value))
 
         return count_pieces(text)
 
@@ -57,7 +68,7 @@ class SubwordVocabulary:
 
         @F.arrow_udf("array<int>")
         def wordpiece(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (framed(pieces, *frame) for pieces in encode_batches(batches, shared.value))
+            return (framed(pieces, *frame) for pieces in encode_batches(batches, *shared.value))
 
         return wordpiece(text)
 

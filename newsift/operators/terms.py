@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.functions.labels import CLASS_NAMES, FAKE, REAL
@@ -33,6 +36,18 @@ def carried_columns(rows: DataFrame) -> list[str]:
     return [name for name in rows.columns if name != "text"]
 
 
+def for_each_row(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply a step that groups by the carried columns, and get one result for every input row.
+
+    Rows need no id: a hash of the text keeps unequal rows apart, and equal ones are worked out once
+    per partition and then repeated.
+    """
+    counted = rows.withColumn("_part", F.spark_partition_id()).groupBy(*rows.columns, "_part")
+    distinct = counted.agg(F.count("*").alias("_copies")).withColumn("_hash", F.xxhash64("text"))
+    repeated = aggregate(distinct).withColumn("_copies", F.expr("explode(sequence(1, _copies))"))
+    return repeated.drop("_part", "_hash", "_copies")
+
+
 def with_terms(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace ``text`` with the arrays ``tokens`` and ``terms``."""
     tokens = clean_words("text", min_letters=2) if analyzer.clean else word_tokens("text")
@@ -63,6 +78,33 @@ def bucket_counter(analyzer: Analyzer) -> HashingTF:
     return HashingTF(numFeatures=analyzer.hash_buckets, inputCol="terms", outputCol="_counts")
 
 
+def term_counter(spark: SparkSession, terms: pa.ChunkedArray) -> CountVectorizerModel:
+    """The stage that counts the known ``terms`` by their place, into the sparse vector ``_counts``.
+
+    The vector has one more place, which stays empty, so that there may be no known term at all.
+    """
+    # ``from_vocabulary`` makes one call into the JVM per term. This sends all terms as one string,
+    # between commas. No text has a term with a comma or a line break, and all must be distinct.
+    listed: dict[str, None] = {}
+    for place, term in enumerate([*terms.to_pylist(), None]):
+        listed[term if term and "," not in term and term not in listed else f"\n{place}"] = None
+    array = spark._jvm.java.util.regex.Pattern.compile(",").split(",".join(listed))
+    model = spark._jvm.org.apache.spark.ml.feature.CountVectorizerModel(array)
+    return CountVectorizerModel(model).setInputCol("terms").setOutputCol("_counts")
+
+
+def scaled_counts(counted: DataFrame, factors: np.ndarray, output: str) -> DataFrame:
+    """Add the sparse vector ``_counts`` with each place multiplied by its factor."""
+    scaling = ElementwiseProduct(scalingVec=factors, inputCol="_counts", outputCol=output)
+    return scaling.transform(counted)
+
+
+def vector_sum(vector: str, power: int = 1) -> Column:
+    """The sum of a sparse vector's values, or of their squares."""
+    values = F.unwrap_udt(vector)["values"]
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + (x * x if power == 2 else x))
+
+
 def _count_buckets(texts: DataFrame, analyzer: Analyzer) -> DataFrame:
     cells = "inline_outer(arrays_zip(_cells.indices, _cells.values)) AS (term, occurrences)"
     return (

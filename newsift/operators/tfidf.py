@@ -5,9 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.ml.feature import Normalizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from newsift.errors import TrainingDataError
@@ -19,9 +19,13 @@ from newsift.operators.terms import (
     Analyzer,
     bucket_counter,
     carried_columns,
+    for_each_row,
     min_documents,
+    scaled_counts,
+    term_counter,
     term_counts,
     term_frequencies,
+    vector_sum,
     with_terms,
 )
 from newsift.session import shuffle_partitions
@@ -102,34 +106,33 @@ def tfidf_vectors(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -
 
     A vocabulary that may be broadcast is applied by MLlib's stages, with no shuffle at all.
     """
-    build = _vectors_by_mllib if vocabulary.may_broadcast else _vectors_by_join
-    return build(rows, vocabulary, analyzer)
+    if vocabulary.may_broadcast:
+        return _vectors_by_mllib(rows, vocabulary, analyzer)
+    return for_each_row(rows, lambda distinct: _vectors_by_join(distinct, vocabulary, analyzer))
 
 
-def _term_counter(spark: SparkSession, terms: Sequence[str]) -> CountVectorizerModel:
-    # ``from_vocabulary`` makes one call into the JVM per term. This sends all terms as one string.
-    jvm = spark._jvm
-    array = jvm.java.util.regex.Pattern.compile(",").split(",".join(terms))
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(array))
-    return counter.setInputCol("terms").setOutputCol("_counts")
+def _scaled_in_row(
+    rows: DataFrame, terms: pa.ChunkedArray, analyzer: Analyzer, **factors: np.ndarray
+) -> DataFrame:
+    """For each named array of factors, add the counts of the known terms times their factors."""
+    if analyzer.hash_buckets:
+        counter, places, size = bucket_counter(analyzer), terms.to_numpy(), analyzer.hash_buckets
+    else:
+        counter, places, size = term_counter(rows.sparkSession, terms), slice(-1), len(terms) + 1
+    counted = counter.transform(with_terms(rows, analyzer))
+    for name, values in factors.items():
+        by_place = np.zeros(size)
+        by_place[places] = values
+        counted = scaled_counts(counted, by_place, name)
+    return counted
 
 
 def _vectors_by_mllib(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
     entries = vocabulary.entries.select("term_id", "term", "idf").toArrow().sort_by("term_id")
-    if analyzer.hash_buckets:
-        counter = bucket_counter(analyzer)
-    else:
-        counter = _term_counter(rows.sparkSession, entries["term"].to_pylist())
-    idf = np.zeros(feature_count(vocabulary, analyzer))
-    idf[entries["term_id"].to_numpy()] = entries["idf"].to_numpy()
-    stages = [
-        counter,
-        ElementwiseProduct(scalingVec=idf, inputCol="_counts", outputCol="_weighted"),
-        Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit"),
-    ]
+    weighted = _scaled_in_row(rows, entries["term"], analyzer, _weighted=entries["idf"].to_numpy())
     return (
-        PipelineModel(stages)
-        .transform(with_terms(rows, analyzer))
+        Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit")
+        .transform(weighted)
         .select(*carried_columns(rows), F.unwrap_udt("_unit").alias("_unit"))
         .selectExpr("*", "_unit.indices AS term_ids", "_unit.values AS weights")
         .drop("_unit")
@@ -162,16 +165,27 @@ def tfidf_margins(
 ) -> DataFrame:
     """Replace ``text`` with the ``margin`` of a linear model given as ``term, idf, weight``.
 
-    A document's terms are summed in the task that read it, so only two numbers per document are
-    shuffled. A document without a known term gets the intercept.
+    Every row gives one row, and a text without a known term gets the intercept. A model that may be
+    broadcast is applied inside the row, with no shuffle; a larger one is joined to the terms.
     """
-    value = _weighted_count()
-    product = F.try_divide(F.sum(value * F.col("weight")), F.sqrt(F.sum(value * value)))
-    return (
-        weights.attach(term_counts(rows, analyzer, keep_empty=True))
-        .groupBy(*carried_columns(rows))
-        .agg((F.coalesce(product, F.lit(0.0)) + intercept).alias("margin"))
-    )
+
+    def margin(product: Column, squares: Column) -> Column:
+        unit_product = F.coalesce(F.try_divide(product, F.sqrt(squares)), F.lit(0.0))
+        return (unit_product + intercept).alias("margin")
+
+    def by_join(distinct: DataFrame) -> DataFrame:
+        known = weights.attach(term_counts(distinct, analyzer, keep_empty=True))
+        value = _weighted_count()
+        sums = F.sum(value * F.col("weight")), F.sum(value * value)
+        return known.groupBy(*carried_columns(distinct)).agg(margin(*sums))
+
+    if not weights.may_broadcast:
+        return for_each_row(rows, by_join)
+    entries = weights.collected
+    idf, weight = entries["idf"].to_numpy(), entries["weight"].to_numpy()
+    scaled = _scaled_in_row(rows, entries["term"], analyzer, _values=idf, _products=idf * weight)
+    sums = vector_sum("_products"), vector_sum("_values", power=2)
+    return scaled.select(*carried_columns(rows), margin(*sums))
 
 
 def strongest_terms(

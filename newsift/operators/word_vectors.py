@@ -5,18 +5,27 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from newsift.errors import InputError
 from newsift.functions.scores import dot
 from newsift.functions.text import clean_words
+from newsift.kernels.pooling import mean_vectors
 from newsift.operators.lookup import Dictionary
-from newsift.operators.terms import carried_columns, count_elements
+from newsift.operators.terms import (
+    carried_columns,
+    count_elements,
+    for_each_row,
+    scaled_counts,
+    term_counter,
+    vector_sum,
+)
 from newsift.sources.scratch import materialize
 
-# Spark generates code only for aggregates of under 100 fields, so vectors are summed in parts.
-DIMENSIONS_PER_AGGREGATE = 25
+_POOLED = "word_count bigint, known_count bigint, vector array<double>"
 
 
 @dataclass(frozen=True)
@@ -61,26 +70,36 @@ def known_words(rows: DataFrame, vectors: WordVectors) -> DataFrame:
 def mean_word_vectors(rows: DataFrame, vectors: WordVectors) -> DataFrame:
     """Replace ``text`` with ``word_count``, ``known_count`` and the mean ``vector``.
 
-    The mean is over the occurrences of known words; with none, it is all zeros. Each dimension
-    is a plain sum that is taken before the shuffle, so only finished sums are shuffled.
+    The mean is over the occurrences of known words; with none, it is all zeros. Every row gives one
+    row. Vectors that may be broadcast are pooled where the text lies, with no shuffle.
     """
-    carried, width = carried_columns(rows), min(vectors.dim, DIMENSIONS_PER_AGGREGATE)
-    sums = ", ".join(f"sum(double(get(vector, _from + {i})) * occurrences)" for i in range(width))
-    joined = f"slice(flatten(sort_array(collect_list((_from, _sums)))._sums), 1, {vectors.dim})"
-    return (
-        vectors.dictionary(F.col("vector"), 4 * vectors.dim)
-        .attach(word_counts(rows))
-        .withColumn("_from", F.expr(f"explode(sequence(0, {vectors.dim - 1}, {width}))"))
-        .groupBy(*carried, "_from")
-        .agg(
-            F.expr("sum(occurrences) AS word_count"),
-            F.expr("sum(if(vector IS NULL, 0, occurrences)) AS known_count"),
-            F.expr(f"array({sums}) AS _sums"),
+    known = vectors.dictionary(F.col("vector"), 4 * vectors.dim)
+
+    def by_join(distinct: DataFrame) -> DataFrame:
+        sums = ", ".join(f"sum(double(vector[{i}]) * occurrences)" for i in range(vectors.dim))
+        return (
+            known.attach(word_counts(distinct))
+            .groupBy(*carried_columns(distinct))
+            .agg(
+                F.expr("sum(occurrences) AS word_count"),
+                F.expr("sum(if(vector IS NULL, 0, occurrences)) AS known_count"),
+                F.expr(f"array({sums}) AS vector"),
+            )
+            .withColumn("vector", F.expr("transform(vector, x -> coalesce(x / known_count, 0))"))
         )
-        .groupBy(*carried, "word_count", "known_count")
-        .agg(F.expr(joined).alias("vector"))
-        .withColumn("vector", F.expr("transform(vector, sum -> coalesce(sum / known_count, 0))"))
-    )
+
+    if not known.may_broadcast:
+        return for_each_row(rows, by_join)
+    words, lists = (column.combine_chunks() for column in known.collected.columns)
+    matrix = lists.flatten().to_numpy().reshape(len(words), vectors.dim)
+    shared = rows.sparkSession.sparkContext.broadcast((words, matrix))
+
+    @F.arrow_udf(_POOLED)
+    def pooled(texts: pa.Array) -> pa.Array:
+        return mean_vectors(texts, *shared.value)
+
+    carried = carried_columns(rows)
+    return rows.withColumn("text", pooled(clean_words("text"))).select(*carried, "text.*")
 
 
 def mean_vector_margins(
@@ -89,16 +108,27 @@ def mean_vector_margins(
     """Replace ``text`` with the ``margin`` of a linear model over mean word vectors.
 
     The dot product of a mean is the mean of the dot products, so each word is reduced to one
-    number before the join, and no document vector is ever built.
+    number, and no document vector is ever built. Every row gives one row, and words that may be
+    broadcast are looked up inside it.
     """
     leanings = vectors.dictionary(dot("vector", weights).alias("leaning"))
-    known = F.when(F.col("leaning").isNotNull(), F.col("occurrences"))
-    mean = F.sum(F.col("leaning") * F.col("occurrences")) / F.sum(known)
-    return (
-        leanings.attach(word_counts(rows))
-        .groupBy(*carried_columns(rows))
-        .agg((F.coalesce(mean, F.lit(0.0)) + intercept).alias("margin"))
-    )
+
+    def margin(total: Column, known: Column) -> Column:
+        return (F.coalesce(F.try_divide(total, known), F.lit(0.0)) + intercept).alias("margin")
+
+    def by_join(distinct: DataFrame) -> DataFrame:
+        known = F.sum(F.when(F.col("leaning").isNotNull(), F.col("occurrences")))
+        by_row = leanings.attach(word_counts(distinct)).groupBy(*carried_columns(distinct))
+        return by_row.agg(margin(F.sum(F.col("leaning") * F.col("occurrences")), known))
+
+    if not leanings.may_broadcast:
+        return for_each_row(rows, by_join)
+    words, values = leanings.collected.columns
+    texts = rows.withColumn("terms", clean_words("text"))
+    counted = term_counter(rows.sparkSession, words).transform(texts)
+    scaled = scaled_counts(counted, np.append(values.to_numpy(), 0.0), "_leanings")
+    sums = vector_sum("_leanings"), vector_sum("_counts")
+    return scaled.select(*carried_columns(rows), margin(*sums))
 
 
 def unknown_words(rows: DataFrame, vectors: WordVectors) -> DataFrame:

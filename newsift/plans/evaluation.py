@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.functions.labels import is_labelled
-from newsift.jobs.evaluate import evaluate, score_with_each
+from newsift.functions.scores import probability_real
+from newsift.jobs.evaluate import evaluate, evaluate_files, score_with_each
+from newsift.models import BERT, GLOVE, TFIDF
 from newsift.operators import metrics
+from newsift.plans import exports
 from newsift.plans import sql_parts as sql
-from newsift.plans.tables import Tables
+from newsift.plans.tables import Tables, with_file_id
 from newsift.sources.scratch import fresh_folder
 
 ERRORS_PER_OUTLET = 3
@@ -31,6 +34,17 @@ def evaluate_saved_models(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def evaluate_files_without_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved model's probability of REAL for every record of the uploaded files."""
+    tables, work = Tables(spark, folder), fresh_folder(spark, "evaluation")
+    store = tables.registry().export(f"{work}/models")
+    result = evaluate_files(exports.upload_folder(tables, work).path, store, f"{work}/reports")
+    margins = result.scored.withColumns(dict.fromkeys(result.skipped, F.lit(None).cast("double")))
+    models = {"p_tfidf": TFIDF, "p_glove": GLOVE, "p_bert": BERT}
+    chances = [probability_real(F.col(model)).alias(name) for name, model in models.items()]
+    return with_file_id(margins).select("file_id", "text", "label", *chances)
+
+
 def evaluate_splits(spark: SparkSession, folder: str) -> DataFrame:
     """The saved TF-IDF model on val and test, given cleaned text as in training."""
     tables = Tables(spark, folder)

@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsift.functions.fields import utc_day
 from newsift.functions.scores import answer_columns
-from newsift.jobs.evaluate import score_with_each
+from newsift.jobs.evaluate import by_model, score_with_each
 from newsift.jobs.predict import OFFERED_MODELS, PredictionTable, answer_requests, compare_cleaning
-from newsift.models import GLOVE, TFIDF
+from newsift.models import GLOVE, TFIDF, ModelStore, SequenceClassifier
 from newsift.operators.corpus import rows_of
 from newsift.operators.lookup import Dictionary
+from newsift.operators.network import Encoder
+from newsift.operators.subwords import SubwordVocabulary
 from newsift.operators.terms import Analyzer
 from newsift.operators.tfidf import strongest_terms
 from newsift.plans import sql_parts as sql
 from newsift.plans.tables import Tables
+from newsift.settings import ScoringSettings
 from newsift.sources.scratch import fresh_folder, materialize
 
 EXPLAINED_TERMS = 5
 # The period scored first ends a week after the period scored second begins.
-FIRST_PERIOD_END = date(2025, 3, 15)
-SECOND_PERIOD_START = date(2025, 3, 8)
+FIRST_PERIOD_END = datetime(2025, 3, 15, tzinfo=UTC)
+SECOND_PERIOD_START = datetime(2025, 3, 8, tzinfo=UTC)
 
 
 def predict_tfidf(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,19 +57,34 @@ def predict_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return materialize(model.predict_with_logits(tables.requests()), "predictions").drop("logits")
 
 
+def predict_with_saved_tokenizer(spark: SparkSession, folder: str) -> DataFrame:
+    """Class every request with an uncased and a cased model, each read as its own folder says."""
+    tables, store = Tables(spark, folder), ModelStore(spark, fresh_folder(spark, "models"))
+    given, requests = tables.registry().encoder(), tables.requests()
+
+    def answers(name: str, lower_case: bool) -> DataFrame:
+        vocabulary = SubwordVocabulary(spark, given.vocabulary.ids, lower_case)
+        encoder = Encoder(spark, given.network, vocabulary)
+        store.save(name, SequenceClassifier(encoder, ScoringSettings.max_length))
+        return store.load(name).predict_with_ids(requests.withColumn("model_name", F.lit(name)))
+
+    both = answers("uncased", lower_case=True).union(answers("cased", lower_case=False))
+    return both.select("model_name", "request_id", "input_ids", "prediction", "score")
+
+
 def predict_by_requested_model(spark: SparkSession, folder: str) -> DataFrame:
     """Check every request, and score it with the model that it asks for."""
     tables, work = Tables(spark, folder), fresh_folder(spark, "requests")
     store = tables.registry().export(f"{work}/models", tuple(OFFERED_MODELS.values()))
-    return answer_requests(tables.spread("score_requests"), store, f"{work}/answers")
+    return answer_requests(tables.requests("model"), store, f"{work}/answers")
 
 
 def model_store_reload(spark: SparkSession, folder: str) -> DataFrame:
     """Save each kind of model to a folder, load it again, and score val through one interface."""
     tables = Tables(spark, folder)
-    store = tables.registry().export(fresh_folder(spark, "models"))
-    scored = score_with_each(rows_of(tables.corpus("split"), "val"), store.load_present())
-    answers = scored.withColumns(answer_columns(F.col("margin")))
+    models = tables.registry().export(fresh_folder(spark, "models")).load_present()
+    scored = score_with_each(rows_of(tables.corpus("split"), "val"), models)
+    answers = by_model(scored, list(models)).withColumns(answer_columns(F.col("margin")))
     return answers.select("model_name", "doc_id", "prediction", "score")
 
 
@@ -111,10 +128,11 @@ def merge_new_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """
     tables = Tables(spark, folder)
     registry = tables.registry()
-    requests, day = tables.requests("received_at"), utc_day("received_at")
+    first = tables.requests(where=F.col("received_at") < FIRST_PERIOD_END)
+    rescored = tables.requests(where=F.col("received_at") >= SECOND_PERIOD_START)
     table = PredictionTable(spark, fresh_folder(spark, "predictions"))
-    table.merge(requests.where(day < FIRST_PERIOD_END), GLOVE, registry.word_vector_model(), load=1)
-    rescored, model = requests.where(day >= SECOND_PERIOD_START), registry.tfidf().for_scoring()
+    table.merge(first, GLOVE, registry.word_vector_model(), load=1)
+    model = registry.tfidf().for_scoring()
     table.merge(rescored, TFIDF, model, load=2)
     table.merge(rescored, TFIDF, model, load=2)
     return table.read()
@@ -122,12 +140,12 @@ def merge_new_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 MERGED_ANSWERS_SQL = f"""
     SELECT request_id, model_name, {sql.PREDICTION} AS prediction, {sql.SCORE} AS score,
-           CASE WHEN {sql.utc_day("received_at")} < '{FIRST_PERIOD_END}' THEN 1 ELSE 2 END
+           CASE WHEN {sql.utc_day("received_at")} < '{FIRST_PERIOD_END:%F}' THEN 1 ELSE 2 END
                AS first_load
     FROM (SELECT request_id, received_at, 'glove_logreg' AS model_name, z
           FROM {sql.word_vector_scored(sql.REQUESTS, "request_id")}
-          WHERE {sql.utc_day("received_at")} < '{SECOND_PERIOD_START}'
+          WHERE {sql.utc_day("received_at")} < '{SECOND_PERIOD_START:%F}'
           UNION ALL
           SELECT request_id, received_at, 'tfidf_logreg', z
           FROM {sql.tfidf_scored(sql.REQUESTS, "request_id")}
-          WHERE {sql.utc_day("received_at")} >= '{SECOND_PERIOD_START}')"""
+          WHERE {sql.utc_day("received_at")} >= '{SECOND_PERIOD_START:%F}')"""

@@ -99,13 +99,15 @@ class Tables:
         name = F.concat(F.col("file_id").cast("string"), F.lit(".csv"))
         return self.spread("upload_files").select(name.alias("file_name"), "content")
 
-    def requests(self, *columns: str) -> DataFrame:
-        """``request_id``, the given columns and ``text``, once per request.
+    def requests(self, *columns: str, where: Column | None = None) -> DataFrame:
+        """``request_id``, the given columns and ``text``, once per request that meets ``where``.
 
-        This leaves the rows partitioned by request, so later steps per request need no shuffle.
+        Each task thins out its copies before they are shuffled. The rows end up partitioned by
+        request, so later steps per request need no shuffle.
         """
-        deliveries = self.spread("score_requests").select("request_id", *columns, "text")
-        return deliveries.dropDuplicates(["request_id"])
+        deliveries = self.scan("score_requests").where(F.lit(True) if where is None else where)
+        distinct = deliveries.select("request_id", *columns, "text").dropDuplicates(["request_id"])
+        return spread_if_small(distinct, self.path("score_requests"), ["request_id"])
 
     def run_outputs(self) -> DataFrame:
         """The logged outputs of model runs, each with its ``margin``."""

@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,19 +13,25 @@ from newsift.session import cached
 from newsift.sources.incremental import AppendTable, KeyedTable, summed_by
 from newsift.streaming.job import StreamingJob
 
+# Over how many tasks the deliveries of one request are spread at first.
+SALTS = 256
+
 
 def first_deliveries(requests: DataFrame) -> DataFrame:
-    """Each ``request_id`` once, however late its copies come.
+    """Each ``request_id`` once, however late its copies come, and every row that has no id.
 
     No watermark could allow that, so the state keeps every id, on disk. Copies are thinned out
-    before the shuffle, or a request that is sent in a loop would land on one task in full.
+    under a salt first, or a request that is sent in a loop would land on one task in full.
     """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch["request_id"], return_index=True)[1])
-
-    return requests.mapInArrow(thin_out, requests.schema).dropDuplicates(["request_id"])
+    has_id = F.col("request_id").isNotNull()
+    return (
+        requests.where(has_id)
+        .withColumn("_salt", F.spark_partition_id() % SALTS)
+        .dropDuplicates(["request_id", "_salt"])
+        .drop("_salt")
+        .dropDuplicates(["request_id"])
+        .union(requests.where(~has_id))
+    )
 
 
 class AnswerRequests(StreamingJob):
@@ -56,7 +58,10 @@ class AnswerRequests(StreamingJob):
 
 
 class DailyFakeShare(StreamingJob):
-    """Counts the texts classed as FAKE per publisher and day of sending, however late they come."""
+    """Counts the texts classed as FAKE per publisher and day of sending, however late they come.
+
+    A request without an id counts each time it is delivered.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, model: Classifier) -> None:
         super().__init__(spark, folder)

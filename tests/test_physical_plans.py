@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from newsift.plans import evaluation, features, preparation, run_metrics, scoring, sequences, text
+from newsift.plans.tables import Tables
 from newsift.sources import parquet
 from tests.helpers import physical_plan
 
@@ -14,7 +16,6 @@ IN_THE_JVM = [
     text.class_term_contrast,
     features.tfidf_vectors,
     features.vocabulary_lookup,
-    features.mean_word_vectors,
     scoring.cleaning_effect,
     scoring.explain_predictions,
     evaluation.metrics_by_outlet,
@@ -30,7 +31,7 @@ def plan_of(spark, small, monkeypatch):
     return lambda query: physical_plan(query(spark, small))
 
 
-@pytest.mark.parametrize("query", [*IN_THE_JVM, sequences.pad_batches])
+@pytest.mark.parametrize("query", [*IN_THE_JVM, sequences.pad_batches, features.mean_word_vectors])
 def test_nothing_is_paired_up_or_sent_through_one_task(plan_of, query):
     plan = plan_of(query)
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
@@ -55,8 +56,8 @@ def test_per_document_work_needs_no_shuffle(plan_of, query):
     ("query", "shuffle_keys"),
     [
         (features.tfidf_vectors, []),
-        (features.mean_word_vectors, ["doc_id", "doc_id"]),
-        (evaluation.metrics_by_outlet, ["outlet_id", "doc_id"]),
+        (features.mean_word_vectors, []),
+        (evaluation.metrics_by_outlet, ["outlet_id"]),
     ],
 )
 def test_texts_are_tokenised_once_and_only_sums_are_shuffled(plan_of, query, shuffle_keys):
@@ -71,6 +72,19 @@ def test_requests_are_shuffled_once_and_their_terms_never(plan_of, query):
     assert re.findall(r"\bExchange hashpartitioning\((\w+)", plan_of(query)) == ["request_id"]
 
 
+@pytest.mark.parametrize("query", [evaluation.model_agreement, scoring.model_store_reload])
+def test_all_models_score_in_one_scan(plan_of, query):
+    plan = plan_of(query)
+    assert plan.count("FileScan") == 1 and "hashpartitioning" not in plan
+
+
+def test_a_period_reaches_the_scan_and_copies_are_thinned_before_any_shuffle(spark, small):
+    period = F.col("received_at") < scoring.FIRST_PERIOD_END
+    plan = physical_plan(Tables(spark, small).requests(where=period))
+    assert "LessThan(received_at" in plan
+    assert "partial_first" in plan.rpartition("Exchange")[2]
+
+
 def test_a_dictionary_beyond_the_limit_is_salted_and_not_broadcast(plan_of, no_broadcasts):
     plan = plan_of(features.mean_word_vectors)
     assert "Broadcast" not in plan and re.search(r"hashpartitioning\(word#\d+, _salt", plan)

@@ -10,12 +10,15 @@ from newsift.errors import InputError, ModelNotFoundError
 from newsift.jobs.evaluate import evaluate
 from newsift.jobs.predict import REQUEST_SCHEMA, answer_requests
 from newsift.models import BERT, GLOVE, MODEL_NAMES, TFIDF, ModelStore, WordVectorClassifier
+from newsift.models.sequence import SequenceClassifier
+from newsift.operators.network import Encoder
+from newsift.operators.subwords import SubwordVocabulary
 from newsift.operators.word_vectors import WordVectors
 from newsift.plans import evaluation, scoring, sequences, streams
 from newsift.plans.tables import Tables
 from newsift.session import small_table
 from tests import awkward_tables, brute_force
-from tests.helpers import keyed, read_json
+from tests.helpers import evaluated, keyed, read_json
 
 
 def assert_answers(rows, folder, model_name, texts):
@@ -148,7 +151,9 @@ def test_saving_replaces_and_loading_checks_the_dimension(spark, tmp_path):
     vectors = toy_vectors(spark, [1.0, 2.0])
     store = ModelStore(spark, str(tmp_path), vectors)
     store.save(GLOVE, WordVectorClassifier(vectors, [9.0, 9.0], 9.0))
+    (tmp_path / GLOVE / "metrics.json").write_text("{}")
     store.save(GLOVE, WordVectorClassifier(vectors, [0.5, -1.0], 0.25))
+    assert not (tmp_path / GLOVE / "metrics.json").exists()
     rows = small_table(spark, [(1, "a"), (2, None)], "id int, text string")
     assert sorted(store.load(GLOVE).margins(rows).collect()) == [(1, -1.25), (2, 0.25)]
     assert read_json(tmp_path / GLOVE / "vector_info.json") == {"vector_name": "toy", "dim": 2}
@@ -156,7 +161,7 @@ def test_saving_replaces_and_loading_checks_the_dimension(spark, tmp_path):
         ModelStore(spark, str(tmp_path), toy_vectors(spark, [1.0])).load(GLOVE)
 
 
-def test_a_save_that_stops_midway_leaves_no_model(spark, tmp_path, monkeypatch):
+def test_a_save_that_stops_midway_leaves_the_earlier_model(spark, tmp_path, monkeypatch):
     vectors = toy_vectors(spark, [1.0])
     store = ModelStore(spark, str(tmp_path), vectors)
     model = WordVectorClassifier(vectors, [1.0], 0.0)
@@ -168,4 +173,57 @@ def test_a_save_that_stops_midway_leaves_no_model(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(WordVectorClassifier, "write_parts", fail)
     with pytest.raises(OSError):
         store.save(GLOVE, model)
-    assert not store.has(GLOVE)
+    assert store.load(GLOVE).weights == [1.0]
+    with pytest.raises(OSError):
+        store.save("new", model)
+    assert not store.has("new")
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_rows_without_ids_get_one_answer_each(spark, small, request, joined):
+    if joined:
+        request.getfixturevalue("no_broadcasts")
+    texts = [row.text for row in brute_force.corpus(small, "test")[:12]] * 2 + [None, None, ""]
+    rows = small_table(spark, [(1, text) for text in texts], "label int, text string")
+    for name, model in Tables(spark, small).registry().present().items():
+        margins = sorted(row.margin for row in model.for_scoring().margins(rows).collect())
+        expected = sorted(brute_force.saved_margins(small, name, texts))
+        np.testing.assert_allclose(margins, expected, atol=1e-5)
+
+
+def test_every_record_of_uploaded_files_is_scored(spark, folder):
+    expected = Counter(
+        (upload.file_id, text, brute_force.label_of(label))
+        for upload in brute_force.table(folder, "upload_files")
+        for text, label in (brute_force.upload_records(upload.content) or [[]])[0]
+        if brute_force.label_of(label) != "invalid"
+    )
+    rows = evaluation.evaluate_files_without_ids(spark, folder).collect()
+    assert Counter(row[:3] for row in rows) == expected
+    for place, name in enumerate(MODEL_NAMES, 3):
+        margins = brute_force.saved_margins(folder, name, [row.text for row in rows])
+        chances = [row[place] for row in rows]
+        np.testing.assert_allclose(chances, brute_force.sigmoid(margins), atol=1e-5)
+
+
+def test_each_saved_tokenizer_encodes_in_its_own_way(spark, small):
+    rows = keyed(scoring.predict_with_saved_tokenizer(spark, small), "model_name", "request_id")
+    requests = brute_force.requests(small)
+    uncased, cased = ([rows[name, key] for key in requests] for name in ("uncased", "cased"))
+    texts = [request.text for request in requests.values()]
+    expected = [brute_force.input_ids(small, text, 256) for text in texts]
+    assert [row.input_ids for row in uncased] == expected != [row.input_ids for row in cased]
+    assert_answers(uncased, small, BERT, texts)
+
+
+@pytest.mark.parametrize(
+    ("casing", "piece"), [((True, None), "ete"), ((False, None), "Été"), ((True, False), "été")]
+)
+def test_casing_survives_saving_and_loading(spark, tmp_path, casing, piece):
+    pieces = ["[PAD]", "[UNK]", "[CLS]", "[SEP]", "ete", "Été", "été"]
+    vocabulary = SubwordVocabulary(spark, {own: n for n, own in enumerate(pieces)}, *casing)
+    store = ModelStore(spark, str(tmp_path))
+    store.save(BERT, SequenceClassifier(Encoder(spark, b"unused", vocabulary), 8))
+    loaded = store.load(BERT).encoder.vocabulary
+    ids = evaluated(spark, lambda text: loaded.input_ids(text, 8), ["Été"])
+    assert ids == [[2, pieces.index(piece), 3]]

@@ -6,9 +6,9 @@ from collections import Counter
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from newsift.errors import InputError
-from newsift.jobs.predict import RequestRouter
-from newsift.models import TFIDF
+from newsift.errors import InputError, ModelNotFoundError
+from newsift.jobs.predict import REQUEST_SCHEMA, RequestRouter
+from newsift.models import BERT, TFIDF
 from newsift.plans import streams
 from newsift.plans.tables import Tables
 from newsift.session import small_table
@@ -52,6 +52,43 @@ def test_the_ledger_agrees_with_the_stored_corpus_and_quarantine(spark, awkward,
         assert set_aside[row.file_name] == (row.rejected_count if row.accepted else 1)
 
 
+def test_a_file_of_zero_bytes_is_taken_once_across_failures_and_restarts(spark, tmp_path):
+    class FailsBeforeTheLedger(IngestUploads):
+        def apply_all(self, loads, batch_id):
+            self.quarantine.apply(loads[self.quarantine], batch_id)
+            raise OSError("lost between two tables")
+
+    def run(kind, name, content):
+        (tmp_path / "inbox" / name).write_text(content)
+        job = kind(spark, str(tmp_path / "job"))
+        job.catch_up(job.watch(str(tmp_path / "inbox")))
+        return job
+
+    (tmp_path / "inbox").mkdir()
+    with pytest.raises(StreamingQueryException, match="lost between"):
+        run(FailsBeforeTheLedger, "a.csv", "")
+    run(IngestUploads, "b.csv", "")
+    job = run(IngestUploads, "c.csv", "text,label\nx,1\n")
+    ledger = sorted(job.result().select("file_name", "accepted").collect())
+    assert ledger == [("a.csv", False), ("b.csv", False), ("c.csv", True)]
+    assert sorted(row.file_name for row in job.quarantine.read().collect()) == ["a.csv", "b.csv"]
+
+
+def test_no_request_is_lost_to_a_null_id_or_a_model_that_is_saved_late(spark, small, tmp_path):
+    rows = [(2**62 + n, "bert", "a") for n in (0, 1, 2, 3, 4, 4)] + [(None, None, "b")] * 2
+    small_table(spark, rows, REQUEST_SCHEMA).coalesce(1).write.parquet(str(tmp_path / "inbox"))
+
+    def run(model):
+        store = Tables(spark, small).registry().export(str(tmp_path / "models"), (model,))
+        job = AnswerRequests(spark, str(tmp_path / "job"), RequestRouter(store))
+        job.catch_up(parquet_stream(spark, str(tmp_path / "inbox"), REQUEST_SCHEMA), partitions=2)
+        return Counter(job.result().select("request_id", "status").collect())
+
+    with pytest.raises(ModelNotFoundError, match="bert"):
+        run(TFIDF)
+    assert run(BERT) == {(None, "no_id"): 2} | {(2**62 + n, "scored"): 1 for n in range(5)}
+
+
 def test_assigned_splits_have_about_the_usual_shares(spark, folder):
     rows = keyed(streams.stream_assign_splits(spark, folder), "row_id")
     claims = brute_force.usable_claims(folder)
@@ -147,6 +184,16 @@ def test_loads_take_effect_once_and_are_folded_together(spark, tmp_path, monkeyp
     assert not any(f"{old}/" in path for old in table.superseded() for path in in_use)
 
 
+def test_tiny_loads_merge_with_each_other_and_leave_a_large_table_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), summed_by(["key"]))
+    table.apply(spark.range(60_000).selectExpr("md5(string(id)) AS key", "id AS total"), 0)
+    for load in range(1, 13):
+        table.apply(small_table(spark, [("tiny", 1)], COUNTS), load)
+    parts = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert parts == {"load=0", "load=12"} and len(table.superseded()) == 11
+    assert table.read().where("key = 'tiny'").collect() == [("tiny", 12)]
+
+
 @pytest.mark.parametrize("merging", [False, True])
 def test_a_load_that_stopped_midway_is_invisible_until_run_again(spark, tmp_path, merging):
     place = (spark, str(tmp_path))
