@@ -8,6 +8,7 @@ import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from newsift.errors import NewsiftError, SettingsError
 from newsift.jobs import train
 from newsift.jobs.baseline import BaselineRun
-from newsift.jobs.evaluate import evaluate
+from newsift.jobs.evaluate import evaluate, evaluate_files
 from newsift.jobs.predict import OFFERED_MODELS, REQUEST_SCHEMA, RequestRouter, answer_requests
 from newsift.jobs.prepare import prepare
 from newsift.models import GLOVE, MODEL_NAMES, ModelStore
@@ -29,7 +30,7 @@ from newsift.sources.parquet import read_table
 from newsift.sources.split_store import read_splits
 from newsift.sources.vector_file import import_word_vectors, read_lines, read_word_vectors
 from newsift.streaming.corpus import IngestUploads
-from newsift.streaming.job import StreamingJob, parquet_stream, upload_stream
+from newsift.streaming.job import StreamingJob, parquet_stream
 from newsift.streaming.requests import AnswerRequests
 
 log = logging.getLogger(__name__)
@@ -39,34 +40,34 @@ Command = Callable[[SparkSession, Namespace, Settings], object]
 MODEL_CHOICES = {**OFFERED_MODELS, "glove": GLOVE}
 
 
-def _source(args: Namespace) -> CorpusSource:
+def _source(args: Namespace, settings: Settings) -> CorpusSource:
     if bool(args.fake_csv) != bool(args.true_csv):
         raise SettingsError("--fake-csv and --true-csv must be given together")
     if args.fake_csv:
         return ClassFiles(args.fake_csv, args.true_csv, args.id_col)
     if args.uploads:
         return UploadFolder(args.uploads)
-    return LabelledFile(args.input, args.text_col, args.label_col, args.id_col)
+    return LabelledFile(args.input, settings.data.text_col, settings.data.label_col, args.id_col)
 
 
-def _splits(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_splits(spark, args.data, spread=True)
+def _splits(spark: SparkSession, settings: Settings) -> DataFrame:
+    return read_splits(spark, settings.paths.processed_dir, spread=True)
 
 
-def _store(spark: SparkSession, args: Namespace) -> ModelStore:
+def _store(spark: SparkSession, args: Namespace, settings: Settings) -> ModelStore:
     vectors = read_word_vectors(spark, args.vectors) if args.vectors else None
-    return ModelStore(spark, args.models, vectors)
+    return ModelStore(spark, settings.paths.models_dir, vectors)
 
 
 def _prepare(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Turn labelled CSV files into train, val and test splits."""
-    split = settings.changed("split", max_samples=args.max_samples).split
-    return prepare(spark, _source(args), args.data, split).counts
+    source = _source(args, settings)
+    return prepare(spark, source, settings.paths.processed_dir, settings.split).counts
 
 
 def _check(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Show the label counts and the first rows of the train split."""
-    rows = corpus.rows_of(read_splits(spark, args.data), "train")
+    rows = corpus.rows_of(read_splits(spark, settings.paths.processed_dir), "train")
     ids = [name for name in rows.columns if name not in ("text", "label")]
     overview = corpus.overview(rows, [*ids, "label"]).orderBy("section", "place")
     return [row.asDict() for row in overview.collect()]
@@ -81,47 +82,52 @@ def _import_vectors(spark: SparkSession, args: Namespace, settings: Settings) ->
 def _train_tfidf(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Train the TF-IDF classifier."""
     chosen = settings.changed("tfidf", c=args.c).tfidf
-    return train.train_tfidf(_splits(spark, args), args.models, chosen).metrics
+    return train.train_tfidf(_splits(spark, settings), settings.paths.models_dir, chosen).metrics
 
 
 def _train_word_vectors(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Train the classifier over mean word vectors."""
     chosen = settings.changed("word_vectors", c=args.c).word_vectors
     vectors = read_word_vectors(spark, args.vectors)
-    return train.train_word_vectors(_splits(spark, args), vectors, args.models, chosen).metrics
+    splits = _splits(spark, settings)
+    return train.train_word_vectors(splits, vectors, settings.paths.models_dir, chosen).metrics
 
 
 def _train_encoder_head(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Train a two-class head on a frozen encoder."""
     chosen = settings.changed("encoder", c=args.c).encoder
     encoder = read_encoder(spark, args.encoder)
-    return train.train_encoder_head(_splits(spark, args), encoder, args.models, chosen).metrics
+    splits = _splits(spark, settings)
+    return train.train_encoder_head(splits, encoder, settings.paths.models_dir, chosen).metrics
 
 
 def _evaluate(spark: SparkSession, args: Namespace, settings: Settings) -> object:
-    """Compare the saved models on the test split."""
-    store = _store(spark, args)
-    return evaluate(_splits(spark, args), store, args.reports, settings.scoring).summary
+    """Compare the saved models on the test split, or on a folder of labelled CSV files."""
+    store, reports = _store(spark, args, settings), settings.paths.reports_dir
+    if args.uploads:
+        return evaluate_files(args.uploads, store, reports, settings.scoring).summary
+    return evaluate(_splits(spark, settings), store, reports, settings.scoring).summary
 
 
 def _predict(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Class one text."""
-    model = _store(spark, args).load(MODEL_CHOICES[args.model]).for_scoring(settings.scoring)
+    model = _store(spark, args, settings).load(MODEL_CHOICES[args.model])
     request = small_table(spark, [(args.model, args.text)], "model string, text string")
-    return model.predict(request).first().asDict()
+    return model.for_scoring(settings.scoring).predict(request).first().asDict()
 
 
 def _answer(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Class a Parquet table of requests, each with the model that it asks for."""
     files.require(spark, args.input, "requests")
-    requests, store = read_table(spark, args.input, REQUEST_SCHEMA), ModelStore(spark, args.models)
+    requests = read_table(spark, args.input, REQUEST_SCHEMA)
+    store = ModelStore(spark, settings.paths.models_dir)
     outcomes = answer_requests(requests, store, args.output, settings.scoring)
     return dict(outcomes.groupBy("status").count().collect())
 
 
 def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFrame:
     if every:
-        job.start(stream, every).awaitTermination()
+        job.wait_for(job.start(stream, every))
     else:
         job.catch_up(stream)
     return job.result()
@@ -130,10 +136,7 @@ def _follow(job: StreamingJob, stream: DataFrame, every: str | None) -> DataFram
 def _watch_requests(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Answer the requests in the Parquet files that arrive in a folder, each request once."""
     files.require(spark, args.input, "folder")
-    store = ModelStore(spark, args.models)
-    # Only saved models are offered, so that a request for another is refused and stops nothing.
-    offered = {alias: name for alias, name in OFFERED_MODELS.items() if store.has(name)}
-    router = RequestRouter(store, settings.scoring, offered or OFFERED_MODELS)
+    router = RequestRouter(ModelStore(spark, settings.paths.models_dir), settings.scoring)
     stream = parquet_stream(spark, args.input, REQUEST_SCHEMA)
     outcomes = _follow(AnswerRequests(spark, args.output, router), stream, args.every)
     return dict(outcomes.groupBy("status").count().collect())
@@ -142,24 +145,24 @@ def _watch_requests(spark: SparkSession, args: Namespace, settings: Settings) ->
 def _watch_uploads(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Add the records of the labelled CSV files that arrive in a folder to a corpus."""
     files.require(spark, args.input, "folder")
-    stream = upload_stream(spark, args.input)
-    ledger = _follow(IngestUploads(spark, args.output), stream, args.every)
+    job = IngestUploads(spark, args.output)
+    ledger = _follow(job, job.watch(args.input), args.every)
     totals = [F.sum(name).alias(name) for name in ledger.columns if name.endswith("_count")]
     return ledger.agg(F.count("*").alias("files"), *totals).first().asDict()
 
 
 def _run(spark: SparkSession, args: Namespace, settings: Settings) -> object:
     """Prepare, train and compare, reusing the stages that an earlier run finished."""
-    chosen = settings.changed("split", max_samples=args.max_samples)
+    source = _source(args, settings)
     names = tuple(name for name in MODEL_NAMES if name not in args.skip)
-    run = BaselineRun(spark, _source(args), args.output, args.vectors, args.encoder, chosen, names)
+    run = BaselineRun(spark, source, args.output, args.vectors, args.encoder, settings, names)
     return [report._asdict() for report in run.run()]
 
 
 _OPTIONS = {
-    "--data": {"default": "data/processed", "help": "folder of the prepared splits"},
-    "--models": {"default": "models", "help": "folder of the saved models"},
-    "--reports": {"default": "reports", "help": "folder for the summary"},
+    "--data": {"dest": "processed_dir", "help": "folder of the prepared splits"},
+    "--models": {"dest": "models_dir", "help": "folder of the saved models"},
+    "--reports": {"dest": "reports_dir", "help": "folder for the summary"},
     "--vectors": {"help": "folder of imported word vectors, or a Parquet table of them"},
     "--encoder": {"help": "folder with model.onnx and vocab.txt or vocab.json"},
     "--input": {"required": True, "help": "the file or folder to read"},
@@ -175,8 +178,8 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
     form.add_argument("--uploads", help="a folder of CSV files whose headers may differ")
     form.add_argument("--fake-csv", help="the CSV file or folder of the FAKE articles")
     command.add_argument("--true-csv", help="the CSV file or folder of the REAL articles")
-    command.add_argument("--text-col", default="text", help="the text column of --input")
-    command.add_argument("--label-col", default="label", help="the label column of --input")
+    command.add_argument("--text-col", help="the text column of --input")
+    command.add_argument("--label-col", help="the label column of --input")
     command.add_argument("--id-col", help="a column of distinct ids; else records are numbered")
     command.add_argument("--max-samples", type=int, help="draw at most this many rows")
 
@@ -184,7 +187,7 @@ def _add_source_options(command: argparse.ArgumentParser) -> None:
 def build_parser() -> argparse.ArgumentParser:
     """All commands and their options."""
     parser = argparse.ArgumentParser(prog="newsift", description="Class news as FAKE or REAL.")
-    parser.add_argument("--config", type=Path, help="a TOML file of settings")
+    parser.add_argument("--config", help="a TOML or YAML file of settings, which options override")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *options: str) -> argparse.ArgumentParser:
@@ -203,7 +206,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("train-tfidf", _train_tfidf, "--data", "--models", "--C")
     add("train-word-vectors", _train_word_vectors, "--data", "--models", "--vectors", "--C")
     add("train-encoder-head", _train_encoder_head, "--data", "--models", "--encoder", "--C")
-    add("evaluate", _evaluate, "--data", "--models", "--reports", "--vectors")
+    compare = add("evaluate", _evaluate, "--data", "--models", "--reports", "--vectors")
+    compare.add_argument("--uploads", help="a folder of CSV files to use instead of the test split")
     predict = add("predict", _predict, "--models", "--vectors")
     predict.add_argument("--model", choices=MODEL_CHOICES, default="tfidf")
     predict.add_argument("--text", required=True)
@@ -216,14 +220,33 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _settings(spark: SparkSession, args: Namespace) -> Settings:
+    """The defaults, changed by the settings file and then by the options."""
+    settings = Settings()
+    if path := args.config:
+        location = path if urlsplit(path).scheme else f"file://{Path(path).resolve()}"
+        files.require(spark, location, "settings file")
+        parse = Settings.from_yaml if path.endswith((".yaml", ".yml")) else Settings.from_toml
+        settings = parse(files.read_bytes(spark, location).decode())
+    for section in ("paths", "data", "split"):
+        given = {name: getattr(args, name, None) for name in vars(getattr(settings, section))}
+        settings = settings.changed(section, **given)
+    return settings
+
+
+def execute(argv: Sequence[str] | None, spark: SparkSession | None = None) -> object:
+    """Run one command in the given session, or in a new one, and return its report."""
+    args = build_parser().parse_args(argv)
+    spark = spark or build_session()
+    return args.command(spark, args, _settings(spark, args))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it failed for a reason that the user can fix."""
-    args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("newsift").setLevel(logging.INFO)
     try:
-        settings = Settings.from_toml(args.config.read_text()) if args.config else Settings()
-        report = args.command(build_session(), args, settings)
+        report = execute(argv)
     except NewsiftError as error:
         log.error("%s", error)
         return 1

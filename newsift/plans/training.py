@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsift.cli import execute
 from newsift.functions.labels import is_labelled
 from newsift.jobs import train
 from newsift.jobs.baseline import BaselineRun, StageFailedError, StageReport
@@ -27,6 +28,19 @@ from newsift.sources.scratch import fresh_folder
 from newsift.sources.split_store import read_splits
 
 HASH_BUCKETS = 2**18
+CLAIM_SETTINGS = """
+paths:
+  processed_dir: "{work}/data"
+  models_dir: "{work}/models"
+  reports_dir: "{work}/reports"
+data:
+  text_col: claim_text
+  label_col: verdict
+  val_size: 0.125
+  test_size: 0.25
+tfidf:
+  C: 1
+"""
 EARLY_STOP_ITERATION = 3
 
 
@@ -133,3 +147,17 @@ def baseline_run_restart(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(number, *report) for number, reports in attempts for report in reports]
     schema = "attempt int, stage string, status string, row_count bigint, val_accuracy double"
     return small_table(spark, rows, schema)
+
+
+def run_from_settings_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepare, train and evaluate the rated claims, with nothing but a settings file to go by."""
+    work = fresh_folder(spark, "configured-run")
+    source, config = exports.claim_file(Tables(spark, folder), work), f"{work}/settings.yaml"
+    files.write_bytes(spark, config, CLAIM_SETTINGS.format(work=work).encode())
+    preparing = ["prepare", "--input", source.path, "--id-col", source.id_column]
+    for command in (preparing, ["train-tfidf"], ["evaluate"]):
+        execute(["--config", files.qualified(spark, config), *command], spark)
+    tested = train.with_probability(read_test_margins(spark, f"{work}/reports"))
+    splits = read_splits(spark, f"{work}/data")
+    rows = splits.join(tested.select("row_id", "p_real"), "row_id", "left")
+    return rows.withColumn("row_id", F.col("row_id").cast("bigint"))

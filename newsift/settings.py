@@ -1,18 +1,84 @@
-"""One set of settings for all jobs, with defaults, optionally read from a TOML file."""
+"""One set of settings for all jobs, with defaults, optionally read from a TOML or YAML file."""
 
 from __future__ import annotations
 
+import json
+import logging
+import re
 import tomllib
 from dataclasses import dataclass, fields, replace
 
 from newsift.errors import SettingsError
 
+log = logging.getLogger(__name__)
+
+# Other names that a settings file may use for sections and for settings.
+_SECTION_NAMES = {"glove": "word_vectors", "bert": "encoder"}
+_SETTING_NAMES = {"C": "c", "max_iter": "max_iterations"}
+# Settings for downloading and fine-tuning, which a shared file may hold but no job here uses.
+_UNUSED = {
+    "raw_dir",
+    "vector_name",
+    "model_name",
+    "num_train_epochs",
+    "learning_rate",
+    "weight_decay",
+    "per_device_train_batch_size",
+    "per_device_eval_batch_size",
+    "warmup_ratio",
+    "fp16",
+}
+_YAML_ENTRY = re.compile(r"""( *)(\w+):(?: +("[^"]*"|'[^']*'|[^\s#\[{&*|>].*?))?(?: +#.*)?\s*""")
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
         raise SettingsError(message)
 
 
+def _yaml_value(text: str) -> object:
+    if text.startswith("'"):
+        return text[1:-1]
+    try:
+        return json.loads("null" if text == "~" else text if text[0] == '"' else text.lower())
+    except ValueError:
+        return text
+
+
+def _yaml_sections(text: str) -> dict[str, object]:
+    """The part of YAML that settings need: ``name: value`` lines, at the top or in a section."""
+    document, section = {}, None
+    for line in text.splitlines():
+        if line.strip() in ("", "---") or line.lstrip().startswith("#"):
+            continue
+        entry = _YAML_ENTRY.fullmatch(line)
+        _require(bool(entry) and (section is not None or not entry[1]), f"cannot read {line!r}")
+        indent, name, value = entry.groups()
+        if indent:
+            section[name] = _yaml_value(value or "~")
+        else:
+            section = None if value else {}
+            document[name] = _yaml_value(value) if value else section
+    return document
+
+
+@dataclass(frozen=True)
+class PathSettings:
+    """The folders of the prepared splits, the saved models and the reports."""
+
+    processed_dir: str = "data/processed"
+    models_dir: str = "models"
+    reports_dir: str = "reports"
+
+
+@dataclass(frozen=True)
+class DataSettings:
+    """The columns of a labelled file."""
+
+    text_col: str = "text"
+    label_col: str = "label"
+
+
 @dataclass(frozen=True)
 class SplitSettings:
     """How a corpus is cut into train, val and test. ``max_samples`` 0 means no cap."""
@@ -93,8 +159,10 @@ class ScoringSettings:
 
 @dataclass(frozen=True)
 class Settings:
-    """All sections. Each is a table of the same name in the TOML file."""
+    """All sections. A file may also give those of ``split`` under ``data``."""
 
+    paths: PathSettings = PathSettings()
+    data: DataSettings = DataSettings()
     split: SplitSettings = SplitSettings()
     tfidf: TfidfSettings = TfidfSettings()
     word_vectors: FitSettings = FitSettings()
@@ -105,13 +173,31 @@ class Settings:
     def from_toml(cls, text: str) -> Settings:
         """The defaults, changed by the tables of a TOML document."""
         try:
-            sections = tomllib.loads(text)
+            return cls._from_sections(tomllib.loads(text))
         except tomllib.TOMLDecodeError as error:
             raise SettingsError(f"the settings are not valid TOML: {error}") from error
+
+    @classmethod
+    def from_yaml(cls, text: str) -> Settings:
+        """The defaults, changed by the sections of a YAML document and a ``seed`` at its top."""
+        sections = _yaml_sections(text)
+        seed = sections.pop("seed", None)
+        return cls._from_sections(sections).changed("split", seed=seed)
+
+    @classmethod
+    def _from_sections(cls, sections: dict[str, object]) -> Settings:
         settings = cls()
         for section, values in sections.items():
             _require(isinstance(values, dict), f"setting {section!r} must be inside a section")
-            settings = settings.changed(section, **values)
+            section = _SECTION_NAMES.get(section, section)
+            settings = settings.changed(section)
+            for name, value in values.items():
+                if name in _UNUSED:
+                    log.warning("the setting %s.%s is not used", section, name)
+                    continue
+                is_for_split = section == "data" and hasattr(settings.split, name)
+                home = "split" if is_for_split else section
+                settings = settings.changed(home, **{_SETTING_NAMES.get(name, name): value})
         return settings
 
     def changed(self, section: str, **values: object) -> Settings:

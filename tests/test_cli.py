@@ -64,6 +64,21 @@ def test_step_by_step(spark, run, inputs):
     assert run("watch-requests", *watched, *models) == outcomes
 
 
+def test_a_settings_file_alone_names_folders_columns_and_parameters(run, tmp_path):
+    (tmp_path / "in.csv").write_text("body,rating\n" + "moon cheese,fake\nrain fell,true\n" * 10)
+    (tmp_path / "settings.yaml").write_text(
+        f"seed: 7\npaths:\n  processed_dir: {tmp_path}/d\n  models_dir: '{tmp_path}/m'\n"
+        f'  reports_dir: "{tmp_path}/r"\n\ndata:\n  text_col: body\n  label_col: stars  # wrong\n'
+        "  test_size: 0.35\n  max_samples: null\ntfidf:\n  C: 2e0\nbert:\n  fp16: false\n"
+    )
+    config, source = ("--config", tmp_path / "settings.yaml"), ("--input", tmp_path / "in.csv")
+    run(*config, "prepare", *source, status=1)
+    assert run(*config, "prepare", *source, "--label-col", "rating")["test"] == 7
+    run(*config, "train-tfidf")
+    assert read_json(tmp_path / "m/tfidf_logreg/model.json")["training"]["settings"]["c"] == 2
+    assert run(*config, "evaluate") == read_json(tmp_path / "r/evaluation_summary.json")
+
+
 def test_watching_uploads_takes_no_file_twice(run, tmp_path):
     (tmp_path / "in").mkdir()
     for count in (1, 2):
