@@ -31,8 +31,8 @@ from newsift.llm.samples import collected
 # A cue stands in toxic texts so much more often per byte, and in so many different contexts.
 MIN_CUE_RATIO = 25.0
 MIN_CUE_CONTEXTS = 3
-# The least log likelihood ratio of a cue against chance, and the most cues that are broadcast.
-MIN_CUE_EVIDENCE = 9.0
+# How often the sample is searched for cues, and how many one search may give.
+CUE_SEARCHES = 3
 MAX_CUES = 100_000
 
 SPAN_MARGINAL = 0.5
@@ -42,19 +42,22 @@ NOISE_FLOOR = 0.05
 _SPANS = "spans array<struct<start: long, end: long>>"
 _FORM_COUNTS = "form long, toxic long, clean long, contexts long"
 _TRAINING_BATCH_BYTES = 1 << 18
+_BYTES_PER_WORD = 6
 
 
 def spans_from_labels(sample: DataFrame) -> DataFrame:
-    """Add ``spans`` to texts with a 0/1 ``label``: the cues in toxic texts, none in clean ones."""
-    cues = _cues(sample)
+    """Add ``spans`` to texts with a 0/1 ``label``: the cues in toxic texts, none in clean ones.
 
-    def mark(batch: pa.Array) -> list:
-        texts = Texts.of(batch)
-        tokens = Tokens.of(texts)
-        return [_spans(texts, tokens, is_member(tokens.forms.view(np.int64), cues).any(axis=0))]
-
-    marked = with_text_columns(sample, _SPANS, mark)
-    return marked.withColumn("spans", F.filter("spans", lambda _: F.col("label") == 1))
+    Rare cues stand out only among the toxic texts that the common ones do not explain, so those
+    texts are searched again.
+    """
+    cues = found = _cues(sample)
+    for _ in range(CUE_SEARCHES - 1):
+        if len(found):
+            found = _cues(_marked(sample, cues).where("label = 0 OR size(spans) = 0"))
+            cues = np.union1d(cues, found)
+    spans = F.filter("spans", lambda _: F.col("label") == 1)
+    return _marked(sample, cues).withColumn("spans", spans)
 
 
 def fit_toxicity_model(tagged: DataFrame) -> ChainCrf:
@@ -102,8 +105,21 @@ def score_toxicity(docs: DataFrame, model: ChainCrf) -> DataFrame:
     return with_text_columns(docs, f"score double, {_SPANS}", score)
 
 
+def _marked(sample: DataFrame, cues: np.ndarray) -> DataFrame:
+    def mark(batch: pa.Array) -> list:
+        texts = Texts.of(batch)
+        tokens = Tokens.of(texts)
+        return [_spans(texts, tokens, is_member(tokens.forms.view(np.int64), cues).any(axis=0))]
+
+    return with_text_columns(sample, _SPANS, mark)
+
+
 def _cues(sample: DataFrame) -> np.ndarray:
-    """The forms that mark toxic texts, sorted. Near copies of a text count as one context."""
+    """The forms that mark toxic texts, sorted. Near copies of a text count as one context.
+
+    So many forms are tested that some lean to one side by chance. A cue's likelihood ratio against
+    chance must therefore exceed the number of words in the sample.
+    """
     sizes = dict(sample.groupBy("label").agg(F.sum(F.length(utf8()))).collect())
     if not sizes.get(0) or not sizes.get(1):
         return np.zeros(0, np.int64)
@@ -122,7 +138,7 @@ def _cues(sample: DataFrame) -> np.ndarray:
         .mapInArrow(_form_counts, _FORM_COUNTS)
         .groupBy("form")
         .agg(F.when(is_cue, evidence).otherwise(-math.inf).alias("evidence"))
-        .where(F.col("evidence") >= MIN_CUE_EVIDENCE)
+        .where(F.col("evidence") >= math.log((sizes[0] + sizes[1]) / _BYTES_PER_WORD))
         .orderBy(F.desc("evidence"), "form")
         .limit(MAX_CUES)
     )
