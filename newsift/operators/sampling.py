@@ -25,6 +25,8 @@ SPLITS = ("train", "val", "test")
 
 BUCKET_BITS = (12, 6, 1)
 MAX_HISTOGRAM_CELLS = 4_000_000
+# A bucket that holds a cut is divided again until one task can sort it.
+MAX_SORTED_ROWS = 1_000_000
 
 
 class Quota(NamedTuple):
@@ -40,6 +42,29 @@ def seeded_hash(ids: Sequence[str], seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *ids)
 
 
+class _Address(NamedTuple):
+    """A row by its bucket and its rank there, with the number of rows in that bucket."""
+
+    bucket: int
+    rank: int
+    rows: int
+
+    @classmethod
+    def of(cls, histogram: Mapping[int, int], place: int) -> _Address:
+        """The address of the row at a place counted from 1."""
+        buckets, counts = zip(*sorted(histogram.items()))
+        ends = list(accumulate(counts))
+        index = bisect_left(ends, place)
+        return cls(buckets[index], place - (ends[index] - counts[index]), counts[index])
+
+
+_Addresses = Mapping[Any, Sequence[_Address]]
+
+
+def _bucket(bits: int) -> Column:
+    return F.expr(f"shiftright(key[0], {64 - bits})")
+
+
 class ShuffledOrder:
     """The rows of each stratum in the order of a seeded 128-bit hash.
 
@@ -58,15 +83,15 @@ class ShuffledOrder:
         value = F.col(stratum) if stratum else F.lit(0)
         self._tag = F.concat_ws("=", F.lit("stratum"), value.cast("string"))
         self._key = F.array(*(seeded_hash(ids, seed, half) for half in (purpose, f"{purpose} tie")))
-        keys = rows.select(value.alias("stratum"), self._tag.alias("tag"), self._key.alias("key"))
+        self._keys = rows.select(value, self._tag, self._key).toDF("stratum", "tag", "key")
         for bits in BUCKET_BITS:
-            self._keys = keys.withColumn("bucket", F.expr(f"shiftright(key[0], {64 - bits})"))
-            counts = self._keys.groupBy("stratum", "tag", "bucket").count()
+            counts = self._keys.groupBy("stratum", "tag", _bucket(bits).alias("bucket")).count()
             cells = counts.limit(MAX_HISTOGRAM_CELLS + 1).toArrow()
             if len(cells) <= MAX_HISTOGRAM_CELLS:
                 break
         else:
             raise InputError(f"{stratum!r} has millions of values: split such rows without strata")
+        self._bits = bits
         self._tags: dict[Any, str] = {}
         self._histograms: dict[Any, dict[int, int]] = defaultdict(dict)
         for cell in cells.to_pylist():
@@ -83,10 +108,10 @@ class ShuffledOrder:
 
         With cuts 70 and 85, the first 70 rows are part 0, the next 15 part 1 and the rest part 2.
         """
-        addresses = {s: [self._address(s, cut) for cut in own] for s, own in cuts.items()}
-        keys = self._keys_at(addresses)
+        addresses, bits = self._located(cuts)
+        keys = self._keys_at(addresses, bits)
         # No row stands before a cut at 0. An empty key sorts before all others.
-        last_keys = {s: [keys.get((s, *at), []) for at in own] for s, own in addresses.items()}
+        last_keys = {s: [keys.get((s, *at[:2]), []) for at in own] for s, own in addresses.items()}
         own_keys = self._per_stratum(last_keys, self._tag)
         count = max(map(len, cuts.values()), default=0)
         return sum(((self._key > own_keys[i]).cast("int") for i in range(count)), F.lit(0))
@@ -96,23 +121,37 @@ class ShuffledOrder:
         literal = json.dumps({self._tags[stratum]: own for stratum, own in pairs.items()})
         return F.from_json(F.lit(literal), "map<string, array<array<bigint>>>")[tag]
 
-    def _address(self, stratum: Any, place: int) -> tuple[int, int]:
-        """The bucket, and the rank within it, of the row at a place counted from 1."""
-        buckets, counts = zip(*sorted(self._histograms[stratum].items()))
-        ends = list(accumulate(counts))
-        index = bisect_left(ends, place)
-        return buckets[index], place - (ends[index] - counts[index])
+    def _located(self, cuts: Mapping[Any, Sequence[int]]) -> tuple[_Addresses, int]:
+        """The cuts' addresses in buckets of bounded size, and the bits that name such a bucket."""
+        found = {s: [_Address.of(self._histograms[s], at) for at in own] for s, own in cuts.items()}
+        bits = self._bits
+        while bits < 64 and any(at.rows > MAX_SORTED_ROWS for own in found.values() for at in own):
+            finer, inner = min(64, bits + self._bits), defaultdict(dict)
+            cells = self._in_buckets(found, bits).groupBy("stratum", "bucket", _bucket(finer))
+            for stratum, bucket, part, count in cells.count().collect():
+                inner[stratum, bucket][part] = count
+            found = {
+                s: [_Address.of(inner[s, at.bucket], at.rank) for at in own]
+                for s, own in found.items()
+            }
+            bits = finer
+        return found, bits
+
+    def _in_buckets(self, addresses: _Addresses, bits: int) -> DataFrame:
+        """The keys in the addressed buckets, with their stratum's ``wanted`` addresses."""
+        pairs = {stratum: [at[:2] for at in own] for stratum, own in addresses.items()}
+        wanted = self._per_stratum(pairs, F.col("tag"))
+        return (
+            self._keys.withColumns({"bucket": _bucket(bits), "wanted": wanted})
+            .where(F.col("bucket").isin({at.bucket for own in addresses.values() for at in own}))
+            .where(F.exists("wanted", lambda at: at[0] == F.col("bucket")))
+        )
 
-    def _keys_at(self, addresses: Mapping[Any, list[tuple[int, int]]]) -> dict[tuple, list[int]]:
+    def _keys_at(self, addresses: _Addresses, bits: int) -> dict[tuple, list[int]]:
         """The keys of the addressed rows by stratum, bucket and rank. No other bucket is sorted."""
-        buckets = {bucket for own in addresses.values() for bucket, _ in own}
         rank = F.row_number().over(Window.partitionBy("tag", "bucket").orderBy("key"))
-        wanted = self._per_stratum(addresses, F.col("tag"))
-        found = (
-            self._keys.where(F.col("bucket").isin(buckets))
-            .withColumn("rank", rank)
-            .where(F.array_contains(wanted, F.array("bucket", "rank")))
-        )
+        ranked = self._in_buckets(addresses, bits).withColumn("rank", rank)
+        found = ranked.where(F.array_contains("wanted", F.array("bucket", "rank")))
         return {(row.stratum, row.bucket, row.rank): row.key for row in found.collect()}
 
 

@@ -126,3 +126,15 @@ def test_positions_in_skewed_groups_with_huge_ids(spark):
         assert row.position == seen[row.group]
         seen[row.group] += 1
     assert seen.total() == rows.count()
+
+
+def test_dividing_large_buckets_again_moves_no_row(spark, monkeypatch):
+    rows = spark.range(40_000).selectExpr("id", "nullif(id % 3, 2) AS label")
+
+    def contents():
+        split = split_exact(rows, ["id"]).rows
+        return sorted(split.groupBy("split").agg({"id": "sum", "*": "count"}).collect())
+
+    direct = contents()
+    monkeypatch.setattr("newsift.operators.sampling.MAX_SORTED_ROWS", 1)
+    assert contents() == direct
