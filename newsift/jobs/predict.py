@@ -14,7 +14,7 @@ from newsift.models import BERT, TFIDF, Classifier, ModelStore, TfidfClassifier
 from newsift.models.base import margins_side_by_side
 from newsift.session import concurrently
 from newsift.settings import ScoringSettings
-from newsift.sources.incremental import KeyedTable
+from newsift.sources.incremental import Combine, KeyedTable
 from newsift.sources.parquet import write_table
 
 REQUEST_SCHEMA = "request_id bigint, model string, text string"
@@ -117,7 +117,7 @@ class PredictionTable:
     """The latest answer for each ``request_id``, and the load that first brought it."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, self._combine)
+        self._table = KeyedTable(spark, folder, Combine(["request_id"], self._combine))
 
     def merge(self, requests: DataFrame, model_name: str, model: Classifier, load: int) -> None:
         """Score distinct requests, insert the new ids and replace the answers of known ones."""

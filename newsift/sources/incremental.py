@@ -7,20 +7,27 @@ stopped midway is invisible, and running a finished load again changes nothing.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsift.errors import InputError
+from newsift.operators.lookup import Dictionary
 from newsift.sources import files
 from newsift.sources.parquet import write_table
 
-Combine = Callable[[DataFrame], DataFrame]
-
 SMALL_TABLE_BYTES = 1024**2
 
 
+class Combine(NamedTuple):
+    """The key columns, and how rows are reduced to one per key."""
+
+    keys: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+
 def latest_by(keys: Sequence[str], order: Sequence[str]) -> Combine:
     """Keep, for each key, the row that sorts last by ``order``. Null sorts first."""
 
@@ -28,7 +35,7 @@ def latest_by(keys: Sequence[str], order: Sequence[str]) -> Combine:
         winner = F.max_by(F.struct("*"), F.struct(*order))
         return rows.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
 
-    return combine
+    return Combine(keys, combine)
 
 
 def summed_by(keys: Sequence[str]) -> Combine:
@@ -38,7 +45,7 @@ def summed_by(keys: Sequence[str]) -> Combine:
         sums = [F.sum(name).alias(name) for name in rows.columns if name not in keys]
         return rows.groupBy(*keys).agg(*sums)
 
-    return combine
+    return Combine(keys, combine)
 
 
 class AppendTable:
@@ -134,7 +141,7 @@ class KeyedTable(AppendTable):
         kept = self._parts_to_keep(live)
         if live[kept:]:
             rows = rows.unionByName(super()._read(live[kept:], last))
-        return self._combine(rows), {"live": [*live[:kept], load]}
+        return self._combine.reduce(rows), {"live": [*live[:kept], load]}
 
     def _live_loads(self, last: dict) -> list[int]:
         return last["live"]
@@ -147,5 +154,15 @@ class KeyedTable(AppendTable):
         return len(live)
 
     def _read(self, loads: Sequence[int], commit: dict) -> DataFrame:
-        rows = super()._read(loads, commit)
-        return self._combine(rows) if len(loads) > 1 else rows
+        """While the later parts have few keys, only the rows of those keys are shuffled."""
+        oldest = super()._read(loads[:1], commit)
+        if len(loads) == 1:
+            return oldest
+        later, key = super()._read(loads[1:], commit), F.struct(*self._combine.keys).alias("_key")
+        changed = Dictionary.measured(later.select(key), "_key")
+        if not changed.may_broadcast:
+            return self._combine.reduce(oldest.union(later))
+        touched, untouched = (
+            changed.attach(oldest.select("*", key), how).drop("_key") for how in ("semi", "anti")
+        )
+        return untouched.unionByName(self._combine.reduce(touched.union(later)))
