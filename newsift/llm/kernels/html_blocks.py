@@ -52,6 +52,7 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
 # How many of a block's enclosing elements are noted, from the outside in.
 _MAX_DEPTH = 32
 
+# Where a block stands. Each article element has a number of its own, from the last of these on.
 OUTSIDE, IN_MAIN, IN_ARTICLE = 0, 1, 2
 
 
@@ -118,12 +119,14 @@ class _Reader:
             return
         parent, is_block = self._stack[-1], tag in _BLOCKS
         values = _attribute_values(attributes)
-        landmark = {"article": IN_ARTICLE, "main": IN_MAIN}.get(values.get("role", tag), OUTSIDE)
-        is_furniture = (
+        landmarks = {"article": IN_ARTICLE + self._elements, "main": IN_MAIN}
+        landmark = landmarks.get(values.get("role", tag), OUTSIDE)
+        # Whatever is wrapped around the main element, such as a form, is not furniture after all.
+        is_furniture = landmark != IN_MAIN and (
             parent.is_furniture
             or tag in _FURNITURE
             or (tag == "header" and parent.landmark == OUTSIDE)
-            or (bool(values) and tag not in ("html", "body", "main") and _names_furniture(values))
+            or (bool(values) and tag not in ("html", "body") and _names_furniture(values))
         )
         self._elements += 1
         own = (self._elements,) if is_block and len(parent.ancestors) < _MAX_DEPTH else ()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections import Counter
 from collections.abc import Sequence
@@ -11,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 
 from newsift.llm.kernels.arrays import changes, offsets_of, owners_of, reduced
-from newsift.llm.kernels.html_blocks import OUTSIDE, Block
+from newsift.llm.kernels.html_blocks import IN_ARTICLE, IN_MAIN, OUTSIDE, Block
 from newsift.llm.kernels.texts import Texts
 
 MAX_LINK_SHARE = 0.6
-# The headline's element is the article once it holds this share of the richest element's text.
+# An element is taken for the article only if it holds this share of the text that it competes with.
 _MIN_BODY_SHARE = 0.25
 
 
@@ -52,7 +53,7 @@ class TemplateRule:
     """When repeated text is a host's template.
 
     A substring counts from ``min_tokens`` words and block tags on. It must stand on ``min_pages``
-    distinct pages and ``min_share`` of them. Within an article or main element, where quotations
+    distinct pages and ``min_share`` of them. Within an article element, where quotations
     and reprints repeat too, the stricter ``article_`` bounds hold. A block goes if such substrings
     cover ``min_cover`` of its tokens.
     """
@@ -73,7 +74,7 @@ class TemplateRule:
         counts = pages_per_substring(tokens.hashes, tokens.offsets[first_blocks], self.min_tokens)
 
         needed = np.where(
-            [block.landmark == OUTSIDE for block in blocks],
+            [block.landmark < IN_ARTICLE for block in blocks],
             max(self.min_pages, math.ceil(self.min_share * len(pages))),
             max(self.article_pages, math.ceil(self.article_share * len(pages))),
         )
@@ -86,9 +87,24 @@ class TemplateRule:
 
 
 def candidates(blocks: Sequence[Block]) -> list[Block]:
-    """The blocks in the page's article elements, or else in its main element, or else all."""
-    innermost = max((block.landmark for block in blocks), default=OUTSIDE)
-    return [block for block in blocks if block.landmark == innermost]
+    """The blocks of the page's own article element, or else of its main element, or else all.
+
+    Teasers and comments are article elements too. The page's own has the headline, or else most
+    text, and then takes the headline before it.
+    """
+    sizes, headed = Counter(), {block.landmark for block in blocks if block.tag == "h1"}
+    for block in blocks:
+        sizes[block.landmark] += len(block.text) * (block.link_share <= MAX_LINK_SHARE)
+    articles = [place for place in sizes if place >= IN_ARTICLE]
+    own = max(articles, key=lambda place: (place in headed, sizes[place]), default=None)
+    if own in headed or sizes[own] > _MIN_BODY_SHARE * sizes.total():
+        before = itertools.takewhile(lambda block: block.landmark != own, blocks)
+        headline = [block for block in before if block.tag == "h1" and own not in headed][-1:]
+        chosen = headline + [block for block in blocks if block.landmark == own]
+        return [block._replace(ancestors=(), landmark=IN_ARTICLE) for block in chosen]
+    place = IN_MAIN if sizes[IN_MAIN] else OUTSIDE
+    chosen = [block for block in blocks if block.landmark == place] or blocks
+    return [block._replace(landmark=OUTSIDE) for block in chosen]
 
 
 def article_of(blocks: Sequence[Block], unique: Sequence[Block]) -> Sequence[Block]:
@@ -98,7 +114,7 @@ def article_of(blocks: Sequence[Block], unique: Sequence[Block]) -> Sequence[Blo
     none, it is the unique text, apart from lists of links, in the element around the headline or
     else in the element that holds most.
     """
-    if blocks and blocks[0].landmark != OUTSIDE:
+    if blocks and blocks[-1].landmark == IN_ARTICLE:
         return unique or blocks
     prose = [block for block in unique if block.link_share <= MAX_LINK_SHARE or block.tag == "h1"]
     direct, within = Counter(), Counter()

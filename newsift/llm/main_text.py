@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsift.llm.frames import require, stored, utf8, with_text_columns
-from newsift.llm.kernels.html_blocks import OUTSIDE, Block, page_blocks
+from newsift.llm.kernels.html_blocks import Block, page_blocks
 from newsift.llm.kernels.templates import TemplateRule, article_of, candidates
 from newsift.llm.kernels.texts import ROW_BYTES, as_strings
 from newsift.llm.url_rules import url_host
@@ -63,11 +63,8 @@ def extract_main_text(
 
 def _read_pages(batch: pa.Array) -> list:
     """Each page's candidate blocks, compressed for the shuffle, and their size before."""
-    contents = []
-    for page in as_strings(batch).to_pylist():
-        blocks = candidates(page_blocks(page))
-        blocks = [own if own.landmark == OUTSIDE else own._replace(ancestors=()) for own in blocks]
-        contents.append(json.dumps(blocks, ensure_ascii=False).encode())
+    pages = (candidates(page_blocks(page)) for page in as_strings(batch).to_pylist())
+    contents = [json.dumps(blocks, ensure_ascii=False).encode() for blocks in pages]
     return [[pa.compress(own, "zstd", asbytes=True) for own in contents], list(map(len, contents))]
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from newsift.llm import queries
 from newsift.llm.kernels.arrays import offsets_of
 from newsift.llm.kernels.html_blocks import page_blocks
-from newsift.llm.kernels.templates import pages_per_substring
+from newsift.llm.kernels.templates import candidates, pages_per_substring
 from newsift.llm.main_text import extract_main_text
 from newsift.session import small_table
 from tests.llm.made_up import by_repr, prose, with_clashes
@@ -83,6 +83,18 @@ def test_blocks(markup, blocks):
     assert [block.text for block in page_blocks(markup)] == blocks
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<article>a long teaser</article><article><h1>Title</h1>body<article>comment</article>",
+        "<form><main><h1>Title</h1><article>body</article><article><a>a long teaser</a></article>",
+        "<p>motto<main><h1>Title</h1><p>body</main><article>hi</article>",
+    ],
+)
+def test_teasers_and_comments_are_not_the_pages_own_article(markup):
+    assert [block.text for block in candidates(page_blocks(markup))] == ["Title", "body"]
+
+
 @given(st.lists(st.text("ab", max_size=20), min_size=1, max_size=5), st.integers(1, 7))
 @settings(deadline=None)
 def test_the_suffix_array_counts_pages_like_a_substring_search(pages, length):
