@@ -42,6 +42,7 @@ FAN_OUT = 512
 
 _ADDED = "n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _LAST_ID = np.iinfo(np.int64).max
+_MAX_CONTINUATION_BYTES = 3
 
 _Step = Callable[[SuffixSort, pa.Table, int], Iterator[Parcel]]
 
@@ -49,6 +50,7 @@ _Step = Callable[[SuffixSort, pa.Table, int], Iterator[Parcel]]
 def find_repeated_spans(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
+    whole_characters: bool = False,
     shard_bytes: int = SHARD_BYTES,
     fan_out: int = FAN_OUT,
 ) -> DataFrame:
@@ -56,7 +58,7 @@ def find_repeated_spans(
 
     Gives one row per input row. In place of ``text`` it has ``n_bytes``, the maximal ``removed``
     spans as UTF-8 offsets, and the remaining bytes as ``kept``. Strings are judged on the input and
-    never cross documents.
+    never cross documents. With ``whole_characters``, a character that is cut in part goes whole.
 
     A null text is empty. Rows with the same id do not cut each other, and a null id counts as the
     largest. A task holds about ``shard_bytes`` of text, or one longer text, and exchanges runs with
@@ -102,7 +104,7 @@ def find_repeated_spans(
         by_shard(shards)
         .cogroup(by_shard(cuts))
         .applyInArrow(
-            lambda shard, arrived: _apply_cuts(_in_order(shard), arrived, added),
+            lambda shard, arrived: _apply_cuts(_in_order(shard), arrived, added, whole_characters),
             StructType([shards.schema["row"], *StructType.fromDDL(_ADDED)]),
         )
         .select("row.*", *added.names)
@@ -115,21 +117,15 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFr
     A character that is cut in part goes whole. A document that is cut to nothing goes too.
     """
     nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("other"))
-    found = find_repeated_spans(nested.withColumn("has_text", F.isnotnull("text")), min_bytes)
-    text = F.when(F.col("has_text"), _whole_characters()("kept"))
+    flagged = nested.withColumn("has_text", F.isnotnull("text"))
+    found = find_repeated_spans(flagged, min_bytes, whole_characters=True)
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
     names = [name.replace("`", "``") for name in docs.columns]
     return found.where((F.length("kept") > 0) | (F.col("n_bytes") == 0)).select(
         *[text.alias(name) if name == "text" else F.col(f"other.`{name}`") for name in names]
     )
 
 
-def _whole_characters() -> Callable:
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([text.decode(errors="ignore") for text in kept.to_pylist()], pa.string())
-
-    return F.arrow_udf(decode, "string")
-
-
 def _sharded(docs: DataFrame, grid: Grid) -> DataFrame:
     """Each row with its shard. Hashing id and text spreads both copies and repeated ids."""
     doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
@@ -155,9 +151,14 @@ def _in_order(shard: pa.Table) -> pa.Table:
     return shard.sort_by([("id", "ascending"), ("text", "ascending")])
 
 
-def _apply_cuts(shard: pa.Table, arrived: pa.Table, added: pa.Schema) -> pa.Table:
+def _apply_cuts(shard: pa.Table, arrived: pa.Table, added: pa.Schema, whole: bool) -> pa.Table:
     texts = Texts.of(shard["text"])
     is_removed = removed_bytes(texts, arrived)
+    if whole:
+        continuing = np.flatnonzero(texts.data[1:] & 0xC0 == 0x80) + 1
+        for _ in range(_MAX_CONTINUATION_BYTES):
+            torn = continuing[is_removed[continuing] != is_removed[continuing - 1]]
+            is_removed[torn] = is_removed[torn - 1] = True
     # A gap after each text keeps the spans of neighbouring texts apart.
     starts, ends = true_runs(np.insert(is_removed, texts.offsets[1:], False))
     origins = texts.offsets + np.arange(len(texts.offsets))

@@ -86,6 +86,13 @@ def test_removal_keeps_columns_and_whole_characters(spark):
     assert texts == {1: shared + "é", 2: "own !", 4: None}
 
 
+def test_the_remains_of_two_cut_characters_do_not_form_a_third(spark):
+    # The first characters share their last byte, and the last ones their first.
+    shared = prose(1, 30)
+    docs = documents(spark, [(1, f"é{shared}😀"), (2, f"a©{shared}😁b")])
+    assert remove_repeated_spans(docs).where("doc_id = 2").first().text == "ab"
+
+
 def test_the_stored_documents_match_brute_force(spark, small):
     rows = queries.table(spark, small, "documents").select("doc_id", "text").collect()
     expected = [
