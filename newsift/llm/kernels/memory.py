@@ -8,7 +8,7 @@ import pyarrow as pa
 # The parameter numbers of glibc's mallopt.
 _M_TRIM_THRESHOLD, _M_MMAP_THRESHOLD = -1, -3
 
-KEPT_BYTES = 256 << 20
+KEPT_BYTES = 96 << 20
 LARGEST_KEPT_ARRAY = 32 << 20
 
 
