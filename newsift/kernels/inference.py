@@ -12,7 +12,7 @@ import pyarrow as pa
 POSITIONS_PER_CALL = 8192
 
 
-def open_network(network: bytes) -> onnxruntime.InferenceSession:
+def open_network(network: bytes | str) -> onnxruntime.InferenceSession:
     """A session on one thread, as Spark already runs a task on every core."""
     options = onnxruntime.SessionOptions()
     options.intra_op_num_threads = options.inter_op_num_threads = 1
@@ -37,10 +37,13 @@ def _run(session: onnxruntime.InferenceSession, id_lists: pa.Array, output: str)
     return session.run([output], inputs)[0]
 
 
-def run_batches(batches: Iterator[pa.Array], network: bytes, output: str) -> Iterator[pa.Array]:
+def run_batches(
+    batches: Iterator[pa.Array], network: bytes | str, output: str
+) -> Iterator[pa.Array]:
     """One named output of the network for each id list; null for a null or empty list.
 
-    Lists go through the network longest first, so that each call needs little padding.
+    The network is an ONNX file's content or its path. Lists go through it longest first, so that
+    each call needs little padding.
     """
     session = open_network(network)
     for id_lists in batches:

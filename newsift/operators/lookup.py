@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_OPTION = "spark.newsift.maxBroadcastBytes"
@@ -17,6 +17,11 @@ ENTRY_OVERHEAD_BYTES = 64
 SALTS = 32
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a dictionary or a network may have if it is to be broadcast."""
+    return int(spark.conf.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """A table with one row per key, with its number of rows and its size in memory."""
@@ -39,9 +44,7 @@ class Dictionary:
     @property
     def may_broadcast(self) -> bool:
         """Whether the entries are within the session's broadcast limit."""
-        options = self.entries.sparkSession.conf
-        limit = options.get(BROADCAST_LIMIT_OPTION, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_bytes <= int(limit)
+        return self.size_bytes <= broadcast_limit(self.entries.sparkSession)
 
     @cached_property
     def collected(self) -> pa.Table:

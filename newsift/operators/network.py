@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.errors import InputError
 from newsift.functions.scores import logit_margin, predicted_class
 from newsift.kernels.inference import run_batches
+from newsift.operators.lookup import broadcast_limit
 from newsift.operators.subwords import SubwordVocabulary
 from newsift.operators.terms import carried_columns
+from newsift.sources import files
+from newsift.sources.scratch import fresh_folder
 
 # An ONNX file is one protocol-buffer message, and cannot be larger than this.
 MAX_NETWORK_BYTES = 2**31 - 1
@@ -35,15 +39,24 @@ class Encoder:
         self.vocabulary = vocabulary
 
     @cached_property
-    def _shared(self) -> Broadcast:
-        return self._spark.sparkContext.broadcast(self.network)
+    def _fetch(self) -> Callable[[], bytes | str]:
+        """Gives a task the network, or beyond the broadcast limit its executor's copy as a path."""
+        context = self._spark.sparkContext
+        if len(self.network) <= broadcast_limit(self._spark):
+            shared = context.broadcast(self.network)
+            return lambda: shared.value
+        name = f"{uuid.uuid4().hex}.onnx"
+        path = f"{fresh_folder(self._spark, 'network')}/{name}"
+        files.write_bytes(self._spark, path, self.network)
+        context.addFile(files.qualified(self._spark, path))
+        return lambda: SparkFiles.get(name)
 
     def _output(self, name: str, input_ids: Column | str) -> Column:
-        shared = self._shared
+        fetch = self._fetch
 
         @F.arrow_udf("array<float>")
         def network(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return run_batches(batches, shared.value, name)
+            return run_batches(batches, fetch(), name)
 
         return network(input_ids)
 

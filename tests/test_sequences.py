@@ -9,9 +9,11 @@ import pytest
 from newsift.errors import InputError
 from newsift.kernels.inference import run_batches
 from newsift.kernels.wordpiece import encode_batches
+from newsift.operators.lookup import BROADCAST_LIMIT_OPTION
+from newsift.operators.network import Encoder
 from newsift.operators.subwords import SubwordVocabulary
 from newsift.plans import sequences
-from newsift.session import session_options
+from newsift.session import session_options, small_table
 from tests import brute_force
 from tests.helpers import evaluated, keyed
 
@@ -115,6 +117,20 @@ def test_encoder_vectors_do_not_depend_on_batching(spark, folder):
     assert [rows[s.doc_id].id_count for s in sources] == lengths
 
 
+def test_a_network_beyond_the_broadcast_limit_travels_as_a_file(spark, small):
+    context, network = spark.sparkContext, brute_force.saved_model(small, "bert").network
+    shipped, answers = [len(context.listFiles)], []
+    for limit in (len(network), len(network) - 1):
+        with session_options(spark, {BROADCAST_LIMIT_OPTION: str(limit)}):
+            encoder = Encoder(spark, network, SubwordVocabulary(spark, TOY_PIECES))
+            ids = small_table(spark, [([101, 200, 102],), (None,)], "ids array<int>")
+            answers.append([logits for (logits,) in ids.select(encoder.logits("ids")).collect()])
+        shipped.append(len(context.listFiles))
+    assert np.diff(shipped).tolist() == [0, 1]
+    assert answers[0] == answers[1]
+    assert (len(answers[1][0]), answers[1][1]) == (2, None)
+
+
 def test_truncation_report(spark, folder):
     rows = keyed(sequences.truncation_report(spark, folder), "split", "max_length")
     splits = {source.split for source in brute_force.corpus(folder)}
