@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -13,7 +14,8 @@ from newsift.operators.lookup import Dictionary
 from newsift.session import shuffle_partitions
 
 RANGES_PER_PARTITION = 4
-MAX_RANGES = 10_000
+# Bounds the size of the quantile sketch. More ranges than this lie evenly between the quantiles.
+MAX_QUANTILES = 10_000
 
 
 def with_range_number(rows: DataFrame, column: str, output: str) -> DataFrame:
@@ -22,15 +24,23 @@ def with_range_number(rows: DataFrame, column: str, output: str) -> DataFrame:
     Equal values share a range, and larger values never get a lower number. The bounds are fixed
     here, by one pass over the column, so a task that is run again gives the same numbers.
     """
-    count = min(RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_RANGES)
+    wanted = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    count = min(wanted, MAX_QUANTILES)
     # Adding zero turns -0.0 into 0.0, which would otherwise fall on different sides of a bound.
     valued = rows.withColumn("_value", F.col(column).cast("double") + 0.0)
-    quantiles = valued.approxQuantile("_value", [i / count for i in range(1, count)], 0.25 / count)
-    bounds = sorted({-math.inf, 0.0, *quantiles, math.inf})
+    quantiles = valued.approxQuantile("_value", [i / count for i in range(count + 1)], 0.25 / count)
+    steps = _steps_between(quantiles, math.ceil(wanted / count))
+    bounds = sorted({-math.inf, 0.0, *quantiles[1:-1], *steps, math.inf})
     ranges = Bucketizer(splits=bounds, inputCol="_value", outputCol=output)
     return ranges.transform(valued).withColumn(output, F.col(output).cast("int")).drop("_value")
 
 
+def _steps_between(values: Sequence[float], parts: int) -> list[float]:
+    """The points that cut each finite gap between ascending values into equal parts."""
+    gaps = [(low, high - low) for low, high in pairwise(values) if 0 < high - low < math.inf]
+    return [low + width / parts * step for low, width in gaps for step in range(1, parts)]
+
+
 def with_position(rows: DataFrame, by: Sequence[str], order: str, output: str) -> DataFrame:
     """Number the rows of each group from 0, by a numeric column whose values are distinct.
 
