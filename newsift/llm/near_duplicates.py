@@ -89,7 +89,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     kept = near_duplicate_groups(docs, similarity).where("kept")
     keys = kept.select(F.struct("doc_id", "text_hash").alias("key"))
     rows = docs.select(_row_key().dropFields("is_last").alias("key"), F.struct("*").alias("row"))
-    return rows.join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # Repeated rows go first, in the tasks that read them, so that they never meet in the join.
+    return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
 
 def _row_key() -> Column:
