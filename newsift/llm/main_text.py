@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from newsift.llm.copies import answered_once
 from newsift.llm.frames import require, stored, utf8, with_text_columns
 from newsift.llm.kernels.html_blocks import Block, page_blocks
 from newsift.llm.kernels.templates import TemplateRule, article_of, candidates
@@ -45,6 +46,13 @@ def extract_main_text(
         utf8("html").alias("text"),
         F.struct("*").dropFields("html", "text").alias("row"),
     )
+    key = F.xxhash64(F.col("row").cast("string"))
+    articles = answered_once(hosted, key, lambda own: _extracted(own, rule, shard_bytes))
+    return articles.select("row.*", "text")
+
+
+def _extracted(hosted: DataFrame, rule: TemplateRule, shard_bytes: int) -> DataFrame:
+    """From each page's ``host``, HTML ``text`` and ``row`` to its ``row`` and article ``text``."""
     size = F.sum(F.coalesce(F.length("text"), F.lit(0)) + ROW_BYTES)
     shards = hosted.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards"))
     large_hosts = Dictionary.measured(stored(shards.where("shards > 1"), "large-hosts"), "host")
@@ -52,12 +60,8 @@ def extract_main_text(
     shard = F.pmod(F.xxhash64(F.col("row").cast("string"), "text"), F.coalesce("shards", F.lit(1)))
     dealt = large_hosts.attach(hosted).select(utf8("host"), shard.alias("shard"), "row", "text")
     read = with_text_columns(dealt, "blocks binary, size long", _read_pages).drop("text")
-    return (
-        read.groupBy("host", "shard")
-        .applyInArrow(
-            lambda own: _articles(own, rule), StructType([read.schema["row"]]).add("text", "string")
-        )
-        .select("row.*", "text")
+    return read.groupBy("host", "shard").applyInArrow(
+        lambda own: _articles(own, rule), StructType([read.schema["row"]]).add("text", "string")
     )
 
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.group import GroupedData
 from pyspark.sql.types import StructType
 
+from newsift.llm.copies import answered_once
 from newsift.llm.frames import arrow_schema, require, shard_count, stored, utf8
 from newsift.llm.kernels.anchors import Anchoring
 from newsift.llm.kernels.arrays import offsets_of, reduced, true_runs
@@ -61,17 +62,47 @@ def find_repeated_spans(
     never cross documents. With ``whole_characters``, a character that is cut in part goes whole.
 
     A null text is empty. Rows with the same id do not cut each other, and a null id counts as the
-    largest. A task holds about ``shard_bytes`` of text, or one longer text, and exchanges runs with
-    at most ``fan_out`` others; neither changes the result. No rows give no rows.
+    largest. A row that is repeated many times is sorted once. A task holds about ``shard_bytes`` of
+    text, or one longer text, and exchanges runs with at most ``fan_out`` others; neither changes
+    the result. No rows give no rows.
     """
     require(1 <= min_bytes <= 10_000, "min_bytes must lie between 1 and 10,000")
     require(shard_bytes > 0 and fan_out > 1, "shard_bytes must be positive, and fan_out above 1")
-    total = docs.agg(F.sum(F.coalesce(F.length(utf8()), F.lit(0)) + ROW_BYTES)).first()[0]
-    grid = Grid.holding(shard_count(docs.sparkSession, total or 0, shard_bytes), fan_out)
-    anchoring = Anchoring.for_windows(min_bytes)
 
-    def by_shard(rows: DataFrame) -> GroupedData:
-        return rows.repartitionById(grid.shards, "shard").groupBy("shard")
+    def cut(rows: DataFrame) -> DataFrame:
+        total = rows.agg(F.sum(F.coalesce(F.length("text"), F.lit(0)) + ROW_BYTES)).first()[0]
+        grid = Grid.holding(shard_count(docs.sparkSession, total or 0, shard_bytes), fan_out)
+        return _cut_repeats(rows, Anchoring.for_windows(min_bytes), grid, whole_characters)
+
+    added = StructType.fromDDL(_ADDED).names
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"),
+        utf8(),
+        F.struct("*").dropFields("text", *added).alias("row"),
+    )
+    return answered_once(rows, F.col("id"), cut).select("row.*", *added)
+
+
+def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """The documents with what :func:`find_repeated_spans` keeps as their ``text``.
+
+    A character that is cut in part goes whole. A document that is cut to nothing goes too.
+    """
+    nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("other"))
+    flagged = nested.withColumn("has_text", F.isnotnull("text"))
+    found = find_repeated_spans(flagged, min_bytes, whole_characters=True)
+    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
+    names = [name.replace("`", "``") for name in docs.columns]
+    return found.where((F.length("kept") > 0) | (F.col("n_bytes") == 0)).select(
+        *[text.alias(name) if name == "text" else F.col(f"other.`{name}`") for name in names]
+    )
+
+
+def _cut_repeats(rows: DataFrame, anchoring: Anchoring, grid: Grid, whole: bool) -> DataFrame:
+    """The merge sort itself, from ``id``, ``text`` and ``row`` to ``row`` and the added columns."""
+
+    def by_shard(dealt: DataFrame) -> GroupedData:
+        return dealt.repartitionById(grid.shards, "shard").groupBy("shard")
 
     def exchanged(parcels: DataFrame, *steps: _Step) -> DataFrame:
         for step in steps:
@@ -90,51 +121,30 @@ def find_repeated_spans(
         ids = shard["id"].to_numpy()
         return as_table(sort.sort_stretches(Texts.of(shard["text"]), ids, answers))
 
-    sightings = by_shard(_sharded(docs, grid)).applyInArrow(announce, PARCEL_COLUMNS)
+    sightings = by_shard(_sharded(rows, grid)).applyInArrow(announce, PARCEL_COLUMNS)
     answers = stored(exchanged(sightings, SuffixSort.meet, SuffixSort.relay), "repeated-anchors")
     runs = (
-        by_shard(_sharded(docs, grid))
+        by_shard(_sharded(rows, grid))
         .cogroup(by_shard(answers))
         .applyInArrow(sort_stretches, PARCEL_COLUMNS)
     )
     cuts = exchanged(runs, SuffixSort.merge_stretches, SuffixSort.merge_windows, SuffixSort.relay)
 
-    shards, added = _sharded(docs, grid), arrow_schema(_ADDED)
+    shards, added = _sharded(rows, grid), arrow_schema(_ADDED)
     return (
         by_shard(shards)
         .cogroup(by_shard(cuts))
         .applyInArrow(
-            lambda shard, arrived: _apply_cuts(_in_order(shard), arrived, added, whole_characters),
+            lambda shard, arrived: _apply_cuts(_in_order(shard), arrived, added, whole),
             StructType([shards.schema["row"], *StructType.fromDDL(_ADDED)]),
         )
-        .select("row.*", *added.names)
     )
 
 
-def remove_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """The documents with what :func:`find_repeated_spans` keeps as their ``text``.
-
-    A character that is cut in part goes whole. A document that is cut to nothing goes too.
-    """
-    nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("other"))
-    flagged = nested.withColumn("has_text", F.isnotnull("text"))
-    found = find_repeated_spans(flagged, min_bytes, whole_characters=True)
-    text = F.when(F.col("has_text"), F.col("kept").cast("string"))
-    names = [name.replace("`", "``") for name in docs.columns]
-    return found.where((F.length("kept") > 0) | (F.col("n_bytes") == 0)).select(
-        *[text.alias(name) if name == "text" else F.col(f"other.`{name}`") for name in names]
-    )
-
-
-def _sharded(docs: DataFrame, grid: Grid) -> DataFrame:
+def _sharded(rows: DataFrame, grid: Grid) -> DataFrame:
     """Each row with its shard. Hashing id and text spreads both copies and repeated ids."""
-    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return docs.select(
-        F.pmod(F.xxhash64(doc_id, utf8()), F.lit(grid.shards)).cast("int").alias("shard"),
-        doc_id.alias("id"),
-        utf8(),
-        F.struct("*").dropFields("text", *StructType.fromDDL(_ADDED).names).alias("row"),
-    )
+    shard = F.pmod(F.xxhash64("id", "text"), F.lit(grid.shards))
+    return rows.select(shard.cast("int").alias("shard"), "*")
 
 
 def _sort_at(key: tuple[pa.Scalar], anchoring: Anchoring, grid: Grid) -> SuffixSort:

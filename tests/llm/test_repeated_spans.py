@@ -73,6 +73,11 @@ def test_texts_full_of_chance_repeats_match_brute_force(spark, length):
     assert result == brute_force(rows, length)
 
 
+def test_rows_that_make_up_a_third_of_the_table_match_brute_force(spark):
+    rows = awkward_rows() + [(6, prose(1, 300))] * 500 + [(None, None), (7, prose(7, 40))] * 20
+    assert found(documents(spark, rows), shard_bytes=60_000) == brute_force(rows, 50)
+
+
 def test_no_rows_give_no_rows(spark):
     assert found(documents(spark, [])) == []
 
