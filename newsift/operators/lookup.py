@@ -60,6 +60,9 @@ class Dictionary:
         """
         if self.may_broadcast:
             return rows.join(F.broadcast(self.entries), self.key, how)
-        salted = rows.withColumn("_salt", F.pmod(F.hash("*"), F.lit(SALTS)))
+        # Spark hashes no maps, so a row that holds one is hashed as text.
+        has_map = any("map<" in kind for _, kind in rows.dtypes)
+        content = F.struct("*").cast("string") if has_map else "*"
+        salted = rows.withColumn("_salt", F.pmod(F.hash(content), F.lit(SALTS)))
         copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
         return salted.join(copies.hint("merge"), [self.key, "_salt"], how).drop("_salt")
