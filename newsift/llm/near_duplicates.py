@@ -87,9 +87,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each group, with all its columns: the one with the smallest ``doc_id``."""
     kept = near_duplicate_groups(docs, similarity).where("kept")
-    keys = kept.select(F.struct("doc_id", "text_hash").alias("key"))
-    rows = docs.select(_row_key().dropFields("is_last").alias("key"), F.struct("*").alias("row"))
-    # Repeated rows go first, in the tasks that read them, so that they never meet in the join.
+    keys = kept.select(F.struct("doc_id", "text_hash").cast("string").alias("key"))
+    key = _row_key().dropFields("is_last").cast("string")
+    rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Repeated rows are thinned before the shuffle, which the join reuses if the key is flat.
     return rows.dropDuplicates(["key"]).join(keys, "key", "left_semi").select("row.*")
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from newsift.llm import queries
 from newsift.llm.components import component_roots
-from newsift.llm.frames import workspace
+from newsift.llm.frames import stored, workspace
 from newsift.llm.kernels.arrays import mixed, offsets_of
 from newsift.llm.kernels.minhash import signatures
 from newsift.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
@@ -102,3 +102,10 @@ def test_densified_signatures_estimate_the_similarity_without_bias(union):
     left = signatures(pairs[:, :size].ravel(), offsets, 240)
     right = signatures(pairs[:, -size:].ravel(), offsets, 240)
     assert (left == right).mean() == pytest.approx(0.6, abs=0.01)
+
+
+def test_dropping_shuffles_the_texts_once_and_the_kept_keys_once(spark, no_broadcasts):
+    docs = stored(documents(spark, [(1, prose(1, 40))] * 50 + [(2, prose(2, 40))]), "documents")
+    kept = drop_near_duplicates(docs)
+    assert kept._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
