@@ -11,7 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from newsift.llm.kernels.arrays import changes, offsets_of, owners_of, reduced
+from newsift.llm.kernels.arrays import (
+    changes,
+    is_member,
+    mixed,
+    offsets_of,
+    owners_of,
+    ranges,
+    reduced,
+)
 from newsift.llm.kernels.html_blocks import IN_ARTICLE, IN_MAIN, OUTSIDE, Block
 from newsift.llm.kernels.texts import Texts
 
@@ -48,6 +56,54 @@ def pages_per_substring(tokens: np.ndarray, offsets: np.ndarray, length: int) ->
     return counts
 
 
+def _token_streams(pages: Sequence[Sequence[Block]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pages' words and block tags end to end, and their offsets by block and by page."""
+    streams = [f"<{b.tag}> {b.text} </{b.tag}>" for page in pages for b in page]
+    words = Texts.of(pa.array(streams, pa.large_string())).words()
+    return words.hashes, words.offsets, words.offsets[offsets_of([len(page) for page in pages])]
+
+
+def _substring_hashes(tokens: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
+    hashes = np.zeros(len(places), np.uint64)
+    for step in range(length):
+        hashes = mixed(hashes ^ tokens[places + step])
+    return hashes.view(np.int64)
+
+
+@dataclass(frozen=True)
+class PageCounts:
+    """Ascending hashes of ``substrings``, and on how many ``pages`` of a ``total`` each stands."""
+
+    substrings: np.ndarray
+    pages: np.ndarray
+    total: int
+
+    @classmethod
+    def of(cls, pages: Sequence[Sequence[Block]], length: int, above: float) -> PageCounts:
+        """Count the substrings of ``length`` tokens that more than ``above`` of the pages hold."""
+        tokens, _, offsets = _token_streams(pages)
+        counts = pages_per_substring(tokens, offsets, length)
+        places = np.flatnonzero(counts > max(above, 0))
+        substrings, firsts = np.unique(_substring_hashes(tokens, places, length), return_index=True)
+        return cls(substrings, counts[places[firsts]], len(pages))
+
+    def held_by(self, pages: Sequence[Sequence[Block]], length: int) -> list[np.ndarray]:
+        """Which of these substrings each page holds, ascending and once each."""
+        tokens, _, offsets = _token_streams(pages)
+        places = np.flatnonzero(self.at_places(tokens, offsets, length))
+        hashes = _substring_hashes(tokens, places, length)
+        return [np.unique(own) for own in np.split(hashes, np.searchsorted(places, offsets[1:-1]))]
+
+    def at_places(self, tokens: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+        """The count of the ``length`` tokens from each place; 0 if unlisted or leaving the page."""
+        places = ranges(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
+        hashes = _substring_hashes(tokens, places, length)
+        is_listed = is_member(hashes, self.substrings)
+        counts = np.zeros(len(tokens), np.int64)
+        counts[places[is_listed]] = self.pages[np.searchsorted(self.substrings, hashes[is_listed])]
+        return counts
+
+
 @dataclass(frozen=True)
 class TemplateRule:
     """When repeated text is a host's template.
@@ -65,23 +121,31 @@ class TemplateRule:
     article_share: float = 0.6
     min_cover: float = 0.7
 
-    def unique_blocks(self, pages: Sequence[Sequence[Block]]) -> list[list[Block]]:
-        """The blocks of each of a host's distinct pages that are not template."""
-        blocks = [block for page in pages for block in page]
-        streams = pa.array([f"<{b.tag}> {b.text} </{b.tag}>" for b in blocks], pa.large_string())
-        tokens = Texts.of(streams).words()
-        first_blocks, sizes = offsets_of([len(page) for page in pages]), np.diff(tokens.offsets)
-        counts = pages_per_substring(tokens.hashes, tokens.offsets[first_blocks], self.min_tokens)
-
-        needed = np.where(
-            [block.landmark < IN_ARTICLE for block in blocks],
-            max(self.min_pages, math.ceil(self.min_share * len(pages))),
-            max(self.article_pages, math.ceil(self.article_share * len(pages))),
+    def needed_pages(self, total: int) -> tuple[int, int]:
+        """How many of a host's pages must hold a substring: outside an article, and within one."""
+        return (
+            max(self.min_pages, math.ceil(self.min_share * total)),
+            max(self.article_pages, math.ceil(self.article_share * total)),
         )
+
+    def unique_blocks(
+        self, pages: Sequence[Sequence[Block]], host: PageCounts | None = None
+    ) -> list[list[Block]]:
+        """The blocks of each of a host's distinct pages that are not template.
+
+        Unless these are all its pages, the counts over the whole ``host`` must be given.
+        """
+        blocks = [block for page in pages for block in page]
+        tokens, block_offsets, page_offsets = _token_streams(pages)
+        count, total = (host.at_places, host.total) if host else (pages_per_substring, len(pages))
+        counts, sizes = count(tokens, page_offsets, self.min_tokens), np.diff(block_offsets)
+
+        is_outside = [block.landmark < IN_ARTICLE for block in blocks]
+        needed = np.where(is_outside, *self.needed_pages(total))
         places = np.arange(len(counts))
         latest = np.where(counts >= np.repeat(needed, sizes), places, -self.min_tokens)
         is_covered = places - np.maximum.accumulate(latest) < self.min_tokens
-        cover = reduced(np.add, is_covered.astype(np.int64), tokens.offsets)
+        cover = reduced(np.add, is_covered.astype(np.int64), block_offsets)
         is_unique = iter((cover < self.min_cover * sizes).tolist())
         return [[block for block in page if next(is_unique)] for page in pages]
 

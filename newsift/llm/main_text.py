@@ -4,37 +4,51 @@ Pages are read into blocks where they lie. The blocks of one host then meet, the
 are concatenated, and a suffix array finds the long substrings that many distinct pages hold. The
 blocks that those cover are the host's template; the unique runs remain.
 
+A large host has one suffix array per shard, and their counts are added up before any page is
+judged. Sending every count would cost several times the text, so a first pass rules out the
+substrings that cannot reach the rule's share of the host, and a second counts the others exactly.
+
 Adverts, teasers and reader comments differ from page to page, so no repeat can reveal them. They
 are recognised by their markup while a page is read (see ``kernels.html_blocks``).
 """
 
 from __future__ import annotations
 
+import itertools
 import json
+from collections.abc import Callable, Iterator
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from newsift.llm.copies import answered_once
-from newsift.llm.frames import require, stored, utf8, with_text_columns
+from newsift.llm.frames import arrow_schema, require, stored, utf8, with_text_columns, workspace
+from newsift.llm.kernels.arrays import bounded_slices, changes, run_offsets
 from newsift.llm.kernels.html_blocks import Block, page_blocks
-from newsift.llm.kernels.templates import TemplateRule, article_of, candidates
-from newsift.llm.kernels.texts import ROW_BYTES, as_strings
+from newsift.llm.kernels.templates import PageCounts, TemplateRule, article_of, candidates
+from newsift.llm.kernels.texts import BATCH_BYTES, ROW_BYTES, as_strings
 from newsift.llm.url_rules import url_host
 from newsift.operators.lookup import Dictionary
 
 SHARD_BYTES = 4 << 20
 
+# The row without a substring counts all distinct pages of its shard.
+_COUNTS = "host binary, substring long, pages long"
+_HELD = "host binary, digest binary, substrings array<long>"
+_COUNT_BYTES = 32
+
 
 def extract_main_text(
     pages: DataFrame, rule: TemplateRule = TemplateRule(), shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Each row with its article as ``text`` in place of ``html``: one line per block, in order.
 
-    A host of more than ``shard_bytes`` of HTML is dealt at random into shards of that size. Each
-    has its own suffix array, in which a template's share of the pages is about the same.
+    A host of more than ``shard_bytes`` of blocks is dealt into shards of about that size. Every
+    page is judged by the counts over its whole host, so ``shard_bytes`` never changes the result.
 
     Null HTML is empty, and a page without an article has an empty text. Pages without a host are
     compared with no other. Pages whose candidate blocks are equal count as one, so repeated rows
@@ -42,27 +56,105 @@ def extract_main_text(
     """
     require(shard_bytes > 0 and rule.min_tokens > 0, "shard_bytes and min_tokens must be positive")
     hosted = pages.select(
-        url_host("url").alias("host"),
+        url_host("url").cast("binary").alias("host"),
         utf8("html").alias("text"),
         F.struct("*").dropFields("html", "text").alias("row"),
     )
-    key = F.xxhash64(F.col("row").cast("string"))
-    articles = answered_once(hosted, key, lambda own: _extracted(own, rule, shard_bytes))
+    read = with_text_columns(hosted, "blocks binary, size long", _read_pages).drop("text")
+    read, key = stored(read, "page-blocks"), F.xxhash64("host", "blocks")
+    articles = answered_once(read, key, lambda own: _extracted(own, rule, shard_bytes))
     return articles.select("row.*", "text")
 
 
-def _extracted(hosted: DataFrame, rule: TemplateRule, shard_bytes: int) -> DataFrame:
-    """From each page's ``host``, HTML ``text`` and ``row`` to its ``row`` and article ``text``."""
-    size = F.sum(F.coalesce(F.length("text"), F.lit(0)) + ROW_BYTES)
-    shards = hosted.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards"))
+def _extracted(read: DataFrame, rule: TemplateRule, shard_bytes: int) -> DataFrame:
+    """From each page's ``host``, ``blocks``, ``size`` and ``row`` to its ``row`` and ``text``."""
+    size = F.sum(F.col("size") + ROW_BYTES)
+    shards = read.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards"))
     large_hosts = Dictionary.measured(stored(shards.where("shards > 1"), "large-hosts"), "host")
 
-    shard = F.pmod(F.xxhash64(F.col("row").cast("string"), "text"), F.coalesce("shards", F.lit(1)))
-    dealt = large_hosts.attach(hosted).select(utf8("host"), shard.alias("shard"), "row", "text")
-    read = with_text_columns(dealt, "blocks binary, size long", _read_pages).drop("text")
-    return read.groupBy("host", "shard").applyInArrow(
-        lambda own: _articles(own, rule), StructType([read.schema["row"]]).add("text", "string")
+    # Equal pages meet in one shard, so the shards' distinct pages add up to those of the host.
+    shard = F.pmod(F.xxhash64("blocks"), F.coalesce("shards", F.lit(1)))
+    dealt = large_hosts.attach(read).withColumn("shard", shard)
+    is_split = F.isnotnull("shards") & (F.length("host") > 0)
+    totals = _host_counts(dealt.where(is_split).drop("row"), rule)
+
+    def articles(pages: pa.Table) -> pa.Table:
+        return _articles(pages, rule)
+
+    schema = StructType([read.schema["row"]]).add("text", "string")
+    whole = dealt.where(~is_split).groupBy("host", "shard").applyInArrow(articles, schema)
+    return whole.unionByName(_with_counts(dealt.where(is_split), totals, articles, schema))
+
+
+def _host_counts(dealt: DataFrame, rule: TemplateRule) -> DataFrame:
+    """One row per host, with the exact count of every substring that may be its template.
+
+    At first a shard keeps quiet about what stands on at most half the needed share of its pages.
+    That hides at most half the share of the host, so a template still shows with the other half.
+    The suspects that do are at most a mean page's tokens over that half, however large the host.
+    """
+    half = min(rule.min_share, rule.article_share) / 2
+    counts_schema, held_schema = arrow_schema(_COUNTS), arrow_schema(_HELD)
+
+    def report(shard: pa.Table) -> pa.Table:
+        pages = list(_distinct_pages(shard).values())
+        counts = PageCounts.of(pages, rule.min_tokens, half * len(pages))
+        substrings = pa.concat_arrays([pa.array(counts.substrings), pa.nulls(1, pa.int64())])
+        host = pa.repeat(shard["host"][0], len(substrings))
+        return pa.table([host, substrings, np.append(counts.pages, counts.total)], counts_schema)
+
+    def suspects_held(own: pa.Table) -> pa.Table:
+        pages = list(map(_blocks_of, own["blocks"].to_pylist(), own["size"].to_pylist()))
+        held = pa.array(_counts_of(own).held_by(pages, rule.min_tokens), pa.list_(pa.int64()))
+        return pa.table([own["host"], own["digest"], held], held_schema)
+
+    with workspace(dealt.sparkSession, "shard-counts") as store:
+        reports = dealt.groupBy("host", "shard").applyInArrow(report, _COUNTS)
+        sums = store(reports.groupBy("host", "substring").agg(F.sum("pages").alias("pages")))
+        hosts = sums.where(F.isnull("substring")).selectExpr("host", "pages AS total")
+        suspects = store(_common(sums.dropna(subset="substring"), hosts, half).dropna())
+
+        named = dealt.withColumn("digest", F.unhex(F.sha2("blocks", 256)))
+        held = _with_counts(named, suspects, suspects_held, StructType.fromDDL(_HELD)).distinct()
+        sightings = held.select("host", F.explode("substrings").alias("substring"))
+        exact = sightings.groupBy("host", "substring").agg(F.count("*").alias("pages"))
+        return stored(_common(exact, hosts, 2 * half), "host-counts")
+
+
+def _common(sums: DataFrame, hosts: DataFrame, share: float) -> DataFrame:
+    """Each host's ``total`` of pages, and the ``counts`` that reach that share of it, if any."""
+    common = (
+        sums.join(hosts, "host")
+        .where(F.col("pages") >= F.floor(F.col("total") * share))
+        .groupBy("host")
+        .agg(F.sort_array(F.collect_list(F.struct("substring", "pages"))).alias("counts"))
     )
+    return hosts.join(common, "host", "left")
+
+
+def _with_counts(
+    pages: DataFrame, hosts: DataFrame, compute: Callable[[pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Take the hosts' counts to their pages, and ``compute`` on a few of one host at a time."""
+
+    def by_host(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            codes = batch["host"].dictionary_encode().indices.to_numpy()
+            order, sizes = np.argsort(codes), batch["size"].to_numpy() + ROW_BYTES
+            for start, stop in itertools.pairwise(run_offsets(changes(codes[order]))):
+                own = order[start:stop]
+                for part in bounded_slices(sizes[own], BATCH_BYTES):
+                    yield from compute(pa.table(batch.take(own[part]))).to_batches()
+
+    entries = Dictionary.measured(hosts, "host")
+    listed = hosts.agg(F.sum(F.array_size("counts"))).first()[0] or 0
+    entries = replace(entries, size_bytes=entries.size_bytes + _COUNT_BYTES * listed)
+    return entries.attach(pages, "inner").mapInArrow(by_host, schema)
+
+
+def _counts_of(pages: pa.Table) -> PageCounts:
+    substrings, counts = pages["counts"][:1].combine_chunks().flatten().flatten()
+    return PageCounts(substrings.to_numpy(), counts.to_numpy(), pages["total"][0].as_py())
 
 
 def _read_pages(batch: pa.Array) -> list:
@@ -77,12 +169,18 @@ def _blocks_of(content: bytes, size: int) -> list[Block]:
     return [Block(text, tag, tuple(ancestors), *rest) for text, tag, ancestors, *rest in entries]
 
 
+def _distinct_pages(shard: pa.Table) -> dict[bytes, list[Block]]:
+    sizes = dict(zip(shard["blocks"].to_pylist(), shard["size"].to_pylist(), strict=True))
+    return {content: _blocks_of(content, size) for content, size in sizes.items()}
+
+
 def _articles(shard: pa.Table, rule: TemplateRule) -> pa.Table:
-    contents = shard["blocks"].to_pylist()
-    distinct = dict(zip(contents, shard["size"].to_pylist(), strict=True))
-    pages = [_blocks_of(content, size) for content, size in distinct.items()]
-    unique = rule.unique_blocks(pages) if shard["host"][0].as_py() else pages
+    """The articles of all pages of a host, or of some that come with its ``counts``."""
+    distinct = _distinct_pages(shard)
+    pages = list(distinct.values())
+    host = _counts_of(shard) if "counts" in shard.column_names else None
+    unique = rule.unique_blocks(pages, host) if shard["host"][0].as_py() else pages
     articles = ("\n".join(block.text for block in own) for own in map(article_of, pages, unique))
     texts = dict(zip(distinct, articles, strict=True))
-    column = pa.array([texts[content] for content in contents], pa.string())
+    column = pa.array([texts[content] for content in shard["blocks"].to_pylist()], pa.string())
     return shard.select(["row"]).append_column("text", column)

@@ -45,6 +45,23 @@ def test_what_a_host_repeats_is_removed(spark, options, no_broadcasts):
     assert extracted(spark, rows, **options) == by_repr(expected)
 
 
+@pytest.mark.parametrize("options", [{}, {"shard_bytes": 30_000}, {"shard_bytes": 2_000}])
+def test_a_page_is_judged_by_its_whole_host_however_that_is_dealt(spark, options):
+    notice, rows, expected = prose(9004, 25), [], []
+    hosts = [("div", 19, True), ("div", 20, False), ("div", 25, False)]
+    hosts += [("article", 50, True), ("article", 59, True)]
+    hosts += [("article", 60, False), ("article", 65, False)]
+    for element, percent, stays in hosts:
+        # Mirrors of a page with the notice, and of one without, must not tip the balance.
+        for n in [*range(100), *[0] * 12, *[99] * 5]:
+            markup = page(n + 10, element, f"<p>{notice}</p>" * (n < percent))
+            lines = article(n + 10) + [notice] * (stays and n < percent)
+            expected.append((len(rows), "\n".join(lines)))
+            rows.append((len(rows), f"http://h{percent}.example/{len(rows)}", markup))
+    found = extracted(spark, rows, **options)
+    assert found == by_repr(expected), f"{len(set(found) - set(expected))} of {len(rows)} differ"
+
+
 def test_reprints_and_quotations_are_not_template(spark):
     quote = prose(9003, 40)
     pages = {n: page(n, "article", f"<p>{quote}" * (n < 14)) for n in range(10, 20)}
