@@ -15,6 +15,7 @@ from newsift.llm.frames import stored, workspace
 from newsift.llm.language import keep_known_languages
 from newsift.llm.near_duplicates import drop_near_duplicates
 from newsift.llm.packing import pack_documents
+from newsift.llm.remnants import drop_remnants
 from newsift.llm.repeated_spans import remove_repeated_spans
 
 
@@ -34,8 +35,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item."""
-    return drop_contaminated(docs, queries.table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold a benchmark item, or what the cuts have left of one."""
+    originals = queries.table(spark, sf_dir, "documents")
+    benchmark = queries.table(spark, sf_dir, "benchmark")
+    return drop_contaminated(drop_remnants(docs, originals, benchmark), benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

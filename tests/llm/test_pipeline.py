@@ -7,7 +7,7 @@ import corpus_pipeline
 from newsift.llm import queries
 from newsift.llm.frames import stored
 from newsift.session import small_table
-from tests.llm.made_up import edited, prose, with_clashes
+from tests.llm.made_up import by_repr, edited, prose, with_clashes
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 PASSAGE, ITEM = prose(900, 60), prose(901, 30)
@@ -51,5 +51,20 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert ids == {n: [*tokenizer.encode(text).ids, 1] for n, text in expected.items()}
 
 
+def test_what_a_cut_leaves_of_a_benchmark_item_is_dropped(spark, tmp_path):
+    start = len(ITEM) // 2 - 25
+    middle, rest = ITEM[start : start + 50], ITEM[:start] + ITEM[start + 50 :]
+    texts = [(1, f"{prose(1, 90)}<{middle}>"), (2, f"{prose(2, 90)} ({ITEM}) {prose(3, 90)}")]
+    texts += [(2, prose(4, 90)), (3, f"{prose(5, 90)}[{ITEM}]"), (None, prose(6, 90))]
+    folder = written(spark, tmp_path, texts)
+    docs = queries.table(spark, folder, "documents")
+    cut = stored(corpus_pipeline.cut_repeats(spark, docs, folder), "cut")
+    assert any(f"({rest})" in row.text for row in cut.collect())
+
+    kept = corpus_pipeline.decontaminate(spark, cut, folder).select("doc_id", "text")
+    expected = [texts[0], texts[2], (3, f"{prose(5, 90)}[]"), texts[4]]
+    assert by_repr(kept.collect()) == by_repr(expected)
+
+
 def test_a_corpus_without_rows_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, written(spark, tmp_path, [])).isEmpty()
