@@ -39,9 +39,9 @@ def find_contamination(
     ignored. The search is tuned for items that stand in one piece, edits allowed.
 
     An index of about ``block_bytes`` is broadcast at a time; a larger benchmark takes one pass per
-    block. An item of fewer words than a shingle matches only a text of just those words. Null and
-    wordless texts match nothing, on either side, and repeated items count once. Each document row
-    is judged by its text alone, and gives one row.
+    block. An item of fewer words than a shingle matches wherever all its words stand in a row. Null
+    and wordless texts match nothing, on either side, and repeated items count once. Each document
+    row is judged by its text alone, and gives one row.
     """
     require(shingle_words > 0, "a shingle needs at least one word")
     require(0 < min_percent <= 100, "min_percent must lie between 1 and 100")

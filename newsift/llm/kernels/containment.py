@@ -4,6 +4,8 @@ MinHash estimates Jaccard similarity, which is tiny between a short item and a l
 partition therefore looks at the text through windows that fit its items. That turns the wanted
 containment into a least Jaccard similarity, from which the partition's bands are tuned (after Zhu
 and others, "LSH Ensemble", 2016).
+
+An item of fewer words than a shingle is one shingle of its own width, and is looked up as such.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from newsift.llm.kernels.arrays import (
     ranges,
     reduced,
 )
-from newsift.llm.kernels.texts import Texts
+from newsift.llm.kernels.texts import Texts, Words
 
 # The chance of missing an item that lies in a text in one piece, at the least containment.
 MISS_RATE = 1e-6
@@ -83,6 +85,29 @@ class _Partition:
         return cls(tile, bands, rows, keys.ravel()[order], items[order % len(items)])
 
 
+@dataclass(frozen=True)
+class _Phrases:
+    """The items of exactly ``width`` words, fewer than a shingle, in order of their hashes."""
+
+    width: int
+    keys: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, width: int) -> _Phrases:
+        items = np.flatnonzero(np.diff(words.offsets) == width)
+        shingles, offsets = words.shingles(width)
+        keys = shingles[offsets[items]]
+        order = np.argsort(keys)
+        return cls(width, keys[order], items[order])
+
+    def search(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        sets, offsets = words.shingle_sets(self.width)
+        low, high = (np.searchsorted(self.keys, sets, at) for at in ("left", "right"))
+        rows = np.repeat(owners_of(np.diff(offsets)), high - low)
+        return rows, self.items[ranges(low, high - low)], np.ones(len(rows))
+
+
 @dataclass(frozen=True)
 class ContainmentIndex:
     """The items' shingle sets, their partitions, and a filter over all their band keys."""
@@ -93,14 +118,16 @@ class ContainmentIndex:
     offsets: np.ndarray
     partitions: list[_Partition]
     key_filter: np.ndarray
+    phrases: list[_Phrases]
 
     @classmethod
     def of(cls, items: Texts, width: int, percent: int) -> ContainmentIndex:
         """Index items for texts that hold ``percent`` of their shingles of ``width`` words."""
         words = items.folded().words()
         sets, offsets = words.shingle_sets(width)
-        spans = np.diff(words.shingles(width)[1])
-        tiles = np.where(spans > 0, 1 << np.frexp(spans - 1)[1], 0)
+        spans, lengths = np.diff(words.shingles(width)[1]), np.diff(words.offsets)
+        phrases = [_Phrases.of(words, int(own)) for own in np.unique(lengths) if 0 < own < width]
+        tiles = np.where(lengths >= width, 1 << np.frexp(spans - 1)[1], 0)
         partitions = [
             _Partition.of(np.flatnonzero(tiles == tile), int(tile), sets, offsets, percent)
             for tile in np.unique(tiles[tiles > 0])
@@ -109,11 +136,18 @@ class ContainmentIndex:
         bits = min(_FILTER_BITS, (64 * len(keys) + 1).bit_length())
         key_filter = np.zeros(1 << bits, bool)
         key_filter[keys >> 32 - bits] = True
-        return cls(width, percent, sets, offsets, partitions, key_filter)
+        return cls(width, percent, sets, offsets, partitions, key_filter, phrases)
 
     def search(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The text, the item and the exact containment of each match, ordered by text and item."""
-        shingles, offsets = texts.folded().words().shingles(self.width)
+        words = texts.folded().words()
+        found = [self._search_partitions(words), *(own.search(words) for own in self.phrases)]
+        rows, items, containment = map(np.concatenate, zip(*found, strict=True))
+        order = np.lexsort((items, rows))
+        return rows[order], items[order], containment[order]
+
+    def _search_partitions(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        shingles, offsets = words.shingles(self.width)
         rows, items = np.divmod(self._candidates(shingles, offsets), max(len(self.offsets), 1))
 
         # Tagging a shingle with its text lets one sorted array answer for all candidate texts.

@@ -14,16 +14,17 @@ ITEMS += [(20, "yes sir"), (21, None), (22, "?!"), (None, prose(23, 30))]
 ITEMS += [ITEMS[4], (24, "la " * 90)]
 
 
-def shingles(text):
+def shingles(text, width=5):
     words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1) if words else 0)}
+    places = range(max(len(words) - width + 1, 1) if words else 0)
+    return {tuple(words[at : at + width]) for at in places}
 
 
 def brute_force(rows, items):
     sets = [(item_id, shingles(text)) for item_id, text in set(items)]
     results = []
     for doc_id, text in rows:
-        held = shingles(text)
+        held = set().union(*(shingles(text, width) for width in range(1, 6)))
         shares = [(item_id, len(own & held) / len(own)) for item_id, own in sets if own]
         results.append((doc_id, by_repr(pair for pair in shares if pair[1] >= 0.8)))
     return by_repr(results)
@@ -51,6 +52,15 @@ def test_items_of_any_size_are_found_wherever_they_stand(spark, options):
     assert matches(found) == brute_force(rows, ITEMS)
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_longer_texts(spark):
+    items = [(1, "zulu"), (2, "red sky"), (3, "red sky turns"), (4, "w x y z"), (5, "Red, sky!")]
+    rows = [(1, f"{prose(1, 40)} Red sky turns; red sky. {prose(2, 40)} ZULU"), (2, "v w x y z")]
+    rows += [(3, "sky red zulus w x y red"), (4, "sky"), (5, "red sky"), (6, None)]
+    found = find_contamination(documents(spark, rows, 1), benchmark(spark, items))
+    expected = {1: [1, 2, 3, 5], 2: [4], 5: [2, 5]}
+    assert matches(found) == [(n, [(item, 1.0) for item in expected.get(n, [])]) for n, _ in rows]
+
+
 def test_dropping_keeps_whole_clean_rows_and_shuffles_nothing(spark):
     rows = [(1, ITEMS[6][1]), (1, prose(99, 50)), (None, None)]
     docs = with_clashes(small_table(spark, rows, "doc_id long, text string"))
