@@ -49,7 +49,7 @@ def _labelled(splits: DataFrame, split: str) -> DataFrame:
 
 
 def _accuracy(model: Classifier, rows: DataFrame) -> float | None:
-    return with_accuracy(model.margins(rows).agg(*cell_counts())).first().accuracy
+    return with_accuracy(model.for_bulk().margins(rows).agg(*cell_counts())).first().accuracy
 
 
 def tune_regularization(

@@ -54,7 +54,8 @@ def publish(model: Classifier, name: str, splits: DataFrame, store: ModelStore)
     """
     store.save(name, model)
     saved = store.load(name)
-    scored = with_probability(saved.margins(splits.where(F.col("split").isin("val", "test"))))
+    held_out = splits.where(F.col("split").isin("val", "test"))
+    scored = with_probability(saved.for_bulk().margins(held_out))
     predictions = write_table(scored, f"{store.path(name)}/predictions")
     counts = outcome_counts(predictions, ["split"])
     metrics = write_report(counts, "split", f"{store.path(name)}/metrics.json")

@@ -46,6 +46,10 @@ class Classifier(ABC):
         """The same model, reading text as the evaluation and prediction jobs are set to."""
         return self
 
+    def for_bulk(self) -> Classifier:
+        """The same model, set to score whole splits: slower to start, but faster per text."""
+        return self
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` with ``prediction``, ``label_name`` and the confidence ``score``."""
         return self.margins(rows).withColumns(answer_columns(F.col("margin"))).drop("margin")

@@ -51,6 +51,7 @@ class TfidfClassifier(Classifier):
     intercept: float
     analyzer: Analyzer = Analyzer()
     training: dict[str, Any] | None = None
+    batched: bool = False
 
     @classmethod
     def train(cls, rows: DataFrame, settings: TfidfSettings = TfidfSettings()) -> TfidfClassifier:
@@ -64,7 +65,7 @@ class TfidfClassifier(Classifier):
         """One model per value of ``c`` over a learned vocabulary. The features are built once."""
         spark, analyzer = rows.sparkSession, analyzer_for(settings)
         variants = [replace(settings, c=c) for c in cs]
-        examples = tfidf_vectors(rows.where(is_labelled()), vocabulary, analyzer)
+        examples = tfidf_vectors(rows.where(is_labelled()), vocabulary, analyzer, batched=True)
         with temporary_folder(spark, "tfidf-features") as folder:
             problem = SparseProblem(examples, feature_count(vocabulary, analyzer), folder)
             fits = concurrently(spark, [partial(problem.fit, variant) for variant in variants])
@@ -74,7 +75,10 @@ class TfidfClassifier(Classifier):
         ]
 
     def margins(self, rows: DataFrame) -> DataFrame:
-        return tfidf_margins(rows, self.terms, self.intercept, self.analyzer)
+        return tfidf_margins(rows, self.terms, self.intercept, self.analyzer, self.batched)
+
+    def for_bulk(self) -> TfidfClassifier:
+        return replace(self, batched=True)
 
     def for_scoring(self, settings: ScoringSettings = ScoringSettings()) -> TfidfClassifier:
         return replace(self, analyzer=replace(self.analyzer, clean=settings.clean_text))

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 import logging
 import math
+import threading
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,8 +26,9 @@ from pyspark.sql.types import StructType
 from newsift.errors import TrainingDataError
 from newsift.functions.labels import FAKE, REAL
 from newsift.kernels.log_loss import partition_sums
-from newsift.session import cached
+from newsift.session import MAX_CONCURRENT_JOBS, cache_bytes, cached
 from newsift.settings import FitSettings
+from newsift.sources import files
 from newsift.sources.parquet import read_table
 
 log = logging.getLogger(__name__)
@@ -42,6 +45,10 @@ MIN_ROWS_PER_TASK = 5_000
 ANCHOR_WEIGHT = 1e-20
 # About the mean of p * (1 - p) at the minimum. It affects the speed of a fit, not its result.
 TYPICAL_CURVATURE = 1 / 30
+# The part of the cache that sparse fits may fill side by side. Tasks can claim the rest.
+CACHE_SHARE = 0.5
+
+_large_fit_turn = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -107,9 +114,19 @@ class SparseProblem:
         self._examples = read_table(examples.sparkSession, path, schema)
         self._size = size
         self._count = count_examples(self._examples)
+        self._bytes = files.stored_bytes(examples.sparkSession, path)
 
     def fit(self, settings: FitSettings) -> LogisticFit:
-        """Fit by L-BFGS."""
+        """Fit by L-BFGS.
+
+        MLlib caches its own copy of the examples for every fit. Large fits therefore take turns:
+        side by side they would push each other to disk, and read from there in every iteration.
+        """
+        room = CACHE_SHARE * cache_bytes(self._examples.sparkSession) / MAX_CONCURRENT_JOBS
+        with _large_fit_turn if self._bytes > room else nullcontext():
+            return self._minimise(settings)
+
+    def _minimise(self, settings: FitSettings) -> LogisticFit:
         examples = self._examples.withColumn("weight", F.lit(1.0)).union(self._anchor(settings.c))
         cores = examples.sparkSession.sparkContext.defaultParallelism
         model = LogisticRegression(

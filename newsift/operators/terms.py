@@ -6,7 +6,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsift.functions.labels import CLASS_NAMES, FAKE, REAL
-from newsift.functions.text import clean_words, word_ngrams, word_tokens
+from newsift.functions.text import LINK, TAG, clean_words, or_empty, word_ngrams, word_tokens
+from newsift.kernels.ngrams import TermRules, partial_frequencies
 from newsift.operators.lookup import Dictionary
 from newsift.operators.ordering import top_per_group
 from newsift.sources.scratch import materialize
 
+MIN_LETTERS = 2
+
 
 @dataclass(frozen=True)
 class Analyzer:
@@ -30,6 +33,18 @@ class Analyzer:
     ngram_max: int = 2
     hash_buckets: int = 0
 
+    @property
+    def batch_rules(self) -> TermRules | None:
+        """How to find the same terms in a batch of ``lower_text``, if cleaned and not hashed."""
+        if self.hash_buckets or not self.clean:
+            return None
+        return TermRules((LINK, TAG), MIN_LETTERS, range(self.ngram_min, self.ngram_max + 1))
+
+
+def lower_text() -> Column:
+    """``text`` in lower case by Spark's rules, with null read as empty."""
+    return F.lower(or_empty("text"))
+
 
 def carried_columns(rows: DataFrame) -> list[str]:
     """The columns that stay when ``text`` is replaced by something computed from it."""
@@ -50,7 +65,7 @@ def for_each_row(rows: DataFrame, aggregate: Callable[[DataFrame], DataFrame]) -
 
 def with_terms(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
     """Replace ``text`` with the arrays ``tokens`` and ``terms``."""
-    tokens = clean_words("text", min_letters=2) if analyzer.clean else word_tokens("text")
+    tokens = clean_words("text", MIN_LETTERS) if analyzer.clean else word_tokens("text")
     terms = word_ngrams("tokens", analyzer.ngram_min, analyzer.ngram_max)
     return rows.withColumn("tokens", tokens).drop("text").withColumn("terms", terms)
 
@@ -146,8 +161,20 @@ def _frequencies(counts: DataFrame) -> DataFrame:
 
 
 def term_frequencies(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
-    """Per ``term``, the number of documents that hold it (``df``) and of its uses (``cf``)."""
-    return _frequencies(term_counts(rows.select("text"), analyzer))
+    """Per ``term``, the number of documents that hold it (``df``) and of its uses (``cf``).
+
+    Each batch of texts is counted first, so Spark adds up one row per batch and term, not one per
+    document and term.
+    """
+    if not analyzer.batch_rules:
+        return _frequencies(term_counts(rows.select("text"), analyzer))
+    count = partial(partial_frequencies, rules=analyzer.batch_rules)
+    return (
+        rows.select(lower_text().alias("text"))
+        .mapInArrow(count, "term string, df bigint, cf bigint")
+        .groupBy("term")
+        .agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+    )
 
 
 def _with_common_parts(counts: DataFrame, common: DataFrame, words: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from newsift.errors import TrainingDataError
 from newsift.functions.labels import label_name
 from newsift.functions.scores import predicted_class
+from newsift.kernels.ngrams import margin_sums, prefixes_of, unit_vectors
 from newsift.operators.lookup import Dictionary
 from newsift.operators.ordering import top_per_group
 from newsift.operators.terms import (
@@ -20,6 +21,7 @@ from newsift.operators.terms import (
     bucket_counter,
     carried_columns,
     for_each_row,
+    lower_text,
     min_documents,
     scaled_counts,
     term_counter,
@@ -101,14 +103,43 @@ def tfidf_values(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) ->
     return known.withColumn("tfidf", value / length)
 
 
-def tfidf_vectors(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
+def tfidf_vectors(
+    rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer, batched: bool = False
+) -> DataFrame:
     """Sparse form: ascending ``term_ids`` and their ``weights``, both empty if no term is known.
 
     A vocabulary that may be broadcast is applied by MLlib's stages, with no shuffle at all.
+    With ``batched``, Python tasks apply it to many texts at once, if the analyzer has rules for
+    that. This gives the same vectors, takes longer to start and costs much less per text.
     """
-    if vocabulary.may_broadcast:
-        return _vectors_by_mllib(rows, vocabulary, analyzer)
-    return for_each_row(rows, lambda distinct: _vectors_by_join(distinct, vocabulary, analyzer))
+    if not vocabulary.may_broadcast:
+        return for_each_row(rows, lambda distinct: _vectors_by_join(distinct, vocabulary, analyzer))
+    entries = vocabulary.entries.select("term_id", "term", "idf").toArrow().sort_by("term_id")
+    terms, idf = entries["term"], entries["idf"].to_numpy()
+    if batched and analyzer.batch_rules:
+        schema = "term_ids array<int>, weights array<double>"
+        vectors = _per_batch(rows, unit_vectors, schema, analyzer, terms, idf)
+        return rows.withColumn("text", vectors).select(*carried_columns(rows), "text.*")
+    return _vectors_by_mllib(rows, terms, idf, analyzer)
+
+
+def _per_batch(
+    rows: DataFrame,
+    kernel: Callable[..., pa.Array],
+    schema: str,
+    analyzer: Analyzer,
+    terms: pa.ChunkedArray,
+    *factors: np.ndarray,
+) -> Column:
+    """What a kernel makes of each text, given the known terms and their factors."""
+    rules, known = analyzer.batch_rules, prefixes_of(terms.combine_chunks(), analyzer.ngram_max)
+    shared = rows.sparkSession.sparkContext.broadcast((known, *factors))
+
+    @F.arrow_udf(schema)
+    def weighted_terms(texts: pa.Array) -> pa.Array:
+        return kernel(texts, rules, *shared.value)
+
+    return weighted_terms(lower_text())
 
 
 def _scaled_in_row(
@@ -127,9 +158,10 @@ def _scaled_in_row(
     return counted
 
 
-def _vectors_by_mllib(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer) -> DataFrame:
-    entries = vocabulary.entries.select("term_id", "term", "idf").toArrow().sort_by("term_id")
-    weighted = _scaled_in_row(rows, entries["term"], analyzer, _weighted=entries["idf"].to_numpy())
+def _vectors_by_mllib(
+    rows: DataFrame, terms: pa.ChunkedArray, idf: np.ndarray, analyzer: Analyzer
+) -> DataFrame:
+    weighted = _scaled_in_row(rows, terms, analyzer, _weighted=idf)
     return (
         Normalizer(p=2.0, inputCol="_weighted", outputCol="_unit")
         .transform(weighted)
@@ -161,12 +193,17 @@ def _vectors_by_join(rows: DataFrame, vocabulary: Dictionary, analyzer: Analyzer
 
 
 def tfidf_margins(
-    rows: DataFrame, weights: Dictionary, intercept: float, analyzer: Analyzer
+    rows: DataFrame,
+    weights: Dictionary,
+    intercept: float,
+    analyzer: Analyzer,
+    batched: bool = False,
 ) -> DataFrame:
     """Replace ``text`` with the ``margin`` of a linear model given as ``term, idf, weight``.
 
     Every row gives one row, and a text without a known term gets the intercept. A model that may be
     broadcast is applied inside the row, with no shuffle; a larger one is joined to the terms.
+    ``batched`` is as in ``tfidf_vectors``.
     """
 
     def margin(product: Column, squares: Column) -> Column:
@@ -183,6 +220,11 @@ def tfidf_margins(
         return for_each_row(rows, by_join)
     entries = weights.collected
     idf, weight = entries["idf"].to_numpy(), entries["weight"].to_numpy()
+    if batched and analyzer.batch_rules:
+        schema = "product double, squares double"
+        totals = _per_batch(rows, margin_sums, schema, analyzer, entries["term"], idf, idf * weight)
+        sums = F.col("text.product"), F.col("text.squares")
+        return rows.withColumn("text", totals).select(*carried_columns(rows), margin(*sums))
     scaled = _scaled_in_row(rows, entries["term"], analyzer, _values=idf, _products=idf * weight)
     sums = vector_sum("_products"), vector_sum("_values", power=2)
     return scaled.select(*carried_columns(rows), margin(*sums))

@@ -40,6 +40,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def cache_bytes(spark: SparkSession) -> int:
+    """The most memory that cached data can take in the whole application."""
+    managers = spark.sparkContext._jsc.sc().getExecutorMemoryStatus().valuesIterator()
+    total = 0
+    while managers.hasNext():
+        total += managers.next()._1()
+    return total
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set session options for the length of a block, then put the earlier values back."""

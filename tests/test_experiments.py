@@ -8,6 +8,7 @@ import pytest
 
 from newsift.errors import TrainingDataError
 from newsift.jobs import experiments as jobs
+from newsift.operators import logistic, terms
 from newsift.plans import experiments
 from newsift.plans.tables import Tables
 from newsift.session import small_table
@@ -20,6 +21,35 @@ def exact_accuracy(model, rows):
     return pytest.approx(accuracy, abs=1.01 / len(rows))
 
 
+@pytest.fixture
+def foxes_and_whales(spark):
+    texts, splits = ["red fox", "blue whale"], ["train"] * 40 + ["val"] * 4 + ["test"] * 2
+    rows = [(i, split, i % 2, texts[i % 2]) for i, split in enumerate(splits)]
+    return small_table(spark, rows, "id int, split string, label int, text string")
+
+
+@pytest.fixture
+def no_terms_by_row(monkeypatch):
+    monkeypatch.setattr(terms, "word_ngrams", lambda *_: pytest.fail("terms are built row by row"))
+
+
+@pytest.fixture
+def fits_at_once(monkeypatch):
+    """How many sparse fits were running as each began, when the cache has no room to spare."""
+    running, counts, fit = [], [], logistic.LogisticRegression.fit
+
+    def counted_fit(estimator, examples):
+        running.append(estimator)
+        counts.append(len(running))
+        model = fit(estimator, examples)
+        running.remove(estimator)
+        return model
+
+    monkeypatch.setattr(logistic, "cache_bytes", lambda spark: 0, raising=False)
+    monkeypatch.setattr(logistic.LogisticRegression, "fit", counted_fit)
+    return counts
+
+
 def test_the_best_regularisation_on_val_is_reported_on_test(spark, small):
     rows = sorted(experiments.tune_regularization(spark, small).collect())
     train = brute_force.pairs(brute_force.corpus(small, "train"))
@@ -38,6 +68,14 @@ def test_tuning_needs_held_out_rows(spark, small, tmp_path):
         jobs.tune_regularization(without_val, [1.0], str(tmp_path))
 
 
+def test_tuning_counts_by_batch_and_its_large_fits_take_turns(
+    foxes_and_whales, no_terms_by_row, fits_at_once, tmp_path
+):
+    candidates = jobs.tune_regularization(foxes_and_whales, [1.0, 4.0], str(tmp_path))
+    assert candidates == [(1.0, 4, 2, 1.0, True, 1.0), (4.0, 4, 2, 1.0, False, None)]
+    assert fits_at_once == [1, 1]
+
+
 def test_learning_curve_matches_its_stored_samples(spark, small, tmp_path):
     splits = Tables(spark, small).splits()
     points = jobs.learning_curve(splits, ["doc_id"], experiments.TRAIN_PERCENTS, str(tmp_path))
