@@ -93,6 +93,14 @@ def test_learning_curve_matches_its_stored_samples(spark, small, tmp_path):
     assert sorted(experiments.learning_curve(spark, small).collect()) == points
 
 
+def test_the_curve_counts_by_batch_and_its_large_fits_take_turns(
+    foxes_and_whales, no_terms_by_row, fits_at_once, tmp_path
+):
+    points = jobs.learning_curve(foxes_and_whales, ["id"], [75, 100], str(tmp_path))
+    assert points == [(75, 30, 6, 4, 1.0), (100, 40, 6, 4, 1.0)]
+    assert fits_at_once == [1, 1]
+
+
 def test_samples_without_a_vocabulary_or_a_class_have_no_accuracy(spark, tmp_path):
     rows = [(i, "train" if i else "val", 1, "red fox") for i in range(5)]
     splits = small_table(spark, rows, "id int, split string, label int, text string")
