@@ -1,4 +1,4 @@
-"""Counting the word n-grams in an Arrow column of lower-case texts.
+"""Counting the word n-grams in an Arrow column of texts, whatever their case.
 
 Words are numbered first and n-grams are counted as numbers, so no term is spelled out for each
 of its uses.
@@ -7,6 +7,7 @@ of its uses.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -18,6 +19,9 @@ import pyarrow.compute as pc
 BYTES_AT_ONCE = 8 << 20
 
 _LETTERS_ONLY = bytes(byte if b"a"[0] <= byte <= b"z"[0] else b" "[0] for byte in range(256))
+# No other character outside ASCII has one of a to z in its lower case.
+_OTHER_CAPITALS = "\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}\N{KELVIN SIGN}"
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class TermRules(NamedTuple):
@@ -48,8 +52,19 @@ def _parts(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise([0, *cuts, len(texts)]))
 
 
+def _lower_case(texts: pa.Array) -> pa.Array:
+    """Lower the characters that give letters a to z. The case of the others changes no word."""
+    texts = pc.ascii_lower(texts)
+    content = bytes(texts.buffers()[2] or b"")
+    for capital in _OTHER_CAPITALS:
+        if capital.encode() in content:
+            texts = pc.replace_substring(texts, capital, capital.lower())
+    return texts
+
+
 def _words(texts: pa.Array, rules: TermRules) -> tuple[pa.Array, np.ndarray]:
     """All runs of enough letters a to z, in order, and the number of the text of each."""
+    texts = _lower_case(texts)
     for pattern in rules.removed:
         texts = pc.replace_substring_regex(texts, pattern, " ")
     _, offsets, data = texts.buffers()
@@ -61,35 +76,94 @@ def _words(texts: pa.Array, rules: TermRules) -> tuple[pa.Array, np.ndarray]:
     return runs.flatten().filter(is_word), owners[is_word]
 
 
-def _frequencies(texts: pa.Array, rules: TermRules) -> Iterator[pa.RecordBatch]:
+def _mixed(numbers: np.ndarray) -> np.ndarray:
+    product = numbers * _ODD_FACTOR
+    return (product ^ product >> 32) * _ODD_FACTOR
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """A number per word that its spelling alone decides, so that all batches agree on it."""
+    sizes = pc.binary_length(words).to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    letters = np.frombuffer(words.buffers()[2], np.uint8, sizes.sum())
+    places = np.arange(len(letters)) - np.repeat(starts, sizes)
+    return np.add.reduceat(_mixed((places << 8 | letters).view(np.uint64)), starts)
+
+
+def _by_shard(
+    words: pa.Array, terms: Sequence[np.ndarray], shards: np.ndarray, **counts: np.ndarray
+) -> pa.RecordBatch:
+    """One row per shard. ``terms`` holds the numbers of all first words, all second, and so on."""
+    shards, order = _unpaired(np.sort(_paired(shards, np.arange(len(shards)))))
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    listed = partial(pa.ListArray.from_arrays, pa.array(np.append(starts, len(order)), pa.int32()))
+    spelled = (words.cast(pa.string()).take(numbers[order]) for numbers in terms)
+    joined = pc.binary_join(listed(pc.binary_join_element_wise(*spelled, " ")), ",")
+    arrays = {name: listed(values.astype(np.int32)[order]) for name, values in counts.items()}
+    return pa.record_batch({"shard": shards[starts], "terms": joined.cast(words.type), **arrays})
+
+
+def _frequencies(texts: pa.Array, rules: TermRules, shards: int) -> Iterator[pa.RecordBatch]:
     words, owners = _words(texts, rules)
+    if not len(words):
+        return
     words = words.dictionary_encode()
-    word_numbers, space = words.indices.to_numpy(), pa.scalar(" ", texts.type)
+    word_numbers, word_hashes = words.indices.to_numpy(), _word_hashes(words.dictionary)
     has_next = np.append(owners[1:] == owners[:-1], False)
-    terms, numbers, last_words = words.dictionary, word_numbers, np.arange(len(words))
+    terms, hashes = [np.arange(len(word_hashes), dtype=np.int32)], word_hashes
+    numbers, last_words = word_numbers, np.arange(len(words))
     for length in range(1, rules.lengths.stop):
         if length > 1:
             goes_on = has_next[last_words]
             last_words = last_words[goes_on] + 1
             runs = pc.dictionary_encode(_paired(numbers[goes_on], word_numbers[last_words]))
             heads, lasts = _unpaired(runs.dictionary.to_numpy())
-            halves = terms.take(heads), words.dictionary.take(lasts)
-            terms, numbers = pc.binary_join_element_wise(*halves, space), runs.indices.to_numpy()
-        if length in rules.lengths:
+            terms, numbers = [*(each[heads] for each in terms), lasts], runs.indices.to_numpy()
+            hashes = _mixed(hashes)[heads] + word_hashes[lasts]
+        if length in rules.lengths and len(numbers):
             uses = np.sort(_paired(owners[last_words], numbers))
             _, repeats = _unpaired(uses[1:][uses[1:] == uses[:-1]])
-            cf = np.bincount(numbers, minlength=len(terms))
-            df = cf - np.bincount(repeats, minlength=len(terms))
-            yield pa.record_batch({"term": terms, "df": df, "cf": cf})
+            cf = np.bincount(numbers, minlength=len(hashes))
+            df = cf - np.bincount(repeats, minlength=len(hashes))
+            yield _by_shard(words.dictionary, terms, (hashes >> 32) * shards >> 32, df=df, cf=cf)
 
 
 def partial_frequencies(
-    batches: Iterator[pa.RecordBatch], rules: TermRules
+    batches: Iterator[pa.RecordBatch], rules: TermRules, shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of ``term, df, cf`` that add up, by term, to the frequencies in every ``text``."""
+    """Rows of ``shard, terms, df, cf`` that add up, by term, to the frequencies in every ``text``.
+
+    A row has many terms between commas, with an array for each count. A term is always in the
+    same shard.
+    """
     for batch in batches:
         for part in _parts(batch["text"]):
-            yield from _frequencies(part, rules)
+            yield from _frequencies(part, rules, shards)
+
+
+def _summed(counts: Sequence[pa.RecordBatch]) -> pa.RecordBatch:
+    together = pa.concat_batches(counts)
+    terms = together["term"].dictionary_encode()
+    totals = {name: np.zeros(len(terms.dictionary), np.int64) for name in ("df", "cf")}
+    for name, total in totals.items():
+        np.add.at(total, terms.indices.to_numpy(), together[name].to_numpy())
+    return pa.record_batch({"term": terms.dictionary, **totals})
+
+
+def total_frequencies(batches: Iterator[pa.RecordBatch], min_df: int) -> pa.RecordBatch:
+    """Add up one shard's partial frequencies: ``term, df, cf`` of its terms in ``min_df`` texts.
+
+    New counts are added in once they outnumber the totals, so memory follows the distinct terms.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if held and sum(map(len, held)) >= 2 * len(held[0]):
+            held = [_summed(held)]
+        terms = pc.split_pattern(batch["terms"], ",").flatten().cast(pa.string())
+        counts = {name: batch[name].flatten().cast(pa.int64()) for name in ("df", "cf")}
+        held.append(pa.record_batch({"term": terms, **counts}))
+    totals = _summed(held)
+    return totals.filter(pc.greater_equal(totals["df"], min_df))
 
 
 def prefixes_of(terms: pa.Array, longest: int) -> list[Prefixes]:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
@@ -16,12 +16,16 @@ from pyspark.sql import functions as F
 
 from newsift.functions.labels import CLASS_NAMES, FAKE, REAL
 from newsift.functions.text import LINK, TAG, clean_words, or_empty, word_ngrams, word_tokens
-from newsift.kernels.ngrams import TermRules, partial_frequencies
+from newsift.kernels.ngrams import TermRules, partial_frequencies, total_frequencies
 from newsift.operators.lookup import Dictionary
 from newsift.operators.ordering import top_per_group
+from newsift.session import shuffle_partitions
 from newsift.sources.scratch import materialize
 
 MIN_LETTERS = 2
+# A task holds the distinct terms of one shard at a time.
+MIN_TERM_SHARDS = 512
+SHARDS_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -35,15 +39,15 @@ class Analyzer:
 
     @property
     def batch_rules(self) -> TermRules | None:
-        """How to find the same terms in a batch of ``lower_text``, if cleaned and not hashed."""
+        """How to find the same terms in a batch of ``valid_text``, if cleaned and not hashed."""
         if self.hash_buckets or not self.clean:
             return None
         return TermRules((LINK, TAG), MIN_LETTERS, range(self.ngram_min, self.ngram_max + 1))
 
 
-def lower_text() -> Column:
-    """``text`` in lower case by Spark's rules, with null read as empty."""
-    return F.lower(or_empty("text"))
+def valid_text() -> Column:
+    """``text`` with null read as empty, and with bytes that are no characters replaced."""
+    return F.make_valid_utf8(or_empty("text"))
 
 
 def carried_columns(rows: DataFrame) -> list[str]:
@@ -160,20 +164,28 @@ def _frequencies(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.count("*").alias("df"), F.sum("occurrences").alias("cf"))
 
 
-def term_frequencies(rows: DataFrame, analyzer: Analyzer = Analyzer()) -> DataFrame:
-    """Per ``term``, the number of documents that hold it (``df``) and of its uses (``cf``).
+def term_frequencies(
+    rows: DataFrame, analyzer: Analyzer = Analyzer(), min_df: int = 1
+) -> DataFrame:
+    """Per ``term`` in at least ``min_df`` documents, their number (``df``) and its uses (``cf``).
 
-    Each batch of texts is counted first, so Spark adds up one row per batch and term, not one per
-    document and term.
+    Each batch of texts is counted first. Most of its word pairs are rare, so a row per term would
+    still be nearly a row per use. The counts are therefore shuffled as arrays, one row per batch
+    and hash shard of the terms, and added up shard by shard.
     """
     if not analyzer.batch_rules:
-        return _frequencies(term_counts(rows.select("text"), analyzer))
-    count = partial(partial_frequencies, rules=analyzer.batch_rules)
+        return _frequencies(term_counts(rows.select("text"), analyzer)).where(F.col("df") >= min_df)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield total_frequencies(batches, min_df)
+
+    shards = max(MIN_TERM_SHARDS, SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession))
+    count = partial(partial_frequencies, rules=analyzer.batch_rules, shards=shards)
     return (
-        rows.select(lower_text().alias("text"))
-        .mapInArrow(count, "term string, df bigint, cf bigint")
-        .groupBy("term")
-        .agg(F.sum("df").alias("df"), F.sum("cf").alias("cf"))
+        rows.select(valid_text().alias("text"))
+        .mapInArrow(count, "shard int, terms string, df array<int>, cf array<int>")
+        .groupBy("shard")
+        .applyInArrow(add_up, "term string, df bigint, cf bigint")
     )
 
 

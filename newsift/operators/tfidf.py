@@ -21,12 +21,12 @@ from newsift.operators.terms import (
     bucket_counter,
     carried_columns,
     for_each_row,
-    lower_text,
     min_documents,
     scaled_counts,
     term_counter,
     term_counts,
     term_frequencies,
+    valid_text,
     vector_sum,
     with_terms,
 )
@@ -48,13 +48,14 @@ def smoothed_idf(df: Column, documents: int) -> Column:
     return F.log((1 + documents) / (1 + df)) + 1
 
 
-def most_frequent(frequencies: DataFrame, count: int) -> DataFrame:
+def most_frequent(frequencies: DataFrame, count: int, plentiful: bool = False) -> DataFrame:
     """The ``count`` terms with the highest ``cf``; ties go to the term that sorts first.
 
     A top-k sends the best ``count`` terms of every partition to one task. With many partitions,
-    a histogram of ``cf`` first finds the frequency at the cut, and rarer terms stay behind.
+    or if terms are ``plentiful``, a histogram of ``cf`` first finds the frequency at the cut, and
+    rarer terms stay behind.
     """
-    if shuffle_partitions(frequencies.sparkSession) * count > MAX_MERGED_CANDIDATES:
+    if plentiful or shuffle_partitions(frequencies.sparkSession) * count > MAX_MERGED_CANDIDATES:
         frequencies = materialize(frequencies, "term-frequencies")
         histogram = frequencies.groupBy("cf").count().orderBy(F.desc("cf")).limit(count)
         ahead = F.sum("count").over(Window.orderBy(F.desc("cf"))) - F.col("count")
@@ -70,13 +71,13 @@ def learn_vocabulary(train: DataFrame, settings: TfidfSettings = TfidfSettings()
     rows. A hash bucket is its own number.
     """
     documents = train.count()
-    kept = term_frequencies(train, analyzer_for(settings)).where(
-        F.col("df") >= min_documents(settings.min_df, documents)
-    )
+    min_df = min_documents(settings.min_df, documents)
+    kept = term_frequencies(train, analyzer_for(settings), min_df)
     if settings.hash_buckets:
         term_id = F.col("term")
     else:
-        kept = most_frequent(kept, settings.max_features)
+        plentiful = documents > settings.max_features
+        kept = most_frequent(kept, settings.max_features, plentiful)
         term_id = F.row_number().over(Window.orderBy("term")) - 1
     idf = smoothed_idf(F.col("df"), documents)
     numbered = kept.select("term", term_id.alias("term_id"), "df", "cf", idf.alias("idf"))
@@ -139,7 +140,7 @@ def _per_batch(
     def weighted_terms(texts: pa.Array) -> pa.Array:
         return kernel(texts, rules, *shared.value)
 
-    return weighted_terms(lower_text())
+    return weighted_terms(valid_text())
 
 
 def _scaled_in_row(

@@ -1,6 +1,10 @@
 """Counting terms by batch gives what counting them row by row gives."""
 
 import random
+import sys
+from collections import Counter
+from itertools import pairwise, product
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -76,3 +80,67 @@ def test_batches_without_a_known_term(terms, values):
 
 def test_frequencies_need_no_row_per_document_and_term(texts):
     assert "Generate" not in physical_plan(term_frequencies(texts))
+
+
+def shuffled_rows(plan):
+    """The number of rows that the shuffles of a finished, non-adaptive plan have written."""
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+@pytest.fixture
+def varied_texts():
+    # Made up for the test: three-letter words in random order, so that most pairs are rare.
+    words, pick = list(map("".join, product(ascii_lowercase[:8], repeat=3))), random.Random(1)
+    return [" ".join(pick.choices(words, k=100)) for _ in range(400)]
+
+
+def counted(texts, min_df=1):
+    terms = [[*text.split(), *map(" ".join, pairwise(text.split()))] for text in texts]
+    df = Counter(term for own in terms for term in set(own))
+    cf = Counter(term for own in terms for term in own)
+    return sorted((term, df[term], cf[term]) for term in df if df[term] >= min_df)
+
+
+def test_frequencies_shuffle_no_row_per_term(spark, varied_texts):
+    rows = small_table(spark, zip(varied_texts), "text string")
+    with session_options(spark, {"spark.sql.adaptive.enabled": "false"}):
+        frequencies = term_frequencies(rows)
+        found = sorted(frequencies.collect())
+    assert found == counted(varied_texts)
+    assert 0 < shuffled_rows(frequencies._jdf.queryExecution().executedPlan()) < len(found) / 10
+
+
+def test_a_shard_is_added_up_over_all_its_batches_before_rare_terms_go(varied_texts):
+    batches = (pa.record_batch({"text": [text]}) for text in ["", "red", *varied_texts])
+    partials = ngrams.partial_frequencies(batches, Analyzer().batch_rules, shards=1)
+    totals = ngrams.total_frequencies(partials, min_df=2)
+    assert sorted(zip(*totals.to_pydict().values())) == counted(varied_texts, min_df=2)
+
+
+def test_terms_below_the_cut_of_a_large_corpus_are_not_ranked(spark, varied_texts, monkeypatch):
+    rows, ranked = small_table(spark, zip(varied_texts), "text string"), []
+    order_by = type(rows).orderBy
+
+    def counted_order_by(frame, *order):
+        if "term" in frame.columns:
+            ranked.append(frame.count())
+        return order_by(frame, *order)
+
+    monkeypatch.setattr(type(rows), "orderBy", counted_order_by)
+    vocabulary = tfidf.learn_vocabulary(rows, TfidfSettings(max_features=50))
+    candidates = sorted(counted(varied_texts, min_df=2), key=lambda row: -row[2])
+    kept = candidates[:50]
+    assert sorted(vocabulary.entries.select("term", "df", "cf").collect()) == sorted(kept)
+    assert ranked == [sum(cf >= kept[-1][2] for _, _, cf in candidates)]
+
+
+def test_batches_read_every_character_as_if_spark_had_lowered_it(spark):
+    characters = map(chr, range(sys.maxunicode + 1))
+    values = [f"A{c}b www.{c}Far" for c in characters if c.lower() != c or c.upper() != c]
+    rows = small_table(spark, zip(values), "text string")
+    by_row = term_counts(rows).groupBy("term").agg(F.count("*"), F.sum("occurrences"))
+    by_batch = term_frequencies(rows.repartition(2))
+    assert sorted(by_batch.collect()) == sorted(by_row.collect())
+    assert "Lower" not in physical_plan(by_batch).title()
